@@ -1,0 +1 @@
+"""Parquet tables in a catalog schema, replaced without a gap and merged partition by partition."""

@@ -1,0 +1,66 @@
+"""Small files and listings, through the same Hadoop file systems that Spark writes to."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from strongroom.session import unique_name
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the same table in the meantime."""
+
+
+class Files:
+    """The file system (local, HDFS or an object store) that holds one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.root = self._fs.makeQualified(self._path(root)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def size(self, folder: str) -> int:
+        """The bytes in a folder and below."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
+    def children(self, folder: str) -> list[str]:
+        """The names in a folder, or none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+
+    def last_note(self, folder: str) -> tuple[int, dict[str, Any] | None]:
+        """The number and content of the newest note in a folder, or ``(0, None)``."""
+        if not self.exists(folder):
+            return 0, None
+        found = self._fs.globStatus(self._path(f"{_escape_glob(folder)}/[0-9]*.json"))
+        if not found:
+            return 0, None
+        path = found[len(found) - 1].getPath()
+        stream = self._fs.open(path)
+        try:
+            return int(path.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def add_note(self, folder: str, number: int, note: dict[str, Any]) -> None:
+        """Add a numbered JSON note. It appears whole or not at all, and replaces no other."""
+        draft = self._path(f"{folder}/{unique_name('_draft')}")
+        final = self._path(f"{folder}/{number:010d}.json")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(json.dumps(note).encode())
+        finally:
+            stream.close()
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise ConcurrentWriteError(f"another writer added note {number} to {folder}")
+
+
+def _escape_glob(path: str) -> str:
+    return "".join(f"\\{char}" if char in "*?[]{}\\" else char for char in path)

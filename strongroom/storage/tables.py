@@ -1,0 +1,272 @@
+"""The Parquet tables of one catalog schema.
+
+Overwriting a table in place would break its readers and leave nothing behind if the job died.
+So new contents go to a new folder, and the table is then pointed at that folder::
+
+    <location>/<table>/data_<id>/part-*.parquet
+    <location>/<table>/_published/0000000002.json     the newest note says which folder counts
+
+The note is what makes a write count, and what a new process reads, with or without a metastore.
+Each table is also registered in Spark's catalog for those who use SQL. A table has one writer
+at a time. Nothing is ever deleted here; :meth:`Tables.superseded` lists what may be.
+"""
+
+from __future__ import annotations
+
+import random
+import re
+from collections.abc import Collection, Iterable
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from strongroom.operators.frames import count_rows
+from strongroom.session import unique_name
+from strongroom.storage.files import Files
+
+PARTITION = "partition_id"
+
+# Hex digests are half redundant, which zstd removes and snappy does not.
+WRITE_OPTIONS = {"compression": "zstd"}
+
+
+class MissingTableError(LookupError):
+    """No finished write of the table exists."""
+
+
+@dataclass(frozen=True)
+class Published:
+    """What a table consists of after its latest finished write.
+
+    Attributes:
+        number: Counts the table's finished writes.
+        schema: Its columns, as Spark's JSON.
+        folder: Its data folder, relative to the table.
+        partition_by: For a partitioned table, the SQL expression that gives a row's partition.
+        partitions: For a partitioned table, the data folder that holds each partition.
+        notes: Whatever the writer wants to find again, such as the time of the refresh.
+    """
+
+    number: int
+    schema: dict[str, Any]
+    folder: str
+    partition_by: str | None = None
+    partitions: dict[str, str] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+
+class Tables:
+    """Read and write the tables of ``schema``, whose files lie under ``location``."""
+
+    def __init__(self, spark: SparkSession, schema: str, location: str) -> None:
+        self.spark = spark
+        self.schema = _identifier(schema)
+        self.files = Files(spark, location)
+        self.location = self.files.root
+
+    def names(self) -> list[str]:
+        """The tables with a finished write, in upper case."""
+        folders = self.files.children(self.location)
+        return [name.upper() for name in folders if name.isascii() and self._is_table(name)]
+
+    def published(self, name: str) -> Published | None:
+        """The table's current state, or None before its first finished write."""
+        _, note = self.files.last_note(f"{self._root(name)}/_published")
+        return Published(**note) if note else None
+
+    def exists(self, name: str) -> bool:
+        return self.published(name) is not None
+
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table, or some partitions of it, as it is now. Later writes do not disturb it."""
+        state = self._require(name)
+        folders = self._folders(name, state, partitions)
+        if not folders:
+            return self.spark.createDataFrame([], state.struct)
+        return self.spark.read.schema(state.struct).parquet(*folders)
+
+    def counts(self, names: Iterable[str]) -> dict[str, int]:
+        """The number of rows stored in each table."""
+        return count_rows({name: self.read(name) for name in names})
+
+    def size(self, name: str) -> int:
+        """The bytes that the table's current contents take."""
+        return sum(map(self.files.size, self._folders(name, self._require(name))))
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        notes: dict[str, Any] | None = None,
+        partition_by: str | None = None,
+    ) -> None:
+        """Create the table or replace its contents and notes. The rows may be derived from it.
+
+        ``partition_by`` is an integer SQL expression with a bounded number of values.
+        """
+        before = self.published(name)
+        folder, partitions = self._write(name, rows, partition_by)
+        number = before.number + 1 if before else 1
+        schema = rows.schema.toNullable().jsonValue()
+        after = Published(number, schema, folder, partition_by, partitions, notes or {})
+        self._publish(name, before, after)
+
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection[int]) -> None:
+        """Replace some partitions by the rows, all at once, and leave the others where they are."""
+        before = self._require(name)
+        _, written = self._write(name, _conformed(name, rows, before), before.partition_by)
+        if stray := set(written) - set(map(str, partitions)):
+            raise ValueError(f"{name}: rows for partitions {sorted(stray)} were not announced")
+        kept = {key: folder for key, folder in before.partitions.items() if int(key) not in partitions}
+        after = replace(before, number=before.number + 1, partitions=kept | written)
+        self._publish(name, before, after)
+
+    def append(self, name: str, rows: DataFrame, notes: dict[str, Any] | None = None) -> None:
+        """Add rows and update notes.
+
+        A job that dies while committing may leave some of its rows, so append only rows that
+        were compared with the table.
+        """
+        before = self._require(name)
+        if before.partition_by:
+            raise ValueError(f"{name} is partitioned; merge into it instead")
+        # With its own attempt id, the job cannot commit task output left by one that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": str(random.randrange(1, 2**31))}
+        writer = _writer(_conformed(name, rows, before)).options(**attempt)
+        writer.mode("append").parquet(self.folder(name))
+        self.annotate(name, notes or {})
+
+    def annotate(self, name: str, notes: dict[str, Any]) -> None:
+        """Update notes without touching rows."""
+        before = self._require(name)
+        after = replace(before, number=before.number + 1, notes=before.notes | notes)
+        self._publish(name, before, after)
+
+    def folder(self, name: str) -> str:
+        """Where an unpartitioned table's rows lie."""
+        return f"{self._root(name)}/{self._require(name).folder}"
+
+    def superseded(self, name: str) -> list[str]:
+        """Data folders that the table does not use: earlier contents and unfinished writes.
+
+        They can be removed once no reader or writer that started earlier is still running.
+        """
+        state = self._require(name)
+        used = {state.folder, *state.partitions.values()}
+        folders = self.files.children(self._root(name))
+        return [f"{self._root(name)}/{f}" for f in folders if f.startswith("data_") and f not in used]
+
+    def register_all(self) -> None:
+        """Make the stored tables known to a catalog that has not seen them yet."""
+        for name in self.names():
+            self._register(name, None, self._require(name))
+
+    def _is_table(self, folder: str) -> bool:
+        return bool(re.fullmatch(r"\w+", folder)) and self.exists(folder)
+
+    def _root(self, name: str) -> str:
+        return f"{self.location}/{_identifier(name)}"
+
+    def _require(self, name: str) -> Published:
+        state = self.published(name)
+        if state is None:
+            raise MissingTableError(f"{self.schema}.{name} has not been written")
+        return state
+
+    def _folders(
+        self, name: str, state: Published, partitions: Collection[int] | None = None
+    ) -> list[str]:
+        if not state.partition_by:
+            return [f"{self._root(name)}/{state.folder}"]
+        return [
+            f"{self._root(name)}/{folder}/{PARTITION}={key}"
+            for key, folder in state.partitions.items()
+            if partitions is None or int(key) in partitions
+        ]
+
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: str | None
+    ) -> tuple[str, dict[str, str]]:
+        folder = unique_name("data")
+        path = f"{self._root(name)}/{folder}"
+        if not partition_by:
+            _writer(rows).parquet(path)
+            return folder, {}
+        # Rebalancing gives few files per partition, and splits a partition that is too large.
+        rows = rows.withColumn(PARTITION, partition_of(partition_by)).hint("rebalance", PARTITION)
+        _writer(rows).partitionBy(PARTITION).parquet(path)
+        found = (child.partition("=") for child in self.files.children(path))
+        return folder, {key: folder for column, _, key in found if column == PARTITION}
+
+    def _publish(self, name: str, before: Published | None, after: Published) -> None:
+        self.files.add_note(f"{self._root(name)}/_published", after.number, asdict(after))
+        self._register(name, before, after)
+
+    def _register(self, name: str, before: Published | None, after: Published) -> None:
+        """Point the catalog's table at the published folders."""
+        sql, root = self.spark.sql, self._root(name)
+        table = f"`{self.schema}`.`{_identifier(name)}`"
+        location = _quoted(f"{root}/{after.folder}")
+        registered = self.spark.catalog.tableExists(table)
+        if registered and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a view or managed table that belongs to someone else")
+        if registered and before and (before.schema, before.partition_by) == (after.schema, after.partition_by):
+            if after.folder != before.folder:
+                sql(f"ALTER TABLE {table} SET LOCATION {location}")
+            known = before.partitions
+        else:
+            if registered:
+                sql(f"DROP TABLE {table}")
+            sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {_quoted(self.location)}")
+            partitioned = f"PARTITIONED BY ({PARTITION} BIGINT)" if after.partition_by else ""
+            columns = after.struct.toDDL()
+            sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioned} LOCATION {location}")
+            known = {}
+
+        added = []
+        for key, folder in after.partitions.items():
+            partition, path = f"PARTITION ({PARTITION}={key})", _quoted(f"{root}/{folder}/{PARTITION}={key}")
+            if key not in known:
+                added.append(f"{partition} LOCATION {path}")
+            elif known[key] != folder:
+                sql(f"ALTER TABLE {table} {partition} SET LOCATION {path}")
+        if added:
+            sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
+        for key in known.keys() - after.partitions.keys():
+            sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION}={key})")
+        if registered:
+            self.spark.catalog.refreshTable(table)
+
+
+def partition_of(partition_by: str):
+    """A row's partition. Rows for which the expression is null share partition 0."""
+    return F.coalesce(F.expr(partition_by).cast("long"), F.lit(0))
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**WRITE_OPTIONS)
+
+
+def _conformed(name: str, rows: DataFrame, state: Published) -> DataFrame:
+    """The rows in the table's column order. Other columns or types would corrupt the table."""
+    stored = {column.name: column.dataType.simpleString() for column in state.struct}
+    if dict(rows.dtypes) != stored:
+        raise ValueError(f"{name} has the columns {stored}, but the rows have {dict(rows.dtypes)}")
+    return rows.select(*stored)
+
+
+def _identifier(name: str) -> str:
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"{name!r} cannot name a schema or table; use letters, digits and '_'")
+    return name.lower()
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
