@@ -2,7 +2,7 @@
 
 Values are cast to text, null is read as ``''`` and the texts are joined by ``|``. Nothing is
 trimmed, case-folded or escaped, so null and ``''`` hash alike, as do ``('a|b', 'c')`` and
-``('a', 'b|c')``. Stored keys depend on this, which is why it is not configurable.
+``('a', 'b|c')``. Stored keys depend on this, which is why only the algorithm can be chosen.
 """
 
 from __future__ import annotations
@@ -12,14 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEPARATOR = "|"
 DEFAULT_ALGORITHM = "MD5"
 
-_DIGESTS = {
-    "MD5": F.md5,
-    "SHA1": F.sha1,
-    "SHA256": lambda text: F.sha2(text, 256),
-}
+_DIGESTS = {"MD5": "md5({})", "SHA1": "sha1({})", "SHA256": "sha2({}, 256)"}
 _HEX_DIGITS = {"MD5": 32, "SHA1": 40, "SHA256": 64}
 _OTHER_NAMES = {"SHA2": "SHA256"}
 
@@ -35,18 +30,25 @@ def resolve_algorithm(name: str) -> str:
 
 def hash_text(columns: Sequence[str]) -> Column:
     """The text that is hashed for these columns."""
-    if isinstance(columns, str) or not columns:
-        raise ValueError("a hash needs a list of one or more columns")
-    # concat_ws alone would skip a null together with its separator.
-    texts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]
-    return texts[0] if len(texts) == 1 else F.concat_ws(SEPARATOR, *texts)
+    return F.expr(_text_sql(columns))
 
 
 def hash_columns(columns: Sequence[str], algorithm: str = DEFAULT_ALGORITHM) -> Column:
-    """Lower-case hex digest of the columns, in the order given. It is never null."""
-    return _DIGESTS[resolve_algorithm(algorithm)](hash_text(columns))
+    """Lower-case hex digest of the columns, in the order given. It is never null.
+
+    Over business keys this is a hash key, over a satellite's payload its hashdiff.
+    """
+    return F.expr(_DIGESTS[resolve_algorithm(algorithm)].format(_text_sql(columns)))
 
 
 def zero_key(algorithm: str = DEFAULT_ALGORITHM) -> Column:
     """The all-zero hash key that stands for "no such row" in bridges and marts."""
     return F.lit("0" * _HEX_DIGITS[resolve_algorithm(algorithm)])
+
+
+def _text_sql(columns: Sequence[str]) -> str:
+    if isinstance(columns, str) or not columns:
+        raise ValueError("a hash needs a list of one or more columns")
+    # concat_ws alone would skip a null together with its separator.
+    texts = [f"coalesce(cast(`{name.replace('`', '``')}` AS string), '')" for name in columns]
+    return texts[0] if len(texts) == 1 else f"concat_ws('|', {', '.join(texts)})"

@@ -1,6 +1,7 @@
-"""Text normalisation that touches ASCII letters and plain spaces only.
+"""Normal forms of keys, e-mail addresses and names.
 
-``upper`` and ``lower`` would also fold other scripts, and so merge keys that differ.
+Keys and addresses change only in ASCII letters and plain spaces: ``upper`` and ``lower`` would
+also fold other scripts, and so merge values that differ. Names are only compared for likeness.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LONGEST_TYPED_NAME = 64
+
 
 def normal_key(column: str) -> Column:
     """A business key without padding and with a-z in upper case."""
@@ -20,3 +23,19 @@ def normal_address(column: str) -> Column:
     """An e-mail address without padding and with A-Z in lower case; null if it has no ``@``."""
     address = F.translate(F.trim(column), ascii_uppercase, ascii_lowercase)
     return F.when(F.col(column).contains("@"), address)
+
+
+def normal_name(column: str) -> Column:
+    """The letters and digits of a name in lower case; null if it has none."""
+    return F.nullif(F.regexp_replace(F.lower(column), r"[^\p{L}\p{N}]", ""), F.lit(""))
+
+
+def typo_variants(column: str) -> Column:
+    """A name and its forms with one letter left out; empty for null.
+
+    Two names that differ by a wrong, missing, doubled or swapped letter share a variant, which
+    turns fuzzy comparison into an equality join. A text too long to be a name is its only variant.
+    """
+    last = f"if(length({column}) BETWEEN 3 AND {LONGEST_TYPED_NAME}, length({column}), 0)"
+    without_letter = f"if(i = 0, {column}, overlay({column} PLACING '' FROM i FOR 1))"
+    return F.expr(f"array_compact(transform(sequence(0, {last}), i -> {without_letter}))")

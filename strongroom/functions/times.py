@@ -19,7 +19,7 @@ def utc(moment: datetime | None = None) -> datetime:
 
 def timestamp(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
-    return F.lit(utc(moment).isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{utc(moment).isoformat()}'")
 
 
 def parse_lag(text: str) -> timedelta:

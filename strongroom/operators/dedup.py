@@ -6,7 +6,7 @@ very many rows costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,13 @@ def least_per_key(
     return _pick(rows, keys, order, measures, F.min)
 
 
-def _pick(rows, keys, order, measures, extreme) -> DataFrame:
+def _pick(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Sequence[Column],
+    extreme: Callable[[Column], Column],
+) -> DataFrame:
     values = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
     picked = rows.groupBy(*keys).agg(extreme(F.struct(*values)).alias("_row"), *measures)
     unpacked = [name if name in keys else f"_row.{name}" for name in rows.columns]

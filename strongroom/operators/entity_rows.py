@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +29,7 @@ _PLAIN_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType, T
 
 def has_keys(entity: Entity) -> Column:
     """Whether a source row has all of the entity's business keys. ``''`` is a key."""
-    return reduce(and_, (F.col(key).isNotNull() for key in entity.keys))
+    return F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in entity.keys))
 
 
 def hash_expressions(entity: Entity, algorithm: str = DEFAULT_ALGORITHM) -> dict[str, Column]:
@@ -39,6 +37,13 @@ def hash_expressions(entity: Entity, algorithm: str = DEFAULT_ALGORITHM) -> dict
     return {name: hash_columns(inputs, algorithm) for name, inputs in entity.hashes.items()}
 
 
+def identifying_columns(entity: Entity, schema: T.StructType) -> tuple[str, ...]:
+    """The narrowest stored columns that tell the entity's rows apart exactly as its hashes do."""
+    if not entity.payload and _text_fixes_values(entity.keys, schema):
+        return entity.keys
+    return entity.identity
+
+
 def distinct_rows(
     source: DataFrame,
     entity: Entity,
@@ -53,24 +58,25 @@ def distinct_rows(
     the greatest are kept. Whatever the caller does not select is never computed.
     """
     keyed = source.where(has_keys(entity))
-    measures = [F.count("*").alias(SOURCE_ROWS), *measures]
+    measures = [F.expr(f"count(*) AS {SOURCE_ROWS}"), *measures]
     hashes = hash_expressions(entity, algorithm)
-    types = {field.name.lower(): field.dataType for field in source.schema}
-
-    if _text_fixes_values(entity.keys, types) and _text_fixes_values(entity.payload, types):
-        # Null and '' are the one remaining way for different rows to hash alike.
-        text = [c for c in entity.payload if c not in entity.keys and _is_text(types[c])]
-        grain = [(F.coalesce(c, F.lit("")) if c in text else F.col(c)).alias(c) for c in entity.inputs]
-        filled = [F.bool_or(F.col(c).isNotNull()).alias("_filled") for c in text]
-        rows = keyed.groupBy(*grain, *by).agg(*measures, *filled)
-        if text:
-            rows = rows.withColumn(text[0], F.when(F.col("_filled"), F.col(text[0])))
-        return rows.drop("_filled").withColumns(hashes)
-
-    grain = [hashes.pop(name).alias(name) for name in entity.identity]
-    values = F.struct(*(F.col(name).alias(name) for name in entity.inputs))
-    rows = keyed.groupBy(*grain, *by).agg(F.max(values).alias("_values"), *measures)
-    return rows.select("*", "_values.*").drop("_values").withColumns(hashes)
+    ambiguous = [
+        name for name in entity.identity if not _text_fixes_values(entity.hashes[name], keyed.schema)
+    ]
+    if not ambiguous:
+        return _group_by_values(keyed, entity, by, measures).withColumns(hashes)
+
+    plain_keys = () if entity.hash_key in ambiguous else entity.keys
+    early_hashes = entity.identity[1:] if plain_keys else entity.identity
+    values = F.struct(*(name for name in entity.inputs if name not in plain_keys))
+    return (
+        keyed.withColumns({name: hashes.pop(name) for name in early_hashes})
+        .groupBy(*plain_keys, *early_hashes, *by)
+        .agg(F.max(values).alias("_values"), *measures)
+        .select("*", "_values.*")
+        .drop("_values")
+        .withColumns(hashes)
+    )
 
 
 def build_rows(
@@ -98,14 +104,9 @@ def with_technical_columns(
     rows: DataFrame, entity: Entity, load_ts: datetime | None = None, origin: Column | None = None
 ) -> DataFrame:
     """Stamp rows with the load's time and record source, and lay them out as the entity's table."""
-    stamp = timestamp(utc(load_ts))
+    stamps = [timestamp(utc(load_ts))] * len(entity.time_columns)
     origin = F.lit(entity.origin()) if origin is None else origin
-    return rows.select(
-        *entity.hashes,
-        *entity.attributes,
-        *(stamp.alias(name) for name in entity.time_columns),
-        origin.alias(entity.source_column),
-    )
+    return rows.select(*entity.hashes, *entity.attributes, *stamps, origin).toDF(*entity.columns)
 
 
 def stack_identities(tables: Mapping[Entity, DataFrame], *columns: str) -> DataFrame:
@@ -114,22 +115,45 @@ def stack_identities(tables: Mapping[Entity, DataFrame], *columns: str) -> DataF
     Hubs and links have the hashdiff ``''``.
     """
     return union_all(
-        rows.select(
-            F.lit(entity.name).alias("entity"),
-            F.col(entity.hash_key).alias("hash_key"),
-            HASHDIFF if entity.payload else F.lit("").alias(HASHDIFF),
+        rows.selectExpr(
+            f"'{entity.name}' AS entity",
+            f"{entity.hash_key} AS hash_key",
+            HASHDIFF if entity.payload else f"'' AS {HASHDIFF}",
             *columns,
         )
         for entity, rows in tables.items()
     )
 
 
+def _group_by_values(
+    keyed: DataFrame, entity: Entity, by: Sequence[str], measures: Sequence[Column]
+) -> DataFrame:
+    """Group by the inputs themselves. Only null and ``''`` in the payload can still hash alike."""
+    types = _types(keyed.schema)
+    texts = [name for name in entity.payload if name not in entity.keys and _is_text(types[name])]
+    if not texts:
+        return keyed.groupBy(*entity.inputs, *by).agg(*measures)
+    (text,) = texts
+    return (
+        keyed.withColumns({"_filled": F.isnotnull(text), text: F.coalesce(text, F.lit(""))})
+        .groupBy(*entity.inputs, *by)
+        .agg(F.expr("bool_or(_filled) AS _filled"), *measures)
+        .withColumn(text, F.expr(f"if(_filled, `{text}`, NULL)"))
+        .drop("_filled")
+    )
+
+
+def _types(schema: T.StructType) -> dict[str, T.DataType]:
+    return {field.name.lower(): field.dataType for field in schema}
+
+
 def _is_text(data_type: T.DataType) -> bool:
     """A string with the default collation; others compare equal when their bytes differ."""
     return data_type == T.StringType()
 
 
-def _text_fixes_values(columns: Sequence[str], types: Mapping[str, T.DataType]) -> bool:
+def _text_fixes_values(columns: Sequence[str], schema: T.StructType) -> bool:
     """Whether the joined text can be split back into the values: at most one may hold ``|``."""
+    types = _types(schema)
     free = [types[name] for name in columns if not isinstance(types[name], _PLAIN_TYPES)]
     return len(free) <= 1 and all(map(_is_text, free))

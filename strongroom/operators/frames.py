@@ -1,4 +1,4 @@
-"""Small DataFrame helpers."""
+"""Stack frames and count their rows."""
 
 from __future__ import annotations
 
@@ -13,13 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping repeated rows. A column that one lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """Stack frames by column name, keeping repeated rows. ``fill`` makes lacking columns null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=fill), frames)
 
 
-def report(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
-    """A DataFrame of a few report lines, such as one per entity.
+def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
+    """A DataFrame of a few lines, such as one per entity.
 
     Going through Arrow makes it a local relation, which needs no Python worker to be read.
     """
@@ -28,10 +28,20 @@ def report(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Count several frames in one Spark job."""
-    if not frames:
-        return {}
-    labelled = union_all(rows.select(F.lit(name).alias("name")) for name, rows in frames.items())
-    counted = dict(labelled.groupBy("name").count().collect())
-    return {name: counted.get(name, 0) for name in frames}
+def count_table(label: str, **columns: Mapping[str, DataFrame]) -> DataFrame:
+    """Count named frames in one job: a row per name, under ``label``, and a count per column.
+
+    ``count_table("entity", before=old, after=new)`` has the columns entity, before and after.
+    """
+    cells = [
+        (name, column, rows) for column, frames in columns.items() for name, rows in frames.items()
+    ]
+    marked = [
+        rows.select(F.lit(name), F.lit(column)).toDF(label, "_column")
+        for name, column, rows in cells
+    ]
+    # An uncounted row per name keeps empty frames in the result.
+    uncounted = [(name, None) for name, _, _ in cells]
+    names = small_frame(marked[0].sparkSession, uncounted, f"{label} string, _column string")
+    counts = [F.expr(f"count_if(_column = '{column}') AS {column}") for column in columns]
+    return union_all([names, *marked]).groupBy(label).agg(*counts)

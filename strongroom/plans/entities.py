@@ -12,6 +12,7 @@ from strongroom.functions.times import parse_lag
 HUB, LINK, SATELLITE = "hub", "link", "satellite"
 HASHDIFF = "hashdiff"
 DEFAULT_TARGET_LAG = "1 day"
+NAME = re.compile(r"[A-Z0-9_]+")
 
 # Tags that an entity of each kind carries unless it declares its own.
 DEFAULT_TAGS = {
@@ -70,7 +71,7 @@ class Entity:
 
     def _problem(self) -> str | None:
         columns = self.columns
-        if not re.fullmatch(r"[A-Z0-9_]+", self.name):
+        if not NAME.fullmatch(self.name):
             return "a name may have only A-Z, 0-9 and '_'"
         if self.kind not in DEFAULT_TAGS:
             return f"unknown kind {self.kind!r}"
@@ -193,6 +194,14 @@ def select(
     return [entity for entity in entities if entity.name in wanted or set(tags) & set(entity.tags)]
 
 
+def hubs_of(entity: Entity, candidates: Iterable[Entity]) -> dict[str, Entity]:
+    """Each hash column by which a link or satellite refers to one of the candidates."""
+    if entity.kind == SATELLITE:
+        return {entity.hash_key: other for other in candidates if other.name == entity.parent}
+    hubs = {other.keys: other for other in candidates if other.kind == HUB}
+    return {column: hubs[(key,)] for column, key in entity.hub_keys.items() if (key,) in hubs}
+
+
 def _declare(
     kind: str, name: str, source: str, keys: Sequence[str], options: dict[str, Any]
 ) -> Entity:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date, datetime
 
 from strongroom.plans.entities import hub, link, satellite
 
@@ -12,8 +13,17 @@ PRODUCTS = "raw_products"
 LEGACY_CUSTOMERS = "raw_customers_legacy"
 CUSTOMER_CHANGES = "customer_changes"
 ORDER_FEED = "order_feed"
+MATCH_REVIEWS = "match_reviews"
+ENTITY_SPECS = "entity_specs"
 SOURCES = (CUSTOMERS, ORDERS, PRODUCTS)
 
+# When the extracts of 2024, and then the change log of early 2025, are taken to have been loaded.
+LOAD_TIMES = (datetime(2024, 7, 1), datetime(2024, 12, 1), datetime(2025, 1, 1))
+CHANGE_LOAD_TIMES = (datetime(2025, 2, 1), datetime(2025, 3, 1), datetime(2025, 4, 1))
+
+# The close of each month of 2024.
+SNAPSHOTS = tuple(date(2024 + month // 12, month % 12 + 1, 1) for month in range(1, 13))
+
 CUSTOMER_DETAILS = ("first_name", "last_name", "customer_email", "city", "country")
 ORDER_DETAILS = ("order_date", "total_price", "order_state")
 
@@ -78,6 +88,7 @@ ENTITIES = (
     HUB_SUPPLIER,
 )
 ORDER_ENTITIES = tuple(entity for entity in ENTITIES if entity.source == ORDERS)
+CUSTOMER_ENTITIES = tuple(entity for entity in ENTITIES if entity.source == CUSTOMERS)
 
 # Optional entities, which a run builds only when asked to.
 HUB_LOCATION = hub(

@@ -22,6 +22,11 @@ DEFAULT_THREADS = 12
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loads shuffle short keys and hash them afterwards, so a small partition is still much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Recording the Python call site of every expression would take longer than planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -56,6 +61,11 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new folder within the shared one."""
+    return f"{shared_folder(spark)}/{unique_name(label)}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
@@ -63,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     and tells the optimizer the rows' true size.
     """
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/{unique_name('step')}"
+    folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -1,8 +1,9 @@
-"""Small files and listings, through the same Hadoop file systems that Spark writes to."""
+"""Listings and small JSON files, through the same Hadoop file systems that Spark writes to."""
 
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,28 +19,22 @@ class Files:
     """The file system (local, HDFS or an object store) that holds one root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs = self._path(root).getFileSystem(hadoop_conf)
         self.root = self._fs.makeQualified(self._path(root)).toString()
 
-    def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
-
     def size(self, folder: str) -> int:
         """The bytes in a folder and below."""
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
-    def children(self, folder: str) -> list[str]:
-        """The names in a folder, or none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The names in a folder that match a glob pattern; none if the folder is missing."""
+        return [status.getPath().getName() for status in self._matches(folder, pattern)]
 
     def last_note(self, folder: str) -> tuple[int, dict[str, Any] | None]:
         """The number and content of the newest note in a folder, or ``(0, None)``."""
-        if not self.exists(folder):
-            return 0, None
-        found = self._fs.globStatus(self._path(f"{_escape_glob(folder)}/[0-9]*.json"))
+        found = self._matches(folder, "[0-9]*.json")
         if not found:
             return 0, None
         path = found[len(found) - 1].getPath()
@@ -61,6 +56,11 @@ class Files:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise ConcurrentWriteError(f"another writer added note {number} to {folder}")
 
+    def _matches(self, folder: str, pattern: str) -> Any:
+        """Hadoop's statuses of the matching files, sorted by name."""
+        return self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
+
 
-def _escape_glob(path: str) -> str:
-    return "".join(f"\\{char}" if char in "*?[]{}\\" else char for char in path)
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
