@@ -44,8 +44,9 @@ def order_versions(
     vault = vault or Vault.scratch(spark)
     orders = read_table(spark, folder, shop.ORDERS)
     for window in load_windows(cuts):
-        loads.append_versions(vault, ORDER_VERSIONS, shop.SAT_ORDER_DETAILS, landed(orders, *window))
-    return vault.tables.read(ORDER_VERSIONS)
+        load = landed(orders, *window)
+        loads.append_versions(vault, ORDER_VERSIONS, shop.SAT_ORDER_DETAILS, load)
+    return vault.tables.read(ORDER_VERSIONS).drop("order_id")
 
 
 def customer_timeline(

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hash_columns
 from strongroom.operators.entity_rows import distinct_rows, has_keys
 from strongroom.operators.sequences import versions
-from strongroom.operators.skew import hot_keys
+from strongroom.operators.skew import hot_keys, salted_join
 from strongroom.plans.entities import HASHDIFF, Entity
-from strongroom.sinks.merges import append_unseen, replace_ids, stored_for, upsert
+from strongroom.session import materialize
+from strongroom.sinks import merges
 from strongroom.sources.tables import LANDED_AT
 from strongroom.vault.deliveries import DELETE
 from strongroom.vault.store import Vault
@@ -34,7 +38,7 @@ def upsert_seen_times(vault: Vault, table: str, hub: Entity, load: DataFrame) ->
         hash_key = hash_columns([key], vault.algorithm).alias(hub.hash_key)
         return seen.select(hash_key, "*", F.lit(hub.origin()).alias(hub.source_column))
 
-    upsert(vault.tables, table, sightings, key, widest)
+    merges.upsert(vault.tables, table, sightings, key, widest)
 
 
 def append_versions(vault: Vault, table: str, satellite: Entity, load: DataFrame) -> None:
@@ -43,25 +47,27 @@ def append_versions(vault: Vault, table: str, satellite: Entity, load: DataFrame
     Loads must come in the order of their landings. Rows up to a key's latest stored version count
     as loaded; for data that arrives out of order, use :func:`apply_changes`.
     """
-    tables, key = vault.tables, satellite.hash_key
+    tables, (key,) = vault.tables, satellite.keys
     rows = distinct_rows(load, satellite, vault.algorithm, by=[LANDED_AT]).selectExpr(
         key, HASHDIFF, *satellite.payload, f"{LANDED_AT} AS load_ts"
     )
-    load_keys = load.where(has_keys(satellite)).select(
-        hash_columns(satellite.keys, vault.algorithm).alias(key)
-    )
-    continues = tables.state(table) is not None
-    if continues:
-        rows = _after_latest_version(rows, stored_for(tables, table, load_keys, [key]), key)
+    hot = hot_keys(load, key)
+    if tables.state(table):
+        rows = _after_latest_version(rows, merges.stored_for(tables, table, load, [key]), key, hot)
     else:
         rows = rows.selectExpr("*", "0 AS _stored_versions", "string(NULL) AS _stored_hashdiff")
 
-    order, hot = ["load_ts", HASHDIFF], hot_keys(load_keys, key)
-    added = versions(rows, key, order, HASHDIFF, "load_ts", hot, "_stored_hashdiff").selectExpr(
-        key, "_stored_versions + version AS version", HASHDIFF, *satellite.payload, "load_ts"
+    order = ["load_ts", HASHDIFF]
+    added = versions(rows, key, order, HASHDIFF, "load_ts", hot, "_stored_hashdiff").select(
+        hash_columns([key], vault.algorithm).alias(satellite.hash_key),
+        key,
+        F.expr("_stored_versions + version AS version"),
+        HASHDIFF,
+        *satellite.payload,
+        "load_ts",
     )
     # A hot key's versions span files, so a load must be stored whole or not at all.
-    tables.add_partition(table, added)
+    merges.put_batch(tables, table, added, merges.next_batch(tables, table))
 
 
 def apply_changes(vault: Vault, table: str, satellite: Entity, changes: DataFrame) -> None:
@@ -78,11 +84,12 @@ def apply_changes(vault: Vault, table: str, satellite: Entity, changes: DataFram
     load = changes.where(has_keys(satellite)).select(
         "change_id", key, hashdiff.alias(HASHDIFF), "changed_at"
     )
-    append_unseen(tables, f"{table}_LOG", load.distinct(), ["change_id"])
+    merges.append_unseen(tables, f"{table}_LOG", load.distinct(), ["change_id"])
 
-    changed_keys = load.select(key).distinct()
-    affected = stored_for(tables, f"{table}_LOG", load, [key]).join(changed_keys, key, "left_semi")
-    hot = hot_keys(affected, key)
+    changed_keys = materialize(load.select(key).distinct())
+    logged = merges.stored_for(tables, f"{table}_LOG", changed_keys, [key])
+    hot = hot_keys(logged, key)
+    affected = salted_join(logged, changed_keys, key, "left_semi", hot)
     timeline = versions(affected, key, ["change_id"], HASHDIFF, "changed_at", hot).select(
         "change_id",
         hash_columns([key], vault.algorithm).alias(satellite.hash_key),
@@ -92,14 +99,16 @@ def apply_changes(vault: Vault, table: str, satellite: Entity, changes: DataFram
         F.col("changed_at").alias("valid_from"),
         "valid_to",
     )
-    replace_ids(tables, table, changed_keys, timeline)
+    merges.replace_ids(tables, table, changed_keys, timeline)
 
 
-def _after_latest_version(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def _after_latest_version(
+    rows: DataFrame, stored: DataFrame, key: str, hot: Collection[Any]
+) -> DataFrame:
     """The rows that follow their key's latest stored version, with its number and hashdiff."""
     latest = stored.groupBy(key).agg(F.max(F.struct("version", "load_ts", HASHDIFF)).alias("_last"))
     return (
-        rows.join(latest, key, "left")
+        salted_join(rows, latest, key, "left", hot)
         .where("_last IS NULL OR (load_ts, hashdiff) > (_last.load_ts, _last.hashdiff)")
         .selectExpr(
             *rows.columns,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strongroom import settings
 from strongroom.functions.hashing import hash_columns, zero_key
 from strongroom.operators.frames import small_frame
-from strongroom.operators.skew import hot_keys
+from strongroom.operators.skew import hot_keys, shuffle_tasks
 from strongroom.plans.entities import Entity
 from strongroom.vault.store import Vault
 
@@ -56,7 +56,8 @@ def _combinations(vault: Vault, keys: DataFrame, pairs: Mapping[str, DataFrame])
     tile = [key, *(f"_group_of_{partner}" for partner in pairs)]
     rows = _in_tiles(keys, groups, list(pairs))
     for partner, partners in pairs.items():
-        rows = rows.join(_in_tiles(partners, groups, list(pairs)).select(*tile, partner), tile, "left")
+        tiled = _in_tiles(partners, groups, list(pairs)).select(*tile, partner)
+        rows = rows.join(tiled, tile, "left")
         # A key whose partners were dealt out has some, even if one group happened to get none.
         rows = rows.where(f"{partner} IS NOT NULL OR _groups_of_{partner} = 1")
     return rows
@@ -65,7 +66,7 @@ def _combinations(vault: Vault, keys: DataFrame, pairs: Mapping[str, DataFrame])
 def _partner_groups(
     vault: Vault, keys: DataFrame, pairs: Mapping[str, DataFrame]
 ) -> DataFrame | None:
-    """The keys with many partners and their number of groups in each link; None if there are none."""
+    """The keys with many partners, if any, and their number of groups in each link."""
     ((key, key_type),) = keys.dtypes
     size = settings.BRIDGE_TILE_ROWS.get(vault.spark)
     counts = vault.each(lambda partners: hot_keys(partners, key, size), pairs.values())
@@ -85,5 +86,4 @@ def _in_tiles(rows: DataFrame, groups: DataFrame, partners: Sequence[str]) -> Da
         group = F.expr(own if partner in rows.columns else every)
         rows = rows.withColumn(f"_group_of_{partner}", group)
     # Tiles are small but their results are not, so Spark must not merge them into few tasks.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, key, *(f"_group_of_{partner}" for partner in partners))
+    return rows.repartition(shuffle_tasks(rows), key, *(f"_group_of_{name}" for name in partners))

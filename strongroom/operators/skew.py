@@ -1,4 +1,4 @@
-"""Find the keys that have too many rows for one task."""
+"""Find the keys that have too many rows for one task, and spread them in joins."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from strongroom import settings
 
 MAX_HOT_KEYS = 10_000
 
+# Salts fall to tasks by hash, so it takes several for each to even the tasks out.
+SALTS_PER_TASK = 4
+
 
 def hot_keys(rows: DataFrame, key: str, more_than: int | None = None) -> dict[Any, int]:
     """The non-null keys with more than so many rows, each with its number of rows.
@@ -29,3 +32,24 @@ def hot_keys(rows: DataFrame, key: str, more_than: int | None = None) -> dict[An
 def is_hot(key: str, hot: Collection[Any]) -> Column:
     """Whether a row's non-null key is one of the hot ones. This filter reaches the scan."""
     return F.col(key).isin(list(hot))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Collection[Any]
+) -> DataFrame:
+    """Join rows, inner or left, with a lookup that has one row per key and may be of any size.
+
+    The rows of hot keys are dealt to many tasks, each of which gets a copy of their lookup row.
+    Adaptive execution cannot do this if the lookup was just aggregated on the key.
+    """
+    if not hot:
+        return rows.join(lookup, key, how)
+    salts = F.when(is_hot(key, hot), SALTS_PER_TASK * shuffle_tasks(rows)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session deals a shuffle to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,8 @@
 """Size up sources with sketches before building anything from them.
 
 A sketch has a fixed size, so these jobs scan each source and shuffle next to nothing. The sizes
-below keep the standard error under one percent.
+below keep the standard error under one percent. Each scanning task makes a sketch, and a large
+table has too many of them to merge in one place, so they are merged in two steps.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hash_columns, hash_text
@@ -18,31 +19,18 @@ from strongroom.functions.times import hours_since_midnight
 from strongroom.operators.entity_rows import has_keys, identifying_columns
 from strongroom.operators.frames import union_all
 from strongroom.plans.entities import Entity
-from strongroom.sources.tables import LANDED_AT, Sources, source_names
+from strongroom.sources.tables import LANDED_AT, Sources
 
 SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1_000
+MERGE_GROUPS = 512
 
 
 def entity_sizes(entities: Sequence[Entity], sources: Sources) -> DataFrame:
     """Each entity's exact number of usable source rows and estimated number of rows."""
-
-    def estimate(entity: Entity) -> Column:
-        schema = sources[entity.source].schema
-        if identifying_columns(entity, schema) == entity.keys:
-            fingerprint = F.xxhash64(*entity.keys)
-        else:
-            fingerprint = F.xxhash64(*(hash_text(entity.hashes[name]) for name in entity.identity))
-        sketch = F.hll_sketch_agg(F.when(has_keys(entity), fingerprint), SKETCH_BITS)
-        return F.struct(
-            F.lit(entity.name).alias("entity"),
-            F.count_if(has_keys(entity)).alias("source_rows"),
-            F.hll_sketch_estimate(sketch).alias("estimated_rows"),
-        )
-
     return union_all(
-        sources[name].select(F.inline(F.array(*(estimate(e) for e in entities if e.source == name))))
-        for name in source_names(entities)
+        _entity_sizes([entity for entity in entities if entity.source == name], sources[name])
+        for name in dict.fromkeys(entity.source for entity in entities)
     )
 
 
@@ -51,13 +39,13 @@ def key_overlap(sources: Sources, columns: Mapping[str, Sequence[str]]) -> DataF
     listed = [(table, column) for table in columns for column in columns[table]]
     slots = {place: f"_{number}" for number, place in enumerate(listed)}
     per_table = (
-        sources[table].agg(
+        _merge_groups(sources[table]).agg(
             *(F.theta_sketch_agg(name, SKETCH_BITS).alias(slots[table, name]) for name in names)
         )
         for table, names in columns.items()
     )
     sketches = union_all(per_table, fill=True).agg(
-        *(F.first(slot, ignorenulls=True).alias(slot) for slot in slots.values())
+        *(F.theta_union_agg(slot, SKETCH_BITS).alias(slot) for slot in slots.values())
     )
 
     def compare(a: tuple[str, str], b: tuple[str, str]) -> str:
@@ -74,19 +62,23 @@ def key_overlap(sources: Sources, columns: Mapping[str, Sequence[str]]) -> DataF
 def frequent_keys(source: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values on at least ``share`` of the rows, and none that is on less than half of that.
 
-    A frequent-items sketch with n counters is off by at most 3.5 / n of the rows. That is kept
-    well below a quarter of ``share``, so three quarters is a threshold that is safe both ways.
+    A frequent-items sketch with n counters is off by at most 3.5 / n of its rows, and a value that
+    is not among its top k has at most 1 / k of them. Together that is kept below a quarter of
+    ``share``, so three quarters is a threshold that is safe both ways.
     """
-    counters, candidates = ceil(40 / share), ceil(2 / share) + 1
-    tops = ", ".join(
-        f"'{name}', transform(approx_top_k(`{name}`, {candidates}, {counters}), "
-        "top -> named_struct('key_text', string(top.item), 'estimated_rows', top.count))"
-        for name in columns
+    counters, top = ceil(40 / share), ceil(10 / share)
+    sketches = (F.expr(f"approx_top_k(`{c}`, {top}, {counters}) AS `{c}`") for c in columns)
+    as_text = "array<struct<key_text: string, estimated_rows: bigint>>"
+    estimates = (
+        _merge_groups(source)
+        .agg(*sketches)
+        .unpivot([], [F.col(c).cast(as_text).alias(c) for c in columns], "column_name", "_top")
+        .select("column_name", F.inline("_top"))
+        .groupBy("column_name", "key_text")
+        .agg(F.sum("estimated_rows").alias("estimated_rows"))
     )
     return (
-        source.selectExpr("count(*) AS source_rows", f"map({tops}) AS tops")
-        .selectExpr("source_rows", "explode(tops) AS (column_name, top)")
-        .selectExpr("source_rows", "column_name", "inline(top)")
+        estimates.withColumn("source_rows", source.select(F.count("*")).scalar())
         .where(f"key_text IS NOT NULL AND estimated_rows >= {0.75 * share} * source_rows")
         .withColumn("hash_key", hash_columns(["key_text"]))
         .select("column_name", "key_text", "hash_key", "estimated_rows", "source_rows")
@@ -105,3 +97,35 @@ def landing_delays(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
         F.count("*").alias("orders"),
         *(quantiles[place].alias(f"p{percent}_hours") for place, percent in enumerate(percents)),
     )
+
+
+def _merge_groups(rows: DataFrame) -> GroupedData:
+    """Group rows by the task that reads them, for the first step of merging their sketches."""
+    return rows.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("_group"))
+
+
+def _entity_sizes(entities: Sequence[Entity], source: DataFrame) -> DataFrame:
+    """The sizes of entities that share a source, from one scan of it."""
+    slots = {f"_{number}": entity for number, entity in enumerate(entities)}
+    fingerprints = source.select(*(_fingerprint(e, source).alias(slot) for slot, e in slots.items()))
+    sketches = _merge_groups(fingerprints).agg(
+        *(F.count(slot).alias(f"_rows{slot}") for slot in slots),
+        *(F.hll_sketch_agg(slot, SKETCH_BITS).alias(slot) for slot in slots),
+    )
+    sizes = (
+        F.struct(
+            F.lit(entity.name).alias("entity"),
+            F.zeroifnull(F.sum(f"_rows{slot}")).alias("source_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(slot)).alias("estimated_rows"),
+        )
+        for slot, entity in slots.items()
+    )
+    return sketches.select(F.inline(F.array(*sizes)))
+
+
+def _fingerprint(entity: Entity, source: DataFrame) -> Column:
+    """A number that stands for the entity row which a source row gives; null if it gives none."""
+    if identifying_columns(entity, source.schema) == entity.keys:
+        return F.when(has_keys(entity), F.xxhash64(*entity.keys))
+    texts = (hash_text(entity.hashes[name]) for name in entity.identity)
+    return F.when(has_keys(entity), F.xxhash64(*texts))

@@ -31,6 +31,14 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+PARQUET_OPTIONS = {
+    # Hex digests are half redundant, which zstd removes and snappy does not.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Digests hardly repeat, so the writer should give up on a dictionary for them early.
+    "parquet.dictionary.page.size": str(64 * 2**10),
+}
+
 
 def build_session(
     app_name: str = "strongroom",
@@ -74,7 +82,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,13 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom import settings
-from strongroom.sinks.tables import Layout, Tables, partition_of
+from strongroom.sinks.catalog import PARTITION
+from strongroom.sinks.tables import Tables
 
 MAX_PARTITIONS = 4096
+HASH_PARTITIONS = 32
+
+# Up to this many partitions, a file per task and partition costs less than another shuffle.
+FEW_PARTITIONS = 4
 
 
 def stored_for(tables: Tables, name: str, load: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,17 +39,31 @@ def stored_for(tables: Tables, name: str, load: DataFrame, keys: Sequence[str])
 
 
 def append_unseen(tables: Tables, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows, which are distinct in ``keys``, that the table lacks; create it if missing."""
+    """Append the rows, distinct in ``keys``, that the table lacks; create it if missing."""
     if tables.state(name):
-        tables.append(name, rows.join(stored_for(tables, name, rows, keys), list(keys), "left_anti"))
+        stored = stored_for(tables, name, rows, keys)
+        tables.append(name, rows.join(stored, list(keys), "left_anti"))
     else:
         tables.replace(name, rows)
 
 
-def id_ranges(spark: SparkSession, id_column: str) -> Layout:
-    """Partitions of neighbouring ids. Ids rise with time, so a load touches only a few."""
-    width = settings.IDS_PER_PARTITION.get(spark)
-    return Layout(partition_by=f"pmod({id_column} div {width}, {MAX_PARTITIONS})")
+def put_batch(tables: Tables, name: str, rows: DataFrame, number: int) -> None:
+    """Store a numbered batch as a partition of its own, whole or not at all.
+
+    This is for rows that may repeat and so cannot be compared with the table. Storing the latest
+    batch again replaces it.
+    """
+    state = tables.state(name)
+    if state and state.properties["last_batch"] > number:
+        raise ValueError(f"{name} is already past batch {number}; has saved progress been lost?")
+    numbered = rows.withColumn(PARTITION, F.lit(number))
+    tables.replace_partitions(name, numbered, [number], {"last_batch": number})
+
+
+def next_batch(tables: Tables, name: str) -> int:
+    """The number under which :func:`put_batch` adds to the table."""
+    state = tables.state(name)
+    return state.properties["last_batch"] + 1 if state else 0
 
 
 def upsert(
@@ -54,32 +73,58 @@ def upsert(
     id_column: str,
     combine: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Merge a load into a table that is partitioned by ranges of an id, creating it if missing.
+    """Merge a load into a table that is partitioned by its ids, creating it if missing.
 
     ``combine`` gets stored and loaded rows together and returns those to keep, such as the least
     or greatest of each id. Partitions without a loaded id are neither read nor written.
     """
-    if not tables.state(name):
-        tables.replace(name, combine(load), layout=id_ranges(tables.spark, id_column))
-    elif touched := _touched_partitions(tables, name, load):
-        together = tables.read(name, touched).select(*load.columns).unionByName(load)
-        tables.replace_partitions(name, combine(together), touched)
+
+    def merged(stored: DataFrame | None) -> DataFrame:
+        return combine(load if stored is None else stored.select(*load.columns).unionByName(load))
+
+    _rewrite_partitions(tables, name, load.select(id_column), merged)
 
 
 def replace_ids(tables: Tables, name: str, ids: DataFrame, rows: DataFrame) -> None:
     """Delete all rows of the ids from a table like that of :func:`upsert`, and insert ``rows``.
 
-    ``ids`` has just the id column, and ``rows`` has no other ids.
+    ``ids`` has just the id column, and ``rows`` has no other ids. Pass ids that were written, not
+    just aggregated: only then can adaptive execution split the join's partition of a hot id.
+    """
+
+    def merged(stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            return rows
+        return stored.join(ids, ids.columns, "left_anti").unionByName(rows)
+
+    _rewrite_partitions(tables, name, ids, merged)
+
+
+def _rewrite_partitions(
+    tables: Tables, name: str, ids: DataFrame, merged: Callable[[DataFrame | None], DataFrame]
+) -> None:
+    """Replace the partitions that hold the ids by what ``merged`` makes of their rows."""
+    state = tables.state(name)
+    rule = state.properties["partitioning"] if state else _partitioning(ids)
+    # The rule has at most MAX_PARTITIONS values.
+    touched = {partition for (partition,) in ids.selectExpr(rule).distinct().collect()}
+    if state and not touched:
+        return
+    rows = merged(tables.read(name, touched) if state else None).withColumn(PARTITION, F.expr(rule))
+    if len(touched) > FEW_PARTITIONS:
+        # Unlike a repartition, a rebalance splits a partition that is too large for one task.
+        rows = rows.hint("rebalance", PARTITION)
+    tables.replace_partitions(name, rows, touched, {"partitioning": rule})
+
+
+def _partitioning(ids: DataFrame) -> str:
+    """SQL for an id's partition.
+
+    Numbers rise with time, so with neighbours kept together a load touches few partitions. Other
+    ids have no such order and are spread by their hash.
     """
-    (id_column,) = ids.columns
-    if not tables.state(name):
-        tables.replace(name, rows, layout=id_ranges(tables.spark, id_column))
-    elif touched := _touched_partitions(tables, name, ids):
-        others = tables.read(name, touched).join(ids, id_column, "left_anti")
-        tables.replace_partitions(name, others.unionByName(rows), touched)
-
-
-def _touched_partitions(tables: Tables, name: str, rows: DataFrame) -> set[int]:
-    """The partitions that the rows belong to; there are at most ``MAX_PARTITIONS``."""
-    partitions = rows.select(partition_of(tables.state(name).layout)).distinct()
-    return {partition for (partition,) in partitions.collect()}
+    ((column, data_type),) = ids.dtypes
+    if data_type in ("int", "bigint"):
+        width = settings.IDS_PER_PARTITION.get(ids.sparkSession)
+        return f"zeroifnull(pmod(`{column}` div {width}, {MAX_PARTITIONS}))"
+    return f"pmod(xxhash64(`{column}`), {HASH_PARTITIONS})"

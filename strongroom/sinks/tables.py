@@ -1,80 +1,57 @@
-"""External Parquet tables in one catalog schema, replaced without a gap for their readers.
+"""Parquet tables that are replaced without a gap for their readers.
 
 Overwriting a table in place breaks running queries and leaves nothing if the job dies. So Spark
-writes new contents to a new folder, and ``ALTER TABLE ... SET LOCATION`` then switches the table,
-or the rewritten partitions, over::
+writes new contents to a new folder, and the catalog's table, or the rewritten partitions, are
+then switched over to it::
 
     <location>/<table>/data_<id>/part-*.parquet
-    <location>/<table>/writes/0000000002.json
+    <location>/<table>/loads/0000000002.json
 
-The JSON note marks the write as finished and repeats the catalog entry, so that a new session
-finds the table even without a metastore. A table has one writer at a time. Nothing is deleted
-here; :meth:`Tables.unused_folders` lists what a retention job may remove.
+The JSON note is written last and marks the load as finished. It also lets a new session find the
+table without a metastore. A table has one writer at a time. Nothing is deleted here;
+:meth:`Tables.unused_folders` lists what a retention job may remove.
 """
 
 from __future__ import annotations
 
-import re
 import secrets
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from strongroom.operators.frames import small_frame
-from strongroom.session import unique_name
+from strongroom.session import PARQUET_OPTIONS, unique_name
+from strongroom.sinks.catalog import IDENTIFIER, PARTITION, Schema, identifier
 from strongroom.sinks.files import Files
 
-PARTITION = "partition_id"
-PER_LOAD = "per load"
-
-# Hex digests are half redundant, which zstd removes and snappy does not.
-WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
-
-_DEFINITION_PROPERTY = "strongroom.definition"
-_IDENTIFIER = re.compile(r"\w+", re.ASCII)
-
 
 class MissingTableError(LookupError):
-    """No finished write of the table exists."""
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are arranged in files: plainly, in partitions or in buckets.
-
-    Attributes:
-        partition_by: An integer SQL expression with a bounded number of values, or ``PER_LOAD``.
-        bucket_by: Columns on which the table can then be joined without being shuffled.
-        buckets: The number of buckets.
-    """
-
-    partition_by: str | None = None
-    bucket_by: Sequence[str] = ()
-    buckets: int = 0
+    """No finished load of the table exists."""
 
 
 @dataclass(frozen=True)
 class TableState:
-    """A table after its latest finished write.
+    """A table after its latest finished load.
 
     Attributes:
-        number: Counts the table's finished writes.
+        number: Counts the table's finished loads.
         columns: Its columns, with their types.
-        layout: How its rows are arranged.
         folder: Its data folder, relative to the table.
-        partitions: For a partitioned table, the data folder that holds each partition.
         properties: Whatever the writer wants to find again, such as the time of the refresh.
+        partitions: For a partitioned table, the data folder that holds each partition.
+        bucket_by: For a bucketed table, the columns on which it joins without being shuffled.
+        buckets: The number of buckets.
     """
 
     number: int
     columns: dict[str, str]
-    layout: Layout
     folder: str
-    partitions: dict[str, str] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
+    partitions: dict[str, str] | None = None
+    bucket_by: Sequence[str] = ()
+    buckets: int = 0
 
     @property
     def ddl(self) -> str:
@@ -84,15 +61,15 @@ class TableState:
     def definition(self) -> str:
         """What ``CREATE TABLE`` needs besides a name and a location."""
         text = f"({self.ddl}) USING parquet"
-        if self.layout.partition_by:
+        if self.partitions is not None:
             text += f" PARTITIONED BY ({PARTITION} bigint)"
-        if self.layout.buckets:
-            columns = ", ".join(f"`{name}`" for name in self.layout.bucket_by)
-            text += f" CLUSTERED BY ({columns}) INTO {self.layout.buckets} BUCKETS"
+        if self.buckets:
+            columns = ", ".join(f"`{name}`" for name in self.bucket_by)
+            text += f" CLUSTERED BY ({columns}) INTO {self.buckets} BUCKETS"
         return text
 
     def followed_by(self, properties: Mapping[str, Any] | None, **changes: Any) -> TableState:
-        """The state after one more write, which keeps the properties that it does not set."""
+        """The state after one more load, which keeps the properties that it does not set."""
         merged = {**self.properties, **(properties or {})}
         return replace(self, number=self.number + 1, properties=merged, **changes)
 
@@ -102,38 +79,38 @@ class Tables:
 
     def __init__(self, spark: SparkSession, schema: str, location: str) -> None:
         self.spark = spark
-        self.schema = _identifier(schema)
         self.files = Files(spark, location)
         self.location = self.files.root
+        self.schema = Schema(spark, schema, self.location)
 
     def names(self) -> list[str]:
-        """The tables with a finished write, in upper case."""
-        folders = filter(_IDENTIFIER.fullmatch, self.files.names(self.location))
+        """The tables with a finished load, in upper case."""
+        folders = filter(IDENTIFIER.fullmatch, self.files.names(self.location))
         return [name.upper() for name in folders if self.state(name)]
 
     def state(self, name: str) -> TableState | None:
-        """The table's current state, or None before its first finished write."""
+        """The table's current state, or None before its first finished load."""
         _, note = self.files.last_note(self.notes_folder(name))
-        return note and TableState(**note | {"layout": Layout(**note["layout"])})
+        return TableState(**note) if note else None
 
     def notes_folder(self, name: str) -> str:
-        """The folder with one JSON line for each finished write of the table."""
-        return f"{self._root(name)}/writes"
+        """The folder with one JSON line for each finished load of the table."""
+        return f"{self._root(name)}/loads"
 
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table, or some partitions of it, as it is now. Later writes do not disturb it."""
+        """The table, or some partitions of it, as it is now. Later loads do not disturb it."""
         state = self._require(name)
         folders = self._folders(name, state, partitions)
         if not folders:
             return small_frame(self.spark, [], state.ddl)
-        return self.spark.read.schema(state.ddl).parquet(*folders)
+        # Spark reuses a scan of the same folder and options, even if it was listed before an append.
+        return self.spark.read.schema(state.ddl).option("load", state.number).parquet(*folders)
 
     def read_for_join(self, name: str) -> DataFrame:
         """Like :meth:`read`, but through the catalog if Spark can make use of buckets."""
-        state = self._require(name)
-        if not state.layout.buckets:
+        if not self._require(name).buckets:
             return self.read(name)
-        return self.spark.table(self._register(name, state, state))
+        return self.spark.table(self.register(name))
 
     def size(self, name: str) -> int:
         """The bytes that the table's current contents take."""
@@ -144,40 +121,54 @@ class Tables:
         name: str,
         rows: DataFrame,
         properties: Mapping[str, Any] | None = None,
-        layout: Layout = Layout(),
+        bucket_by: Sequence[str] = (),
+        buckets: int = 0,
     ) -> None:
-        """Create the table, or replace its contents and properties. The rows may derive from it."""
+        """Create the table, or replace its contents and properties. The rows may derive from it.
+
+        Rows with a ``partition_id`` make a partitioned table.
+        """
         before = self.state(name)
-        number = before.number + 1 if before else 1
-        folder, partitions = self._write(name, rows, layout, number)
-        columns = dict(rows.dtypes)
-        after = TableState(number, columns, layout, folder, partitions, dict(properties or {}))
+        after = TableState(
+            number=before.number + 1 if before else 1,
+            columns=_columns(rows),
+            folder=unique_name("data"),
+            properties=dict(properties or {}),
+            bucket_by=bucket_by,
+            buckets=buckets,
+        )
+        path = f"{self._root(name)}/{after.folder}"
+        if PARTITION in rows.columns:
+            after = replace(after, partitions=self._write_partitions(name, rows, after.folder))
+        elif buckets:
+            # Spark writes buckets only as a table. Dropping an external one leaves its files.
+            self.schema.create()
+            draft = self.schema.qualified(unique_name("draft"))
+            writer = _writer(rows.repartition(buckets, *bucket_by))
+            writer.bucketBy(buckets, *bucket_by).saveAsTable(draft, path=path)
+            self.spark.sql(f"DROP TABLE {draft}")
+        else:
+            _writer(rows).save(path)
         self._finish(name, before, after)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partitions: Collection[int]) -> None:
-        """Replace some partitions by the rows, and leave the others where they are."""
-        before = self._require(name)
-        rows = _conformed(name, rows, before)
-        _, written = self._write(name, rows, before.layout, before.number + 1)
-        announced = set(map(str, partitions))
-        if stray := written.keys() - announced:
-            raise ValueError(f"{name}: rows for partitions {sorted(stray)} were not announced")
-        kept = {key: folder for key, folder in before.partitions.items() if key not in announced}
-        self._finish(name, before, before.followed_by(None, partitions=kept | written))
-
-    def add_partition(
-        self, name: str, rows: DataFrame, properties: Mapping[str, Any] | None = None
+    def replace_partitions(
+        self,
+        name: str,
+        rows: DataFrame,
+        partitions: Collection[int],
+        properties: Mapping[str, Any] | None = None,
     ) -> None:
-        """Add a load as a partition of its own, whole or not at all; create the table if missing."""
-        before, layout = self.state(name), Layout(partition_by=PER_LOAD)
+        """Replace some partitions by rows with a ``partition_id``; create the table if missing."""
+        before = self.state(name)
         if before is None:
-            self.replace(name, rows, properties, layout)
+            self.replace(name, rows, properties)
             return
-        if before.layout.partition_by != PER_LOAD:
-            raise ValueError(f"{name} is not partitioned by load")
-        _, written = self._write(name, _conformed(name, rows, before), layout, before.number + 1)
-        after = before.followed_by(properties, partitions=before.partitions | written)
-        self._finish(name, before, after)
+        _check_fit(name, rows, before)
+        written = self._write_partitions(name, rows, unique_name("data"))
+        kept = {key: at for key, at in before.partitions.items() if int(key) not in partitions}
+        if overlap := sorted(written.keys() & kept.keys()):
+            raise ValueError(f"{name}: the partitions {overlap} got rows but were to be kept")
+        self._finish(name, before, before.followed_by(properties, partitions=kept | written))
 
     def append(
         self, name: str, rows: DataFrame, properties: Mapping[str, Any] | None = None
@@ -188,15 +179,16 @@ class Tables:
         were compared with the table.
         """
         before = self._require(name)
-        if before.layout.partition_by:
-            raise ValueError(f"{name} is partitioned; merge into it instead")
+        _check_fit(name, rows.drop(PARTITION), before)
+        rows = rows.select(*before.columns)
         # With its own attempt id, the job cannot commit task output left by one that was killed.
         attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
-        writer = _writer(_conformed(name, rows, before), before.layout).options(**attempt)
-        if before.layout.buckets:
-            writer.insertInto(self._register(name, before, before))
+        if before.buckets:
+            writer = _writer(rows.repartition(before.buckets, *before.bucket_by))
+            writer.options(**attempt).insertInto(self.register(name))
         else:
-            writer.mode("append").parquet(f"{self._root(name)}/{before.folder}")
+            path = f"{self._root(name)}/{before.folder}"
+            _writer(rows).options(**attempt).mode("append").save(path)
         self._finish(name, before, before.followed_by(properties))
 
     def set_properties(self, name: str, properties: Mapping[str, Any]) -> None:
@@ -204,137 +196,71 @@ class Tables:
         before = self._require(name)
         self._finish(name, before, before.followed_by(properties))
 
+    def register(self, name: str) -> str:
+        """Make the catalog show the table as it is stored, and return its name for SQL."""
+        self._point_catalog(name, None, self._require(name))
+        return self.schema.qualified(name)
+
     def unused_folders(self, name: str) -> list[str]:
-        """Data folders that the table does not use: earlier contents and unfinished writes.
+        """Data folders that the table does not use: earlier contents and unfinished loads.
 
         They can be removed once no reader or writer that started earlier is still running.
         """
         state, root = self._require(name), self._root(name)
-        used = {state.folder, *state.partitions.values()}
+        used = {state.folder, *(state.partitions or {}).values()}
         return [f"{root}/{f}" for f in self.files.names(root, "data_*") if f not in used]
 
-    def register_all(self) -> None:
-        """Make the stored tables known to a catalog that has not seen their latest writes."""
-        for name in self.names():
-            self._register(name, None, self._require(name))
-
     def _root(self, name: str) -> str:
-        return f"{self.location}/{_identifier(name)}"
-
-    def _qualified(self, name: str) -> str:
-        return f"`{self.schema}`.`{_identifier(name)}`"
+        return f"{self.location}/{identifier(name)}"
 
     def _require(self, name: str) -> TableState:
         state = self.state(name)
         if state is None:
-            raise MissingTableError(f"{self.schema}.{name} has not been written")
+            raise MissingTableError(f"{self.schema.name}.{name} has not been loaded")
         return state
 
+    def _partition_folders(self, name: str, state: TableState) -> dict[int, str]:
+        return {
+            int(key): f"{self._root(name)}/{folder}/{PARTITION}={key}"
+            for key, folder in (state.partitions or {}).items()
+        }
+
     def _folders(
         self, name: str, state: TableState, partitions: Collection[int] | None = None
     ) -> list[str]:
-        if not state.layout.partition_by:
+        if state.partitions is None:
             return [f"{self._root(name)}/{state.folder}"]
-        return [
-            f"{self._root(name)}/{folder}/{PARTITION}={key}"
-            for key, folder in state.partitions.items()
-            if partitions is None or int(key) in partitions
-        ]
-
-    def _write(
-        self, name: str, rows: DataFrame, layout: Layout, number: int
-    ) -> tuple[str, dict[str, str]]:
-        """Write rows to a new data folder; return its name and the partitions it holds."""
-        folder = unique_name("data")
+        folders = self._partition_folders(name, state)
+        return [path for key, path in folders.items() if partitions is None or key in partitions]
+
+    def _write_partitions(self, name: str, rows: DataFrame, folder: str) -> dict[str, str]:
         path = f"{self._root(name)}/{folder}"
-        writer = _writer(rows, layout)
-        if layout.partition_by == PER_LOAD:
-            writer.parquet(f"{path}/{PARTITION}={number}")
-            return folder, {str(number): folder}
-        if layout.partition_by:
-            writer.partitionBy(PARTITION).parquet(path)
-            written = self.files.names(path, f"{PARTITION}=*")
-            return folder, {child.partition("=")[2]: folder for child in written}
-        if layout.buckets:
-            # Spark writes buckets only as a table. Dropping an external one leaves its files.
-            self._create_schema()
-            draft = self._qualified(unique_name("draft"))
-            writer.bucketBy(layout.buckets, *layout.bucket_by).saveAsTable(draft, path=path)
-            self.spark.sql(f"DROP TABLE {draft}")
-        else:
-            writer.parquet(path)
-        return folder, {}
+        _writer(rows).partitionBy(PARTITION).save(path)
+        written = self.files.names(path, f"{PARTITION}=*")
+        return {child.removeprefix(f"{PARTITION}="): folder for child in written}
 
     def _finish(self, name: str, before: TableState | None, after: TableState) -> None:
+        self._point_catalog(name, before, after)
         self.files.add_note(self.notes_folder(name), after.number, asdict(after))
-        self._register(name, before, after)
-
-    def _create_schema(self) -> None:
-        location = _quoted(self.location)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {location}")
-
-    def _register(self, name: str, before: TableState | None, after: TableState) -> str:
-        """Point the catalog's table at the current folders, and return its qualified name."""
-        sql, table, root = self.spark.sql, self._qualified(name), self._root(name)
-        location = _quoted(f"{root}/{after.folder}")
-        registered = self._registered_definition(table)
-        if before and registered == after.definition:
-            known = before.partitions
-            sql(f"ALTER TABLE {table} SET LOCATION {location}")
-        else:
-            known = {}
-            if registered:
-                sql(f"DROP TABLE {table}")
-            self._create_schema()
-            mark = f"TBLPROPERTIES ('{_DEFINITION_PROPERTY}' = {_quoted(after.definition)})"
-            sql(f"CREATE TABLE {table} {after.definition} LOCATION {location} {mark}")
-
-        for key, folder in after.partitions.items() - known.items():
-            partition = f"PARTITION ({PARTITION}={key})"
-            change = f"{partition} SET" if key in known else f"ADD IF NOT EXISTS {partition}"
-            path = _quoted(f"{root}/{folder}/{PARTITION}={key}")
-            sql(f"ALTER TABLE {table} {change} LOCATION {path}")
-        for key in known.keys() - after.partitions.keys():
-            sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION}={key})")
-        return table
-
-    def _registered_definition(self, table: str) -> str | None:
-        if not self.spark.catalog.tableExists(table):
-            return None
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
-        if _DEFINITION_PROPERTY not in properties:
-            raise ValueError(f"{table} already exists and was not created by this library")
-        return properties[_DEFINITION_PROPERTY]
-
-
-def partition_of(layout: Layout) -> Column:
-    """A row's partition. Rows for which the expression is null share partition 0."""
-    return F.expr(f"coalesce(cast({layout.partition_by} AS bigint), 0)")
-
-
-def _writer(rows: DataFrame, layout: Layout) -> DataFrameWriter:
-    """A writer whose tasks each fill few partitions or buckets, and so write few files."""
-    if layout.partition_by not in (None, PER_LOAD):
-        # Unlike a repartition, a rebalance splits a partition that is too large for one task.
-        rows = rows.withColumn(PARTITION, partition_of(layout)).hint("rebalance", PARTITION)
-    elif layout.buckets:
-        rows = rows.repartition(layout.buckets, *layout.bucket_by)
-    return rows.write.format("parquet").options(**WRITE_OPTIONS)
-
-
-def _conformed(name: str, rows: DataFrame, state: TableState) -> DataFrame:
-    """The rows in the table's column order. Other columns or types would corrupt the table."""
-    columns = dict(rows.dtypes)
-    if columns != state.columns:
-        raise ValueError(f"{name} has the columns {state.columns}, but the rows have {columns}")
-    return rows.select(*state.columns)
-
-
-def _identifier(name: str) -> str:
-    if not _IDENTIFIER.fullmatch(name):
-        raise ValueError(f"{name!r} cannot name a schema or table; use letters, digits and '_'")
-    return name.lower()
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    def _point_catalog(self, name: str, before: TableState | None, after: TableState) -> None:
+        folder = f"{self._root(name)}/{after.folder}"
+        created = self.schema.point_table(name, after.definition, folder)
+        old = self._partition_folders(name, before) if before and not created else {}
+        self.schema.point_partitions(name, old, self._partition_folders(name, after))
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("parquet").options(**PARQUET_OPTIONS)
+
+
+def _columns(rows: DataFrame) -> dict[str, str]:
+    return {name: data_type for name, data_type in rows.dtypes if name != PARTITION}
+
+
+def _check_fit(name: str, rows: DataFrame, state: TableState) -> None:
+    """Refuse rows that would corrupt the table."""
+    if _columns(rows) != state.columns:
+        raise ValueError(f"{name} has the columns {state.columns}, not {_columns(rows)}")
+    if (PARTITION in rows.columns) != (state.partitions is not None):
+        raise ValueError(f"{name}: append to plain tables, and replace the partitions of others")

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from strongroom.session import cached
 from strongroom.vault.store import Vault
 
 
@@ -18,13 +17,8 @@ def batch_writer(
 
     A writer of the same name goes on where the last one stopped, repeating an unfinished batch.
     """
-
-    def load_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            load(batch, batch_id)
-
     progress = f"{vault.tables.location}/stream-progress/{name}"
-    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(load_cached)
+    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(load)
 
 
 def run_to_end(writer: DataStreamWriter) -> None:

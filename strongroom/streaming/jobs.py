@@ -49,7 +49,7 @@ def order_feed_tallies(spark: SparkSession, folder: str, vault: Vault | None = N
     """Ingest order files as they arrive; return the tally of each file's lines."""
     vault = vault or Vault.scratch(spark)
     run_to_end(loads.order_feed_writer(vault, read_stream(spark, folder, shop.ORDER_FEED)))
-    return vault.tables.read(loads.FILE_TALLIES)
+    return loads.stored_tallies(vault)
 
 
 def current_customers(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:

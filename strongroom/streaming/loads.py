@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from strongroom.operators.dedup import greatest_per_key
 from strongroom.operators.entity_rows import has_keys, hash_expressions
 from strongroom.plans.entities import HASHDIFF, Entity
-from strongroom.sinks.merges import stored_for, upsert
-from strongroom.sinks.tables import Tables
+from strongroom.session import cached
+from strongroom.sinks.merges import put_batch, stored_for, upsert
 from strongroom.sources.order_feed import bad_lines, file_tallies, parse_lines, sound_rows
 from strongroom.sources.tables import check_sources
 from strongroom.streaming.batches import batch_writer
@@ -22,7 +22,7 @@ from strongroom.vault.store import Vault
 
 STREAMED_ORDERS = "STREAMED_ORDERS"
 STREAMED_QUARANTINE = "STREAMED_QUARANTINE"
-FILE_TALLIES = "FILE_TALLIES"
+TALLIES = "STREAMED_FILE_TALLIES"
 
 
 def entity_writer(
@@ -51,31 +51,28 @@ def entity_writer(
 def order_feed_writer(vault: Vault, lines: DataFrame) -> DataStreamWriter:
     """Route sound and bad lines of order files to their tables, and keep a tally per file.
 
-    Repeated lines all count, so a replayed batch cannot be recognised by its rows. Each table
-    records, in the same step as the rows, which batch it got last.
+    Repeated lines all count, so a replayed batch cannot be recognised by its rows. Each batch has
+    its own partition in each table instead, which a replay replaces.
     """
-    tables = vault.tables
-
-    def add_tallies(name: str, tallies: DataFrame, position: dict) -> None:
-        if tables.state(name):
-            totals = (F.sum(column).alias(column) for column in tallies.columns[1:])
-            tallies = tallies.unionByName(tables.read(name)).groupBy("file_name").agg(*totals)
-        tables.replace(name, tallies, position)
+    routes = {STREAMED_ORDERS: sound_rows, STREAMED_QUARANTINE: bad_lines, TALLIES: file_tallies}
 
     def load(parsed: DataFrame, batch_id: int) -> None:
-        stream_id = vault.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        position = {"stream_id": stream_id, "batch_id": batch_id}
-        routes = [
-            (tables.add_partition, STREAMED_ORDERS, sound_rows(parsed)),
-            (tables.add_partition, STREAMED_QUARANTINE, bad_lines(parsed)),
-            (add_tallies, FILE_TALLIES, file_tallies(parsed)),
-        ]
-        pending = [route for route in routes if not _has_batch(tables, route[1], position)]
-        vault.each(lambda route: route[0](route[1], route[2], position), pending)
+        def route(table: str) -> None:
+            put_batch(vault.tables, table, routes[table](parsed), batch_id)
+
+        with cached(parsed):
+            vault.each(route, routes)
 
     return batch_writer(vault, "order_feed", parse_lines(lines), load)
 
 
+def stored_tallies(vault: Vault) -> DataFrame:
+    """The lines of each streamed order file, summed over the batches that brought them."""
+    tallies = vault.tables.read(TALLIES)
+    counts = [column for column in tallies.columns if column != "file_name"]
+    return tallies.groupBy("file_name").agg(*(F.sum(column).alias(column) for column in counts))
+
+
 def current_rows_writer(
     vault: Vault, table: str, satellite: Entity, changes: DataFrame
 ) -> DataStreamWriter:
@@ -108,12 +105,3 @@ def current_rows_writer(
 
     keyed = changes.where(has_keys(satellite)).select("op", *position, *satellite.payload)
     return batch_writer(vault, table.lower(), keyed, load)
-
-
-def _has_batch(tables: Tables, name: str, position: dict) -> bool:
-    state = tables.state(name)
-    if state is None:
-        return False
-    if state.properties.get("stream_id") != position["stream_id"]:
-        raise ValueError(f"{name} was fed by a stream whose saved progress is gone")
-    return state.properties["batch_id"] >= position["batch_id"]

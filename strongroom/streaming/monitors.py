@@ -10,10 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from strongroom.functions.hashing import hash_columns
 from strongroom.functions.times import parse_lag
+from strongroom.operators.dedup import greatest_per_key
 from strongroom.operators.entity_rows import has_keys
 from strongroom.operators.frames import union_all
 from strongroom.plans.entities import Entity
-from strongroom.session import materialize
 from strongroom.sinks.merges import stored_for, upsert
 from strongroom.sources.tables import LANDED_AT
 from strongroom.streaming.batches import batch_writer
@@ -45,9 +45,8 @@ def landing_monitor_writer(
 
     def load(changed: DataFrame, _: int) -> None:
         if tables.state(table):
-            unchanged = tables.read(table).join(changed, "window_start", "left_anti")
-            changed = changed.unionByName(unchanged)
-        tables.replace(table, changed.hint("rebalance"))
+            changed = changed.unionByName(tables.read(table))
+        tables.replace(table, greatest_per_key(changed, ["window_start"], ["source_rows"]))
 
     totals = totals.selectExpr("window.start AS window_start", "* EXCEPT (window)")
     return batch_writer(vault, table.lower(), totals, load).outputMode("update")
@@ -89,9 +88,10 @@ def late_hub_writer(
         links = batch.where("linked_at IS NOT NULL").select(*link.keys, "linked_at")
         if tables.state(table):
             links = links.unionByName(tables.read(table).select(*links.columns))
-        # Written first, so that adaptive execution can split the join's partition of a hot key.
-        links = materialize(links.groupBy(*link.keys).agg(F.min("linked_at").alias("linked_at")))
-        timed = links.join(stored_for(tables, keys_table, links, [key]), key, "left")
+        landed = stored_for(tables, keys_table, links, [key])
+        # Both sides are shuffled for this join alone, so adaptive execution splits a hot key.
+        firsts = links.groupBy(*link.keys).agg(F.min("linked_at").alias("linked_at"))
+        timed = firsts.join(landed, key, "left")
         flagged = timed.select(hash_key, *link.keys, "linked_at", key_landed_at, status)
         tables.replace(table, flagged.where("status IS NOT NULL"))
 

@@ -70,12 +70,12 @@ def preview(vault: Vault, entities: Sequence[Entity], rows_each: int = 10) -> Da
 
 
 def refresh_history(vault: Vault) -> DataFrame:
-    """Every finished write of every entity, to see why a table is or is not up to date."""
+    """Every finished load of every entity, to see why a table is or is not up to date."""
     folders = [vault.tables.notes_folder(entity.name) for entity in vault.entities()]
     notes = vault.spark.read.schema(_NOTE_COLUMNS).json(folders)
     return notes.selectExpr(
         "properties.entity.name AS entity",
-        "number AS write_no",
+        "number AS load_no",
         "properties.action",
         "cast(properties.refreshed_at AS timestamp_ntz) AS refreshed_at",
         "properties.algorithm",

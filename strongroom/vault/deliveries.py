@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from strongroom.operators.dedup import greatest_per_key
 from strongroom.plans import shop
 from strongroom.plans.entities import Entity
-from strongroom.session import cached, materialize
-from strongroom.sinks.merges import append_unseen, id_ranges, replace_ids
+from strongroom.session import materialize
+from strongroom.sinks.merges import append_unseen, replace_ids
 from strongroom.sources.order_feed import bad_lines, parse_lines, sound_rows
 from strongroom.vault.store import Vault
 
@@ -40,8 +40,9 @@ def load_feed(vault: Vault, lines: DataFrame, load_ts: datetime | None = None) -
 
 
 def copy_source(vault: Vault, name: str, source: DataFrame, id_column: str) -> None:
-    """Store a copy of a source, for :func:`merge_changes` to keep current."""
-    vault.tables.replace(name, source, layout=id_ranges(vault.spark, id_column))
+    """Store a copy of a source for :func:`merge_changes` to keep current, unless there is one."""
+    if not vault.tables.state(name):
+        replace_ids(vault.tables, name, source.select(id_column), source)
 
 
 def merge_changes(
@@ -58,8 +59,8 @@ def merge_changes(
     """
     (name,) = {entity.source for entity in entities}
     columns = vault.tables.read(name).columns
-    last_changes = greatest_per_key(changes.where(F.isnotnull(id_column)), [id_column], ["change_id"])
-    with cached(last_changes):
-        survivors = last_changes.where(F.col("op") != DELETE).select(*columns)
-        replace_ids(vault.tables, name, last_changes.select(id_column), survivors)
+    keyed = changes.where(F.isnotnull(id_column))
+    last_changes = materialize(greatest_per_key(keyed, [id_column], ["change_id"]))
+    survivors = last_changes.where(F.col("op") != DELETE).select(*columns)
+    replace_ids(vault.tables, name, last_changes.select(id_column), survivors)
     vault.rebuild(entities, {name: vault.tables.read(name)}, load_ts)

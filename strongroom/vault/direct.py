@@ -29,7 +29,7 @@ def set_up(
     source_rows = sources[name].count()
     log.info("%s: %d; columns: %s", label, source_rows, sources[name].dtypes)
     vault.rebuild(entities, sources, load_ts)
-    log.info("tables in %s: %s", vault.tables.schema, schema_tables(vault))
+    log.info("tables in %s: %s", vault.schema, vault.tables.schema.tables())
     checked = small_frame(vault.spark, [(label, source_rows)], "label string, row_count bigint")
     return checked.union(row_counts(vault, entities))
 
@@ -41,16 +41,10 @@ def create(
     vault.rebuild([entity], sources, load_ts)
     status, stored_rows = f"{entity.name} created", vault.read(entity).count()
     log.info("%s: %d rows", status, stored_rows)
-    log.info("tables in %s: %s", vault.tables.schema, schema_tables(vault))
+    log.info("tables in %s: %s", vault.schema, vault.tables.schema.tables())
     return small_frame(vault.spark, [(status, stored_rows)], "status string, row_count bigint")
 
 
-def schema_tables(vault: Vault) -> list[str]:
-    """The tables that the catalog knows in the vault's schema, in upper case."""
-    listed = vault.spark.sql(f"SHOW TABLES IN `{vault.tables.schema}`").collect()
-    return sorted(table.tableName.upper() for table in listed if not table.isTemporary)
-
-
 def summary(vault: Vault, entities: Sequence[Entity]) -> DataFrame:
     """Each table's name and row count, under the label ``SUMMARY``."""
     counts = row_counts(vault, entities)

@@ -23,7 +23,7 @@ from strongroom.session import (
     unique_name,
 )
 from strongroom.sinks.merges import stored_for
-from strongroom.sinks.tables import Layout, Tables
+from strongroom.sinks.tables import Tables
 from strongroom.sources.tables import Sources, check_sources
 
 log = logging.getLogger(__name__)
@@ -73,14 +73,14 @@ class Vault:
         buckets: int = 0,
         threads: int = DEFAULT_THREADS,
     ) -> None:
-        schema = f"{base}_raw_vault"
-        location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{schema.lower()}.db"
         self.spark = spark
         self.base = base
+        self.schema = f"{base}_raw_vault".lower()
         self.algorithm = resolve_algorithm(algorithm)
         self.buckets = buckets
         self.threads = threads
-        self.tables = Tables(spark, schema, location)
+        location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.schema}.db"
+        self.tables = Tables(spark, self.schema, location)
 
     @classmethod
     def scratch(cls, spark: SparkSession, **options: Any) -> Vault:
@@ -131,7 +131,7 @@ class Vault:
         load_ts: datetime | None = None,
         **details: Any,
     ) -> None:
-        """Make the entities equal to what the sources define now. All checks precede all writes."""
+        """Make the entities what the sources define now. All checks precede all writes."""
         load_ts = utc(load_ts)
         check_sources(entities, sources)
         self._refuse_mixed_algorithms(entities)
@@ -155,7 +155,7 @@ class Vault:
         missing = [entity for entity, status in zip(entities, statuses) if not status]
         for entity, status in zip(entities, statuses):
             if status and not self.is_built_as(entity, status):
-                raise DefinitionError(f"{entity.name} is stored under another definition; rebuild it")
+                raise DefinitionError(f"{entity.name} has another stored definition; rebuild it")
         if missing:
             self._refuse_mixed_algorithms(missing)
 
@@ -168,13 +168,12 @@ class Vault:
     def store(
         self, entity: Entity, rows: DataFrame, refreshed_at: datetime | None = None, **details: Any
     ) -> None:
-        """Replace an entity's rows, and all that was recorded about it, by rows built elsewhere."""
-        layout = Layout()
-        if self.buckets:
-            layout = Layout(bucket_by=identifying_columns(entity, rows.schema), buckets=self.buckets)
+        """Replace an entity's rows, and all that is recorded about it, by rows built elsewhere."""
+        rows = rows.select(*entity.columns)
+        bucket_by = identifying_columns(entity, rows.schema) if self.buckets else ()
         properties = self._properties(entity, "rebuilt", refreshed_at, details)
-        self.tables.replace(entity.name, rows.select(*entity.columns), properties, layout)
-        log.info("rebuilt %s.%s", self.tables.schema, entity.name)
+        self.tables.replace(entity.name, rows, properties, bucket_by, self.buckets)
+        log.info("rebuilt %s.%s", self.schema, entity.name)
 
     def mark_fresh(self, entity: Entity, refreshed_at: datetime | None = None) -> None:
         """Record that the entity was found to be up to date."""
@@ -202,7 +201,7 @@ class Vault:
         unseen = rows.join(stored_for(self.tables, entity.name, load, keys), keys, "left_anti")
         properties = self._properties(entity, "appended", load_ts, details)
         self.tables.append(entity.name, unseen, properties)
-        log.info("appended to %s.%s", self.tables.schema, entity.name)
+        log.info("appended to %s.%s", self.schema, entity.name)
 
     def _properties(
         self, entity: Entity, action: str, refreshed_at: datetime | None, details: Mapping[str, Any]
