@@ -41,6 +41,16 @@ def hash_columns(columns: Sequence[str], algorithm: str = DEFAULT_ALGORITHM) ->
     return F.expr(_DIGESTS[resolve_algorithm(algorithm)].format(_text_sql(columns)))
 
 
+def hash_set(column: str, algorithm: str = DEFAULT_ALGORITHM) -> Column:
+    """An aggregate that hashes a group's distinct hex digests, whatever their order.
+
+    Two 60-bit parts of each digest are combined by exclusive or, so no group is ever collected.
+    """
+    parts = (f"bit_xor(bigint(conv(substr(`{column}`, {at}, 15), 16, 10)))" for at in (1, 16))
+    text = f"concat_ws('|', count(*), {', '.join(parts)})"
+    return F.expr(_DIGESTS[resolve_algorithm(algorithm)].format(text))
+
+
 def zero_key(algorithm: str = DEFAULT_ALGORITHM) -> Column:
     """The all-zero hash key that stands for "no such row" in bridges and marts."""
     return F.lit("0" * _HEX_DIGITS[resolve_algorithm(algorithm)])

@@ -19,7 +19,7 @@ CUSTOMER_TIMELINE = "SAT_CUSTOMER_TIMELINE"
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's versions with start and end, keeping details that return."""
     customers = read_table(spark, folder, shop.CUSTOMERS)
-    return timelines.satellite_history(customers, shop.SAT_CUSTOMER_DETAILS)
+    return timelines.satellite_history(customers, shop.SAT_CUSTOMER_DETAILS).drop("customer_id")
 
 
 def order_customer_periods(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +34,12 @@ def product_supplier_periods(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.link_effectivity(products, shop.LINK_PRODUCT_SUPPLIER, "product_id")
 
 
+def product_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """The suppliers and prices that each product had side by side, and from when to when."""
+    products = read_table(spark, folder, shop.PRODUCTS)
+    return timelines.multi_active_history(products, shop.SAT_PRODUCT_OFFERS)
+
+
 def order_versions(
     spark: SparkSession,
     folder: str,

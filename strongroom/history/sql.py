@@ -44,6 +44,28 @@ FROM starts
 WINDOW customer AS (PARTITION BY customer_id ORDER BY landed_at, hashdiff)
 """
 
+PRODUCT_OFFERS = f"""
+WITH offers AS (
+    SELECT DISTINCT product_id, landed_at, {md5("supplier_id, list_price")} AS hashdiff,
+           supplier_id, list_price
+    FROM raw_products WHERE product_id IS NOT NULL
+), landings AS (
+    SELECT product_id, landed_at, list(hashdiff ORDER BY hashdiff) AS members,
+           md5(concat_ws('|', count(*), bit_xor(('0x' || hashdiff[1:15])::bigint),
+                         bit_xor(('0x' || hashdiff[16:30])::bigint))) AS set_hashdiff
+    FROM offers GROUP BY product_id, landed_at
+), starts AS (
+    SELECT * FROM landings
+    QUALIFY members IS DISTINCT FROM lag(members) OVER (PARTITION BY product_id ORDER BY landed_at)
+), versions AS (
+    SELECT *, row_number() OVER product AS version, lead(landed_at) OVER product AS valid_to
+    FROM starts WINDOW product AS (PARTITION BY product_id ORDER BY landed_at)
+)
+SELECT md5(product_id::varchar) AS hk_h_hub_product, version, set_hashdiff, hashdiff, supplier_id,
+       list_price, landed_at AS valid_from, valid_to
+FROM versions JOIN offers USING (product_id, landed_at)
+"""
+
 ORDER_VERSIONS = f"""
 WITH landings AS (
     SELECT md5(order_id::varchar) AS hk_h_hub_order, {md5(ORDER_DETAILS)} AS hashdiff, landed_at,

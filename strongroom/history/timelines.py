@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns
-from strongroom.operators.entity_rows import has_keys
+from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns, hash_set
+from strongroom.operators.entity_rows import distinct_rows, has_keys
 from strongroom.operators.sequences import versions
 from strongroom.operators.skew import hot_keys
 from strongroom.plans.entities import HASHDIFF, Entity
@@ -20,13 +20,14 @@ from strongroom.sources.tables import LANDED_AT
 def satellite_history(
     source: DataFrame, satellite: Entity, algorithm: str = DEFAULT_ALGORITHM
 ) -> DataFrame:
-    """The numbered versions of each key, with start and end. A payload that returns is a new one."""
+    """The numbered versions of each key, with start and end. A returning payload is a new one."""
     (key,) = satellite.keys
     hashdiff = hash_columns(satellite.payload, algorithm).alias(HASHDIFF)
     rows = source.where(has_keys(satellite)).select(key, LANDED_AT, hashdiff, *satellite.payload)
     order = [LANDED_AT, HASHDIFF, *satellite.payload]
     return versions(rows, key, order, HASHDIFF, LANDED_AT, hot_keys(source, key)).select(
         hash_columns([key], algorithm).alias(satellite.hash_key),
+        key,
         "version",
         HASHDIFF,
         *satellite.payload,
@@ -36,6 +37,29 @@ def satellite_history(
     )
 
 
+def multi_active_history(
+    source: DataFrame, satellite: Entity, algorithm: str = DEFAULT_ALGORITHM
+) -> DataFrame:
+    """The versions of keys that have several payloads at once, with a row for each payload.
+
+    All payloads that land together with a key are in force together, and a version starts
+    whenever that set differs from the one before. ``set_hashdiff`` stands for the whole set.
+    """
+    (key,) = satellite.keys
+    members = distinct_rows(source, satellite, algorithm, by=[LANDED_AT])
+    sets = members.groupBy(key, LANDED_AT).agg(hash_set(HASHDIFF, algorithm).alias("set_hashdiff"))
+    starts = versions(sets, key, [LANDED_AT], "set_hashdiff", LANDED_AT, hot_keys(source, key))
+    return members.join(starts, [key, LANDED_AT]).select(
+        satellite.hash_key,
+        "version",
+        "set_hashdiff",
+        HASHDIFF,
+        *satellite.payload,
+        F.col(LANDED_AT).alias("valid_from"),
+        "valid_to",
+    )
+
+
 def link_effectivity(
     source: DataFrame, link: Entity, driving_key: str, algorithm: str = DEFAULT_ALGORITHM
 ) -> DataFrame:

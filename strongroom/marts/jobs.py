@@ -7,15 +7,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.marts import point_in_time, revenue
+from strongroom.marts import point_in_time, revenue, star
 from strongroom.marts.bridge import bridge_rows
 from strongroom.plans import shop
 from strongroom.sources.tables import read_folder, read_table
-from strongroom.vault.jobs import build
+from strongroom.vault.runs import build
 from strongroom.vault.store import Vault
 
 PIT_CUSTOMER = "PIT_CUSTOMER"
 BRIDGE_ORDER = "BRIDGE_ORDER"
+DIM_CUSTOMER = "DIM_CUSTOMER"
+FACT_ORDER = "FACT_ORDER"
 
 
 def current_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +64,14 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, customers and revenue by month, customer country and order state."""
     orders, customers = read_folder(spark, folder, [shop.ORDERS, shop.CUSTOMERS]).values()
     return revenue.revenue_by_country_month(orders, customers)
+
+
+def order_star(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
+    """Store a customer dimension with history and a fact per order; return the facts."""
+    vault = vault or Vault.scratch(spark)
+    tables, algorithm = vault.tables, vault.algorithm
+    orders, customers = read_folder(spark, folder, [shop.ORDERS, shop.CUSTOMERS]).values()
+    dimension = star.dimension_rows(customers, shop.SAT_CUSTOMER_DETAILS, algorithm)
+    tables.replace(DIM_CUSTOMER, dimension)
+    tables.replace(FACT_ORDER, star.order_facts(orders, tables.read(DIM_CUSTOMER), algorithm))
+    return tables.read(FACT_ORDER)

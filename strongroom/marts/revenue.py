@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_orders(orders: DataFrame) -> DataFrame:
-    """Each order with the values of its latest row, and the latest customer it was seen with."""
+def latest_orders(orders: DataFrame, measures: Sequence[Column] = ()) -> DataFrame:
+    """Each order with the values of its latest row, and the latest customer it was seen with.
+
+    ``measures`` are further aggregates over all rows of the order.
+    """
+    latest = F.expr("max(struct(landed_at, total_price, order_date, order_state))")
+    buyer = F.expr("max(struct(landed_at, customer_id)) FILTER (WHERE customer_id IS NOT NULL)")
     return (
         orders.where("order_id IS NOT NULL")
         .groupBy("order_id")
-        .agg(
-            F.expr("max(struct(landed_at, total_price, order_date, order_state)) AS latest"),
-            F.expr(
-                "max(struct(landed_at, customer_id)) FILTER (WHERE customer_id IS NOT NULL) AS buyer"
-            ),
-        )
-        .select("order_id", "buyer.customer_id", "latest.*")
+        .agg(buyer.customer_id.alias("customer_id"), latest.alias("_latest"), *measures)
+        .select("*", "_latest.*")
+        .drop("_latest")
     )
 
 

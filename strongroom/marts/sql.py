@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from strongroom.history.sql import CUSTOMER_HISTORY
 from strongroom.plans.shop_sql import CUSTOMER_DETAILS, HASHED_CUSTOMERS, greatest_first, md5
 
 CURRENT_CUSTOMERS = f"""
@@ -74,3 +75,30 @@ SELECT coalesce(strftime(order_date, '%Y-%m'), '') AS order_month,
 FROM latest LEFT JOIN buyers USING (order_id) LEFT JOIN countries USING (customer_id)
 GROUP BY ALL
 """
+
+_MILESTONES = ", ".join(
+    f"min(landed_at) FILTER (upper(trim(order_state, ' ')) = '{state.upper()}') AS {state}_at"
+    for state in ("placed", "paid", "shipped", "delivered", "returned", "cancelled")
+)
+
+ORDER_FACTS = f"""
+WITH orders AS (
+    SELECT order_id, min(landed_at) AS first_landed_at, {_MILESTONES},
+           last(customer_id ORDER BY landed_at, customer_id)
+               FILTER (customer_id IS NOT NULL) AS customer_id
+    FROM raw_orders WHERE order_id IS NOT NULL GROUP BY order_id
+), latest AS (
+    SELECT order_id, order_date, total_price, order_state FROM raw_orders
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY {greatest_first("landed_at, total_price, order_date, order_state")}) = 1
+), versions AS (
+    SELECT hk_h_hub_customer, valid_from, max(version) AS version
+    FROM ({CUSTOMER_HISTORY}) GROUP BY ALL
+)
+SELECT orders.*, order_date, total_price, order_state,
+       coalesce(md5(customer_id || '|' || version), repeat('0', 32)) AS customer_key
+FROM orders JOIN latest USING (order_id)
+ASOF LEFT JOIN versions
+    ON md5(customer_id::varchar) = hk_h_hub_customer AND first_landed_at >= valid_from
+"""

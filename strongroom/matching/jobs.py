@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.matching.golden import golden_records
 from strongroom.matching.model import score_reviews
 from strongroom.matching.same_as import same_as_rows
 from strongroom.plans import shop
@@ -11,6 +12,7 @@ from strongroom.sources.tables import read_folder, read_table
 from strongroom.vault.store import Vault
 
 LINK_SAME_AS = "LINK_SAME_AS_CUSTOMER"
+GOLDEN_CUSTOMER = "GOLDEN_CUSTOMER"
 
 
 def same_as_link(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
@@ -21,6 +23,15 @@ def same_as_link(spark: SparkSession, folder: str, vault: Vault | None = None) -
     return vault.tables.read(LINK_SAME_AS)
 
 
+def golden_customers(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
+    """Renew the same-as link, and store one record per person with their best known details."""
+    vault = vault or Vault.scratch(spark)
+    customers = read_table(spark, folder, shop.CUSTOMERS)
+    records = golden_records(customers, same_as_link(spark, folder, vault), shop.CUSTOMER_DETAILS)
+    vault.tables.replace(GOLDEN_CUSTOMER, records)
+    return vault.tables.read(GOLDEN_CUSTOMER)
+
+
 def match_scores(spark: SparkSession, folder: str) -> DataFrame:
     """For every pair put up for review, the learned chance that it is one person."""
     reviews, customers = read_folder(spark, folder, [shop.MATCH_REVIEWS, shop.CUSTOMERS]).values()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from strongroom.plans.shop_sql import md5
+from strongroom.plans.shop_sql import CUSTOMER_DETAILS, md5
 
 SAME_AS_LINK = f"""
 WITH RECURSIVE uses AS (
@@ -28,3 +28,17 @@ SELECT {md5("customer_id, master_customer_id")} AS hk_l_same_as,
        {md5("customer_id")} AS hk_h_customer, {md5("master_customer_id")} AS hk_h_master, *
 FROM members
 """
+
+_LAST_SUPPLIED = ", ".join(
+    f"last({name} ORDER BY landed_at, {name}) FILTER (trim({name}, ' ') != '') AS {name}"
+    for name in CUSTOMER_DETAILS.split(", ")
+)
+
+GOLDEN_CUSTOMERS = f"""
+SELECT coalesce(master_customer_id, customer_id) AS master_customer_id,
+       count(DISTINCT customer_id) AS accounts, {_LAST_SUPPLIED},
+       min(created_date) AS customer_since
+FROM raw_customers LEFT JOIN ({SAME_AS_LINK}) USING (customer_id)
+WHERE customer_id IS NOT NULL
+GROUP BY 1
+"""

@@ -114,6 +114,43 @@ SAT_PRODUCT_DETAILS = satellite(
     ["product_name", "category", "list_price", "description"],
     description="Each version of a product's name, category, price and description",
 )
+SAT_PRODUCT_OFFERS = satellite(
+    "SAT_PRODUCT_OFFERS",
+    HUB_PRODUCT,
+    ["supplier_id", "list_price"],
+    description="Each supplier and price of a product, of which it can have several at once",
+)
+SAT_SUPPLIER_PRICE = satellite(
+    "SAT_SUPPLIER_PRICE",
+    LINK_PRODUCT_SUPPLIER,
+    ["list_price"],
+    description="Each price at which a supplier has listed a product",
+)
+
+# The customer's details split in two, so that access to the personal ones can be restricted.
+SAT_CUSTOMER_CONTACT = satellite(
+    "SAT_CUSTOMER_CONTACT",
+    HUB_CUSTOMER,
+    ["first_name", "last_name", "customer_email"],
+    description="Each version of a customer's name and e-mail address",
+)
+SAT_CUSTOMER_PLACE = satellite(
+    "SAT_CUSTOMER_PLACE",
+    HUB_CUSTOMER,
+    ["city", "country"],
+    description="Each city and country that a customer has lived in",
+)
+
+OPTIONAL_ENTITIES = (
+    HUB_LOCATION,
+    LINK_ORDER_LINE,
+    LINK_PRODUCT_SUPPLIER,
+    SAT_PRODUCT_DETAILS,
+    SAT_PRODUCT_OFFERS,
+    SAT_SUPPLIER_PRICE,
+    SAT_CUSTOMER_CONTACT,
+    SAT_CUSTOMER_PLACE,
+)
 
 # Technical columns and record source of the older, directly created customer tables.
 OLDER_LAYOUT = {

@@ -14,6 +14,7 @@ A satellite names its hub in ``meta.parent_hub``. Optional are ``description``,
 from __future__ import annotations
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame
 from strongroom.plans.entities import HUB, LINK, NAME, SATELLITE, Entity, hub, link, satellite
 from strongroom.sources.tables import LANDED_AT, Sources
 
+log = logging.getLogger(__name__)
+
 MAX_SPECS = 10_000
 
 
@@ -68,7 +71,7 @@ def specs_from_table(table: DataFrame) -> list[Spec]:
 
 
 def resolve(specs: Iterable[Spec], sources: Sources) -> Resolved:
-    """Check descriptions against the sources and each other, in whatever order they come."""
+    """Check descriptions, in any order, against the sources and each other; log those skipped."""
     hubs_first = sorted(specs, key=lambda spec: spec.kind != HUB)
     uses = Counter(spec.name for spec in hubs_first)
     entities: dict[str, Entity] = {}
@@ -79,6 +82,8 @@ def resolve(specs: Iterable[Spec], sources: Sources) -> Resolved:
                 entities[spec.name] = _declare(spec, sources, entities)
             except ValueError as problem:
                 skipped[spec.name] = str(problem).removeprefix(f"{spec.name}: ")
+    for name, reason in skipped.items():
+        log.warning("skipped %s: %s", name, reason)
     return Resolved(list(entities.values()), skipped)
 
 

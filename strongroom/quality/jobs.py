@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.operators.entity_rows import build_rows
+from strongroom.operators.frames import union_all
 from strongroom.plans import shop
-from strongroom.quality import audits, checks, estimates, profiles
-from strongroom.sources.tables import read_folder, read_table
-from strongroom.vault.jobs import build
+from strongroom.quality import audits, checks, estimates, modelling, profiles
+from strongroom.sources.tables import business_keys, read_folder, read_table
+from strongroom.vault.runs import build
 from strongroom.vault.store import Vault
 
 ID_COLUMNS = {
@@ -30,7 +31,7 @@ def vault_not_null(spark: SparkSession, folder: str, vault: Vault | None = None)
 
 def vault_integrity(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
     """Whether stored keys are unique, hashes match their values, and hubs hold every key used."""
-    return checks.integrity_tests(vault or build(spark, folder), shop.ENTITIES)
+    return checks.integrity_tests(vault or build(spark, folder, shop.ENTITIES), shop.ENTITIES)
 
 
 def source_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +42,7 @@ def source_not_null(spark: SparkSession, folder: str) -> DataFrame:
 def reconciliation(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
     """Every source row of every entity accounted for as stored, dropped or merged."""
     sources = read_folder(spark, folder, shop.SOURCES)
-    return audits.reconcile(vault or build(spark, folder), shop.ENTITIES, sources)
+    return audits.reconcile(vault or build(spark, folder, shop.ENTITIES), shop.ENTITIES, sources)
 
 
 def daily_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +107,26 @@ def dominant_order_keys(spark: SparkSession, folder: str) -> DataFrame:
 def store_landing_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How long each store's orders take to land, which bounds the target lag worth having."""
     return estimates.landing_delays(read_table(spark, folder, shop.ORDERS))
+
+
+def payload_placement(spark: SparkSession, folder: str) -> DataFrame:
+    """Which business key each descriptive column belongs to, and so where its satellite goes."""
+    return union_all(
+        modelling.payload_placement(rows, business_keys(shop.ENTITIES, name)).selectExpr(
+            f"'{name}' AS table_name", "*"
+        )
+        for name, rows in read_folder(spark, folder, shop.SOURCES).items()
+    )
+
+
+def satellite_change_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each detail of customers, orders and products changes."""
+    satellites = [shop.SAT_CUSTOMER_DETAILS, shop.SAT_ORDER_DETAILS, shop.SAT_PRODUCT_DETAILS]
+    return modelling.change_rates(satellites, read_folder(spark, folder, shop.SOURCES))
+
+
+def link_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether orders, customers, products and suppliers have one partner in a link or many."""
+    links = [shop.LINK_ORDER_CUSTOMER, shop.LINK_ORDER_PRODUCT, shop.LINK_PRODUCT_SUPPLIER]
+    sources = read_folder(spark, folder, [shop.ORDERS, shop.PRODUCTS])
+    return modelling.link_cardinality(links, sources)

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from strongroom.plans.shop_sql import CUSTOMER_DETAILS, HASHED_CUSTOMERS, WITH_VAULT, text
+from strongroom.plans.shop_sql import (
+    CUSTOMER_DETAILS,
+    HASHED_CUSTOMERS,
+    ORDER_DETAILS,
+    WITH_VAULT,
+    text,
+)
 
 _SOURCES = ("raw_customers", "raw_orders", "raw_products")
 _SOURCE_KEYS = {
@@ -12,6 +18,11 @@ _SOURCE_KEYS = {
     "RAW_ORDERS": ["ORDER_ID", "CUSTOMER_ID", "PRODUCT_ID", "STORE_KEY"],
     "RAW_PRODUCTS": ["PRODUCT_ID", "SUPPLIER_ID"],
 }
+_DETAILS = {
+    "RAW_CUSTOMERS": CUSTOMER_DETAILS.split(", "),
+    "RAW_ORDERS": ORDER_DETAILS.split(", "),
+    "RAW_PRODUCTS": ["product_name", "category", "list_price", "description"],
+}
 
 VAULT_NOT_NULL = f"""{WITH_VAULT}, tests(entity, column_name) AS (
     VALUES ('HUB_CUSTOMER', 'CUSTOMER_ID'), ('HUB_ORDER', 'ORDER_ID'), ('HUB_PRODUCT', 'PRODUCT_ID'),
@@ -164,3 +175,45 @@ GROUP BY name
 """
     for table in _SOURCES
 )
+
+_CONFLICTS = "UNION ALL".join(
+    f"""
+SELECT '{table.lower()}' AS table_name, '{column}' AS column_name, '{key.lower()}' AS business_key,
+       count(*) AS repeated_landings, count(*) FILTER (texts > 1) AS conflicts
+FROM (SELECT count(DISTINCT {text(column)}) AS texts FROM {table} WHERE {key} IS NOT NULL
+      GROUP BY {key}, landed_at HAVING count(*) > 1)
+"""
+    for table, keys in _SOURCE_KEYS.items()
+    for key in keys
+    for column in _DETAILS[table] + (["created_date"] if table == "RAW_CUSTOMERS" else [])
+)
+
+PAYLOAD_PLACEMENT = f"""
+SELECT *, 1 = row_number() OVER (
+    PARTITION BY table_name, column_name
+    ORDER BY conflicts / nullif(repeated_landings, 0) NULLS LAST, business_key) AS is_best
+FROM ({_CONFLICTS})
+"""
+
+SATELLITE_CHANGE_RATES = "UNION ALL".join(
+    f"""
+SELECT 'SAT_{hub}_DETAILS' AS entity, '{column}' AS column_name, count(*) AS parent_keys,
+       count(*) FILTER (texts > 1) AS changed_keys, coalesce(sum(texts), 0)::bigint AS rows_alone
+FROM (SELECT count(DISTINCT {text(column)}) AS texts FROM RAW_{hub}S
+      WHERE {hub}_ID IS NOT NULL GROUP BY {hub}_ID)
+"""
+    for hub in ("CUSTOMER", "ORDER", "PRODUCT")
+    for column in _DETAILS[f"RAW_{hub}S"]
+)
+
+LINK_CARDINALITY = "UNION ALL".join(
+    f"""
+SELECT upper('link_{a}_{b}') AS link, '{key}_id' AS business_key, count(*) AS key_values,
+       count(*) FILTER (partners > 1) AS values_with_several,
+       coalesce(max(partners), 0) AS most_partners, coalesce(sum(partners), 0)::bigint AS link_rows
+FROM (SELECT count(DISTINCT {partner}_id) AS partners FROM raw_{a}s
+      WHERE {a}_id IS NOT NULL AND {b}_id IS NOT NULL GROUP BY {key}_id)
+"""
+    for a, b in [("order", "customer"), ("order", "product"), ("product", "supplier")]
+    for key, partner in [(a, b), (b, a)]
+)

@@ -58,6 +58,12 @@ def source_names(entities: Iterable[Entity]) -> list[str]:
     return list(dict.fromkeys(name for entity in entities for name in entity.sources))
 
 
+def business_keys(entities: Iterable[Entity], source: str) -> list[str]:
+    """The columns of a source that any of the entities takes for a business key."""
+    readers = (entity for entity in entities if source in entity.sources)
+    return list(dict.fromkeys(key for entity in readers for key in entity.keys))
+
+
 def landed(
     rows: DataFrame, since: datetime | None = None, before: datetime | None = None
 ) -> DataFrame:

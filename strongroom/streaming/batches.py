@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strongroom.vault.store import Vault
 
@@ -24,3 +25,9 @@ def batch_writer(
 def run_to_end(writer: DataStreamWriter) -> None:
     """Process all that has landed so far, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def start(writer: DataStreamWriter, every: timedelta) -> StreamingQuery:
+    """Process what has landed at once and then at an interval, until the query is stopped."""
+    interval = f"{every // timedelta(milliseconds=1)} milliseconds"
+    return writer.trigger(processingTime=interval).start()

@@ -24,6 +24,7 @@ from strongroom.functions.times import parse_lag, utc
 from strongroom.plans.entities import Entity
 from strongroom.session import scratch_folder
 from strongroom.sources.tables import read_folder, read_table, source_names
+from strongroom.streaming.batches import start
 from strongroom.vault.runs import is_due
 from strongroom.vault.store import Vault
 
@@ -83,12 +84,8 @@ def keep_fresh(
         after_check(follow_sources(vault, entities, folder, clock(), ahead=every))
 
     ticks = vault.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return (
-        ticks.writeStream.foreachBatch(check)
-        .option("checkpointLocation", scratch_folder(vault.spark, "ticks"))
-        .trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-        .start()
-    )
+    progress = scratch_folder(vault.spark, "ticks")
+    return start(ticks.writeStream.option("checkpointLocation", progress).foreachBatch(check), every)
 
 
 def _follow_source(vault: Vault, entities: Sequence[Entity], folder: str, now: datetime) -> None:

@@ -5,8 +5,6 @@ Given the same ``vault`` again, a job goes on from its saved progress.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.plans import shop
@@ -21,28 +19,20 @@ LANDING_MONITOR = "LANDING_MONITOR"
 LINKS_WITHOUT_HUB = "LINKS_WITHOUT_HUB"
 
 
-def stream_entity(
-    spark: SparkSession,
-    folder: str,
-    entity: Entity,
-    vault: Vault | None = None,
-    load_ts: datetime | None = None,
-) -> DataFrame:
-    """Stream an entity's source into its table, and return the table."""
+def _stream(entity: Entity, spark: SparkSession, folder: str, vault: Vault | None) -> DataFrame:
     vault = vault or Vault.scratch(spark)
-    stream = read_stream(spark, folder, entity.source)
-    run_to_end(loads.entity_writer(vault, [entity], stream, load_ts))
+    run_to_end(loads.entity_writer(vault, [entity], read_stream(spark, folder, entity.source)))
     return vault.read(entity)
 
 
 def hub_customer(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
     """Keep the customer hub current."""
-    return stream_entity(spark, folder, shop.HUB_CUSTOMER, vault)
+    return _stream(shop.HUB_CUSTOMER, spark, folder, vault)
 
 
 def sat_customer_details(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
     """Keep the customer satellite current, appending each unseen version once."""
-    return stream_entity(spark, folder, shop.SAT_CUSTOMER_DETAILS, vault)
+    return _stream(shop.SAT_CUSTOMER_DETAILS, spark, folder, vault)
 
 
 def order_feed_tallies(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:

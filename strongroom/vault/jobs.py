@@ -6,7 +6,6 @@ returns rows read back from what it stored. ``load_ts`` defaults to now.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -20,28 +19,14 @@ from strongroom.plans.entities import HASHDIFF, Entity
 from strongroom.plans.specs import resolve, specs_from_json, specs_from_table
 from strongroom.quality.checks import assert_passed, declared_tests
 from strongroom.sources.schemas import ORDER_LINE
-from strongroom.sources.tables import read_folder, read_table, source_names
+from strongroom.sources.tables import read_folder, read_table
 from strongroom.vault import catalog, deliveries, direct, maintenance, runs, staging
+from strongroom.vault.runs import build
 from strongroom.vault.store import Vault
 
-log = logging.getLogger(__name__)
-
 NULL_KEY_QUARANTINE = "NULL_KEY_QUARANTINE"
 
 
-def build(
-    spark: SparkSession,
-    folder: str,
-    entities: Sequence[Entity] = shop.ENTITIES,
-    vault: Vault | None = None,
-    load_ts: datetime | None = None,
-) -> Vault:
-    """Store the entities from the sources in a folder, replacing earlier contents."""
-    vault = vault or Vault.scratch(spark)
-    runs.run(vault, entities, read_folder(spark, folder, source_names(entities)), load_ts=load_ts)
-    return vault
-
-
 def _load(
     entity: Entity, spark: SparkSession, folder: str, vault: Vault | None, load_ts: datetime | None
 ) -> DataFrame:
@@ -178,19 +163,25 @@ def add_product_satellite(
     return _load(shop.SAT_PRODUCT_DETAILS, spark, folder, vault, load_ts)
 
 
+def add_supplier_prices(
+    spark: SparkSession, folder: str, vault: Vault | None = None, load_ts: datetime | None = None
+) -> DataFrame:
+    """Add a satellite to the product-supplier link. Without a vault, the link is built first."""
+    vault = vault or build(spark, folder, [shop.LINK_PRODUCT_SUPPLIER])
+    return _load(shop.SAT_SUPPLIER_PRICE, spark, folder, vault, load_ts)
+
+
 def described_entities(
     spark: SparkSession, folder: str, vault: Vault | None = None, spec_file: str | None = None
 ) -> DataFrame:
-    """Build what a JSON file, or else the table of descriptions, describes; log what is skipped."""
+    """Build what a JSON file, or else the table of descriptions, describes soundly."""
     vault = vault or Vault.scratch(spark)
     sources = read_folder(spark, folder, shop.SOURCES)
     if spec_file:
         specs = specs_from_json(spec_file)
     else:
         specs = specs_from_table(read_table(spark, folder, shop.ENTITY_SPECS))
-    entities, skipped = resolve(specs, sources)
-    for name, reason in skipped.items():
-        log.warning("skipped %s: %s", name, reason)
+    entities = resolve(specs, sources).entities
     if not entities:
         columns = "entity string, hash_key string, hashdiff string, record_source string"
         return small_frame(spark, [], columns)
@@ -227,7 +218,7 @@ def stored_entities(
     spark: SparkSession, folder: str, vault: Vault | None = None, pattern: str = "%"
 ) -> DataFrame:
     """List the entities of the vault, or of a newly built one, with last refresh and size."""
-    listed = catalog.list_entities(vault or build(spark, folder), pattern)
+    listed = catalog.list_entities(vault or build(spark, folder, shop.ENTITIES), pattern)
     return listed.drop("algorithm", "description")
 
 
@@ -240,7 +231,7 @@ def first_rows(spark: SparkSession, folder: str, vault: Vault | None = None) ->
 def rekey_to_sha256(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
     """Copy the vault, or a newly built one, to SHA-256 and map its old hashes to the new."""
     target = Vault.scratch(spark, algorithm="SHA256")
-    return maintenance.rekey(vault or build(spark, folder), target)
+    return maintenance.rekey(vault or build(spark, folder, shop.ENTITIES), target)
 
 
 def ingest_order_feed(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
@@ -327,3 +318,13 @@ def migrate_older_satellite(
     vault = vault or build(spark, folder, [old])
     migrated = maintenance.migrate_satellite(vault, old, new, shop.LEGACY_RENAMES)
     return migrated.select(*new.identity, *new.payload, "old_rows", new.source_column)
+
+
+def split_customer_satellite(
+    spark: SparkSession, folder: str, vault: Vault | None = None
+) -> DataFrame:
+    """Split the stored customer satellite into one for personal details and one for the place."""
+    old, parts = shop.SAT_CUSTOMER_DETAILS, [shop.SAT_CUSTOMER_CONTACT, shop.SAT_CUSTOMER_PLACE]
+    vault = vault or build(spark, folder, [old])
+    split = vault.each(lambda part: maintenance.migrate_satellite(vault, old, part), parts)
+    return stack_identities(dict(zip(parts, split)), "old_rows")

@@ -6,16 +6,35 @@ import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import parse_lag, utc
 from strongroom.operators.entity_rows import stack_identities
 from strongroom.plans.entities import HASHDIFF, Entity, select
-from strongroom.sources.tables import Sources, landed_sources, load_windows
+from strongroom.sources.tables import (
+    Sources,
+    landed_sources,
+    load_windows,
+    read_folder,
+    source_names,
+)
 from strongroom.vault.store import Vault
 
 
+def build(
+    spark: SparkSession,
+    folder: str,
+    entities: Sequence[Entity],
+    vault: Vault | None = None,
+    load_ts: datetime | None = None,
+) -> Vault:
+    """Store the entities from the sources in a folder, in the given vault or else a new one."""
+    vault = vault or Vault.scratch(spark)
+    vault.rebuild(entities, read_folder(spark, folder, source_names(entities)), load_ts)
+    return vault
+
+
 def run(
     vault: Vault,
     entities: Sequence[Entity],

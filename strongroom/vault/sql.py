@@ -58,6 +58,9 @@ SAT_PRODUCT_DETAILS = _satellite(
     "hk_h_hub_product",
     "product_name, category, list_price, description",
 )
+SAT_SUPPLIER_PRICE = _satellite(
+    "raw_products", "product_id, supplier_id", "hk_l_link_product_supplier", "list_price"
+)
 
 LINK_ORDER_CUSTOMER = _link(
     "raw_orders", "hk_l_link_order_customer", hk_h_order="order_id", hk_h_customer="customer_id"
@@ -288,3 +291,16 @@ FROM rehashed
 WINDOW merged AS (PARTITION BY hk_h_hub_customer, hashdiff)
 QUALIFY row_number() OVER (merged ORDER BY {greatest_first(CUSTOMER_DETAILS)}) = 1
 """
+
+SPLIT_CUSTOMER_SATELLITE = "UNION ALL".join(
+    f"""
+SELECT '{name}' AS entity, hk_h_hub_customer AS hash_key, {md5(payload)} AS hashdiff,
+       count(*) AS old_rows
+FROM ({SAT_CUSTOMER_DETAILS})
+GROUP BY 1, 2, 3
+"""
+    for name, payload in [
+        ("SAT_CUSTOMER_CONTACT", "first_name, last_name, customer_email"),
+        ("SAT_CUSTOMER_PLACE", "city, country"),
+    ]
+)

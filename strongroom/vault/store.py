@@ -175,6 +175,13 @@ class Vault:
         self.tables.replace(entity.name, rows, properties, bucket_by, self.buckets)
         log.info("rebuilt %s.%s", self.schema, entity.name)
 
+    def rewrite(self, entity: Entity, rows: DataFrame, action: str) -> None:
+        """Replace an entity's rows, but keep its buckets and all that is recorded about it."""
+        state = self.tables.state(entity.name)
+        properties = {**state.properties, "action": action}
+        self.tables.replace(entity.name, rows, properties, state.bucket_by, state.buckets)
+        log.info("%s %s.%s", action, self.schema, entity.name)
+
     def mark_fresh(self, entity: Entity, refreshed_at: datetime | None = None) -> None:
         """Record that the entity was found to be up to date."""
         properties = self._properties(entity, "unchanged", refreshed_at, {})
