@@ -62,12 +62,12 @@ def snapshot_rows(
         F.expr(f"max(struct({column} AS last_landed_at, hashdiff, first_landed_at)) AS {column}")
         for column in days
     )
-    per_snapshot = ", ".join(f"DATE '{day}', {column}" for column, day in days.items())
+    pairs = ", ".join(f"DATE '{day}', {column}" for column, day in days.items())
     return (
         payloads.groupBy(*satellite.keys)
         .agg(*in_force)
         .withColumn(satellite.hash_key, hash_columns(satellite.keys, algorithm))
-        .selectExpr(satellite.hash_key, f"stack({len(days)}, {per_snapshot}) AS (snapshot_date, _row)")
+        .selectExpr(satellite.hash_key, f"stack({len(days)}, {pairs}) AS (snapshot_date, _row)")
         .where("_row.last_landed_at IS NOT NULL")
         .select("snapshot_date", satellite.hash_key, "_row.hashdiff", "_row.first_landed_at")
     )

@@ -59,8 +59,9 @@ def order_facts(
     state = normal_key("order_state")
     times = {f"{name.lower()}_at": F.when(state == name, F.col(LANDED_AT)) for name in milestones}
     times = {"first_landed_at": F.col(LANDED_AT), **times}
-    facts = materialize(latest_orders(orders, [F.min(at).alias(name) for name, at in times.items()]))
-    known = customers.dropna(subset="customer_id").select("customer_id", "valid_from", DIMENSION_KEY)
+    firsts = [F.min(time).alias(name) for name, time in times.items()]
+    facts = materialize(latest_orders(orders, firsts))
+    known = customers.select("customer_id", "valid_from", DIMENSION_KEY).dropna()
     hot = hot_keys(facts.select("customer_id").union(known.select("customer_id")), "customer_id")
     with_buyer = facts.where("customer_id IS NOT NULL")
     matched = as_of_join(with_buyer, known, "customer_id", "first_landed_at", ["valid_from"], hot)

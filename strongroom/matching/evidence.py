@@ -28,8 +28,10 @@ def compare_customers(pairs: DataFrame, pair_id: str, customers: DataFrame) -> D
     """
     ids = pairs.selectExpr("explode(array(customer_id_a, customer_id_b)) AS customer_id")
     # Written tables have known sizes, and adaptive execution can split their skewed joins.
-    tokens = materialize(_tokens(customers.join(materialize(ids.distinct()), "customer_id", "semi")))
-    profiles = tokens.groupBy("customer_id").agg(F.count("*"), F.bit_or("trait"))
+    paired_customers = customers.join(materialize(ids.distinct()), "customer_id", "semi")
+    tokens = materialize(_tokens(paired_customers))
+    measures = F.count("*").alias("tokens"), F.bit_or("trait").alias("traits")
+    profiles = materialize(tokens.groupBy("customer_id").agg(*measures))
     profiled = pairs
     for side in "ab":
         named = profiles.toDF(f"customer_id_{side}", f"_tokens_{side}", f"_traits_{side}")
@@ -47,8 +49,8 @@ def compare_customers(pairs: DataFrame, pair_id: str, customers: DataFrame) -> D
         .groupBy(pair_id)
         .agg(F.bit_or("trait").alias("_shared"))
     )
-    compared = profiled.join(shared, pair_id, "left").fillna(0, ["_shared", "_traits_a", "_traits_b"])
-    return compared.selectExpr(
+    compared = profiled.join(shared, pair_id, "left")
+    return compared.fillna(0, ["_shared", "_traits_a", "_traits_b"]).selectExpr(
         *pairs.columns,
         *(f"_shared & {bit} > 0 AS same_{trait}" for trait, bit in _BITS.items()),
         *(

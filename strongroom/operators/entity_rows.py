@@ -61,7 +61,9 @@ def distinct_rows(
     measures = [F.expr(f"count(*) AS {SOURCE_ROWS}"), *measures]
     hashes = hash_expressions(entity, algorithm)
     ambiguous = [
-        name for name in entity.identity if not _text_fixes_values(entity.hashes[name], keyed.schema)
+        name
+        for name in entity.identity
+        if not _text_fixes_values(entity.hashes[name], keyed.schema)
     ]
     if not ambiguous:
         return _group_by_values(keyed, entity, by, measures).withColumns(hashes)

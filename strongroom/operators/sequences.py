@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.operators.frames import union_all
-from strongroom.operators.skew import is_hot
+from strongroom.operators.skew import is_hot, scatter
 from strongroom.session import materialize
 
 _SLICE = "_slice"
@@ -37,8 +37,8 @@ def versions(
     """The rows whose ``value`` differs from the row before: A, A, B, A gives A, B, A.
 
     Adds ``version``, from 1 per key, and ``valid_to``, the ``time`` of the key's next version.
-    Neither ``value`` nor ``time`` may be null. ``initial`` names a column with the value that the
-    key had before its first row, or null if it had none.
+    Neither ``value`` nor ``time`` may be null, and rows that tie in ``order`` must be copies.
+    ``initial`` names a column with the key's value before its first row, null if it had none.
     """
     within = Window.partitionBy(key, _SLICE).orderBy(*order)
     across = Window.partitionBy(key).orderBy(_SLICE)
@@ -94,11 +94,9 @@ def as_of_join(
         fill=True,
     )
     order = [event_time, "_is_event", "_state"]
-    # With the events' own columns in the order, events of one moment can fill several slices.
-    cut_by = [*order, *(name for name in events.columns if name not in (key, event_time))]
     earlier = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     sliced = _from_other_slices(
-        _sliced(merged, key, cut_by, hot),
+        _sliced(merged, key, order, hot),
         key,
         hot,
         _state_before=F.max(F.max("_state")).over(earlier),
@@ -114,8 +112,10 @@ def _sliced(rows: DataFrame, key: str, order: Sequence[str], hot: Collection[Any
     whole = rows.withColumn(_SLICE, F.lit(_WHOLE_KEY))
     if not hot:
         return whole
+    # With this in the order, even ties and copies can fill several slices.
+    scattered = rows.where(is_hot(key, hot)).withColumn("_scatter", scatter(rows))
+    ranged = scattered.repartitionByRange(key, *order, "_scatter").drop("_scatter")
     # Range bounds differ between evaluations, so the slices are fixed by writing them.
-    ranged = rows.where(is_hot(key, hot)).distinct().repartitionByRange(key, *order)
     slices = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     return whole.where(~is_hot(key, hot)).unionByName(slices)
 

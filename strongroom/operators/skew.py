@@ -34,6 +34,11 @@ def is_hot(key: str, hot: Collection[Any]) -> Column:
     return F.col(key).isin(list(hot))
 
 
+def scatter(rows: DataFrame) -> Column:
+    """A number that spreads rows evenly, copies included, and is the same if a task is retried."""
+    return F.hash(F.spark_partition_id(), *rows.columns)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Collection[Any]
 ) -> DataFrame:
@@ -45,7 +50,7 @@ def salted_join(
     if not hot:
         return rows.join(lookup, key, how)
     salts = F.when(is_hot(key, hot), SALTS_PER_TASK * shuffle_tasks(rows)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    dealt = rows.withColumn("_salt", F.pmod(scatter(rows), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 

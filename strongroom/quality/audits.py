@@ -24,7 +24,7 @@ def reconcile(vault: Vault, entities: Sequence[Entity], sources: Sources) -> Dat
 
     Only ``vault_rows`` is counted in the vault, so a lost or doubled row upsets the balance.
     """
-    rows = {entity: sources[entity.source] for entity in entities}
+    rows = {e: union_all(sources[name].select(*e.inputs) for name in e.sources) for e in entities}
     counts = count_table(
         "entity",
         source_rows={e.name: rows[e] for e in entities},
@@ -106,7 +106,8 @@ def key_variants(source: DataFrame, hub: Entity, algorithm: str = DEFAULT_ALGORI
         .where("_spellings > 1")
     )
     master_hash = hash_columns(["master_key"], algorithm).alias("hk_h_master")
-    return spellings.join(masters, "normal_key").select(*spellings.columns, "master_key", master_hash)
+    variants = spellings.join(masters, "normal_key")
+    return variants.select(*spellings.columns, "master_key", master_hash)
 
 
 def compare_sources(

@@ -107,7 +107,7 @@ def _merge_groups(rows: DataFrame) -> GroupedData:
 def _entity_sizes(entities: Sequence[Entity], source: DataFrame) -> DataFrame:
     """The sizes of entities that share a source, from one scan of it."""
     slots = {f"_{number}": entity for number, entity in enumerate(entities)}
-    fingerprints = source.select(*(_fingerprint(e, source).alias(slot) for slot, e in slots.items()))
+    fingerprints = source.select(*(_fingerprint(e, source) for e in entities)).toDF(*slots)
     sketches = _merge_groups(fingerprints).agg(
         *(F.count(slot).alias(f"_rows{slot}") for slot in slots),
         *(F.hll_sketch_agg(slot, SKETCH_BITS).alias(slot) for slot in slots),

@@ -25,7 +25,8 @@ _DETAILS = {
 }
 
 VAULT_NOT_NULL = f"""{WITH_VAULT}, tests(entity, column_name) AS (
-    VALUES ('HUB_CUSTOMER', 'CUSTOMER_ID'), ('HUB_ORDER', 'ORDER_ID'), ('HUB_PRODUCT', 'PRODUCT_ID'),
+    VALUES ('HUB_CUSTOMER', 'CUSTOMER_ID'), ('HUB_ORDER', 'ORDER_ID'),
+           ('HUB_PRODUCT', 'PRODUCT_ID'),
            ('LINK_ORDER_CUSTOMER', 'ORDER_ID'), ('LINK_ORDER_CUSTOMER', 'CUSTOMER_ID'),
            ('LINK_ORDER_PRODUCT', 'ORDER_ID'), ('LINK_ORDER_PRODUCT', 'PRODUCT_ID')
 )

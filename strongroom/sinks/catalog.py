@@ -37,10 +37,19 @@ class Schema:
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
         return sorted(table.tableName.upper() for table in listed if not table.isTemporary)
 
+    def definition(self, table: str) -> str | None:
+        """How the table was defined, or None if it is missing. Another owner's table is refused."""
+        if not self.has(table):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
+        if _DEFINITION_PROPERTY not in properties:
+            raise ValueError(f"{self.name}.{table} exists and was not created by this library")
+        return properties[_DEFINITION_PROPERTY]
+
     def point_table(self, table: str, definition: str, folder: str) -> bool:
         """Switch a table over to a folder. Returns whether it had to be created for that."""
         name, location = self.qualified(table), _quoted(folder)
-        known = self._definition(table)
+        known = self.definition(table)
         if known == definition:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             return False
@@ -62,14 +71,6 @@ class Schema:
         for number in old.keys() - new.keys():
             self.spark.sql(f"{alter} DROP IF EXISTS PARTITION ({PARTITION}={number})")
 
-    def _definition(self, table: str) -> str | None:
-        if not self.has(table):
-            return None
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
-        if _DEFINITION_PROPERTY not in properties:
-            raise ValueError(f"{self.name}.{table} exists and was not created by this library")
-        return properties[_DEFINITION_PROPERTY]
-
 
 def identifier(name: str) -> str:
     """The name of a schema or table in lower case; refused if a catalog would not take it."""

@@ -103,7 +103,7 @@ class Tables:
         folders = self._folders(name, state, partitions)
         if not folders:
             return small_frame(self.spark, [], state.ddl)
-        # Spark reuses a scan of the same folder and options, even if it was listed before an append.
+        # Without the option, Spark would take scans from before and after an append for the same.
         return self.spark.read.schema(state.ddl).option("load", state.number).parquet(*folders)
 
     def read_for_join(self, name: str) -> DataFrame:
@@ -129,6 +129,9 @@ class Tables:
         Rows with a ``partition_id`` make a partitioned table.
         """
         before = self.state(name)
+        if before is None:
+            # Another owner's table of this name may lie in the very folder that would be written.
+            self.schema.definition(name)
         after = TableState(
             number=before.number + 1 if before else 1,
             columns=_columns(rows),

@@ -84,8 +84,8 @@ def keep_fresh(
         after_check(follow_sources(vault, entities, folder, clock(), ahead=every))
 
     ticks = vault.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    progress = scratch_folder(vault.spark, "ticks")
-    return start(ticks.writeStream.option("checkpointLocation", progress).foreachBatch(check), every)
+    writer = ticks.writeStream.option("checkpointLocation", scratch_folder(vault.spark, "ticks"))
+    return start(writer.foreachBatch(check), every)
 
 
 def _follow_source(vault: Vault, entities: Sequence[Entity], folder: str, now: datetime) -> None:

@@ -8,7 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.hashing import hash_columns
+from strongroom.functions.times import utc
 from strongroom.operators.dedup import greatest_per_key
+from strongroom.operators.entity_rows import build_rows
 from strongroom.plans import shop
 from strongroom.plans.entities import Entity
 from strongroom.session import materialize
@@ -52,15 +55,35 @@ def merge_changes(
     id_column: str,
     load_ts: datetime | None = None,
 ) -> None:
-    """Merge a change log into the stored copy of the entities' source, and rebuild them from it.
+    """Merge a change log into the stored copy of the entities' source, and bring them in line.
 
     Per id only the greatest ``change_id`` counts. A delete removes all the id's rows; any other
     ``op`` replaces them by the change's values. Applying the same log again changes nothing.
     """
     (name,) = {entity.source for entity in entities}
-    columns = vault.tables.read(name).columns
-    keyed = changes.where(F.isnotnull(id_column))
+    load_ts, keyed = utc(load_ts), changes.where(F.isnotnull(id_column))
     last_changes = materialize(greatest_per_key(keyed, [id_column], ["change_id"]))
-    survivors = last_changes.where(F.col("op") != DELETE).select(*columns)
-    replace_ids(vault.tables, name, last_changes.select(id_column), survivors)
-    vault.rebuild(entities, {name: vault.tables.read(name)}, load_ts)
+    ids = last_changes.select(id_column)
+    survivors = last_changes.where(F.col("op") != DELETE).select(*vault.tables.read(name).columns)
+    replace_ids(vault.tables, name, ids, survivors)
+
+    def bring_in_line(entity: Entity) -> None:
+        follows_ids = entity.keys == (id_column,) and not entity.further_sources
+        if follows_ids and vault.is_built_as(entity, vault.status(entity.name)):
+            fresh = build_rows(entity, {name: survivors}, load_ts, vault.algorithm)
+            vault.store(entity, _with_keys_replaced(vault, entity, ids, fresh), load_ts)
+        else:
+            vault.rebuild([entity], {name: vault.tables.read(name)}, load_ts)
+
+    vault.each(bring_in_line, entities)
+
+
+def _with_keys_replaced(vault: Vault, entity: Entity, ids: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored entity with ``rows`` for those of the ids. Known rows keep their load time."""
+    stored, key, identity = vault.read(entity), entity.hash_key, list(entity.identity)
+    changed = ids.select(hash_columns(entity.keys, vault.algorithm).alias(key))
+    loaded = F.col(entity.time_columns[0]).alias("_loaded")
+    known = stored.join(changed, key, "left_semi").select(*identity, loaded)
+    times = {name: F.coalesce("_loaded", name) for name in entity.time_columns}
+    timed = rows.join(known, identity, "left").withColumns(times).drop("_loaded")
+    return stored.join(changed, key, "left_anti").unionByName(timed)

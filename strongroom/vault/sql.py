@@ -156,7 +156,8 @@ WITH source_rows AS (
     WHERE regexp_full_match(entity_name, '[A-Z0-9_]+')
 ), well_formed AS (
     SELECT *
-    FROM specs JOIN (SELECT DISTINCT source, map_keys(texts) AS usable FROM source_rows) USING (source)
+    FROM specs
+    JOIN (SELECT DISTINCT source, map_keys(texts) AS usable FROM source_rows) USING (source)
     WHERE len(listed) > 0 AND list_unique(listed) = len(listed) AND list_has_all(usable, listed)
 ), keyed AS (
     SELECT * FROM well_formed
