@@ -17,10 +17,11 @@ EXACT_TRAITS = ("email", "address", "first_name", "last_name", "city", "country"
 FUZZY_TRAITS = {"like_first_name": "first_name", "like_last_name": "last_name"}
 TRAITS = (*EXACT_TRAITS, *FUZZY_TRAITS)
 
+_PAIR = ["customer_id_a", "customer_id_b"]
 _BITS = {trait: 1 << place for place, trait in enumerate(TRAITS)}
 
 
-def compare_customers(pairs: DataFrame, pair_id: str, customers: DataFrame) -> DataFrame:
+def compare_customers(pairs: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``same_<trait>`` and ``other_<trait>`` to pairs of ``customer_id_a`` and ``_b``.
 
     A trait is the same if any versions agree in it, and other if both customers have it but never
@@ -28,8 +29,8 @@ def compare_customers(pairs: DataFrame, pair_id: str, customers: DataFrame) -> D
     """
     ids = pairs.selectExpr("explode(array(customer_id_a, customer_id_b)) AS customer_id")
     # Written tables have known sizes, and adaptive execution can split their skewed joins.
-    paired_customers = customers.join(materialize(ids.distinct()), "customer_id", "semi")
-    tokens = materialize(_tokens(paired_customers))
+    paired = materialize(customers.join(materialize(ids.distinct()), "customer_id", "semi"))
+    tokens = materialize(_tokens(paired))
     measures = F.count("*").alias("tokens"), F.bit_or("trait").alias("traits")
     profiles = materialize(tokens.groupBy("customer_id").agg(*measures))
     profiled = pairs
@@ -37,19 +38,7 @@ def compare_customers(pairs: DataFrame, pair_id: str, customers: DataFrame) -> D
         named = profiles.toDF(f"customer_id_{side}", f"_tokens_{side}", f"_traits_{side}")
         profiled = profiled.join(named, f"customer_id_{side}", "left")
 
-    lookups = profiled.where("_tokens_a > 0 AND _tokens_b > 0").selectExpr(
-        pair_id,
-        "if(_tokens_a <= _tokens_b, customer_id_a, customer_id_b) AS customer_id",
-        "if(_tokens_a <= _tokens_b, customer_id_b, customer_id_a) AS larger_id",
-    )
-    shared = (
-        lookups.join(tokens, "customer_id")
-        .selectExpr(pair_id, "larger_id AS customer_id", "trait", "token")
-        .join(tokens, ["customer_id", "trait", "token"], "semi")
-        .groupBy(pair_id)
-        .agg(F.bit_or("trait").alias("_shared"))
-    )
-    compared = profiled.join(shared, pair_id, "left")
+    compared = profiled.join(_shared_traits(profiled, tokens), _PAIR, "left")
     return compared.fillna(0, ["_shared", "_traits_a", "_traits_b"]).selectExpr(
         *pairs.columns,
         *(f"_shared & {bit} > 0 AS same_{trait}" for trait, bit in _BITS.items()),
@@ -60,6 +49,23 @@ def compare_customers(pairs: DataFrame, pair_id: str, customers: DataFrame) -> D
     )
 
 
+def _shared_traits(profiled: DataFrame, tokens: DataFrame) -> DataFrame:
+    """For each distinct pair, the traits in which its smaller side has a token of the larger."""
+    lookups = profiled.where("_tokens_a > 0 AND _tokens_b > 0").selectExpr(
+        *_PAIR,
+        "if(_tokens_a <= _tokens_b, customer_id_a, customer_id_b) AS customer_id",
+        "if(_tokens_a <= _tokens_b, customer_id_b, customer_id_a) AS larger_id",
+    )
+    return (
+        lookups.distinct()
+        .join(tokens, "customer_id")
+        .selectExpr(*_PAIR, "larger_id AS customer_id", "trait", "token")
+        .join(tokens, ["customer_id", "trait", "token"], "semi")
+        .groupBy(*_PAIR)
+        .agg(F.bit_or("trait").alias("_shared"))
+    )
+
+
 def _tokens(customers: DataFrame) -> DataFrame:
     """The distinct ``(customer_id, trait, token)``; a token is the fingerprint of a whole value."""
     traits = customers.select(

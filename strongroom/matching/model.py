@@ -74,8 +74,7 @@ def score_reviews(reviews: DataFrame, customers: DataFrame) -> DataFrame:
                  WHEN review_id % {HELD_OUT_EVERY} = 0 THEN 'test'
                  ELSE 'train' END"""
     )
-    compared = compare_customers(reviews, "review_id", customers).withColumn("split", split)
-    compared = materialize(compared)
+    compared = materialize(compare_customers(reviews, customers).withColumn("split", split))
     model = train(compared.where("split = 'train'"))
     scored = compared.select(*reviews.columns, "split", model.score().alias("score"))
     scored = scored.withColumn("predicted", F.col("score") >= 0.5)

@@ -27,10 +27,10 @@ HOT_KEY_ROWS = Setting("spark.strongroom.hotKeyRows", 100_000)
 # A bridge pairs about this many rows of each link per hub row and task.
 BRIDGE_TILE_ROWS = Setting("spark.strongroom.bridgeTileRows", 1_000)
 
-# A stored table beyond this size is filtered by a load's keys before it is shuffled...
+# A stored table beyond this size is filtered by a load's keys before it is shuffled.
 LARGE_TABLE_BYTES = Setting("spark.strongroom.largeTableBytes", 256 * 2**20)
 
-# ...provided that the load has at most this many rows; 8 bytes are broadcast for each key.
+# For that filter, a load of at most this many rows is broadcast, with 8 bytes for each key.
 BROADCAST_KEYS = Setting("spark.strongroom.broadcastKeys", 2_000_000)
 
 # Upserted tables keep this many neighbouring ids in one partition. Fixed when a table is created.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,7 @@ class Files:
         hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(hadoop_conf)
+        self._last_notes: dict[str, tuple[int, str]] = {}
         self.root = self._fs.makeQualified(self._path(root)).toString()
 
     def size(self, folder: str) -> int:
@@ -29,32 +31,39 @@ class Files:
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
     def names(self, folder: str, pattern: str = "*") -> list[str]:
-        """The names in a folder that match a glob pattern; none if the folder is missing."""
+        """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
         return [status.getPath().getName() for status in self._matches(folder, pattern)]
 
     def last_note(self, folder: str) -> tuple[int, dict[str, Any] | None]:
-        """The number and content of the newest note in a folder, or ``(0, None)``."""
-        found = self._matches(folder, "[0-9]*.json")
-        if not found:
-            return 0, None
-        path = found[len(found) - 1].getPath()
-        stream = self._fs.open(path)
-        try:
-            return int(path.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        """The number and content of the newest note in a folder, or ``(0, None)``.
+
+        The folder is listed only if it has a note after the one that was read last.
+        """
+        number, text = self._last_notes.get(folder, (0, "null"))
+        if not number or self._fs.exists(self._note_path(folder, number + 1)):
+            number, text = self._last_notes[folder] = self._read_last_note(folder)
+        return number, json.loads(text)
 
     def add_note(self, folder: str, number: int, note: dict[str, Any]) -> None:
         """Add a numbered JSON note. It appears whole or not at all, and replaces no other."""
-        draft = self._path(f"{folder}/{unique_name('_draft')}")
-        final = self._path(f"{folder}/{number:010d}.json")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(json.dumps(note).encode())
-        finally:
-            stream.close()
+        draft, text = self._path(f"{folder}/{unique_name('_draft')}"), json.dumps(note)
+        with closing(self._fs.create(draft, False)) as stream:
+            stream.write(text.encode())
+        final = self._note_path(folder, number)
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise ConcurrentWriteError(f"another writer added note {number} to {folder}")
+        self._last_notes[folder] = number, text
+
+    def _note_path(self, folder: str, number: int) -> Any:
+        return self._path(f"{folder}/{number:010d}.json")
+
+    def _read_last_note(self, folder: str) -> tuple[int, str]:
+        found = self._matches(folder, "[0-9]*.json")
+        if not found:
+            return 0, "null"
+        path = found[len(found) - 1].getPath()
+        with closing(self._fs.open(path)) as stream:
+            return int(path.getName().removesuffix(".json")), stream.readAllBytes().decode()
 
     def _matches(self, folder: str, pattern: str) -> Any:
         """Hadoop's statuses of the matching files, sorted by name."""

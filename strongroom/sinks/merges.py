@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from strongroom import settings
 from strongroom.sinks.catalog import PARTITION
@@ -25,14 +26,18 @@ FEW_PARTITIONS = 4
 def stored_for(tables: Tables, name: str, load: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of a table that include all those whose keys occur in the load.
 
-    For a large table and a load that is counted to be small, fingerprints of the load's keys are
-    broadcast and the table is filtered while it is scanned, so it is never shuffled. Otherwise the
-    whole table is returned, for an ordinary join that uses its buckets if it has any.
+    A large table is cut down while it is scanned. Numeric keys rise with time, so the load's range
+    of them skips most files of earlier loads. And if the load is counted to be small, fingerprints
+    of its keys are broadcast, so that hardly any stored rows are left to be shuffled.
     """
-    spark, stored = tables.spark, tables.read_for_join(name)
-    if tables.size(name) <= settings.LARGE_TABLE_BYTES.get(spark):
+    spark, stored, key = tables.spark, tables.read_for_join(name), keys[0]
+    if not tables.is_larger(name, settings.LARGE_TABLE_BYTES.get(spark)):
         return stored
-    if load.count() > settings.BROADCAST_KEYS.get(spark):
+    bounds = [F.min(key), F.max(key)] if _is_number(load, key) else []
+    load_rows, *key_range = load.agg(F.count("*"), *bounds).first()
+    if key_range:
+        stored = stored.where(F.col(key).between(*key_range))
+    if load_rows > settings.BROADCAST_KEYS.get(spark):
         return stored
     wanted = load.select(F.xxhash64(*keys).alias("_fingerprint")).distinct()
     return stored.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_fingerprint"), "left_semi")
@@ -123,8 +128,12 @@ def _partitioning(ids: DataFrame) -> str:
     Numbers rise with time, so with neighbours kept together a load touches few partitions. Other
     ids have no such order and are spread by their hash.
     """
-    ((column, data_type),) = ids.dtypes
-    if data_type in ("int", "bigint"):
+    (column,) = ids.columns
+    if _is_number(ids, column):
         width = settings.IDS_PER_PARTITION.get(ids.sparkSession)
         return f"zeroifnull(pmod(`{column}` div {width}, {MAX_PARTITIONS}))"
     return f"pmod(xxhash64(`{column}`), {HASH_PARTITIONS})"
+
+
+def _is_number(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.select(column).schema[0].dataType, IntegralType)

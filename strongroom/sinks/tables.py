@@ -17,6 +17,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -112,9 +113,10 @@ class Tables:
             return self.read(name)
         return self.spark.table(self.register(name))
 
-    def size(self, name: str) -> int:
-        """The bytes that the table's current contents take."""
-        return sum(map(self.files.size, self._folders(name, self._require(name))))
+    def is_larger(self, name: str, size: int) -> bool:
+        """Whether the table's current contents take more than so many bytes."""
+        sizes = map(self.files.size, self._folders(name, self._require(name)))
+        return any(so_far > size for so_far in accumulate(sizes))
 
     def replace(
         self,

@@ -1,7 +1,7 @@
 """Type the lines of delivered order files, and say for each bad line why it is bad.
 
 Lines are comma-separated, without quoting or trimming. Spark's CSV reader is too lenient for
-them: it takes padded and signed numbers, and rounds a third decimal without a word.
+them: it takes padded and signed numbers, and drops a third decimal without a word.
 """
 
 from __future__ import annotations

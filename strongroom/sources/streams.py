@@ -16,5 +16,10 @@ def read_stream(
     """Stream ``<folder>/<name>.parquet`` with the given schema, or else its declared one."""
     # Spark streams folders and patterns only; as a pattern, the path may be a single file too.
     pattern = f"{escape_glob(folder)}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema or SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", settings.BATCH_BYTES.get(spark)).parquet(pattern)
+    return (
+        spark.readStream.schema(schema or SCHEMAS[name])
+        .option("maxBytesPerTrigger", settings.BATCH_BYTES.get(spark))
+        # By default, a file that is a week older than the newest one is skipped without a word.
+        .option("maxFileAge", "36500d")
+        .parquet(pattern)
+    )

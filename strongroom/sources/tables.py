@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StructType, TimestampType, VariantType
 
 from strongroom.functions.times import timestamp
 from strongroom.plans.entities import Entity
@@ -23,6 +23,8 @@ Sources = Mapping[str, DataFrame]
 LANDED_AT = "landed_at"
 RESERVED_COLUMNS = ("load_ts", "record_source")
 
+_NAMES_OF_UTC = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
+
 
 class SourceError(ValueError):
     """A source is missing or unfit for the entity that reads it."""
@@ -93,14 +95,14 @@ def check_sources(entities: Iterable[Entity], sources: Sources) -> None:
     problems = []
     for entity in entities:
         for name in entity.sources:
-            found = _problems(entity, sources[name].schema) if name in sources else ["is missing"]
+            found = _problems(entity, sources[name]) if name in sources else ["is missing"]
             problems += [f"{entity.name}: source {name} {problem}" for problem in found]
     if problems:
         raise SourceError("; ".join(problems))
 
 
-def _problems(entity: Entity, schema: StructType) -> list[str]:
-    types = {field.name.lower(): field.dataType for field in schema}
+def _problems(entity: Entity, source: DataFrame) -> list[str]:
+    types = {field.name.lower(): field.dataType for field in source.schema}
     problems = [
         f"has the technical column {name}" for name in entity.technical_columns if name in types
     ]
@@ -109,9 +111,15 @@ def _problems(entity: Entity, schema: StructType) -> list[str]:
             problems.append(f"lacks the column {name}")
         elif isinstance(types[name], (ArrayType, MapType, StructType, VariantType)):
             problems.append(f"has the nested column {name}, which cannot be hashed")
+        elif isinstance(types[name], TimestampType) and not _is_utc(source.sparkSession):
+            problems.append(f"has the timestamp {name}, whose hash needs a session in UTC")
     return problems
 
 
+def _is_utc(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.session.timeZone") in _NAMES_OF_UTC
+
+
 def _lower_case(rows: DataFrame) -> DataFrame:
     names = [name.lower() for name in rows.columns]
     return rows if names == rows.columns else rows.toDF(*names)

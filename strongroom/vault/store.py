@@ -100,6 +100,10 @@ class Vault:
         """The rows of several entities, under their names."""
         return {entity.name: rows for entity, rows in self.read_all(entities).items()}
 
+    def register(self) -> None:
+        """Make all stored tables known to SQL, in a session whose catalog has not seen them."""
+        self.each(self.tables.register, self.tables.names())
+
     def status(self, name: str) -> Status | None:
         """How the named entity was built; None if it is missing or just a bookkeeping table."""
         state = self.tables.state(name)

@@ -67,6 +67,7 @@ def test_the_first_source_that_has_a_key_is_recorded(spark):
         (["id", "id AS record_source"], "has the technical column record_source"),
         (["id AS other"], "lacks the column id"),
         (["array(id) AS id"], "nested column id"),
+        (["timestamp_seconds(id) AS id"], "needs a session in UTC"),
     ],
 )
 def test_unfit_sources_are_refused(spark, columns, problem):

@@ -47,7 +47,7 @@ def test_evidence_comes_from_any_versions(spark):
     ]
     ddl = "pair int, customer_id_a bigint, customer_id_b bigint"
     pairs = small_frame(spark, [(1, 1, 2), (2, 2, 1), (3, 1, 99)], ddl)
-    compared = compare_customers(pairs, "pair", source(spark, shop.CUSTOMERS, versions))
+    compared = compare_customers(pairs, source(spark, shop.CUSTOMERS, versions))
     holds = {
         row.pair: {name for name, value in row.asDict().items() if value is True}
         for row in compared.collect()

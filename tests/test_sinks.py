@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from strongroom import settings
+from strongroom import Vault, settings
 from strongroom.operators.frames import small_frame
 from strongroom.session import unique_name
 from strongroom.sinks import merges
@@ -75,8 +75,17 @@ def test_a_replacement_may_change_columns_but_an_append_may_not(spark, tables):
 def test_a_catalog_that_never_saw_a_table_can_be_told_of_it(spark, tables):
     merges.put_batch(tables, "T", spark.range(1), 0)
     merges.put_batch(tables, "T", spark.range(1, 2), 1)
-    elsewhere = Tables(spark, unique_name("schema"), tables.location)
-    assert values(spark.table(elsewhere.register("T")), "id") == [0, 1]
+    elsewhere = Vault(spark, unique_name("other"), tables.location)
+    elsewhere.register()
+    assert values(spark.table(f"{elsewhere.schema}.T"), "id") == [0, 1]
+
+
+def test_a_reader_sees_the_loads_of_another_handle(spark, tables):
+    reader = Tables(spark, tables.schema.name, tables.location)
+    assert reader.state("T") is None
+    for size in (1, 2):
+        tables.replace("T", spark.range(size))
+        assert reader.read("T").count() == size
 
 
 def test_a_table_of_another_owner_is_left_alone(spark, tables):
@@ -143,9 +152,13 @@ def test_text_ids_can_be_merged(spark, tables):
 def test_a_load_is_broadcast_only_if_counted_to_be_small(spark, tables, configure, large_plans):
     tables.replace("T", spark.range(100))
     configure(settings.BROADCAST_KEYS.name, 5)
-    small, large = (merges.stored_for(tables, "T", spark.range(n), ["id"]) for n in (5, 6))
-    assert "Broadcast" in plan(small) and small.count() == 5
-    assert "Broadcast" not in plan(large) and large.count() == 100
+    small, large = (
+        merges.stored_for(tables, "T", spark.range(10, end, 10), ["id"]) for end in (51, 61)
+    )
+    assert "Broadcast" in plan(small) and values(small, "id") == [10, 20, 30, 40, 50]
+    assert "Broadcast" not in plan(large) and values(large, "id") == list(range(10, 61))
+    assert "GreaterThanOrEqual(id,10)" in plan(large)
+    assert merges.stored_for(tables, "T", spark.range(0), ["id"]).isEmpty()
 
 
 def test_a_bucketed_table_is_joined_without_being_shuffled(spark, tables, large_plans):

@@ -1,5 +1,6 @@
 """Streams give the same tables however their rows are batched, and wherever they are stopped."""
 
+import os
 from itertools import count
 from random import Random
 
@@ -16,7 +17,7 @@ from strongroom.sources.tables import read_table
 from strongroom.streaming import jobs, loads, sql
 from strongroom.streaming.batches import run_to_end
 from strongroom.vault import sql as vault_sql
-from tests.helpers import assert_matches_sql, bag, day, deliver
+from tests.helpers import assert_matches_sql, bag, day, deliver, values
 
 # Each job with its sources and its SQL.
 STREAMS = {
@@ -95,6 +96,13 @@ def test_a_restart_reads_only_new_files_and_a_replay_adds_nothing(spark, vault,
     assert stream(4, name="replay") == [("a", day(1)), ("b", day(2))]
 
 
+def test_a_file_that_was_written_long_ago_is_not_skipped(spark, vault, landing):
+    deliver(landing, shop.CUSTOMERS, [{"customer_id": 1}])
+    jobs.hub_customer(spark, landing, vault)
+    os.utime(deliver(landing, shop.CUSTOMERS, [{"customer_id": 2}]), (1, 1))
+    assert values(jobs.hub_customer(spark, landing, vault), "customer_id") == [1, 2]
+
+
 def test_an_older_change_does_not_undo_a_delete(spark, vault, landing):
     def current_after(change_id, op):
         change = {"change_id": change_id, "op": op, "customer_id": 1}
