@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from strongroom import commands
-from strongroom.functions.hashing import DEFAULT_ALGORITHM, resolve_algorithm
+from strongroom.functions.hashing import ALGORITHMS, DEFAULT_ALGORITHM
 from strongroom.functions.times import parse_lag
 from strongroom.quality.checks import DataTestError
 from strongroom.session import DEFAULT_THREADS, build_session
@@ -22,16 +22,13 @@ from strongroom.sinks.tables import MissingTableError
 log = logging.getLogger(__name__)
 
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
+_ALGORITHM = {"type": str.upper, "choices": ALGORITHMS}
 _NAMES = {"nargs": "+", "default": (), "metavar": "NAME"}
 
 _OPTIONS = {
     "--base": {"default": "shop", "help": "the vault is the schema <base>_raw_vault"},
     "--location": {"help": "the vault's folder; by default one in Spark's warehouse"},
-    "--algorithm": {
-        "type": resolve_algorithm,
-        "default": DEFAULT_ALGORITHM,
-        "help": "of all hashes: MD5, SHA1 or SHA256",
-    },
+    "--algorithm": {**_ALGORITHM, "default": DEFAULT_ALGORITHM, "help": "of all hashes"},
     "--buckets": {"type": int, "default": 0, "help": "bucket rebuilt tables on their keys"},
     "--threads": {"type": int, "default": DEFAULT_THREADS, "help": "entities loaded at once"},
     "--sources": {"metavar": "FOLDER", "help": "the folder with <source>.parquet tables"},
@@ -52,7 +49,7 @@ _OPTIONS = {
     "--rows": {"type": int, "default": 10, "help": "how many rows to show"},
     "--to-base": {"required": True, "help": "the new vault's base"},
     "--to-location": {"help": "the new vault's folder"},
-    "--to-algorithm": {"type": resolve_algorithm, "default": "SHA256", "help": "of the new hashes"},
+    "--to-algorithm": {**_ALGORITHM, "default": "SHA256", "help": "of the new hashes"},
     "--out": {"metavar": "FOLDER", "help": "a new folder for the whole result"},
     "name": {"help": "a package and one of its jobs, such as marts.order_bridge"},
 }
@@ -103,7 +100,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except DataTestError as failure:
         log.error("tests failed: %s", failure)
         return 1
-    except (ValueError, MissingTableError) as refusal:
+    except (ValueError, FileNotFoundError, MissingTableError) as refusal:
         log.error("%s", refusal)
         return 2
     return 0

@@ -18,7 +18,7 @@ from strongroom.sources import tables
 from strongroom.sources.streams import read_stream
 from strongroom.streaming import batches, freshness
 from strongroom.streaming.loads import entity_writer
-from strongroom.vault import catalog, maintenance, runs
+from strongroom.vault import catalog, maintenance, reports, runs
 from strongroom.vault.store import Vault
 
 JOB_PACKAGES = ("vault", "history", "marts", "matching", "quality", "streaming")
@@ -36,17 +36,19 @@ def check(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Rebuild all entities, or the selected ones, from their sources."""
     vault, (entities, sources) = _vault(spark, args), _declared(spark, args)
+    before = vault.read_all()
     built = runs.run(vault, entities, sources, load_ts=args.load_ts, run_id=args.run_id)
-    _report(catalog.row_counts(vault, built), "entity")
+    _report(reports.run_report(vault, before, built).where("rebuilt").drop("rebuilt"), "entity")
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the entities that have fallen behind their target lag."""
     vault, (entities, sources) = _vault(spark, args), _declared(spark, args)
+    before = vault.read_all()
     built = runs.refresh(
         vault, entities, sources, now=args.now, lag=args.lag, full_refresh=args.full_refresh
     )
-    _report(catalog.row_counts(vault, built), "entity")
+    _report(reports.run_report(vault, before, built).where("rebuilt").drop("rebuilt"), "entity")
 
 
 def append(spark: SparkSession, args: Namespace) -> None:

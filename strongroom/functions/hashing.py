@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_ALGORITHM = "MD5"
-
 _DIGESTS = {"MD5": "md5({})", "SHA1": "sha1({})", "SHA256": "sha2({}, 256)"}
 _HEX_DIGITS = {"MD5": 32, "SHA1": 40, "SHA256": 64}
 _OTHER_NAMES = {"SHA2": "SHA256"}
 
+ALGORITHMS = tuple(_DIGESTS)
+DEFAULT_ALGORITHM = "MD5"
+
 
 def resolve_algorithm(name: str) -> str:
     """Return the canonical name of a hash algorithm (``sha-1`` is ``SHA1``) or refuse it."""

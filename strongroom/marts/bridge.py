@@ -8,6 +8,7 @@ combination of groups, a tile, is joined as if it were a key of its own.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 
 from strongroom import settings
 from strongroom.functions.hashing import hash_columns, zero_key
-from strongroom.operators.frames import small_frame
+from strongroom.functions.times import timestamp
+from strongroom.operators.frames import small_frame, union_all
 from strongroom.operators.skew import hot_keys, shuffle_tasks
 from strongroom.plans.entities import Entity
+from strongroom.session import materialize
+from strongroom.sinks.merges import replace_ids, stored_for
 from strongroom.vault.store import Vault
 
 
@@ -25,14 +29,44 @@ def bridge_rows(vault: Vault, hub: Entity, links: Sequence[Entity]) -> DataFrame
     """Each row of a stored hub with every combination of one partner from each two-way link.
 
     Where a link has no partner for it, the row stays, with a null id and the all-zero hash key.
-    Only business keys are joined; hashing them afterwards is cheaper than shuffling digests.
     """
-    (key,) = hub.keys
+    return _bridge(vault, vault.read(hub).select(*hub.keys), vault.read_all(links))
+
+
+def update_bridge(
+    vault: Vault, table: str, hub: Entity, links: Sequence[Entity], since: datetime
+) -> None:
+    """Bring a stored bridge in line with the insert-only loads from ``since`` on.
+
+    Only the keys that those loads brought, or gave a partner, are joined again. A missing table is
+    built in full.
+    """
+    tables, (key,) = vault.tables, hub.keys
+    if not tables.state(table):
+        replace_ids(tables, table, vault.read(hub).select(key), bridge_rows(vault, hub, links))
+        return
+    loaded = union_all(
+        rows.where(F.col(entity.time_columns[0]) >= timestamp(since)).select(key)
+        for entity, rows in vault.read_all([hub, *links]).items()
+    )
+    changed = materialize(loaded.distinct())
+
+    def affected(link: Entity) -> DataFrame:
+        stored = stored_for(tables, link.name, changed, [key]).select(*link.keys)
+        return materialize(stored.join(changed, key, "semi"))
+
+    link_rows = dict(zip(links, vault.each(affected, links)))
+    replace_ids(tables, table, changed, _bridge(vault, changed, link_rows))
+
+
+def _bridge(vault: Vault, keys: DataFrame, links: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Only business keys are joined; hashing them afterwards is cheaper than shuffling digests."""
+    (key,) = keys.columns
     pairs = {}
-    for link in links:
+    for link, link_rows in links.items():
         (partner,) = set(link.keys) - {key}
-        pairs[partner] = vault.read(link).select(key, partner)
-    rows = _combinations(vault, vault.read(hub).select(key), pairs)
+        pairs[partner] = link_rows.select(key, partner)
+    rows = _combinations(vault, keys, pairs)
 
     hub_keys = {column: name for link in links for column, name in link.hub_keys.items()}
     hashes = [

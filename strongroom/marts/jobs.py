@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.marts import point_in_time, revenue, star
-from strongroom.marts.bridge import bridge_rows
+from strongroom.marts.bridge import bridge_rows, update_bridge
 from strongroom.plans import shop
 from strongroom.sources.tables import read_folder, read_table
-from strongroom.vault.runs import build
+from strongroom.vault.runs import build, past_loads
 from strongroom.vault.store import Vault
 
 PIT_CUSTOMER = "PIT_CUSTOMER"
 BRIDGE_ORDER = "BRIDGE_ORDER"
+INCREMENTAL_BRIDGE = "BRIDGE_ORDER_INCREMENTAL"
 DIM_CUSTOMER = "DIM_CUSTOMER"
 FACT_ORDER = "FACT_ORDER"
 
+ORDER_LINKS = (shop.LINK_ORDER_CUSTOMER, shop.LINK_ORDER_PRODUCT)
+
 
 def current_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer with their latest details."""
@@ -46,12 +49,25 @@ def order_bridge(spark: SparkSession, folder: str, vault: Vault | None = None) -
 
     Without a vault, the order hub and both links are built first.
     """
-    links = [shop.LINK_ORDER_CUSTOMER, shop.LINK_ORDER_PRODUCT]
-    vault = vault or build(spark, folder, [*links, shop.HUB_ORDER])
-    vault.tables.replace(BRIDGE_ORDER, bridge_rows(vault, shop.HUB_ORDER, links))
+    vault = vault or build(spark, folder, [*ORDER_LINKS, shop.HUB_ORDER])
+    vault.tables.replace(BRIDGE_ORDER, bridge_rows(vault, shop.HUB_ORDER, ORDER_LINKS))
     return vault.tables.read(BRIDGE_ORDER)
 
 
+def order_bridge_backfill(
+    spark: SparkSession,
+    folder: str,
+    vault: Vault | None = None,
+    load_times: Sequence[datetime] = shop.LOAD_TIMES,
+) -> DataFrame:
+    """Load the order hub and links in increments, and update a stored bridge after each."""
+    vault, sources = vault or Vault.scratch(spark), read_folder(spark, folder, [shop.ORDERS])
+    for load_ts, load in past_loads(sources, load_times).items():
+        vault.append([*ORDER_LINKS, shop.HUB_ORDER], load, load_ts)
+        update_bridge(vault, INCREMENTAL_BRIDGE, shop.HUB_ORDER, ORDER_LINKS, load_ts)
+    return vault.tables.read(INCREMENTAL_BRIDGE)
+
+
 def customers_as_of_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each order-customer link with the customer version known when the link first arrived."""
     orders, customers = read_folder(spark, folder, [shop.ORDERS, shop.CUSTOMERS]).values()

@@ -137,3 +137,30 @@ def compare_sources(
     )
     hash_key = hash_columns(satellite.keys, algorithm).alias(satellite.hash_key)
     return counts.select(hash_key, "*", status.alias("status"))
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Delivered files that have just the lines of an earlier one, each with that original.
+
+    A file stands for the number of its lines and two sums of their hashes. Sums need no order, so
+    a file of any size is reduced wherever its lines are read.
+    """
+    content = {
+        "lines": F.count("*"),
+        **{f"_sum_{n}": F.expr(f"sum(cast(xxhash64({n}, line_text) AS dec(28)))") for n in (1, 2)},
+    }
+    files = lines.groupBy("file_name").agg(
+        F.min(LANDED_AT).alias(LANDED_AT), *(value.alias(name) for name, value in content.items())
+    )
+    originals = files.groupBy(*content).agg(F.min(F.struct(LANDED_AT, "file_name")).alias("_first"))
+    return (
+        files.join(originals, list(content))
+        .where("file_name != _first.file_name")
+        .selectExpr(
+            "file_name",
+            LANDED_AT,
+            "lines",
+            "_first.file_name AS original_file",
+            f"_first.{LANDED_AT} AS original_landed_at",
+        )
+    )

@@ -78,6 +78,11 @@ def customer_source_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return audits.compare_sources(legacy, sources[shop.CUSTOMERS], shop.SAT_CUSTOMER_DETAILS)
 
 
+def resent_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Order files that were sent again under another name, and so inflate the tallies of lines."""
+    return audits.resent_files(read_table(spark, folder, shop.ORDER_FEED))
+
+
 def source_description(spark: SparkSession, folder: str) -> DataFrame:
     """The columns, types and row counts of the three sources."""
     return profiles.describe(read_folder(spark, folder, shop.SOURCES))

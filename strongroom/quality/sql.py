@@ -147,6 +147,18 @@ SELECT md5(customer_id::varchar) AS hk_h_hub_customer, *,
 FROM counts
 """
 
+RESENT_ORDER_FILES = """
+WITH files AS (
+    SELECT file_name, min(landed_at) AS landed_at, list(line_text ORDER BY line_text) AS texts
+    FROM order_feed GROUP BY file_name
+)
+SELECT file_name, landed_at, len(texts) AS lines, first(file_name) OVER alike AS original_file,
+       first(landed_at) OVER alike AS original_landed_at
+FROM files
+WINDOW alike AS (PARTITION BY texts ORDER BY landed_at, file_name)
+QUALIFY file_name != original_file
+"""
+
 SOURCE_DESCRIPTION = "UNION ALL".join(
     f"""
 SELECT '{table}' AS table_name, lower(name) AS column_name, (cid + 1)::int AS column_no,

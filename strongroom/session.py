@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loads shuffle short keys and hash them afterwards, so a small partition is still much work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One load of all entities generates more classes than Spark keeps for the next by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression would take longer than planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

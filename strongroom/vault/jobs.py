@@ -196,8 +196,9 @@ def insert_only_backfill(
     load_times: Sequence[datetime] = shop.LOAD_TIMES,
 ) -> DataFrame:
     """Load the vault in increments; return every row with the time of the load that brought it."""
-    vault = vault or Vault.scratch(spark)
-    runs.backfill(vault, shop.ENTITIES, read_folder(spark, folder, shop.SOURCES), load_times)
+    vault, sources = vault or Vault.scratch(spark), read_folder(spark, folder, shop.SOURCES)
+    for load_ts, load in runs.past_loads(sources, load_times).items():
+        vault.append(shop.ENTITIES, load, load_ts)
     return stack_identities(vault.read_all(shop.ENTITIES), "load_ts")
 
 

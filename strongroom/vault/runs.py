@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from strongroom.functions.times import parse_lag, utc
-from strongroom.operators.entity_rows import stack_identities
-from strongroom.plans.entities import HASHDIFF, Entity, select
+from strongroom.plans.entities import Entity, select
 from strongroom.sources.tables import (
     Sources,
     landed_sources,
@@ -94,29 +92,14 @@ def is_due(vault: Vault, entity: Entity, at: datetime, lag: timedelta | None = N
     return at - status.refreshed_at >= (parse_lag(entity.target_lag) if lag is None else lag)
 
 
-def backfill(
-    vault: Vault, entities: Sequence[Entity], sources: Sources, load_times: Sequence[datetime]
-) -> None:
-    """Load past landings insert-only, so that each row gets the first load time after it landed.
+def past_loads(sources: Sources, load_times: Sequence[datetime]) -> dict[datetime, Sources]:
+    """Divide sources for a backfill, so that each row gets the first load time after it landed.
 
-    Each load reads only the rows that landed since the one before; the last takes all the rest.
+    Each load has only the rows that landed since the one before; the last takes all the rest.
     """
     times = sorted(load_times)
-    for load_ts, (since, before) in zip(times, load_windows(times[:-1])):
-        vault.append(entities, landed_sources(sources, since, before), load_ts)
-
-
-def changes_between(
-    before: Mapping[Entity, DataFrame], after: Mapping[Entity, DataFrame]
-) -> DataFrame:
-    """The rows that only one of two states of the vault has, as ``added`` or ``removed``."""
-    old = stack_identities(before, "-1 AS _sign")
-    new = stack_identities(after, "1 AS _sign")
-    identity = ["entity", "hash_key", HASHDIFF]
-    balances = old.unionByName(new).groupBy(*identity).agg(F.sum("_sign").alias("_balance"))
-    return balances.where("_balance != 0").selectExpr(
-        *identity, "if(_balance > 0, 'added', 'removed') AS change_kind"
-    )
+    windows = load_windows(times[:-1])
+    return {time: landed_sources(sources, *window) for time, window in zip(times, windows)}
 
 
 def _finished_in(run_id: str, vault: Vault, entity: Entity) -> bool:

@@ -92,8 +92,9 @@ class Vault:
         """The entity's rows as they are now. Later loads do not disturb the result."""
         return self.tables.read(entity.name)
 
-    def read_all(self, entities: Sequence[Entity]) -> dict[Entity, DataFrame]:
-        """The rows of several entities."""
+    def read_all(self, entities: Sequence[Entity] | None = None) -> dict[Entity, DataFrame]:
+        """The rows of several entities, by default of all that are stored."""
+        entities = self.entities() if entities is None else entities
         return dict(zip(entities, self.each(self.read, entities)))
 
     def read_by_name(self, entities: Sequence[Entity]) -> dict[str, DataFrame]:

@@ -28,6 +28,7 @@ ADAPTIVE_JOBS = {
     history.order_versions: history_sql.ORDER_VERSIONS,
     history.customer_timeline: history_sql.CUSTOMER_TIMELINE,
     marts.order_bridge: marts_sql.ORDER_BRIDGE,
+    marts.order_bridge_backfill: marts_sql.ORDER_BRIDGE,
     marts.customers_as_of_orders: marts_sql.CUSTOMERS_AS_OF_ORDERS,
     marts.order_star: marts_sql.ORDER_FACTS,
     matching.same_as_link: matching_sql.SAME_AS_LINK,
@@ -81,6 +82,7 @@ JOBS = ADAPTIVE_JOBS | {
     quality.customer_collisions: quality_sql.CUSTOMER_COLLISIONS,
     quality.store_key_variants: quality_sql.STORE_KEY_VARIANTS,
     quality.customer_source_comparison: quality_sql.CUSTOMER_SOURCE_COMPARISON,
+    quality.resent_order_files: quality_sql.RESENT_ORDER_FILES,
     quality.source_description: quality_sql.SOURCE_DESCRIPTION,
     quality.source_profile: quality_sql.SOURCE_PROFILE,
     quality.payload_placement: quality_sql.PAYLOAD_PLACEMENT,

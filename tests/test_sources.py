@@ -8,6 +8,7 @@ import pytest
 from strongroom import SourceError, read_catalog, read_folder
 from strongroom.operators.frames import small_frame
 from strongroom.plans import shop
+from strongroom.quality.audits import resent_files
 from strongroom.session import unique_name
 from strongroom.sources.order_feed import parse_lines
 from strongroom.sources.tables import landed, load_windows
@@ -47,6 +48,18 @@ def test_only_sound_lines_are_typed(spark):
     assert set(bad[2:]) == {None}
 
 
+def test_a_file_is_resent_only_if_it_has_each_line_as_often(spark):
+    files = {"first": "aab", "reordered": "aba", "other": "abb", "shorter": "ab", "again": "aab"}
+    lines = [
+        {"file_name": name, "line_text": text, "landed_at": day(number)}
+        for number, name in enumerate(files, 1)
+        for text in files[name]
+    ]
+    resent = resent_files(source(spark, shop.ORDER_FEED, lines))
+    originals = dict(resent.select("file_name", "original_file").collect())
+    assert originals == {"reordered": "first", "again": "first"}
+
+
 def test_a_missing_source_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="raw_orders"):
         read_folder(spark, str(tmp_path), [shop.ORDERS])
