@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from strongroom import commands
-from strongroom.functions.hashing import ALGORITHMS, DEFAULT_ALGORITHM
+from strongroom.functions.hashing import ALGORITHMS
 from strongroom.functions.times import parse_lag
 from strongroom.quality.checks import DataTestError
 from strongroom.session import DEFAULT_THREADS, build_session
@@ -28,8 +28,8 @@ _NAMES = {"nargs": "+", "default": (), "metavar": "NAME"}
 _OPTIONS = {
     "--base": {"default": "shop", "help": "the vault is the schema <base>_raw_vault"},
     "--location": {"help": "the vault's folder; by default one in Spark's warehouse"},
-    "--algorithm": {**_ALGORITHM, "default": DEFAULT_ALGORITHM, "help": "of all hashes"},
-    "--buckets": {"type": int, "default": 0, "help": "bucket rebuilt tables on their keys"},
+    "--algorithm": {**_ALGORITHM, "help": "of all hashes; by default as stored, or MD5"},
+    "--buckets": {"type": int, "help": "bucket rebuilt tables on their keys; by default as stored"},
     "--threads": {"type": int, "default": DEFAULT_THREADS, "help": "entities loaded at once"},
     "--sources": {"metavar": "FOLDER", "help": "the folder with <source>.parquet tables"},
     "--source-schema": {"metavar": "SCHEMA", "help": "read sources from the catalog instead"},
@@ -72,8 +72,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "history": (commands.history, _VAULT),
     "repair": (commands.repair, (*_VAULT, *_SELECTION)),
     "compact": (commands.compact, (*_VAULT, *_SELECTION)),
-    "rekey": (commands.rekey, (*_VAULT, "--to-base", "--to-location", "--to-algorithm")),
+    "rekey": (commands.rekey, (*_VAULT, "--to-base", "--to-location", "--to-algorithm", "--out")),
     "unused-folders": (commands.unused_folders, _VAULT),
+    "jobs": (commands.list_jobs, ()),
     "job": (commands.job, ("name", "--sources", *_VAULT, "--rows", "--out")),
 }
 

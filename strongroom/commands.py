@@ -125,9 +125,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def rekey(spark: SparkSession, args: Namespace) -> None:
-    """Copy the vault to a new one with another hash algorithm, without its sources."""
+    """Copy the vault to a new one with another algorithm, and map its old hashes to the new."""
     options = {"algorithm": args.to_algorithm, "buckets": args.buckets, "threads": args.threads}
-    maintenance.rekey(_vault(spark, args), Vault(spark, args.to_base, args.to_location, **options))
+    target = Vault(spark, args.to_base, args.to_location, **options)
+    key_map = maintenance.rekey(_vault(spark, args), target)
+    if args.out:
+        key_map.write.parquet(args.out)
 
 
 def unused_folders(spark: SparkSession, args: Namespace) -> None:
@@ -138,11 +141,17 @@ def unused_folders(spark: SparkSession, args: Namespace) -> None:
             print(folder)
 
 
+def list_jobs(_spark: SparkSession, _args: Namespace) -> None:
+    """List the shop's ready-made jobs with what each does."""
+    for name, function in _jobs().items():
+        print(f"{name:36} {function.__doc__.splitlines()[0]}")
+
+
 def job(spark: SparkSession, args: Namespace) -> None:
     """Run one of the shop's ready-made jobs, and show or store its result."""
     jobs = _jobs()
     if args.name not in jobs:
-        raise ValueError(f"unknown job {args.name!r}; choose from {', '.join(jobs)}")
+        raise ValueError(f"unknown job {args.name!r}; the command 'jobs' lists them")
     if not args.sources:
         raise ValueError("a job needs --sources")
     takes_vault = "vault" in inspect.signature(jobs[args.name]).parameters

@@ -26,6 +26,9 @@ class Files:
         self._last_notes: dict[str, tuple[int, str]] = {}
         self.root = self._fs.makeQualified(self._path(root)).toString()
 
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
     def size(self, folder: str) -> int:
         """The bytes in a folder and below."""
         return self._fs.getContentSummary(self._path(folder)).getLength()

@@ -113,8 +113,12 @@ class Tables:
             return self.read(name)
         return self.spark.table(self.register(name))
 
+    def size(self, name: str) -> int:
+        """The bytes that the table's current contents take."""
+        return sum(map(self.files.size, self._folders(name, self._require(name))))
+
     def is_larger(self, name: str, size: int) -> bool:
-        """Whether the table's current contents take more than so many bytes."""
+        """Whether the table takes more than so many bytes, looking at as few folders as can be."""
         sizes = map(self.files.size, self._folders(name, self._require(name)))
         return any(so_far > size for so_far in accumulate(sizes))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from strongroom import settings
-from strongroom.sinks.files import escape_glob
+from strongroom.sinks.files import Files, escape_glob
 from strongroom.sources.schemas import SCHEMAS
 
 
@@ -14,12 +14,14 @@ def read_stream(
     spark: SparkSession, folder: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
     """Stream ``<folder>/<name>.parquet`` with the given schema, or else its declared one."""
-    # Spark streams folders and patterns only; as a pattern, the path may be a single file too.
-    pattern = f"{escape_glob(folder)}/{{{name}.parquet}}"
+    path = f"{folder}/{name}.parquet"
+    if Files(spark, folder).is_file(path):
+        # Spark streams only folders and patterns. It finds no partition columns under a pattern.
+        path = f"{escape_glob(folder)}/{{{name}.parquet}}"
     return (
         spark.readStream.schema(schema or SCHEMAS[name])
         .option("maxBytesPerTrigger", settings.BATCH_BYTES.get(spark))
         # By default, a file that is a week older than the newest one is skipped without a word.
         .option("maxFileAge", "36500d")
-        .parquet(pattern)
+        .parquet(path)
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,9 @@ def entity_writer(
     def load(batch: DataFrame, _: int) -> None:
         vault.append(entities, {source: batch}, load_ts)
 
-    name = name or "-".join(sorted(entity.name.lower() for entity in entities))
+    # With progress saved per set of entities, one that is added later gets the earlier files too.
+    members = ",".join(sorted(entity.name for entity in entities))
+    name = name or f"{source}-{crc32(members.encode()):08x}"
     return batch_writer(vault, name, stream.select(*inputs), load)
 
 

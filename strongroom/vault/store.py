@@ -57,9 +57,10 @@ class Vault:
         spark: The session.
         base: The first part of the schema's name.
         location: The folder of its tables; by default one in Spark's warehouse.
-        algorithm: The algorithm of all hash keys and hashdiffs.
-        buckets: Bucket tables on their keys, so that appends never shuffle stored rows. This costs
-            one more shuffle per rebuild, and pays where loads are too large to broadcast.
+        algorithm: The algorithm of all hashes; by default that of the stored entities, or MD5.
+        buckets: Bucket rebuilt tables on their keys, so that appends never shuffle stored rows.
+            This costs one more shuffle per rebuild, and pays where loads are too large to
+            broadcast. By default each table keeps the buckets it has, and a new one gets none.
         threads: How many entities are loaded at the same time.
     """
 
@@ -69,18 +70,18 @@ class Vault:
         base: str,
         location: str | None = None,
         *,
-        algorithm: str = DEFAULT_ALGORITHM,
-        buckets: int = 0,
+        algorithm: str | None = None,
+        buckets: int | None = None,
         threads: int = DEFAULT_THREADS,
     ) -> None:
         self.spark = spark
         self.base = base
         self.schema = f"{base}_raw_vault".lower()
-        self.algorithm = resolve_algorithm(algorithm)
         self.buckets = buckets
         self.threads = threads
         location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.schema}.db"
         self.tables = Tables(spark, self.schema, location)
+        self.algorithm = resolve_algorithm(algorithm or self._stored_algorithm())
 
     @classmethod
     def scratch(cls, spark: SparkSession, **options: Any) -> Vault:
@@ -151,14 +152,14 @@ class Vault:
     ) -> None:
         """Load insert-only: add the rows that the tables lack, and create missing tables.
 
-        The sources need hold only the rows of this load. Stored rows keep their load time, and
-        repeating a load, whole or after a stop, adds nothing twice.
+        The sources need hold only the rows of this load, and must not change while it runs. Stored
+        rows keep their load time, and repeating a load, whole or after a stop, adds nothing twice.
         """
         load_ts = utc(load_ts)
         check_sources(entities, sources)
-        statuses = self.each(lambda entity: self.status(entity.name), entities)
-        missing = [entity for entity, status in zip(entities, statuses) if not status]
-        for entity, status in zip(entities, statuses):
+        statuses = {entity: self.status(entity.name) for entity in entities}
+        missing = [entity for entity, status in statuses.items() if not status]
+        for entity, status in statuses.items():
             if status and not self.is_built_as(entity, status):
                 raise DefinitionError(f"{entity.name} has another stored definition; rebuild it")
         if missing:
@@ -174,10 +175,10 @@ class Vault:
         self, entity: Entity, rows: DataFrame, refreshed_at: datetime | None = None, **details: Any
     ) -> None:
         """Replace an entity's rows, and all that is recorded about it, by rows built elsewhere."""
-        rows = rows.select(*entity.columns)
-        bucket_by = identifying_columns(entity, rows.schema) if self.buckets else ()
+        rows, buckets = rows.select(*entity.columns), self._buckets_for(entity)
+        bucket_by = identifying_columns(entity, rows.schema) if buckets else ()
         properties = self._properties(entity, "rebuilt", refreshed_at, details)
-        self.tables.replace(entity.name, rows, properties, bucket_by, self.buckets)
+        self.tables.replace(entity.name, rows, properties, bucket_by, buckets)
         log.info("rebuilt %s.%s", self.schema, entity.name)
 
     def rewrite(self, entity: Entity, rows: DataFrame, action: str) -> None:
@@ -226,6 +227,15 @@ class Vault:
             "action": action,
         }
 
+    def _stored_algorithm(self) -> str:
+        return next((status.algorithm for status in self.statuses()), DEFAULT_ALGORITHM)
+
+    def _buckets_for(self, entity: Entity) -> int:
+        if self.buckets is not None:
+            return self.buckets
+        state = self.tables.state(entity.name)
+        return state.buckets if state else 0
+
     def _refuse_mixed_algorithms(self, rebuilt: Sequence[Entity]) -> None:
         names = {entity.name for entity in rebuilt}
         for status in self.statuses():

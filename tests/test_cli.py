@@ -101,8 +101,10 @@ def test_described_entities_from_catalog_sources(spark, cli, vault, odd_folder,
 def test_rekey_writes_a_second_vault(spark, cli, tmp_path):
     deliver(tmp_path, shop.CUSTOMERS, [{"customer_id": 1}])
     cli(f"run --sources {tmp_path} --select HUB_CUSTOMER")
-    cli("rekey --to-base second")
-    assert values(Vault(spark, "second").read(HUB), HUB.hash_key) == [digest(1, algorithm="sha256")]
+    cli(f"rekey --to-base second --out {tmp_path}/map")
+    new_keys = [digest(1, algorithm="sha256")]
+    assert values(Vault(spark, "second").read(HUB), HUB.hash_key) == new_keys
+    assert values(spark.read.parquet(f"{tmp_path}/map"), "new_hash_key") == new_keys
 
 
 def test_a_job_stores_into_the_vault_and_writes_its_result(spark, cli, vault, odd_folder, tmp_path):
@@ -111,6 +113,12 @@ def test_a_job_stores_into_the_vault_and_writes_its_result(spark, cli, vault, od
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sql.OLDER_SETUP_COUNTS, odd_folder)
 
 
+def test_jobs_are_listed_with_what_they_do(capsys):
+    assert main(["jobs"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed["vault.hub_customer"] == "Each customer id once, with its hash key."
+
+
 def test_checking_sources_reports_columns_and_missing_keys(odd_folder, capsys):
     assert main(["check-sources", "--sources", odd_folder]) == 0
     report = capsys.readouterr().out

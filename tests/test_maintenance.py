@@ -1,5 +1,7 @@
 """Rekeying, migrating, repairing and compacting a stored vault, and the tests that guard it."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +74,15 @@ def test_compaction_changes_files_but_not_rows_or_freshness(vault, sources):
     assert (status.refreshed_at, status.details["run_id"]) == (day(1), "a")
 
 
+def test_compacted_files_hold_separate_ranges_of_keys(vault, sources):
+    run(vault, [HUB], sources)
+    maintenance.compact(vault, [HUB], file_bytes=vault.tables.size(HUB.name) // 3)
+    files = vault.read(HUB).groupBy("_metadata.file_path")
+    ranges = sorted(line[1:] for line in files.agg(F.min(*HUB.keys), F.max(*HUB.keys)).collect())
+    assert len(ranges) >= 3
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
+
+
 def test_each_kind_of_damage_fails_its_own_test(vault, sources):
     entities = [HUB, SATELLITE]
     run(vault, entities, sources)

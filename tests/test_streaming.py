@@ -17,7 +17,7 @@ from strongroom.sources.tables import read_table
 from strongroom.streaming import jobs, loads, sql
 from strongroom.streaming.batches import run_to_end
 from strongroom.vault import sql as vault_sql
-from tests.helpers import assert_matches_sql, bag, day, deliver, values
+from tests.helpers import assert_matches_sql, bag, day, deliver, source, values
 
 # Each job with its sources and its SQL.
 STREAMS = {
@@ -103,6 +103,12 @@ def test_a_file_that_was_written_long_ago_is_not_skipped(spark, vault, landing):
     assert values(jobs.hub_customer(spark, landing, vault), "customer_id") == [1, 2]
 
 
+def test_a_source_may_be_partitioned_by_one_of_its_columns(spark, vault, landing):
+    rows = source(spark, shop.CUSTOMERS, [{"customer_id": 1, "country": name} for name in "ab"])
+    rows.write.partitionBy("country").parquet(f"{landing}/{shop.CUSTOMERS}.parquet")
+    assert values(jobs.sat_customer_details(spark, landing, vault), "country") == ["a", "b"]
+
+
 def test_an_older_change_does_not_undo_a_delete(spark, vault, landing):
     def current_after(change_id, op):
         change = {"change_id": change_id, "op": op, "customer_id": 1}
