@@ -25,7 +25,7 @@ def upsert_seen_times(vault: Vault, table: str, hub: Entity, load: DataFrame) ->
 
     A minimum and a maximum do not depend on order, so loads may come in any.
     """
-    (key,) = hub.keys
+    key = hub.key
     sightings = load.where(has_keys(hub)).selectExpr(
         key, f"{LANDED_AT} AS first_seen_at", f"{LANDED_AT} AS last_seen_at"
     )
@@ -47,7 +47,7 @@ def append_versions(vault: Vault, table: str, satellite: Entity, load: DataFrame
     Loads must come in the order of their landings. Rows up to a key's latest stored version count
     as loaded; for data that arrives out of order, use :func:`apply_changes`.
     """
-    tables, (key,) = vault.tables, satellite.keys
+    tables, key = vault.tables, satellite.key
     rows = distinct_rows(load, satellite, vault.algorithm, by=[LANDED_AT]).selectExpr(
         key, HASHDIFF, *satellite.payload, f"{LANDED_AT} AS load_ts"
     )
@@ -77,7 +77,7 @@ def apply_changes(vault: Vault, table: str, satellite: Entity, changes: DataFram
     predecessor. So all changes are kept, in ``<table>_LOG``, and the timelines of the load's keys
     are derived anew from that. Other keys are left alone.
     """
-    tables, (key,) = vault.tables, satellite.keys
+    tables, key = vault.tables, satellite.key
     hashdiff = F.when(F.col("op") == DELETE, "").otherwise(
         hash_columns(satellite.payload, vault.algorithm)
     )

@@ -21,7 +21,7 @@ def satellite_history(
     source: DataFrame, satellite: Entity, algorithm: str = DEFAULT_ALGORITHM
 ) -> DataFrame:
     """The numbered versions of each key, with start and end. A returning payload is a new one."""
-    (key,) = satellite.keys
+    key = satellite.key
     hashdiff = hash_columns(satellite.payload, algorithm).alias(HASHDIFF)
     rows = source.where(has_keys(satellite)).select(key, LANDED_AT, hashdiff, *satellite.payload)
     order = [LANDED_AT, HASHDIFF, *satellite.payload]
@@ -45,7 +45,7 @@ def multi_active_history(
     All payloads that land together with a key are in force together, and a version starts
     whenever that set differs from the one before. ``set_hashdiff`` stands for the whole set.
     """
-    (key,) = satellite.keys
+    key = satellite.key
     members = distinct_rows(source, satellite, algorithm, by=[LANDED_AT])
     sets = members.groupBy(key, LANDED_AT).agg(hash_set(HASHDIFF, algorithm).alias("set_hashdiff"))
     starts = versions(sets, key, [LANDED_AT], "set_hashdiff", LANDED_AT, hot_keys(source, key))
@@ -68,7 +68,7 @@ def link_effectivity(
     A driving key has one partner at a time: the greatest of those in a landing. Its periods have
     no gaps or overlaps, and the last is open. A row without a partner ends nothing.
     """
-    (partner,) = set(link.keys) - {driving_key}
+    partner = link.partner_of(driving_key)
     keyed = source.where(has_keys(link))
     landings = keyed.groupBy(driving_key, LANDED_AT).agg(F.max(partner).alias(partner))
     hot = hot_keys(source, driving_key)

@@ -18,7 +18,7 @@ from strongroom import settings
 from strongroom.functions.hashing import hash_columns, zero_key
 from strongroom.functions.times import timestamp
 from strongroom.operators.frames import small_frame, union_all
-from strongroom.operators.skew import hot_keys, shuffle_tasks
+from strongroom.operators.skew import largest_keys, shuffle_tasks
 from strongroom.plans.entities import Entity
 from strongroom.session import materialize
 from strongroom.sinks.merges import replace_ids, stored_for
@@ -41,7 +41,7 @@ def update_bridge(
     Only the keys that those loads brought, or gave a partner, are joined again. A missing table is
     built in full.
     """
-    tables, (key,) = vault.tables, hub.keys
+    tables, key = vault.tables, hub.key
     if not tables.state(table):
         replace_ids(tables, table, vault.read(hub).select(key), bridge_rows(vault, hub, links))
         return
@@ -64,7 +64,7 @@ def _bridge(vault: Vault, keys: DataFrame, links: Mapping[Entity, DataFrame]) ->
     (key,) = keys.columns
     pairs = {}
     for link, link_rows in links.items():
-        (partner,) = set(link.keys) - {key}
+        partner = link.partner_of(key)
         pairs[partner] = link_rows.select(key, partner)
     rows = _combinations(vault, keys, pairs)
 
@@ -103,7 +103,7 @@ def _partner_groups(
     """The keys with many partners, if any, and their number of groups in each link."""
     ((key, key_type),) = keys.dtypes
     size = settings.BRIDGE_TILE_ROWS.get(vault.spark)
-    counts = vault.each(lambda partners: hot_keys(partners, key, size), pairs.values())
+    counts = vault.each(lambda partners: largest_keys(partners, key, size), pairs.values())
     lines = [(hot, *(ceil(c.get(hot, 1) / size) for c in counts)) for hot in set().union(*counts)]
     columns = ", ".join(f"_groups_of_{partner} int" for partner in pairs)
     return small_frame(vault.spark, lines, f"{key} {key_type}, {columns}") if lines else None

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns
 from strongroom.operators.dedup import greatest_per_key
 from strongroom.operators.entity_rows import distinct_rows, has_keys
-from strongroom.operators.sequences import as_of_join
+from strongroom.operators.sequences import as_of_join, versions
 from strongroom.operators.skew import hot_keys
 from strongroom.plans.entities import HASHDIFF, Entity
 from strongroom.sources.tables import LANDED_AT
@@ -44,32 +44,22 @@ def snapshot_rows(
 ) -> DataFrame:
     """For each key and snapshot, the hashdiff in force at midnight and when it first landed.
 
-    Snapshots are columns of two aggregations and become rows only at the end. So source rows are
-    not multiplied before a shuffle, and a key's landings are reduced wherever they are read.
+    Snapshots are columns of an aggregation and become rows only at the end, so no row is
+    multiplied before a shuffle.
     """
-    days = {f"_at_{day:%Y%m%d}": day for day in snapshots}
+    key, days = satellite.key, {f"_at_{day:%Y%m%d}": day for day in snapshots}
     hashdiff = hash_columns(satellite.payload, algorithm).alias(HASHDIFF)
-    last_landings = (
-        F.expr(f"max({LANDED_AT}) FILTER (WHERE {LANDED_AT} <= TIMESTAMP_NTZ '{day}') AS {column}")
-        for column, day in days.items()
-    )
-    payloads = (
-        source.where(has_keys(satellite))
-        .groupBy(*satellite.keys, hashdiff)
-        .agg(F.min(LANDED_AT).alias("first_landed_at"), *last_landings)
-    )
-    in_force = (
-        F.expr(f"max(struct({column} AS last_landed_at, hashdiff, first_landed_at)) AS {column}")
-        for column in days
-    )
+    rows = source.where(has_keys(satellite)).select(key, LANDED_AT, hashdiff)
+    periods = versions(rows, key, [LANDED_AT, HASHDIFF], HASHDIFF, LANDED_AT, hot_keys(source, key))
+    in_force = (F.expr(f"any({_covers(day)}) AS {column}") for column, day in days.items())
     pairs = ", ".join(f"DATE '{day}', {column}" for column, day in days.items())
     return (
-        payloads.groupBy(*satellite.keys)
-        .agg(*in_force)
-        .withColumn(satellite.hash_key, hash_columns(satellite.keys, algorithm))
-        .selectExpr(satellite.hash_key, f"stack({len(days)}, {pairs}) AS (snapshot_date, _row)")
-        .where("_row.last_landed_at IS NOT NULL")
-        .select("snapshot_date", satellite.hash_key, "_row.hashdiff", "_row.first_landed_at")
+        periods.groupBy(key, HASHDIFF)
+        .agg(F.min(LANDED_AT).alias("first_landed_at"), *in_force)
+        .withColumn(satellite.hash_key, hash_columns([key], algorithm))
+        .selectExpr("*", f"stack({len(days)}, {pairs}) AS (snapshot_date, _in_force)")
+        .where("_in_force")
+        .select("snapshot_date", satellite.hash_key, HASHDIFF, "first_landed_at")
     )
 
 
@@ -81,7 +71,7 @@ def rows_known_to_links(
     algorithm: str = DEFAULT_ALGORITHM,
 ) -> DataFrame:
     """Each link row with the satellite row in force when it first landed; never a later one."""
-    (key,) = satellite.keys
+    key = satellite.key
     first_landing = F.min(LANDED_AT).alias("linked_at")
     links = distinct_rows(link_source, link, algorithm, measures=[first_landing])
     states = satellite_source.where(has_keys(satellite)).select(
@@ -99,3 +89,9 @@ def rows_known_to_links(
     )
     hash_key = hash_columns(link.keys, algorithm).alias(link.hash_key)
     return joined.select(hash_key, *link.keys, "linked_at", HASHDIFF, "details_landed_at")
+
+
+def _covers(day: date) -> str:
+    """SQL for whether a version was in force at the start of the day."""
+    midnight = f"TIMESTAMP_NTZ '{day}'"
+    return f"{LANDED_AT} <= {midnight} AND (valid_to IS NULL OR valid_to > {midnight})"

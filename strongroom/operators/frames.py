@@ -29,19 +29,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
 
 
 def count_table(label: str, **columns: Mapping[str, DataFrame]) -> DataFrame:
-    """Count named frames in one job: a row per name, under ``label``, and a count per column.
+    """Count named frames at once: a row per name, under ``label``, and a count per column.
 
     ``count_table("entity", before=old, after=new)`` has the columns entity, before and after.
     """
-    cells = [
-        (name, column, rows) for column, frames in columns.items() for name, rows in frames.items()
-    ]
-    marked = [
-        rows.select(F.lit(name), F.lit(column)).toDF(label, "_column")
-        for name, column, rows in cells
-    ]
-    # An uncounted row per name keeps empty frames in the result.
-    uncounted = [(name, None) for name, _, _ in cells]
-    names = small_frame(marked[0].sparkSession, uncounted, f"{label} string, _column string")
-    counts = [F.expr(f"count_if(_column = '{column}') AS {column}") for column in columns]
-    return union_all([names, *marked]).groupBy(label).agg(*counts)
+    counts = (
+        rows.agg(F.lit(name).alias(label), F.expr(f"count(*) AS {column}"))
+        for column, frames in columns.items()
+        for name, rows in frames.items()
+    )
+    totals = (F.expr(f"zeroifnull(sum({column})) AS {column}") for column in columns)
+    return union_all(counts, fill=True).groupBy(label).agg(*totals)

@@ -11,19 +11,33 @@ from pyspark.sql import functions as F
 from strongroom import settings
 
 MAX_HOT_KEYS = 10_000
+HASH_CELLS = 8_192
 
 # Salts fall to tasks by hash, so it takes several for each to even the tasks out.
 SALTS_PER_TASK = 4
 
 
 def hot_keys(rows: DataFrame, key: str, more_than: int | None = None) -> dict[Any, int]:
-    """The non-null keys with more than so many rows, each with its number of rows.
+    """The non-null keys that have more than so many rows and stand out, with their numbers of rows.
 
-    Only the largest ``MAX_HOT_KEYS`` are named, which bounds everything derived from them. Any
-    other key has under a ten-thousandth of the rows, and callers treat it like an ordinary one.
+    Rows are first counted per cell of the key's hash, which shuffles next to nothing, and then per
+    key only in cells with twice the mean. A key that this passes over has no more than a
+    four-thousandth of the rows, and callers treat it like an ordinary one.
     """
     if more_than is None:
         more_than = settings.HOT_KEY_ROWS.get(rows.sparkSession)
+    keys = rows.where(F.isnotnull(key)).select(key, F.pmod(F.hash(key), HASH_CELLS).alias("_cell"))
+    cells = largest_keys(keys, "_cell", more_than)
+    mean = sum(cells.values()) / HASH_CELLS
+    crowded = [cell for cell, size in cells.items() if size > 2 * mean]
+    return largest_keys(keys.where(is_hot("_cell", crowded)), key, more_than) if crowded else {}
+
+
+def largest_keys(rows: DataFrame, key: str, more_than: int) -> dict[Any, int]:
+    """The non-null keys with more than so many rows, each with its number of rows.
+
+    Only the largest ``MAX_HOT_KEYS`` are named, which bounds everything derived from them.
+    """
     sizes = rows.where(F.isnotnull(key)).groupBy(key).agg(F.expr("count(*) AS _rows"))
     largest = sizes.where(f"_rows > {more_than}").orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
     return dict(largest.collect())

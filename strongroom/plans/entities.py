@@ -94,6 +94,13 @@ class Entity:
         """Every table the entity reads, in order of precedence."""
         return (self.source, *self.further_sources)
 
+    @property
+    def key(self) -> str:
+        """The business key, for jobs that cannot work with a composite one."""
+        if len(self.keys) > 1:
+            raise ValueError(f"{self.name} has the keys {self.keys}, but this job needs just one")
+        return self.keys[0]
+
     @property
     def inputs(self) -> tuple[str, ...]:
         """The source columns the entity reads."""
@@ -138,6 +145,12 @@ class Entity:
         """The table's columns, in order."""
         return (*self.hashes, *self.attributes, *self.technical_columns)
 
+    def partner_of(self, key: str) -> str:
+        """The other business key of a two-way link."""
+        if len(self.keys) != 2 or key not in self.keys:
+            raise ValueError(f"{self.name} does not link {key} to just one other key")
+        return self.keys[1 - self.keys.index(key)]
+
     def origin(self, source: str | None = None) -> str:
         """The record source of rows that come from one of the entity's sources."""
         if source in (None, self.source):

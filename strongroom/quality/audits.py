@@ -62,7 +62,7 @@ def link_orphans(
     orphans = []
     for link in (entity for entity in tables if entity.kind == LINK):
         for hub in hubs_of(link, tables).values():
-            (key,) = hub.keys
+            key = hub.key
             used = tables[link].groupBy(key).agg(F.count("*").alias("link_rows"))
             missing = used.join(tables[hub], key, "left_anti").select(
                 F.lit(link.name).alias("link"),
@@ -95,7 +95,7 @@ def hashdiff_collisions(
 
 def key_variants(source: DataFrame, hub: Entity, algorithm: str = DEFAULT_ALGORITHM) -> DataFrame:
     """Text keys that hash apart only through case or padding, each with its most used spelling."""
-    (key,) = hub.keys
+    key = hub.key
     spellings = distinct_rows(source, hub, algorithm).select(
         key, hub.hash_key, normal_key(key).alias("normal_key"), SOURCE_ROWS
     )

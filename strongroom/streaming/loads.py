@@ -84,7 +84,7 @@ def current_rows_writer(
     Each key's last delete is kept in ``<table>_DELETES``, so that an older change that arrives
     afterwards does not bring the key back.
     """
-    tables, (key,) = vault.tables, satellite.keys
+    tables, key = vault.tables, satellite.key
     deletes_table = f"{table}_DELETES"
     position = [key, "change_id", "changed_at"]
 

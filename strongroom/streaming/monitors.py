@@ -65,7 +65,7 @@ def late_hub_writer(
     A key's first landing only ever moves earlier, so a link row that was in time once stays so.
     Only the flagged links need remembering, besides each key's first landing in ``<table>_KEYS``.
     """
-    tables, (key,) = vault.tables, hub.keys
+    tables, key = vault.tables, hub.key
     keys_table, key_landed_at = f"{table}_KEYS", f"{key.removesuffix('_id')}_landed_at"
     arrivals = union_all(
         [
