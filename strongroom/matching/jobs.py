@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.matching.golden import golden_records
 from strongroom.matching.model import score_reviews
-from strongroom.matching.same_as import same_as_rows
+from strongroom.matching.same_as import judged_same_as_rows, same_as_rows
 from strongroom.plans import shop
 from strongroom.sources.tables import read_folder, read_table
 from strongroom.vault.store import Vault
 
 LINK_SAME_AS = "LINK_SAME_AS_CUSTOMER"
+LINK_SAME_AS_JUDGED = "LINK_SAME_AS_CUSTOMER_JUDGED"
 GOLDEN_CUSTOMER = "GOLDEN_CUSTOMER"
 
 
@@ -36,3 +37,12 @@ def match_scores(spark: SparkSession, folder: str) -> DataFrame:
     """For every pair put up for review, the learned chance that it is one person."""
     reviews, customers = read_folder(spark, folder, [shop.MATCH_REVIEWS, shop.CUSTOMERS]).values()
     return score_reviews(reviews, customers).select("review_id", "split", "score", "predicted")
+
+
+def judged_same_as_link(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
+    """Store a same-as link from the verdicts on pairs, with the model's for those that lack one."""
+    vault = vault or Vault.scratch(spark)
+    reviews, customers = read_folder(spark, folder, [shop.MATCH_REVIEWS, shop.CUSTOMERS]).values()
+    rows = judged_same_as_rows(score_reviews(reviews, customers), vault.algorithm)
+    vault.tables.replace(LINK_SAME_AS_JUDGED, rows)
+    return vault.tables.read(LINK_SAME_AS_JUDGED)

@@ -1,4 +1,4 @@
-"""The same-as link: customers who share an e-mail address, directly or through others."""
+"""Same-as links: each customer of a group of two or more, tied to the group's smallest id."""
 
 from __future__ import annotations
 
@@ -20,11 +20,28 @@ def same_as_rows(
     algorithm: str = DEFAULT_ALGORITHM,
     max_customers: int = MAX_CUSTOMERS_PER_ADDRESS,
 ) -> DataFrame:
-    """Tie each customer in a group of two or more to the group's smallest id, its master.
+    """Group the customers who share an e-mail address, directly or through others.
 
     An address with more than ``max_customers`` customers is a placeholder and ties nobody.
     """
-    members = connected_components(_address_edges(customers, max_customers))
+    return _link_rows(_address_edges(customers, max_customers), algorithm)
+
+
+def judged_same_as_rows(scored: DataFrame, algorithm: str = DEFAULT_ALGORITHM) -> DataFrame:
+    """Group the customers of scored pairs that are one person, directly or through others.
+
+    Verdicts come first: a pair counts if all of its verdicts say so, and only a pair without any
+    goes by what the model predicted.
+    """
+    pairs = scored.groupBy(
+        F.least("customer_id_a", "customer_id_b").alias("a"),
+        F.greatest("customer_id_a", "customer_id_b").alias("b"),
+    ).agg(F.coalesce(F.every("same_person"), F.every("predicted")).alias("is_same"))
+    return _link_rows(pairs.where("is_same AND a != b"), algorithm)
+
+
+def _link_rows(edges: DataFrame, algorithm: str) -> DataFrame:
+    members = connected_components(edges)
     groups = members.groupBy("component").agg(
         F.min("node").alias("master_customer_id"), F.count("*").alias("group_size")
     )

@@ -1,4 +1,4 @@
-"""What the same-as link holds, in DuckDB SQL."""
+"""What the matching jobs return, in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -42,3 +42,12 @@ FROM raw_customers LEFT JOIN ({SAME_AS_LINK}) USING (customer_id)
 WHERE customer_id IS NOT NULL
 GROUP BY 1
 """
+
+# What the learned matcher has to beat on the held-out pairs.
+SAME_ADDRESS_ACCURACY = """
+SELECT avg((same_person = EXISTS (
+    FROM raw_customers a JOIN raw_customers b USING (customer_email)
+    WHERE a.customer_id = customer_id_a AND b.customer_id = customer_id_b AND customer_email != ''
+))::int)
+FROM match_reviews WHERE review_id % 5 = 0
+"""

@@ -35,8 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = _label_remainder(edges)
     for names in reversed(passes):
-        labels = _rename(names, "component", materialize(labels))
-    return materialize(labels)
+        labels = materialize(_rename(names, "component", labels))
+    return labels
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -20,7 +20,7 @@ from strongroom.operators.frames import union_all
 from strongroom.plans.entities import HASHDIFF, Entity
 from strongroom.sources.tables import Sources, check_sources
 
-SOURCE_ROWS = "source_rows"
+MERGED_ROWS = "_merged_rows"
 
 # Types whose text is never empty, never holds the separator, and differs when the value does.
 # Floats are not among them: grouping merges 0.0 and -0.0, whose texts differ.
@@ -54,11 +54,11 @@ def distinct_rows(
     """One row per identity of the entity and value of ``by``, from source rows with all keys.
 
     The result has the entity's hashes and inputs, ``by``, the ``measures`` (aggregates over the
-    merged source rows) and their number, ``source_rows``. Of different values that hash alike,
+    merged source rows) and their number, ``MERGED_ROWS``. Of different values that hash alike,
     the greatest are kept. Whatever the caller does not select is never computed.
     """
     keyed = source.where(has_keys(entity))
-    measures = [F.expr(f"count(*) AS {SOURCE_ROWS}"), *measures]
+    measures = [F.expr(f"count(*) AS {MERGED_ROWS}"), *measures]
     hashes = hash_expressions(entity, algorithm)
     ambiguous = [
         name

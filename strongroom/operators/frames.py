@@ -38,5 +38,11 @@ def count_table(label: str, **columns: Mapping[str, DataFrame]) -> DataFrame:
         for column, frames in columns.items()
         for name, rows in frames.items()
     )
-    totals = (F.expr(f"zeroifnull(sum({column})) AS {column}") for column in columns)
-    return union_all(counts, fill=True).groupBy(label).agg(*totals)
+    return add_up(label, counts)
+
+
+def add_up(label: str, figures: Iterable[DataFrame]) -> DataFrame:
+    """One row per ``label`` with the sum of each other column of any frame; 0 where it has none."""
+    stacked = union_all(figures, fill=True)
+    columns = (name for name in stacked.columns if name != label)
+    return stacked.groupBy(label).agg(*(F.expr(f"zeroifnull(sum({c})) AS {c}") for c in columns))

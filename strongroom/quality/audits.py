@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns
 from strongroom.functions.text import normal_key
-from strongroom.operators.entity_rows import SOURCE_ROWS, distinct_rows, has_keys
-from strongroom.operators.frames import count_table, union_all
+from strongroom.operators.entity_rows import MERGED_ROWS, distinct_rows, has_keys
+from strongroom.operators.frames import add_up, union_all
 from strongroom.plans.entities import HASHDIFF, LINK, Entity, hubs_of
 from strongroom.sources.tables import LANDED_AT, Sources
 from strongroom.vault.store import Vault
@@ -24,21 +24,19 @@ def reconcile(vault: Vault, entities: Sequence[Entity], sources: Sources) -> Dat
 
     Only ``vault_rows`` is counted in the vault, so a lost or doubled row upsets the balance.
     """
-    rows = {e: union_all(sources[name].select(*e.inputs) for name in e.sources) for e in entities}
-    counts = count_table(
-        "entity",
-        source_rows={e.name: rows[e] for e in entities},
-        null_key_rows={e.name: rows[e].where(~has_keys(e)) for e in entities},
-        distinct_rows={e.name: distinct_rows(rows[e], e, vault.algorithm) for e in entities},
-        vault_rows=vault.read_by_name(entities),
-    )
-    return counts.selectExpr(
-        "entity",
-        "source_rows",
-        "null_key_rows",
-        "source_rows - null_key_rows - distinct_rows AS repeated_rows",
-        "vault_rows",
-    ).withColumn("balanced", F.expr("source_rows = null_key_rows + repeated_rows + vault_rows"))
+
+    def figures(entity: Entity) -> DataFrame:
+        rows = union_all(sources[name].select(*entity.inputs) for name in entity.sources)
+        dropped = F.count_if(~has_keys(entity)).alias("null_key_rows")
+        counted = [
+            rows.agg(F.count("*").alias("source_rows"), dropped),
+            distinct_rows(rows, entity).selectExpr(f"sum({MERGED_ROWS} - 1) AS repeated_rows"),
+            vault.read(entity).selectExpr("count(*) AS vault_rows"),
+        ]
+        return union_all(counted, fill=True).withColumn("entity", F.lit(entity.name))
+
+    balanced = F.expr("source_rows = null_key_rows + repeated_rows + vault_rows")
+    return add_up("entity", vault.each(figures, entities)).withColumn("balanced", balanced)
 
 
 def daily_growth(entities: Sequence[Entity], sources: Sources) -> DataFrame:
@@ -86,20 +84,23 @@ def hashdiff_collisions(
     hashdiff = hash_columns(satellite.payload, algorithm).alias(HASHDIFF)
     merged = payloads.groupBy(*satellite.keys, hashdiff).agg(
         F.count("*").alias("payloads"),
-        F.sum("count").alias(SOURCE_ROWS),
+        F.sum("count").alias("source_rows"),
         F.expr(f"if({same_lengths}, 'null_or_empty', 'separator') AS cause"),
     )
     hash_key = hash_columns(satellite.keys, algorithm).alias(satellite.hash_key)
-    return merged.where("payloads > 1").select(hash_key, HASHDIFF, "payloads", SOURCE_ROWS, "cause")
+    return merged.where("payloads > 1").select(hash_key, "*").drop(*satellite.keys)
 
 
 def key_variants(source: DataFrame, hub: Entity, algorithm: str = DEFAULT_ALGORITHM) -> DataFrame:
     """Text keys that hash apart only through case or padding, each with its most used spelling."""
     key = hub.key
     spellings = distinct_rows(source, hub, algorithm).select(
-        key, hub.hash_key, normal_key(key).alias("normal_key"), SOURCE_ROWS
+        key,
+        hub.hash_key,
+        normal_key(key).alias("normal_key"),
+        F.col(MERGED_ROWS).alias("source_rows"),
     )
-    most_used = F.min(F.struct(-F.col(SOURCE_ROWS), key))[key]
+    most_used = F.min(F.struct(-F.col("source_rows"), key))[key]
     masters = (
         spellings.groupBy("normal_key")
         .agg(most_used.alias("master_key"), F.count("*").alias("_spellings"))

@@ -1,4 +1,4 @@
-"""What the exact quality jobs return, in DuckDB SQL."""
+"""What the quality jobs return, in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -230,3 +230,17 @@ FROM (SELECT count(DISTINCT {partner}_id) AS partners FROM raw_{a}s
     for a, b in [("order", "customer"), ("order", "product"), ("product", "supplier")]
     for key, partner in [(a, b), (b, a)]
 )
+
+# The exact figures that estimates are held against.
+EXACT_ENTITY_SIZES = f"""{WITH_VAULT}
+SELECT entity, count(hash_key), count(DISTINCT hash_key || hashdiff)
+FROM entities LEFT JOIN accepted USING (entity) GROUP BY entity
+"""
+
+SORTED_LANDING_DELAYS = """
+SELECT store_key, list(hours ORDER BY hours) FROM (
+    SELECT store_key, order_id, min(24 * (landed_at::date - order_date) + hour(landed_at)) AS hours
+    FROM raw_orders
+    WHERE store_key IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL
+) GROUP BY store_key
+"""

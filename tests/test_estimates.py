@@ -4,23 +4,9 @@ from collections import Counter
 
 import pytest
 
-from strongroom.plans.shop_sql import WITH_VAULT
-from strongroom.quality import jobs
+from strongroom.quality import jobs, sql
 from tests.helpers import database, digest
 
-EXACT_SIZES = f"""{WITH_VAULT}
-SELECT entity, count(hash_key), count(DISTINCT hash_key || hashdiff)
-FROM entities LEFT JOIN accepted USING (entity) GROUP BY entity
-"""
-
-SORTED_DELAYS = """
-SELECT store_key, list(hours ORDER BY hours) FROM (
-    SELECT store_key, order_id, min(24 * (landed_at::date - order_date) + hour(landed_at)) AS hours
-    FROM raw_orders
-    WHERE store_key IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL
-) GROUP BY store_key
-"""
-
 
 @pytest.fixture(params=["large_folder", "odd_folder", "empty_folder"])
 def folder(request):
@@ -34,7 +20,7 @@ def column_values(connection, name):
 
 def test_entity_sizes(spark, folder):
     estimates = {row.entity: row for row in jobs.estimated_entity_sizes(spark, folder).collect()}
-    for entity, source_rows, size in database(folder).execute(EXACT_SIZES).fetchall():
+    for entity, source_rows, size in database(folder).execute(sql.EXACT_ENTITY_SIZES).fetchall():
         estimate = estimates.pop(entity)
         assert estimate.source_rows == source_rows
         assert estimate.estimated_rows == pytest.approx(size, rel=0.05, abs=min(size, 2))
@@ -68,7 +54,7 @@ def test_dominant_keys(spark, folder):
 
 
 def test_landing_delays(spark, folder):
-    delays = dict(database(folder).execute(SORTED_DELAYS).fetchall())
+    delays = dict(database(folder).execute(sql.SORTED_LANDING_DELAYS).fetchall())
     for row in jobs.store_landing_delays(spark, folder).collect():
         hours = delays.pop(row.store_key)
         assert row.orders == len(hours)

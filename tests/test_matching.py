@@ -1,24 +1,19 @@
 """The same-as link and the learned matcher. All people and addresses here are made up."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from strongroom import read_folder
 from strongroom.matching.evidence import compare_customers
-from strongroom.matching.jobs import match_scores
+from strongroom.matching.jobs import judged_same_as_link, match_scores
 from strongroom.matching.model import held_out_accuracy, score_reviews
-from strongroom.matching.same_as import same_as_rows
+from strongroom.matching.same_as import judged_same_as_rows, same_as_rows
+from strongroom.matching.sql import SAME_ADDRESS_ACCURACY
 from strongroom.operators.frames import small_frame
 from strongroom.plans import shop
-from tests.helpers import bag, database, source, values
-
-SAME_ADDRESS_ACCURACY = """
-SELECT avg((same_person = EXISTS (
-    FROM raw_customers a JOIN raw_customers b USING (customer_email)
-    WHERE a.customer_id = customer_id_a AND b.customer_id = customer_id_b AND customer_email != ''
-))::int)
-FROM match_reviews WHERE review_id % 5 = 0
-"""
+from tests.helpers import bag, database, deliver, source, values
 
 
 def accounts(spark, pairs):
@@ -92,3 +87,30 @@ def test_every_pair_gets_a_score(spark, request, tables, pairs):
     scored = match_scores(spark, request.getfixturevalue(tables))
     sound = scored.where("score BETWEEN 0 AND 1 AND predicted = (score >= 0.5)")
     assert values(sound, "review_id") == list(range(pairs))
+
+
+def test_a_verdict_outranks_the_model(spark):
+    ddl = "customer_id_a bigint, customer_id_b bigint, same_person boolean, predicted boolean"
+    tying = [(2, 1, True, False), (2, 3, None, True)]
+    others = [(3, 4, False, True), (5, 6, True, True), (6, 5, False, True), (7, 7, True, True)]
+    linked = judged_same_as_rows(small_frame(spark, tying + others, ddl))
+    assert sorted(bag(linked, "customer_id", "master_customer_id")) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_the_model_tells_second_accounts_from_relatives_and_namesakes(spark, tmp_path):
+    customers, reviews = [], []
+    for first in range(0, 400, 4):
+        person = {"first_name": f"Ann{first}", "last_name": f"Roe{first}", "city": f"Town{first}"}
+        differences = [{}, {"last_name": f"Ro{first} "}, {"first_name": "Bob"}, {"city": "Far"}]
+        for number, difference in enumerate(differences, first):
+            customers.append(person | difference | {"customer_id": number})
+        for other in (first + 1, first + 2, first + 3, -1):
+            verdict = other == first + 1 if first < 200 else None
+            pair = {"customer_id_a": other, "customer_id_b": first, "same_person": verdict}
+            reviews.append({"review_id": len(reviews), **pair})
+    deliver(tmp_path, shop.CUSTOMERS, [*customers, {"customer_id": None}, {"customer_id": 0}])
+    pq.write_table(pa.Table.from_pylist(reviews), tmp_path / f"{shop.MATCH_REVIEWS}.parquet")
+
+    linked = judged_same_as_link(spark, str(tmp_path))
+    expected = {first + offset: first for first in range(0, 400, 4) for offset in (0, 1)}
+    assert dict(linked.select("customer_id", "master_customer_id").collect()) == expected
