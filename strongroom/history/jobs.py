@@ -17,13 +17,21 @@ CUSTOMER_TIMELINE = "SAT_CUSTOMER_TIMELINE"
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's versions with start and end, keeping details that return."""
+    """Each customer's versions with start and end, keeping details that return.
+
+    The plain satellite cannot say where a customer lived on some day, or that they moved back. Here
+    each ``version`` is valid until the next one lands, and the last ``is_current``.
+    """
     customers = read_table(spark, folder, shop.CUSTOMERS)
     return timelines.satellite_history(customers, shop.SAT_CUSTOMER_DETAILS).drop("customer_id")
 
 
 def order_customer_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """When each order belonged to which customer."""
+    """When each order belonged to which customer.
+
+    The link keeps every customer that an order ever had. These periods tell which of them counts,
+    so that a moved order is not reported twice.
+    """
     orders = read_table(spark, folder, shop.ORDERS)
     return timelines.link_effectivity(orders, shop.LINK_ORDER_CUSTOMER, "order_id")
 
@@ -46,7 +54,11 @@ def order_versions(
     vault: Vault | None = None,
     cuts: Sequence[datetime] = shop.LOAD_TIMES[:-1],
 ) -> DataFrame:
-    """Backfill the order versions load by load, so that states that return are kept."""
+    """Backfill the order versions load by load, so that states that return are kept.
+
+    An order that is paid, put on hold and paid again has three numbered versions. Each load goes on
+    from the stored ones and changes none of them.
+    """
     vault = vault or Vault.scratch(spark)
     orders = read_table(spark, folder, shop.ORDERS)
     for window in load_windows(cuts):
@@ -61,7 +73,11 @@ def customer_timeline(
     vault: Vault | None = None,
     cuts: Sequence[datetime] = shop.CHANGE_LOAD_TIMES[:-1],
 ) -> DataFrame:
-    """Backfill the customer timeline from the change log, in the order in which it landed."""
+    """Backfill the customer timeline from the change log, in the order in which it landed.
+
+    There is a row for each change that altered or deleted a customer, valid until their next.
+    Changes can land weeks late, and then correct the rows around them.
+    """
     vault = vault or Vault.scratch(spark)
     changes = read_table(spark, folder, shop.CUSTOMER_CHANGES)
     for window in load_windows(cuts):

@@ -24,7 +24,11 @@ ORDER_LINKS = (shop.LINK_ORDER_CUSTOMER, shop.LINK_ORDER_PRODUCT)
 
 
 def current_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer with their latest details."""
+    """Each customer with their latest details.
+
+    All details come from the one version that landed last; its nulls are not filled from older
+    ones.
+    """
     customers = read_table(spark, folder, shop.CUSTOMERS)
     return point_in_time.current_rows(customers, shop.SAT_CUSTOMER_DETAILS)
 
@@ -35,7 +39,11 @@ def customer_snapshots(
     vault: Vault | None = None,
     snapshots: Sequence[date] = shop.SNAPSHOTS,
 ) -> DataFrame:
-    """Store the point-in-time table that names each customer's satellite row at each snapshot."""
+    """Store the point-in-time table that names each customer's satellite row at each snapshot.
+
+    A report for a month's close can then reach the satellite by an equality join on hash key and
+    hashdiff, instead of searching each customer's history.
+    """
     vault = vault or Vault.scratch(spark)
     customers = read_table(spark, folder, shop.CUSTOMERS)
     satellite = shop.SAT_CUSTOMER_DETAILS
@@ -69,7 +77,11 @@ def order_bridge_backfill(
 
 
 def customers_as_of_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Each order-customer link with the customer version known when the link first arrived."""
+    """Each order-customer link with the customer version known when the link first arrived.
+
+    This is what the shop knew at the time. If it did not know the customer yet, ``hashdiff`` is
+    null.
+    """
     orders, customers = read_folder(spark, folder, [shop.ORDERS, shop.CUSTOMERS]).values()
     return point_in_time.rows_known_to_links(
         orders, shop.LINK_ORDER_CUSTOMER, customers, shop.SAT_CUSTOMER_DETAILS
@@ -77,7 +89,11 @@ def customers_as_of_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders, customers and revenue by month, customer country and order state."""
+    """Orders, customers and revenue by month, customer country and order state.
+
+    Every line of an order repeats its total, so summing the source would overstate revenue. Each
+    order counts once here, with its latest values and its customer's latest country.
+    """
     orders, customers = read_folder(spark, folder, [shop.ORDERS, shop.CUSTOMERS]).values()
     return revenue.revenue_by_country_month(orders, customers)
 

@@ -17,7 +17,10 @@ GOLDEN_CUSTOMER = "GOLDEN_CUSTOMER"
 
 
 def same_as_link(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
-    """Store the link from customers who share e-mail addresses to one master customer."""
+    """Store the link from customers who share e-mail addresses to one master customer.
+
+    The hub keeps every account as delivered. Grouping by this link's master counts people instead.
+    """
     vault = vault or Vault.scratch(spark)
     customers = read_table(spark, folder, shop.CUSTOMERS)
     vault.tables.replace(LINK_SAME_AS, same_as_rows(customers, vault.algorithm))
@@ -34,7 +37,11 @@ def golden_customers(spark: SparkSession, folder: str, vault: Vault | None = Non
 
 
 def match_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """For every pair put up for review, the learned chance that it is one person."""
+    """For every pair put up for review, the learned chance that it is one person.
+
+    Addresses alone miss second accounts and join households, so the model also weighs names and
+    places. ``split`` says whether a pair trained the model, tested it, or has no verdict yet.
+    """
     reviews, customers = read_folder(spark, folder, [shop.MATCH_REVIEWS, shop.CUSTOMERS]).values()
     return score_reviews(reviews, customers).select("review_id", "split", "score", "predicted")
 

@@ -24,7 +24,11 @@ ID_COLUMNS = {
 
 
 def vault_not_null(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
-    """The results of the declared not-null tests on the stored hubs and links."""
+    """The results of the declared not-null tests on the stored hubs and links.
+
+    Each test has a row with its ``failures`` and ``status``. A failed test raises no error here;
+    the ``test`` command turns it into an exit status.
+    """
     tested = [entity for entity in shop.ENTITIES if entity.not_null]
     return checks.declared_tests(vault or build(spark, folder, tested), tested)
 
@@ -35,23 +39,36 @@ def vault_integrity(spark: SparkSession, folder: str, vault: Vault | None = None
 
 
 def source_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """The results of a not-null test on every business key in the sources."""
+    """The results of a not-null test on every business key in the sources.
+
+    Loads drop such rows, so only this test, and not the one on the vault, shows how many there are.
+    """
     return checks.source_key_tests(read_folder(spark, folder, shop.SOURCES), shop.ENTITIES)
 
 
 def reconciliation(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
-    """Every source row of every entity accounted for as stored, dropped or merged."""
+    """Every source row of every entity accounted for as stored, dropped or merged.
+
+    An entity that is not ``balanced`` has lost or doubled rows, or is behind its source.
+    """
     sources = read_folder(spark, folder, shop.SOURCES)
     return audits.reconcile(vault or build(spark, folder, shop.ENTITIES), shop.ENTITIES, sources)
 
 
 def daily_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """How each entity grew from day to day."""
+    """How each entity grew from day to day.
+
+    A row counts on the day it first landed. Use this to plan capacity and to spot missing
+    deliveries.
+    """
     return audits.daily_growth(shop.ENTITIES, read_folder(spark, folder, shop.SOURCES))
 
 
 def link_orphans(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
-    """Customers and products that links name and hubs lack. Without a vault, nothing is stored."""
+    """Customers and products that links name and hubs lack. Without a vault, nothing is stored.
+
+    An inner join from link to hub would lose their ``link_rows`` without a word.
+    """
     links = [shop.LINK_ORDER_CUSTOMER, shop.LINK_ORDER_PRODUCT]
     entities = [*links, shop.HUB_CUSTOMER, shop.HUB_PRODUCT]
     if vault:
@@ -61,18 +78,28 @@ def link_orphans(spark: SparkSession, folder: str, vault: Vault | None = None) -
 
 
 def customer_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer versions that the hashdiff cannot tell apart, and the satellite so merges."""
+    """Customer versions that the hashdiff cannot tell apart, and the satellite so merges.
+
+    The ``cause`` is ``null_or_empty``, which is mostly harmless, or a ``separator`` within a value.
+    """
     customers = read_table(spark, folder, shop.CUSTOMERS)
     return audits.hashdiff_collisions(customers, shop.SAT_CUSTOMER_DETAILS)
 
 
 def store_key_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Store keys that differ only in case or padding, mapped to their most used spelling."""
+    """Store keys that differ only in case or padding, mapped to their most used spelling.
+
+    The hub keeps each spelling as a store of its own; reports can group by ``master_key``.
+    """
     return audits.key_variants(read_table(spark, folder, shop.ORDERS), shop.HUB_STORE)
 
 
 def customer_source_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Per customer, whether the older source can be retired without losing a version."""
+    """Per customer, whether the older source can be retired without losing a version.
+
+    The ``status`` is ``covered`` or ``only_current`` if it can, else ``differs`` or
+    ``only_legacy``.
+    """
     sources = read_folder(spark, folder, [shop.LEGACY_CUSTOMERS, shop.CUSTOMERS])
     legacy = sources[shop.LEGACY_CUSTOMERS].withColumnsRenamed(shop.LEGACY_RENAMES)
     return audits.compare_sources(legacy, sources[shop.CUSTOMERS], shop.SAT_CUSTOMER_DETAILS)
@@ -84,7 +111,10 @@ def resent_order_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_description(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns, types and row counts of the three sources."""
+    """The columns, types and row counts of the three sources.
+
+    A column that is marked ``reserved`` has a name that loads compute, and would be refused.
+    """
     return profiles.describe(read_folder(spark, folder, shop.SOURCES))
 
 
@@ -104,7 +134,10 @@ def estimated_id_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dominant_order_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The customers, products and stores on one percent or more of the order rows."""
+    """The customers, products and stores on one percent or more of the order rows.
+
+    These are often placeholders, such as a guest account, and they skew joins on their column.
+    """
     orders = read_table(spark, folder, shop.ORDERS)
     return estimates.frequent_keys(orders, ["customer_id", "product_id", "store_key"])
 

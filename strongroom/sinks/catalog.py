@@ -37,8 +37,8 @@ class Schema:
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
         return sorted(table.tableName.upper() for table in listed if not table.isTemporary)
 
-    def definition(self, table: str) -> str | None:
-        """How the table was defined, or None if it is missing. Another owner's table is refused."""
+    def check_owned(self, table: str) -> str | None:
+        """Refuse another owner's table. Returns the definition of an own one, None if missing."""
         if not self.has(table):
             return None
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
@@ -49,7 +49,7 @@ class Schema:
     def point_table(self, table: str, definition: str, folder: str) -> bool:
         """Switch a table over to a folder. Returns whether it had to be created for that."""
         name, location = self.qualified(table), _quoted(folder)
-        known = self.definition(table)
+        known = self.check_owned(table)
         if known == definition:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             return False

@@ -137,7 +137,7 @@ class Tables:
         before = self.state(name)
         if before is None:
             # Another owner's table of this name may lie in the very folder that would be written.
-            self.schema.definition(name)
+            self.schema.check_owned(name)
         after = TableState(
             number=before.number + 1 if before else 1,
             columns=_columns(rows),

@@ -26,7 +26,10 @@ def _stream(entity: Entity, spark: SparkSession, folder: str, vault: Vault | Non
 
 
 def hub_customer(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
-    """Keep the customer hub current."""
+    """Keep the customer hub current.
+
+    Each batch appends the ids that the hub lacks, stamped with the time of that batch.
+    """
     return _stream(shop.HUB_CUSTOMER, spark, folder, vault)
 
 
@@ -52,7 +55,11 @@ def current_customers(spark: SparkSession, folder: str, vault: Vault | None = No
 
 
 def landing_monitor(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
-    """Watch the order stream per six-hour window for volume, missing keys and late rows."""
+    """Watch the order stream per six-hour window for volume, missing keys and late rows.
+
+    A row is late if it landed more than a week after its order's date. No window is ever closed, so
+    totals still grow when old files arrive.
+    """
     vault = vault or Vault.scratch(spark)
     orders, keys = read_stream(spark, folder, shop.ORDERS), shop.LINK_ORDER_LINE.keys
     run_to_end(monitors.landing_monitor_writer(vault, LANDING_MONITOR, orders, keys))
@@ -60,7 +67,11 @@ def landing_monitor(spark: SparkSession, folder: str, vault: Vault | None = None
 
 
 def links_without_hub(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
-    """Flag the orders whose customer did not land within a day of them."""
+    """Flag the orders whose customer did not land within a day of them.
+
+    A flag's ``status`` is ``missing`` until the customer lands, and then ``late``. It is withdrawn
+    if the customer turns out to have landed in time.
+    """
     vault = vault or Vault.scratch(spark)
     writer = monitors.late_hub_writer(
         vault,

@@ -36,7 +36,11 @@ def _load(
 def whole_vault(
     spark: SparkSession, folder: str, vault: Vault | None = None, load_ts: datetime | None = None
 ) -> DataFrame:
-    """Build five hubs, two satellites and two links; return the hashes of every stored row."""
+    """Build five hubs, two satellites and two links; return the hashes of every stored row.
+
+    Each table is replaced, so afterwards the vault mirrors the sources. The result has ``entity``,
+    ``hash_key``, ``hashdiff`` (empty for hubs and links) and ``record_source``.
+    """
     vault = build(spark, folder, shop.ENTITIES, vault, load_ts)
     return stack_identities(vault.read_all(shop.ENTITIES), "record_source")
 
@@ -52,7 +56,11 @@ def tagged_runs(
     vault: Vault | None = None,
     tags: Sequence[str] = ("satellite", "raw_vault"),
 ) -> DataFrame:
-    """Run the entities of one tag after another, and count the rows that each run stored."""
+    """Run the entities of one tag after another, and count the rows that each run stored.
+
+    Tags let parts of the vault run on their own schedules. The shop's links have none, so they are
+    not built here.
+    """
     vault, sources = vault or Vault.scratch(spark), read_folder(spark, folder, shop.SOURCES)
     reports = []
     for tag in tags:
@@ -99,14 +107,21 @@ def hub_supplier(
 def hub_location(
     spark: SparkSession, folder: str, vault: Vault | None = None, load_ts: datetime | None = None
 ) -> DataFrame:
-    """Each city within its country: a hub whose business key is two texts."""
+    """Each city within its country: a hub whose business key is two texts.
+
+    Pairs that differ only in where a ``|`` stands have the same hash, and become one row.
+    """
     return _load(shop.HUB_LOCATION, spark, folder, vault, load_ts)
 
 
 def hub_customer_all_sources(
     spark: SparkSession, folder: str, vault: Vault | None = None, load_ts: datetime | None = None
 ) -> DataFrame:
-    """Each customer id that any source names, so that no link points to a missing hub row."""
+    """Each customer id that any source names, so that no link points to a missing hub row.
+
+    A row records the first source that has its id: the current customers, then the older ones, then
+    the orders.
+    """
     return _load(shop.HUB_CUSTOMER_ALL_SOURCES, spark, folder, vault, load_ts)
 
 
@@ -174,7 +189,11 @@ def add_supplier_prices(
 def described_entities(
     spark: SparkSession, folder: str, vault: Vault | None = None, spec_file: str | None = None
 ) -> DataFrame:
-    """Build what a JSON file, or else the table of descriptions, describes soundly."""
+    """Build what a JSON file, or else the table of descriptions, describes soundly.
+
+    A new hub, link or satellite then needs no code. Unsound descriptions are logged and skipped;
+    the result has the hashes of every row stored for the others.
+    """
     vault = vault or Vault.scratch(spark)
     sources = read_folder(spark, folder, shop.SOURCES)
     if spec_file:
@@ -195,7 +214,11 @@ def insert_only_backfill(
     vault: Vault | None = None,
     load_times: Sequence[datetime] = shop.LOAD_TIMES,
 ) -> DataFrame:
-    """Load the vault in increments; return every row with the time of the load that brought it."""
+    """Load the vault in increments; return every row with the time of the load that brought it.
+
+    Each load sees only what landed since the one before, and appends only rows that its table
+    lacks. Unlike a rebuild, this keeps on record when each row was first known.
+    """
     vault, sources = vault or Vault.scratch(spark), read_folder(spark, folder, shop.SOURCES)
     for load_ts, load in runs.past_loads(sources, load_times).items():
         vault.append(shop.ENTITIES, load, load_ts)
@@ -203,12 +226,19 @@ def insert_only_backfill(
 
 
 def staged_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Offer the order source, with all its hashes, as the view ``stg_orders``."""
+    """Offer the order source, with all its hashes, as the view ``stg_orders``.
+
+    Analysts can join it to any order entity without repeating the hashing rules.
+    """
     return staging.stage(read_table(spark, folder, shop.ORDERS), shop.ORDER_ENTITIES, "stg_orders")
 
 
 def quarantine_null_keys(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
-    """Keep the order rows that each entity drops for a missing business key."""
+    """Keep the order rows that each entity drops for a missing business key.
+
+    A row is stored once for each ``entity`` that drops it, with its ``missing_keys``, so that the
+    owners of the source can be shown what the vault never got.
+    """
     tables = (vault or Vault.scratch(spark)).tables
     orders = read_table(spark, folder, shop.ORDERS)
     tables.replace(NULL_KEY_QUARANTINE, staging.null_key_rows(orders, shop.ORDER_ENTITIES))
@@ -230,20 +260,31 @@ def first_rows(spark: SparkSession, folder: str, vault: Vault | None = None) ->
 
 
 def rekey_to_sha256(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
-    """Copy the vault, or a newly built one, to SHA-256 and map its old hashes to the new."""
+    """Copy the vault, or a newly built one, to SHA-256 and map its old hashes to the new.
+
+    The sources are not read. The map lets systems that have stored the old hashes follow.
+    """
     target = Vault.scratch(spark, algorithm="SHA256")
     return maintenance.rekey(vault or build(spark, folder, shop.ENTITIES), target)
 
 
 def ingest_order_feed(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
-    """Store the sound lines of the order files, quarantine the rest, and return all, typed."""
+    """Store the sound lines of the order files, quarantine the rest, and return all, typed.
+
+    Each line's ``status`` is ``ok``, ``header``, ``bad_field_count`` or ``bad_value``. A damaged
+    line never holds up the rest of its file.
+    """
     lines = read_table(spark, folder, shop.ORDER_FEED)
     parsed = deliveries.ingest_feed(vault or Vault.scratch(spark), lines)
     return parsed.select("line_id", "file_name", "status", *ORDER_LINE.names)
 
 
 def load_order_feed(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
-    """Append what the order files bring to the order entities, and count what was new."""
+    """Append what the order files bring to the order entities, and count what was new.
+
+    Files may overlap each other and the order source. Without a vault, the five order entities are
+    first built from that source.
+    """
     vault = vault or build(spark, folder, shop.ORDER_ENTITIES)
     before = vault.read_by_name(shop.ORDER_ENTITIES)
     deliveries.load_feed(vault, read_table(spark, folder, shop.ORDER_FEED))
@@ -255,7 +296,11 @@ def load_order_feed(spark: SparkSession, folder: str, vault: Vault | None = None
 def merge_customer_changes(
     spark: SparkSession, folder: str, vault: Vault | None = None
 ) -> DataFrame:
-    """Apply the customer change log to source copy, hub and satellite; return the satellite."""
+    """Apply the customer change log to source copy, hub and satellite; return the satellite.
+
+    A customer's last change replaces all their versions, and a deleted customer leaves both tables.
+    Without a vault, both are first built from the customer source.
+    """
     vault = vault or build(spark, folder, shop.CUSTOMER_ENTITIES)
     sources = read_folder(spark, folder, [shop.CUSTOMERS, shop.CUSTOMER_CHANGES])
     deliveries.copy_source(vault, shop.CUSTOMERS, sources[shop.CUSTOMERS], "customer_id")
@@ -314,7 +359,11 @@ def older_tables_listing(spark: SparkSession, folder: str, vault: Vault | None =
 def migrate_older_satellite(
     spark: SparkSession, folder: str, vault: Vault | None = None
 ) -> DataFrame:
-    """Move the stored older customer satellite to the current layout and hashdiff."""
+    """Move the stored older customer satellite to the current layout and hashdiff.
+
+    The creation date is no longer a detail, so versions that differed only in it are merged;
+    ``old_rows`` says how many stand behind each new row.
+    """
     old, new = shop.LEGACY_SATELLITE, shop.SAT_CUSTOMER_DETAILS
     vault = vault or build(spark, folder, [old])
     migrated = maintenance.migrate_satellite(vault, old, new, shop.LEGACY_RENAMES)
