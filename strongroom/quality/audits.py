@@ -14,7 +14,7 @@ from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns
 from strongroom.functions.text import normal_key
 from strongroom.operators.entity_rows import MERGED_ROWS, distinct_rows, has_keys
 from strongroom.operators.frames import add_up, union_all
-from strongroom.plans.entities import HASHDIFF, LINK, Entity, hubs_of
+from strongroom.plans.entities import HASHDIFF, Entity, hubs_of
 from strongroom.sources.tables import LANDED_AT, Sources
 from strongroom.vault.store import Vault
 
@@ -54,18 +54,18 @@ def daily_growth(entities: Sequence[Entity], sources: Sources) -> DataFrame:
 
 
 def link_orphans(
-    tables: Mapping[Entity, DataFrame], algorithm: str = DEFAULT_ALGORITHM
+    vault: Vault, hubs: Sequence[Entity], links: Mapping[Entity, DataFrame]
 ) -> DataFrame:
-    """The keys that the links among the tables have and the hubs among them lack."""
+    """The keys that rows of the links have and the stored hubs lack."""
     orphans = []
-    for link in (entity for entity in tables if entity.kind == LINK):
-        for hub in hubs_of(link, tables).values():
+    for link, rows in links.items():
+        for hub in hubs_of(link, hubs).values():
             key = hub.key
-            used = tables[link].groupBy(key).agg(F.count("*").alias("link_rows"))
-            missing = used.join(tables[hub], key, "left_anti").select(
+            used = rows.groupBy(key).agg(F.count("*").alias("link_rows"))
+            missing = used.join(vault.read(hub), key, "left_anti").select(
                 F.lit(link.name).alias("link"),
                 F.lit(hub.name).alias("hub"),
-                hash_columns([key], algorithm).alias("hash_key"),
+                hash_columns([key], vault.algorithm).alias("hash_key"),
                 F.col(key).alias("business_key"),
                 "link_rows",
             )

@@ -65,16 +65,18 @@ def daily_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_orphans(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
-    """Customers and products that links name and hubs lack. Without a vault, nothing is stored.
+    """Customers and products that links name and hubs lack.
 
-    An inner join from link to hub would lose their ``link_rows`` without a word.
+    An inner join from link to hub would lose their ``link_rows`` without a word. Without a vault,
+    the two hubs are built first and the links are taken from the order source.
     """
     links = [shop.LINK_ORDER_CUSTOMER, shop.LINK_ORDER_PRODUCT]
-    entities = [*links, shop.HUB_CUSTOMER, shop.HUB_PRODUCT]
+    hubs = [shop.HUB_CUSTOMER, shop.HUB_PRODUCT]
     if vault:
-        return audits.link_orphans(vault.read_all(entities), vault.algorithm)
-    sources = read_folder(spark, folder, shop.SOURCES)
-    return audits.link_orphans({entity: build_rows(entity, sources) for entity in entities})
+        return audits.link_orphans(vault, hubs, vault.read_all(links))
+    orders = read_folder(spark, folder, [shop.ORDERS])
+    link_rows = {link: build_rows(link, orders) for link in links}
+    return audits.link_orphans(build(spark, folder, hubs), hubs, link_rows)
 
 
 def customer_collisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from strongroom.functions.hashing import hash_text
 from strongroom.operators.entity_rows import distinct_rows, has_keys
 from strongroom.operators.frames import union_all
 from strongroom.plans.entities import Entity
@@ -26,14 +26,10 @@ def payload_placement(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     those that disagree. ``is_best`` marks the key with the smallest share of conflicts.
     """
     columns = [name for name in source.columns if name not in (*keys, LANDED_AT)]
-    fingerprints = source.withColumns({name: F.xxhash64(hash_text([name])) for name in columns})
 
     def conflicts(key: str) -> DataFrame:
-        disagree = ((F.min(name) != F.max(name)).alias(name) for name in columns)
         return (
-            fingerprints.where(F.isnotnull(key))
-            .groupBy(key, LANDED_AT)
-            .agg(F.count("*").alias("_rows"), *disagree)
+            _disagreements(source.where(F.isnotnull(key)), [key, LANDED_AT], columns)
             .where("_rows > 1")
             .agg(
                 F.lit(key).alias("business_key"),
@@ -55,24 +51,29 @@ def payload_placement(source: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def change_rates(satellites: Sequence[Entity], sources: Sources) -> DataFrame:
-    """For each payload column, for how many keys it ever changed, and the rows it alone needs.
+    """For each payload column, for how many keys it changed, and for how many no other one did.
 
-    Every change stores the whole payload again, so a column that changes far more often than the
-    others is better kept in a satellite of its own.
+    Every change stores the whole payload again, so a column that often changes alone is better
+    kept in a satellite of its own.
     """
 
-    def rates(satellite: Entity, column: str) -> DataFrame:
+    def rates(satellite: Entity) -> DataFrame:
         keyed = sources[satellite.source].where(has_keys(satellite))
-        values = F.count_distinct(hash_text([column])).alias("_values")
-        return keyed.groupBy(*satellite.keys).agg(values).selectExpr(
-            f"'{satellite.name}' AS entity",
-            f"'{column}' AS column_name",
-            "count(*) AS parent_keys",
-            "count_if(_values > 1) AS changed_keys",
-            "zeroifnull(sum(_values)) AS rows_alone",
+        alone = sum(F.col(name).cast("int") for name in satellite.payload) == 1
+        lines = (
+            F.struct(
+                F.lit(satellite.name).alias("entity"),
+                F.lit(name).alias("column_name"),
+                F.count("*").alias("parent_keys"),
+                F.count_if(name).alias("changed_keys"),
+                F.count_if(F.col(name) & alone).alias("changed_alone"),
+            )
+            for name in satellite.payload
         )
+        changes = _disagreements(keyed, satellite.keys, satellite.payload)
+        return changes.select(F.inline(F.array(*lines)))
 
-    return union_all(rates(entity, column) for entity in satellites for column in entity.payload)
+    return union_all(map(rates, satellites))
 
 
 def link_cardinality(links: Sequence[Entity], sources: Sources) -> DataFrame:
@@ -93,3 +94,14 @@ def link_cardinality(links: Sequence[Entity], sources: Sources) -> DataFrame:
         )
 
     return union_all(cardinality(link, key) for link in links for key in link.keys)
+
+
+def _disagreements(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group, its ``_rows`` and whether they differ in each column; null counts as ``''``.
+
+    Values differ if their least and greatest hashes do, so no group's values have to be kept.
+    """
+    texts = [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]
+    hashed = rows.fillna("", texts).withColumns({name: F.xxhash64(name) for name in columns})
+    differ = ((F.min(name) != F.max(name)).alias(name) for name in columns)
+    return hashed.groupBy(*group).agg(F.count("*").alias("_rows"), *differ)

@@ -211,9 +211,14 @@ FROM ({_CONFLICTS})
 SATELLITE_CHANGE_RATES = "UNION ALL".join(
     f"""
 SELECT 'SAT_{hub}_DETAILS' AS entity, '{column}' AS column_name, count(*) AS parent_keys,
-       count(*) FILTER (texts > 1) AS changed_keys, coalesce(sum(texts), 0)::bigint AS rows_alone
-FROM (SELECT count(DISTINCT {text(column)}) AS texts FROM RAW_{hub}S
-      WHERE {hub}_ID IS NOT NULL GROUP BY {hub}_ID)
+       count(*) FILTER (changed) AS changed_keys,
+       count(*) FILTER (changed AND other_values = 1) AS changed_alone
+FROM (
+    SELECT count(DISTINCT {text(column)}) > 1 AS changed,
+           count(DISTINCT [{", ".join(text(c) for c in _DETAILS[f"RAW_{hub}S"] if c != column)}])
+               AS other_values
+    FROM RAW_{hub}S WHERE {hub}_ID IS NOT NULL GROUP BY {hub}_ID
+)
 """
     for hub in ("CUSTOMER", "ORDER", "PRODUCT")
     for column in _DETAILS[f"RAW_{hub}S"]

@@ -207,11 +207,12 @@ class Vault:
     ) -> None:
         rows = build_rows(entity, sources, load_ts, self.algorithm)
         keys = list(identifying_columns(entity, rows.schema))
+        hashes = hash_expressions(entity, self.algorithm)
         # Source rows name the same keys as the built ones, and are counted without a shuffle.
-        load = rows
-        if not entity.further_sources:
-            load = sources[entity.source].withColumns(hash_expressions(entity, self.algorithm))
+        load = rows if entity.further_sources else sources[entity.source].withColumns(hashes)
         unseen = rows.join(stored_for(self.tables, entity.name, load, keys), keys, "left_anti")
+        # Hashes that the join does not need are computed after it, for the new rows only.
+        unseen = unseen.withColumns({name: hashes[name] for name in hashes if name not in keys})
         properties = self._properties(entity, "appended", load_ts, details)
         self.tables.append(entity.name, unseen, properties)
         log.info("appended to %s.%s", self.schema, entity.name)
