@@ -36,7 +36,7 @@ def check(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Rebuild all entities, or the selected ones, from their sources."""
     vault, (entities, sources) = _vault(spark, args), _declared(spark, args)
-    before = vault.read_all()
+    before = vault.read_all([entity for entity in entities if vault.status(entity.name)])
     built = runs.run(vault, entities, sources, load_ts=args.load_ts, run_id=args.run_id)
     _report(reports.run_report(vault, before, built).where("rebuilt").drop("rebuilt"), "entity")
 
@@ -44,7 +44,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the entities that have fallen behind their target lag."""
     vault, (entities, sources) = _vault(spark, args), _declared(spark, args)
-    before = vault.read_all()
+    before = vault.read_all([entity for entity in entities if vault.status(entity.name)])
     built = runs.refresh(
         vault, entities, sources, now=args.now, lag=args.lag, full_refresh=args.full_refresh
     )

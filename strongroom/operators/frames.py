@@ -38,11 +38,11 @@ def count_table(label: str, **columns: Mapping[str, DataFrame]) -> DataFrame:
         for column, frames in columns.items()
         for name, rows in frames.items()
     )
-    return add_up(label, counts)
+    return add_up(counts, label, columns)
 
 
-def add_up(label: str, figures: Iterable[DataFrame]) -> DataFrame:
-    """One row per ``label`` with the sum of each other column of any frame; 0 where it has none."""
+def add_up(figures: Iterable[DataFrame], label: str, columns: Iterable[str]) -> DataFrame:
+    """One row per ``label`` with the sum of each column over the frames that have it, or 0."""
     stacked = union_all(figures, fill=True)
-    columns = (name for name in stacked.columns if name != label)
-    return stacked.groupBy(label).agg(*(F.expr(f"zeroifnull(sum({c})) AS {c}") for c in columns))
+    sums = {c: f"zeroifnull(sum({c}))" if c in stacked.columns else "0L" for c in columns}
+    return stacked.groupBy(label).agg(*(F.expr(total).alias(name) for name, total in sums.items()))

@@ -35,8 +35,9 @@ def reconcile(vault: Vault, entities: Sequence[Entity], sources: Sources) -> Dat
         ]
         return union_all(counted, fill=True).withColumn("entity", F.lit(entity.name))
 
-    balanced = F.expr("source_rows = null_key_rows + repeated_rows + vault_rows")
-    return add_up("entity", vault.each(figures, entities)).withColumn("balanced", balanced)
+    fates = ["null_key_rows", "repeated_rows", "vault_rows"]
+    totals = add_up(vault.each(figures, entities), "entity", ["source_rows", *fates])
+    return totals.withColumn("balanced", F.expr(f"source_rows = {' + '.join(fates)}"))
 
 
 def daily_growth(entities: Sequence[Entity], sources: Sources) -> DataFrame:

@@ -91,9 +91,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a block uses several times. Lost blocks are recomputed from lineage."""
-    if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
-        yield rows
-        return
     rows.persist()
     try:
         yield rows

@@ -26,11 +26,11 @@ def rows_per_load(vault: Vault, entities: Sequence[Entity]) -> DataFrame:
 def run_report(
     vault: Vault, before: Mapping[Entity, DataFrame], rebuilt: Collection[Entity]
 ) -> DataFrame:
-    """For each stored entity, whether a run rebuilt it, its size around that, and its oldest load.
+    """For each entity, whether a run rebuilt it, its size around that, and its oldest load.
 
     ``before`` is what :meth:`Vault.read_all` returned ahead of the run.
     """
-    entities = vault.entities()
+    entities = list({entity.name: entity for entity in (*before, *rebuilt)}.values())
     counts = count_table(
         "entity",
         rows_before={entity.name: rows for entity, rows in before.items()},

@@ -1,6 +1,8 @@
 """The command line, from arguments to stored tables and exit status."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -82,6 +84,24 @@ def test_incremental_commands_build_the_entities(cli, vault, odd_folder, command
     assert_matches_sql(vault.read(shop.HUB_SUPPLIER), sql.HUB_SUPPLIER, odd_folder)
 
 
+@pytest.mark.parametrize("command", ["stream", "follow"])
+def test_with_an_interval_a_command_runs_until_it_is_stopped(spark, cli, vault, tmp_path, command):
+    deliver(tmp_path, shop.CUSTOMERS, [{"customer_id": 1}])
+    spark.streams.resetTerminated()
+    line = f"{command} --sources {tmp_path} --select {HUB.name} --every 1hour"
+    with ThreadPoolExecutor() as pool:
+        running, deadline = pool.submit(cli, line), time.monotonic() + 60
+        try:
+            while not any(query.lastProgress for query in spark.streams.active):
+                assert time.monotonic() < deadline and not running.done()
+                time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        running.result()
+    assert values(vault.read(HUB), "customer_id") == [1]
+
+
 def test_described_entities_from_catalog_sources(spark, cli, vault, odd_folder, tmp_path):
     table = unique_name("orders")
     read_folder(spark, odd_folder, [shop.ORDERS])[shop.ORDERS].write.saveAsTable(table)

@@ -45,6 +45,7 @@ def test_column_layouts(entity, columns):
         (lambda: hub("H", "s", ["a"], target_lag="daily"), "cannot read the lag"),
         (lambda: satellite("S", shop.HUB_ORDER, []), "needs a payload"),
         (lambda: satellite("S", shop.SAT_ORDER_DETAILS, ["a"]), "is a satellite"),
+        (lambda: satellite("S", shop.HUB_ORDER, ["a"], further_sources=["t"]), "one source"),
     ],
 )
 def test_unsound_declarations_are_refused(declare, problem):
@@ -52,6 +53,17 @@ def test_unsound_declarations_are_refused(declare, problem):
         declare()
 
 
+def test_jobs_that_need_simple_keys_say_so():
+    with pytest.raises(ValueError, match="needs just one"):
+        assert shop.HUB_LOCATION.key
+    with pytest.raises(ValueError, match="just one other key"):
+        shop.LINK_ORDER_LINE.partner_of("order_id")
+
+
+def test_hub_keys_with_one_stem_get_separate_columns():
+    assert list(link("L", "s", ["a_id", "a_key"]).hub_keys) == ["hk_h_a_id", "hk_h_a_key"]
+
+
 def test_a_declaration_survives_json():
     for entity in (*shop.ENTITIES, shop.HUB_CUSTOMER_ALL_SOURCES, shop.LEGACY_SATELLITE):
         assert Entity(**json.loads(json.dumps(entity.to_dict()))) == entity
@@ -105,7 +117,8 @@ def test_descriptions_in_a_file_give_the_same_entities_as_code(spark, vault, odd
     assert set(vault.entities()) == set(shop.ENTITIES)
 
 
-def test_a_name_that_is_described_twice_is_skipped(tmp_path):
+def test_a_name_that_is_described_twice_is_skipped(spark, odd_folder, tmp_path):
     path = tmp_path / "entities.json"
     path.write_text(json.dumps({"entities": [{"name": "HUB_A"}, {"name": "HUB_A"}]}))
     assert resolve(specs_from_json(path), {}) == ([], {"HUB_A": "the name is described twice"})
+    assert described_entities(spark, odd_folder, spec_file=str(path)).isEmpty()

@@ -1,6 +1,7 @@
 """Following sources whose files come, change and go."""
 
 import os
+from dataclasses import replace
 from datetime import timedelta
 from queue import Queue
 
@@ -46,6 +47,15 @@ def test_a_partitioned_source_with_upper_case_columns_is_followed(spark, vault,
     assert values(vault.read(HUB), "load_ts") == [day(1), day(2)]
 
 
+def test_a_hub_follows_all_of_its_sources(vault, tmp_path):
+    hub = replace(HUB, further_sources=(shop.ORDERS,))
+    deliver(tmp_path, shop.ORDERS, [{"customer_id": 1}])
+    for number, ids, origin in [(1, [], "RAW_ORDERS"), (2, [1], "RAW_CUSTOMERS")]:
+        land(tmp_path, ids, modified=number)
+        follow_sources(vault, [hub], str(tmp_path), day(number))
+        assert values(vault.read(hub), "record_source") == [origin]
+
+
 def test_an_entity_is_refreshed_before_it_would_be_overdue(vault, tmp_path):
     land(tmp_path, [1], modified=100)
     every, checks = timedelta(milliseconds=100), Queue()

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from strongroom import Vault, build_rows, read_folder, run
 from strongroom.plans import shop
-from strongroom.quality import audits, checks
+from strongroom.quality import audits, checks, jobs, sql
 from strongroom.vault import maintenance
 from strongroom.vault.store import DefinitionError
-from tests.helpers import bag, day, values
+from tests.helpers import assert_matches_sql, bag, day, values
 
 HUB, SATELLITE, LINK = shop.HUB_CUSTOMER, shop.SAT_CUSTOMER_DETAILS, shop.LINK_ORDER_CUSTOMER
 
@@ -115,3 +115,8 @@ def test_a_hub_with_several_sources_is_reconciled_with_all(spark, vault, odd_fol
     sources = read_folder(spark, odd_folder, hub.sources)
     run(vault, [hub], sources)
     assert values(audits.reconcile(vault, [hub], sources), "balanced") == [True]
+
+
+def test_orphans_are_found_in_a_stored_vault(spark, vault, sources, odd_folder):
+    run(vault, shop.ENTITIES, sources)
+    assert_matches_sql(jobs.link_orphans(spark, odd_folder, vault), sql.LINK_ORPHANS, odd_folder)
