@@ -7,10 +7,13 @@ A guest account with millions of versions thus costs a pair only as much as its
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.text import normal_address, normal_name, typo_variants
+from strongroom.operators.skew import hot_keys, salted_join
 from strongroom.session import materialize
 
 EXACT_TRAITS = ("email", "address", "first_name", "last_name", "city", "country", "created_date")
@@ -28,17 +31,18 @@ def compare_customers(pairs: DataFrame, customers: DataFrame) -> DataFrame:
     agree. Neither holds if one lacks it or is unknown. The order within a pair does not matter.
     """
     ids = pairs.selectExpr("explode(array(customer_id_a, customer_id_b)) AS customer_id")
-    # Written tables have known sizes, and adaptive execution can split their skewed joins.
-    paired = materialize(customers.join(materialize(ids.distinct()), "customer_id", "semi"))
+    hot = hot_keys(customers, "customer_id")
+    paired = salted_join(customers, ids.distinct(), "customer_id", "semi", hot)
     tokens = materialize(_tokens(paired))
     measures = F.count("*").alias("tokens"), F.bit_or("trait").alias("traits")
+    # Written, so that adaptive execution can split the joins for a customer in very many pairs.
     profiles = materialize(tokens.groupBy("customer_id").agg(*measures))
     profiled = pairs
     for side in "ab":
         named = profiles.toDF(f"customer_id_{side}", f"_tokens_{side}", f"_traits_{side}")
         profiled = profiled.join(named, f"customer_id_{side}", "left")
 
-    compared = profiled.join(_shared_traits(profiled, tokens), _PAIR, "left")
+    compared = profiled.join(_shared_traits(profiled, tokens, hot), _PAIR, "left")
     return compared.fillna(0, ["_shared", "_traits_a", "_traits_b"]).selectExpr(
         *pairs.columns,
         *(f"_shared & {bit} > 0 AS same_{trait}" for trait, bit in _BITS.items()),
@@ -49,7 +53,7 @@ def compare_customers(pairs: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _shared_traits(profiled: DataFrame, tokens: DataFrame) -> DataFrame:
+def _shared_traits(profiled: DataFrame, tokens: DataFrame, hot: Collection[int]) -> DataFrame:
     """For each distinct pair, the traits in which its smaller side has a token of the larger."""
     lookups = profiled.where("_tokens_a > 0 AND _tokens_b > 0").selectExpr(
         *_PAIR,
@@ -57,8 +61,7 @@ def _shared_traits(profiled: DataFrame, tokens: DataFrame) -> DataFrame:
         "if(_tokens_a <= _tokens_b, customer_id_b, customer_id_a) AS larger_id",
     )
     return (
-        lookups.distinct()
-        .join(tokens, "customer_id")
+        salted_join(tokens, lookups.distinct(), "customer_id", "inner", hot)
         .selectExpr(*_PAIR, "larger_id AS customer_id", "trait", "token")
         .join(tokens, ["customer_id", "trait", "token"], "semi")
         .groupBy(*_PAIR)

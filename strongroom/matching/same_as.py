@@ -9,7 +9,7 @@ from strongroom import settings
 from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns
 from strongroom.functions.text import normal_address
 from strongroom.operators.components import connected_components
-from strongroom.operators.skew import hot_keys, is_hot
+from strongroom.operators.skew import hot_keys, is_hot, salted_join
 from strongroom.session import materialize
 
 MAX_CUSTOMERS_PER_ADDRESS = 20
@@ -41,12 +41,11 @@ def judged_same_as_rows(scored: DataFrame, algorithm: str = DEFAULT_ALGORITHM) -
 
 
 def _link_rows(edges: DataFrame, algorithm: str) -> DataFrame:
-    members = connected_components(edges)
+    members = connected_components(edges).withColumnRenamed("node", "customer_id")
     groups = members.groupBy("component").agg(
-        F.min("node").alias("master_customer_id"), F.count("*").alias("group_size")
+        F.min("customer_id").alias("master_customer_id"), F.count("*").alias("group_size")
     )
-    # Joining two written tables lets adaptive execution split the partition of a huge group.
-    rows = members.join(materialize(groups), "component").withColumnRenamed("node", "customer_id")
+    rows = salted_join(members, groups, "component", "inner")
     return rows.select(
         hash_columns(["customer_id", "master_customer_id"], algorithm).alias("hk_l_same_as"),
         hash_columns(["customer_id"], algorithm).alias("hk_h_customer"),

@@ -54,13 +54,15 @@ def scatter(rows: DataFrame) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Collection[Any]
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Collection[Any] | None = None
 ) -> DataFrame:
-    """Join rows, inner or left, with a lookup that has one row per key and may be of any size.
+    """Join rows, inner or left, with a lookup that has few rows per key and may be of any size.
 
-    The rows of hot keys are dealt to many tasks, each of which gets a copy of their lookup row.
-    Adaptive execution cannot do this if the lookup was just aggregated on the key.
+    The rows of hot keys are dealt to many tasks, which each get a copy of their lookup rows.
+    Adaptive execution cannot do this if the lookup was just aggregated on the key. Unless ``hot``
+    is given, the rows are read an extra time to find it.
     """
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
     salts = F.when(is_hot(key, hot), SALTS_PER_TASK * shuffle_tasks(rows)).otherwise(1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from strongroom import settings
+from strongroom.operators.skew import salted_join
 from strongroom.sinks.catalog import PARTITION
 from strongroom.sinks.tables import Tables
 
@@ -93,14 +94,13 @@ def upsert(
 def replace_ids(tables: Tables, name: str, ids: DataFrame, rows: DataFrame) -> None:
     """Delete all rows of the ids from a table like that of :func:`upsert`, and insert ``rows``.
 
-    ``ids`` has just the id column, and ``rows`` has no other ids. Pass ids that were written, not
-    just aggregated: only then can adaptive execution split the join's partition of a hot id.
+    ``ids`` has just the id column, with each id once, and ``rows`` has no other ids.
     """
 
     def merged(stored: DataFrame | None) -> DataFrame:
         if stored is None:
             return rows
-        return stored.join(ids, ids.columns, "left_anti").unionByName(rows)
+        return salted_join(stored, ids, ids.columns[0], "left_anti").unionByName(rows)
 
     _rewrite_partitions(tables, name, ids, merged)
 

@@ -13,6 +13,7 @@ from strongroom.functions.times import parse_lag
 from strongroom.operators.dedup import greatest_per_key
 from strongroom.operators.entity_rows import has_keys
 from strongroom.operators.frames import union_all
+from strongroom.operators.skew import hot_keys, salted_join
 from strongroom.plans.entities import Entity
 from strongroom.sinks.merges import stored_for, upsert
 from strongroom.sources.tables import LANDED_AT
@@ -89,9 +90,8 @@ def late_hub_writer(
         if tables.state(table):
             links = links.unionByName(tables.read(table).select(*links.columns))
         landed = stored_for(tables, keys_table, links, [key])
-        # Both sides are shuffled for this join alone, so adaptive execution splits a hot key.
         firsts = links.groupBy(*link.keys).agg(F.min("linked_at").alias("linked_at"))
-        timed = firsts.join(landed, key, "left")
+        timed = salted_join(firsts, landed, key, "left", hot_keys(links, key))
         flagged = timed.select(hash_key, *link.keys, "linked_at", key_landed_at, status)
         tables.replace(table, flagged.where("status IS NOT NULL"))
 

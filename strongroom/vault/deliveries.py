@@ -12,6 +12,7 @@ from strongroom.functions.hashing import hash_columns
 from strongroom.functions.times import utc
 from strongroom.operators.dedup import greatest_per_key
 from strongroom.operators.entity_rows import build_rows
+from strongroom.operators.skew import hot_keys, salted_join
 from strongroom.plans import shop
 from strongroom.plans.entities import Entity
 from strongroom.session import materialize
@@ -82,8 +83,8 @@ def _with_keys_replaced(vault: Vault, entity: Entity, ids: DataFrame, rows: Data
     """The stored entity with ``rows`` for those of the ids. Known rows keep their load time."""
     stored, key, identity = vault.read(entity), entity.hash_key, list(entity.identity)
     changed = ids.select(hash_columns(entity.keys, vault.algorithm).alias(key))
-    loaded = F.col(entity.time_columns[0]).alias("_loaded")
-    known = stored.join(changed, key, "left_semi").select(*identity, loaded)
+    hot = hot_keys(stored, key) if entity.payload else ()
+    replaced, kept = (salted_join(stored, changed, key, how, hot) for how in ("semi", "anti"))
+    known = replaced.select(*identity, F.col(entity.time_columns[0]).alias("_loaded"))
     times = {name: F.coalesce("_loaded", name) for name in entity.time_columns}
-    timed = rows.join(known, identity, "left").withColumns(times).drop("_loaded")
-    return stored.join(changed, key, "left_anti").unionByName(timed)
+    return kept.unionByName(rows.join(known, identity, "left").withColumns(times).drop("_loaded"))

@@ -51,6 +51,13 @@ def test_evidence_comes_from_any_versions(spark):
     assert holds == {1: expected, 2: expected, 3: set()}
 
 
+def test_evidence_is_the_same_with_the_plans_for_hot_customers(spark, odd_folder, request):
+    tables = read_folder(spark, odd_folder, [shop.MATCH_REVIEWS, shop.CUSTOMERS])
+    plain = bag(compare_customers(*tables.values()))
+    request.getfixturevalue("large_plans")
+    assert bag(compare_customers(*tables.values())) == plain
+
+
 def test_the_model_beats_the_address_rule_on_held_out_pairs(spark, large_folder):
     tables = read_folder(spark, large_folder, [shop.MATCH_REVIEWS, shop.CUSTOMERS])
     ((baseline,),) = database(large_folder).execute(SAME_ADDRESS_ACCURACY).fetchall()
