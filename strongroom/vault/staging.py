@@ -26,7 +26,7 @@ def stage(
     }
     staged = source.withColumns({**hashes, "record_source": F.lit(name.upper())})
     staged.createOrReplaceTempView(view)
-    return source.sparkSession.table(view)
+    return staged
 
 
 def null_key_rows(source: DataFrame, entities: Sequence[Entity]) -> DataFrame:

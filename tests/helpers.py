@@ -92,4 +92,4 @@ def assert_matches_sql(rows, sql, folder):
         ).fetchall()
         for a, b in (("actual", "expected"), ("expected", "actual"))
     )
-    assert (surplus, missing) == ([], [])
+    assert (surplus, missing) == ([], []), folder

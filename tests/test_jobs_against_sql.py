@@ -10,6 +10,7 @@ from strongroom.matching import jobs as matching
 from strongroom.matching import sql as matching_sql
 from strongroom.quality import jobs as quality
 from strongroom.quality import sql as quality_sql
+from strongroom.session import run_concurrently
 from strongroom.streaming import jobs as streaming
 from strongroom.streaming import sql as streaming_sql
 from strongroom.vault import jobs as vault
@@ -99,11 +100,12 @@ def job_name(job):
     return f"{job.__module__.split('.')[1]}.{job.__name__}"
 
 
-@pytest.mark.parametrize("tables", ["sample_folder", "odd_folder", "empty_folder"])
 @pytest.mark.parametrize("job", JOBS, ids=job_name)
-def test_job_matches_its_sql(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), JOBS[job], folder)
+def test_job_matches_its_sql(spark, sample_folder, odd_folder, empty_folder, job):
+    def check(folder):
+        assert_matches_sql(job(spark, folder), JOBS[job], folder)
+
+    run_concurrently(spark, check, [sample_folder, odd_folder, empty_folder])
 
 
 @pytest.mark.parametrize("job", ADAPTIVE_JOBS, ids=job_name)
