@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hash_columns
 from strongroom.operators.entity_rows import distinct_rows, has_keys
 from strongroom.operators.sequences import versions
-from strongroom.operators.skew import hot_keys, salted_join
+from strongroom.operators.skew import HotKeys, hot_keys, salted_join
 from strongroom.plans.entities import HASHDIFF, Entity
 from strongroom.session import materialize
 from strongroom.sinks import merges
@@ -102,9 +99,7 @@ def apply_changes(vault: Vault, table: str, satellite: Entity, changes: DataFram
     merges.replace_ids(tables, table, changed_keys, timeline)
 
 
-def _after_latest_version(
-    rows: DataFrame, stored: DataFrame, key: str, hot: Collection[Any]
-) -> DataFrame:
+def _after_latest_version(rows: DataFrame, stored: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """The rows that follow their key's latest stored version, with its number and hashdiff."""
     latest = stored.groupBy(key).agg(F.max(F.struct("version", "load_ts", HASHDIFF)).alias("_last"))
     return (

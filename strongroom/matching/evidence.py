@@ -7,13 +7,11 @@ A guest account with millions of versions thus costs a pair only as much as its
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.text import normal_address, normal_name, typo_variants
-from strongroom.operators.skew import hot_keys, salted_join
+from strongroom.operators.skew import HotKeys, hot_keys, salted_join
 from strongroom.session import materialize
 
 EXACT_TRAITS = ("email", "address", "first_name", "last_name", "city", "country", "created_date")
@@ -53,7 +51,7 @@ def compare_customers(pairs: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _shared_traits(profiled: DataFrame, tokens: DataFrame, hot: Collection[int]) -> DataFrame:
+def _shared_traits(profiled: DataFrame, tokens: DataFrame, hot: HotKeys) -> DataFrame:
     """For each distinct pair, the traits in which its smaller side has a token of the larger."""
     lookups = profiled.where("_tokens_a > 0 AND _tokens_b > 0").selectExpr(
         *_PAIR,

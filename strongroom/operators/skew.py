@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from strongroom import settings
 
+HotKeys = Mapping[Any, int]
+
 MAX_HOT_KEYS = 10_000
 HASH_CELLS = 8_192
 
@@ -17,7 +20,7 @@ HASH_CELLS = 8_192
 SALTS_PER_TASK = 4
 
 
-def hot_keys(rows: DataFrame, key: str, more_than: int | None = None) -> dict[Any, int]:
+def hot_keys(rows: DataFrame, key: str, more_than: int | None = None) -> HotKeys:
     """The non-null keys that have more than so many rows and stand out, with their numbers of rows.
 
     Rows are first counted per cell of the key's hash, which shuffles next to nothing, and then per
@@ -33,7 +36,7 @@ def hot_keys(rows: DataFrame, key: str, more_than: int | None = None) -> dict[An
     return largest_keys(keys.where(is_hot("_cell", crowded)), key, more_than) if crowded else {}
 
 
-def largest_keys(rows: DataFrame, key: str, more_than: int) -> dict[Any, int]:
+def largest_keys(rows: DataFrame, key: str, more_than: int) -> HotKeys:
     """The non-null keys with more than so many rows, each with its number of rows.
 
     Only the largest ``MAX_HOT_KEYS`` are named, which bounds everything derived from them.
@@ -54,18 +57,21 @@ def scatter(rows: DataFrame) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Collection[Any] | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Join rows, inner or left, with a lookup that has few rows per key and may be of any size.
 
-    The rows of hot keys are dealt to many tasks, which each get a copy of their lookup rows.
-    Adaptive execution cannot do this if the lookup was just aggregated on the key. Unless ``hot``
-    is given, the rows are read an extra time to find it.
+    The rows of hot keys are dealt to many tasks, which each get a copy of their lookup rows. The
+    keys share a fixed number of salts by their size, which bounds the copies. Unless ``hot`` is
+    given, the rows are read an extra time to find it.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    salts = F.when(is_hot(key, hot), SALTS_PER_TASK * shuffle_tasks(rows)).otherwise(1)
+    rows_per_salt = sum(hot.values()) / (SALTS_PER_TASK * shuffle_tasks(rows))
+    shares = [ceil(size / rows_per_salt) for size in hot.values()]
+    salts_of_key = F.map_from_arrays(F.lit(list(hot)), F.lit(shares))
+    salts = F.when(is_hot(key, hot), F.element_at(salts_of_key, F.col(key))).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(scatter(rows), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")

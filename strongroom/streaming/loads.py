@@ -18,7 +18,7 @@ from strongroom.sinks.merges import put_batch, stored_for, upsert
 from strongroom.sources.order_feed import bad_lines, file_tallies, parse_lines, sound_rows
 from strongroom.sources.tables import check_sources
 from strongroom.streaming.batches import batch_writer
-from strongroom.vault.deliveries import DELETE
+from strongroom.vault.deliveries import DELETE, note_positions
 from strongroom.vault.store import Vault
 
 STREAMED_ORDERS = "STREAMED_ORDERS"
@@ -88,12 +88,8 @@ def current_rows_writer(
     deletes_table = f"{table}_DELETES"
     position = [key, "change_id", "changed_at"]
 
-    def last_deletes(deletes: DataFrame) -> DataFrame:
-        return deletes.groupBy(key).agg(F.max("change_id").alias("change_id"))
-
     def load(batch: DataFrame, _: int) -> None:
-        deletes = batch.where(F.col("op") == DELETE).select(key, "change_id")
-        upsert(tables, deletes_table, deletes, key, last_deletes)
+        note_positions(tables, deletes_table, batch.where(F.col("op") == DELETE), key)
         deleted = stored_for(tables, deletes_table, batch, [key]).toDF("_key", "_deleted_at")
 
         def survivors(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from strongroom.operators.skew import hot_keys, salted_join
 from strongroom.plans import shop
 from strongroom.plans.entities import Entity
 from strongroom.session import materialize
-from strongroom.sinks.merges import append_unseen, replace_ids
+from strongroom.sinks.merges import append_unseen, replace_ids, stored_for, upsert
+from strongroom.sinks.tables import Tables
 from strongroom.sources.order_feed import bad_lines, parse_lines, sound_rows
 from strongroom.vault.store import Vault
 
@@ -59,11 +60,12 @@ def merge_changes(
     """Merge a change log into the stored copy of the entities' source, and bring them in line.
 
     Per id only the greatest ``change_id`` counts. A delete removes all the id's rows; any other
-    ``op`` replaces them by the change's values. Applying the same log again changes nothing.
+    ``op`` replaces them by the change's values. Each id's last change is noted in
+    ``<source>_APPLIED``, so logs may overlap, repeat or come out of order.
     """
     (name,) = {entity.source for entity in entities}
-    load_ts, keyed = utc(load_ts), changes.where(F.isnotnull(id_column))
-    last_changes = materialize(greatest_per_key(keyed, [id_column], ["change_id"]))
+    load_ts, applied = utc(load_ts), f"{name}_APPLIED"
+    last_changes = materialize(_new_changes(vault.tables, applied, changes, id_column))
     ids = last_changes.select(id_column)
     survivors = last_changes.where(F.col("op") != DELETE).select(*vault.tables.read(name).columns)
     replace_ids(vault.tables, name, ids, survivors)
@@ -77,6 +79,26 @@ def merge_changes(
             vault.rebuild([entity], {name: vault.tables.read(name)}, load_ts)
 
     vault.each(bring_in_line, entities)
+    # Noted last, so that a merge which stops earlier is repeated in full.
+    note_positions(vault.tables, applied, last_changes, id_column)
+
+
+def note_positions(tables: Tables, name: str, changes: DataFrame, id_column: str) -> None:
+    """Keep in a table the greatest ``change_id`` that each id has had."""
+
+    def greatest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(id_column).agg(F.max("change_id").alias("change_id"))
+
+    upsert(tables, name, changes.select(id_column, "change_id"), id_column, greatest)
+
+
+def _new_changes(tables: Tables, applied: str, changes: DataFrame, id_column: str) -> DataFrame:
+    """The last change of each id, unless it or a later one was applied before."""
+    last = greatest_per_key(changes.where(F.isnotnull(id_column)), [id_column], ["change_id"])
+    if not tables.state(applied):
+        return last
+    positions = stored_for(tables, applied, changes, [id_column]).toDF("_id", "_applied")
+    return last.join(positions, F.expr(f"_id = {id_column} AND _applied >= change_id"), "left_anti")
 
 
 def _with_keys_replaced(vault: Vault, entity: Entity, ids: DataFrame, rows: DataFrame) -> DataFrame:

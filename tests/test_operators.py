@@ -79,7 +79,8 @@ def test_as_of_join(spark, configure, hot):
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = small_frame(spark, [*skewed_rows(4), (None, 0, "A")], "key int, time int, value string")
     lookup = spark.range(10).selectExpr("int(id) AS key", "-id AS found")
-    assert bag(salted_join(rows, lookup, "key", how, [0, 15])) == bag(rows.join(lookup, "key", how))
+    salted = salted_join(rows, lookup, "key", how, hot={0: 150, 1: 1, 15: 8})
+    assert bag(salted) == bag(rows.join(lookup, "key", how))
 
 
 def test_no_task_gets_all_rows_of_a_hot_key(spark, configure, large_plans):
