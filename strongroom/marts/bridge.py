@@ -18,7 +18,7 @@ from strongroom import settings
 from strongroom.functions.hashing import hash_columns, zero_key
 from strongroom.functions.times import timestamp
 from strongroom.operators.frames import small_frame, union_all
-from strongroom.operators.skew import largest_keys, shuffle_tasks
+from strongroom.operators.skew import largest_keys, salted_join, shuffle_tasks
 from strongroom.plans.entities import Entity
 from strongroom.session import materialize
 from strongroom.sinks.merges import replace_ids, stored_for
@@ -53,7 +53,7 @@ def update_bridge(
 
     def affected(link: Entity) -> DataFrame:
         stored = stored_for(tables, link.name, changed, [key]).select(*link.keys)
-        return materialize(stored.join(changed, key, "semi"))
+        return materialize(salted_join(stored, changed, key, "semi"))
 
     link_rows = dict(zip(links, vault.each(affected, links)))
     replace_ids(tables, table, changed, _bridge(vault, changed, link_rows))

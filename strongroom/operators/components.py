@@ -4,8 +4,7 @@ In each pass every node takes the name of its neighbour, or itself, with the lea
 with one name merge, and finished components drop out. A pass removes a constant share of the
 nodes whatever the graph's shape, so a chain of any length needs only logarithmically many.
 
-Every pass is written to the shared folder. Joins therefore read plain tables of known size:
-Spark broadcasts a side only if it is small, and otherwise splits the partition of a hot node.
+Every pass is written to the shared folder, which cuts the lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom import settings
+from strongroom.operators.skew import HotKeys, hot_keys, salted_join
 from strongroom.session import materialize
 
 
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = _label_remainder(edges)
     for names in reversed(passes):
-        labels = materialize(_rename(names, "component", labels))
+        labels = materialize(_rename(names, "component", labels, hot_keys(names, "component")))
     return labels
 
 
@@ -47,14 +47,15 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
-    renamed = _rename(_rename(edges, "a", names), "b", names)
+    hot = hot_keys(edges.selectExpr("explode(array(a, b)) AS node"), "node")
+    renamed = _rename(_rename(edges, "a", names, hot), "b", names, hot)
     return renamed.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, names: DataFrame, hot: HotKeys) -> DataFrame:
     """Replace the nodes in a column by their new names, where they have one."""
     lookup = names.selectExpr(f"node AS {column}", "component AS _name")
-    joined = rows.join(lookup, column, "left")
+    joined = salted_join(rows, lookup, column, "left", hot)
     return joined.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)
 
 

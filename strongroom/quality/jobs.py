@@ -42,6 +42,7 @@ def source_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The results of a not-null test on every business key in the sources.
 
     Loads drop such rows, so only this test, and not the one on the vault, shows how many there are.
+    :func:`strongroom.quality.checks.failing_rows` retrieves those of one test.
     """
     return checks.source_key_tests(read_folder(spark, folder, shop.SOURCES), shop.ENTITIES)
 

@@ -96,9 +96,10 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, configure, large_plans):
     assert busiest_task(as_of_join(rows, states, "key", "time", ["since"], hot)) < 0.15
 
 
-@pytest.mark.parametrize("remaining_edges", [0, 10_000])
-def test_components_of_chains_stars_and_loops(spark, configure, remaining_edges):
+@pytest.mark.parametrize("remaining_edges, hot_from", [(0, 10_000), (10_000, 10_000), (100, 10)])
+def test_components_of_chains_stars_and_loops(spark, configure, remaining_edges, hot_from):
     configure(settings.REMAINING_EDGES.name, remaining_edges)
+    configure(settings.HOT_KEY_ROWS.name, hot_from)
     chain = Random(5).sample(range(-500, 500), 300)
     star = list(range(1_000, 1_050))
     edges = [*zip(chain, chain[1:]), *((star[7], leaf) for leaf in star), (2**62, 2**62)]
