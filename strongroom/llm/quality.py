@@ -18,6 +18,7 @@ MIN_WORDS = 10
 MAX_REPEATED_WORDS_PERCENT = 20
 MAX_SYMBOLS_PER_100_WORDS = 20
 MAX_DUPLICATE_LINES_PERCENT = 50
+MAX_DOUBLED_WORDS_PERCENT = 35
 MAX_CAPITALS_PERCENT = 40
 MIN_LETTERS_PERCENT = 50
 MEAN_WORD_LENGTHS = (2, 15)
@@ -47,6 +48,11 @@ def _repeats_lines(text: Column, words: Column) -> Column:
     return let(measures.filled_lines(text), repeat)
 
 
+def _stutters(text: Column, words: Column) -> Column:
+    doubled = F.filter(words, lambda word, i: word == F.get(words, i - 1))
+    return _exceeds(F.size(doubled), MAX_DOUBLED_WORDS_PERCENT, F.size(words))
+
+
 def _shouts(text: Column, words: Column) -> Column:
     return _exceeds(measures.occurrences(text, r"\p{Lu}"), MAX_CAPITALS_PERCENT, F.length(text))
 
@@ -67,6 +73,7 @@ BASE_RULES = (Rule("too_short", _too_short), Rule("repeats_phrases", _repeats_ph
 PROSE_RULES = (
     Rule("many_symbols", _many_symbols),
     Rule("repeats_lines", _repeats_lines),
+    Rule("stutters", _stutters),
     Rule("shouts", _shouts),
     Rule("few_letters", _few_letters),
     Rule("odd_word_length", _odd_word_length),
