@@ -1,16 +1,29 @@
-"""Join a corpus with a table that is usually small, but need not be."""
+"""Join a corpus with a table of any size, even if a third of the corpus has one key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.skew import salted_join
+from strongroom.operators.skew import HotKeys, hot_keys, salted_join
 from strongroom.settings import Setting
 
 # A lookup of at most this many entries, of some dozen bytes each, is broadcast.
 BROADCAST_ENTRIES = Setting("spark.strongroom.llm.broadcastEntries", 500_000)
 
+# Documents are far larger than other rows, so far fewer of them make a key hot.
+HOT_KEY_DOCUMENTS = Setting("spark.strongroom.llm.hotKeyDocuments", 500)
+
+
+def common_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The keys that too many documents share for one task, each with their number."""
+    return hot_keys(rows, key, HOT_KEY_DOCUMENTS.get(rows.sparkSession))
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Join, inner or left, with the rows of common keys dealt over many tasks."""
+    return salted_join(rows, lookup, key, how, common_keys(rows, key))
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str, entries: int) -> DataFrame:
     """Join, inner or left, with a lookup that was counted to have at most so many entries.
@@ -20,4 +33,4 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str, entries:
     """
     if entries <= BROADCAST_ENTRIES.get(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how)
+    return spread_join(rows, lookup, key, how)

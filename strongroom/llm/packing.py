@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.skew import hot_keys, is_hot
+from strongroom.llm.lookups import common_keys
+from strongroom.operators.skew import is_hot
 from strongroom.session import materialize
 
 CAPACITY = 4_096
@@ -82,7 +83,7 @@ def place_pieces(
         return pa.table({"number": shard["number"], "sequence_id": ids, "offset": offsets})
 
     # Rows that share an id in great numbers are dealt one by one.
-    dealt_by = F.when(is_hot("lot", hot_keys(numbered, "lot")), F.xxhash64("number"))
+    dealt_by = F.when(is_hot("lot", common_keys(numbered, "lot")), F.xxhash64("number"))
     places = (
         numbered.select("number", "lot", "length")
         .withColumn("shard", F.pmod(dealt_by.otherwise(F.col("lot")), F.lit(shards)))

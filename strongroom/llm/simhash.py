@@ -23,8 +23,8 @@ from strongroom.llm.batches import Batches, flat_map, slices
 from strongroom.llm.bit_slices import Pairs, close_pairs
 from strongroom.llm.columns import nulls_last, whole_text
 from strongroom.llm.hamming import BITS, bit_blocks, bit_mask
+from strongroom.llm.lookups import spread_join
 from strongroom.operators.components import connected_components
-from strongroom.operators.skew import salted_join
 from strongroom.session import materialize
 
 SHINGLES_AT_ONCE = 2**15
@@ -87,8 +87,8 @@ def near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFra
         )
     )
     least = grouped.groupBy("group").agg(F.min("least_id").alias("component_id"))
-    labels = salted_join(grouped.drop("least_id"), least, "group", "inner")
-    labelled = salted_join(prints, labels, "fingerprint", "inner")
+    labels = spread_join(grouped.drop("least_id"), least, "group", "inner")
+    labelled = spread_join(prints, labels, "fingerprint", "inner")
     return labelled.select(*prints.columns, "group", "component_id")
 
 
@@ -128,7 +128,7 @@ def _tile_pairs(distinct: DataFrame, nearness: Nearness) -> DataFrame:
     shared = entries.groupBy("bucket").count().where("count > 1")
     cuts = shared.select("bucket", F.ceil(F.col("count") / nearness.tile_size).alias("tiles"))
     tiles = (
-        salted_join(entries, cuts, "bucket", "inner")
+        spread_join(entries, cuts, "bucket", "inner")
         .groupBy("bucket", "tiles", F.expr("pmod(xxhash64(fingerprint), tiles) AS tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
