@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from math import ceil
 from typing import Any
 
@@ -57,7 +57,12 @@ def scatter(rows: DataFrame) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: HotKeys | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str,
+    hot: HotKeys | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join rows, inner or left, with a lookup that has few rows per key and may be of any size.
 
@@ -67,14 +72,34 @@ def salted_join(
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, [key, *also_on], how)
     rows_per_salt = sum(hot.values()) / (SALTS_PER_TASK * shuffle_tasks(rows))
     shares = [ceil(size / rows_per_salt) for size in hot.values()]
     salts_of_key = F.map_from_arrays(F.lit(list(hot)), F.lit(shares))
     salts = F.when(is_hot(key, hot), F.element_at(salts_of_key, F.col(key))).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(scatter(rows), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [key, *also_on, "_salt"], how).drop("_salt")
+
+
+def salted_join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """:func:`salted_join` on several columns, for which their combination may be hot."""
+    rows, lookup = (side.withColumn("_keys", F.xxhash64(*keys)) for side in (rows, lookup))
+    return salted_join(rows, lookup, "_keys", how, also_on=keys).drop("_keys")
+
+
+def split_by_ids(rows: DataFrame, ids: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the ``count`` distinct ids, and all other rows.
+
+    Few ids are broadcast, and no row is then shuffled.
+    """
+    (key,) = ids.columns
+    if count <= settings.BROADCAST_KEYS.get(rows.sparkSession):
+        sides = (rows.join(F.broadcast(ids), key, how) for how in ("semi", "anti"))
+    else:
+        hot = hot_keys(rows, key)
+        sides = (salted_join(rows, ids, key, how, hot) for how in ("semi", "anti"))
+    return tuple(side.select(*rows.columns) for side in sides)
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
