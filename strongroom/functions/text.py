@@ -11,8 +11,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LONGEST_TYPED_NAME = 64
-
 
 def normal_key(column: str) -> Column:
     """A business key without padding and with a-z in upper case."""
@@ -31,11 +29,12 @@ def normal_name(column: str) -> Column:
 
 
 def typo_variants(column: str) -> Column:
-    """A name and its forms with one letter left out; empty for null.
+    """The fingerprints of a name and of its forms with one letter left out; none for null.
 
     Two names that differ by a wrong, missing, doubled or swapped letter share a variant, which
-    turns fuzzy comparison into an equality join. A text too long to be a name is its only variant.
+    turns fuzzy comparison into an equality join. Each form is hashed as soon as it is made, so a
+    name of any length needs memory in proportion to it.
     """
-    last = f"if(length({column}) BETWEEN 3 AND {LONGEST_TYPED_NAME}, length({column}), 0)"
-    without_letter = f"if(i = 0, {column}, overlay({column} PLACING '' FROM i FOR 1))"
-    return F.expr(f"array_compact(transform(sequence(0, {last}), i -> {without_letter}))")
+    without_letter = f"overlay({column} PLACING '' FROM i FOR 1)"
+    places = f"coalesce(sequence(1, length({column}) + 1), array())"
+    return F.expr(f"transform({places}, i -> xxhash64({without_letter}))")

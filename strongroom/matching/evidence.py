@@ -7,11 +7,11 @@ A guest account with millions of versions thus costs a pair only as much as its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.text import normal_address, normal_name, typo_variants
-from strongroom.operators.skew import HotKeys, hot_keys, salted_join
+from strongroom.operators.skew import HotKeys, hot_keys, is_hot, salted_join, salted_join_on
 from strongroom.session import materialize
 
 EXACT_TRAITS = ("email", "address", "first_name", "last_name", "city", "country", "created_date")
@@ -33,14 +33,15 @@ def compare_customers(pairs: DataFrame, customers: DataFrame) -> DataFrame:
     paired = salted_join(customers, ids.distinct(), "customer_id", "semi", hot)
     tokens = materialize(_tokens(paired))
     measures = F.count("*").alias("tokens"), F.bit_or("trait").alias("traits")
-    # Written, so that adaptive execution can split the joins for a customer in very many pairs.
     profiles = materialize(tokens.groupBy("customer_id").agg(*measures))
     profiled = pairs
     for side in "ab":
         named = profiles.toDF(f"customer_id_{side}", f"_tokens_{side}", f"_traits_{side}")
-        profiled = profiled.join(named, f"customer_id_{side}", "left")
+        key = f"customer_id_{side}"
+        profiled = salted_join(profiled, named, key, "left", hot_keys(pairs, key))
 
-    compared = profiled.join(_shared_traits(profiled, tokens, hot), _PAIR, "left")
+    profiled = materialize(profiled)
+    compared = salted_join_on(profiled, _shared_traits(profiled, tokens, hot), _PAIR, "left")
     return compared.fillna(0, ["_shared", "_traits_a", "_traits_b"]).selectExpr(
         *pairs.columns,
         *(f"_shared & {bit} > 0 AS same_{trait}" for trait, bit in _BITS.items()),
@@ -57,14 +58,15 @@ def _shared_traits(profiled: DataFrame, tokens: DataFrame, hot: HotKeys) -> Data
         *_PAIR,
         "if(_tokens_a <= _tokens_b, customer_id_a, customer_id_b) AS customer_id",
         "if(_tokens_a <= _tokens_b, customer_id_b, customer_id_a) AS larger_id",
+    ).distinct()
+    # A customer may have very many pairs or very many tokens; that side of the join is dealt out.
+    key, rich = "customer_id", is_hot("customer_id", hot)
+    asked = salted_join(lookups.where(~rich), tokens.where(~rich), key, "inner").unionByName(
+        salted_join(tokens.where(rich), lookups.where(rich), key, "inner", hot)
     )
-    return (
-        salted_join(tokens, lookups.distinct(), "customer_id", "inner", hot)
-        .selectExpr(*_PAIR, "larger_id AS customer_id", "trait", "token")
-        .join(tokens, ["customer_id", "trait", "token"], "semi")
-        .groupBy(*_PAIR)
-        .agg(F.bit_or("trait").alias("_shared"))
-    )
+    asked = materialize(asked.selectExpr(*_PAIR, "larger_id AS customer_id", "trait", "token"))
+    shared = salted_join_on(asked, tokens, [key, "trait", "token"], "semi")
+    return shared.groupBy(*_PAIR).agg(F.bit_or("trait").alias("_shared"))
 
 
 def _tokens(customers: DataFrame) -> DataFrame:
@@ -76,13 +78,11 @@ def _tokens(customers: DataFrame) -> DataFrame:
         *(normal_name(name).alias(name) for name in ("first_name", "last_name", "city", "country")),
         F.col("created_date").cast("string"),
     )
-    values: dict[str, Column] = {trait: F.array(trait) for trait in EXACT_TRAITS}
+    values = {t: F.when(F.isnotnull(t), F.array(F.xxhash64(t))) for t in EXACT_TRAITS}
     values |= {trait: typo_variants(name) for trait, name in FUZZY_TRAITS.items()}
     per_trait = F.map_from_arrays(F.lit([_BITS[t] for t in values]), F.array(*values.values()))
     return (
         traits.select("customer_id", F.explode(per_trait).alias("trait", "forms"))
-        .selectExpr("customer_id", "trait", "explode(forms) AS form")
-        .where("form IS NOT NULL")
-        .selectExpr("customer_id", "trait", "xxhash64(form) AS token")
+        .selectExpr("customer_id", "trait", "explode(forms) AS token")
         .distinct()
     )

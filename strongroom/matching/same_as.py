@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from strongroom.operators.components import connected_components
 from strongroom.operators.skew import hot_keys, is_hot, salted_join
 from strongroom.session import materialize
 
+log = logging.getLogger(__name__)
+
 MAX_CUSTOMERS_PER_ADDRESS = 20
 
 
@@ -24,24 +28,44 @@ def same_as_rows(
 
     An address with more than ``max_customers`` customers is a placeholder and ties nobody.
     """
-    return _link_rows(_address_edges(customers, max_customers), algorithm)
+    return _link_rows(connected_components(_address_edges(customers, max_customers)), algorithm)
 
 
 def judged_same_as_rows(scored: DataFrame, algorithm: str = DEFAULT_ALGORITHM) -> DataFrame:
     """Group the customers of scored pairs that are one person, directly or through others.
 
     Verdicts come first: a pair counts if all of its verdicts say so, and only a pair without any
-    goes by what the model predicted.
+    goes by what the model predicted. A group that would unite a rejected pair loses all of its
+    predicted ties. If confirmed ties alone still unite the pair, that is logged.
     """
-    pairs = scored.groupBy(
+    judged = scored.groupBy(
         F.least("customer_id_a", "customer_id_b").alias("a"),
         F.greatest("customer_id_a", "customer_id_b").alias("b"),
-    ).agg(F.coalesce(F.every("same_person"), F.every("predicted")).alias("is_same"))
-    return _link_rows(pairs.where("is_same AND a != b"), algorithm)
+    ).agg(F.every("same_person").alias("verdict"), F.every("predicted").alias("predicted"))
+    pairs = materialize(judged.where("a != b"))
+    ties, rejected = pairs.where("coalesce(verdict, predicted)"), pairs.where("NOT verdict")
+    members = connected_components(ties)
+    disputed = _groups_uniting(rejected, members)
+    if not disputed.isEmpty():
+        predicted = _with_group(ties.where("verdict IS NULL"), "a", members)
+        undisputed = salted_join(predicted, disputed, "group_a", "anti").drop("group_a")
+        members = connected_components(ties.where("verdict").unionByName(undisputed))
+        if contradictions := _groups_uniting(rejected, members).count():
+            log.warning("the verdicts contradict each other in %d groups", contradictions)
+    return _link_rows(members, algorithm)
+
+
+def _with_group(pairs: DataFrame, end: str, members: DataFrame) -> DataFrame:
+    return salted_join(pairs, members.toDF(end, f"group_{end}"), end, "inner")
+
+
+def _groups_uniting(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    grouped = _with_group(_with_group(pairs, "a", members), "b", members)
+    return materialize(grouped.where("group_a = group_b").select("group_a").distinct())
 
 
-def _link_rows(edges: DataFrame, algorithm: str) -> DataFrame:
-    members = connected_components(edges).withColumnRenamed("node", "customer_id")
+def _link_rows(components: DataFrame, algorithm: str) -> DataFrame:
+    members = components.withColumnRenamed("node", "customer_id")
     groups = members.groupBy("component").agg(
         F.min("customer_id").alias("master_customer_id"), F.count("*").alias("group_size")
     )
