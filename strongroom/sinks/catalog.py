@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Mapping
 
@@ -22,7 +23,7 @@ class Schema:
         self.location = location
 
     def create(self) -> None:
-        location = _quoted(self.location)
+        location = quoted(self.location)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.name}` LOCATION {location}")
 
     def qualified(self, table: str) -> str:
@@ -37,34 +38,45 @@ class Schema:
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
         return sorted(table.tableName.upper() for table in listed if not table.isTemporary)
 
-    def check_owned(self, table: str) -> str | None:
-        """Refuse another owner's table. Returns the definition of an own one, None if missing."""
+    def check_owned(self, table: str) -> dict[str, str]:
+        """Refuse another owner's table. Returns the properties of an own one, none if missing."""
         if not self.has(table):
-            return None
+            return {}
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
         if _DEFINITION_PROPERTY not in properties:
             raise ValueError(f"{self.name}.{table} exists and was not created by this library")
-        return properties[_DEFINITION_PROPERTY]
+        return properties
 
-    def point_table(self, table: str, definition: str, folder: str) -> bool:
-        """Switch a table over to a folder. Returns whether it had to be created for that."""
-        name, location = self.qualified(table), _quoted(folder)
+    def point_table(self, table: str, definition: str, folder: str) -> dict[str, str]:
+        """Switch a table over to a folder. Returns its properties, none if it had to be created."""
+        name, location = self.qualified(table), quoted(folder)
+        # Spark hides a property that looks like a credential, as a column's name may.
+        digest = hashlib.sha256(definition.encode()).hexdigest()
         known = self.check_owned(table)
-        if known == definition:
+        if known.get(_DEFINITION_PROPERTY) == digest:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            return False
+            return known
         if known:
             self.spark.sql(f"DROP TABLE {name}")
         self.create()
-        mark = f"TBLPROPERTIES ('{_DEFINITION_PROPERTY}' = {_quoted(definition)})"
+        mark = f"TBLPROPERTIES ('{_DEFINITION_PROPERTY}' = '{digest}')"
         self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION {location} {mark}")
-        return True
+        return {}
+
+    def set_properties(self, table: str, properties: Mapping[str, str]) -> None:
+        pairs = ", ".join(f"{quoted(name)} = {quoted(text)}" for name, text in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({pairs})")
+
+    def partitions(self, table: str) -> list[int]:
+        """The partitions that the catalog knows of a partitioned table."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        return [int(line.removeprefix(f"{PARTITION}=")) for (line,) in listed]
 
     def point_partitions(self, table: str, old: Mapping[int, str], new: Mapping[int, str]) -> None:
         """Switch a table's partitions from their old folders to the new. This can be repeated."""
         alter = f"ALTER TABLE {self.qualified(table)}"
         for number, folder in new.items() - old.items():
-            partition, location = f"PARTITION ({PARTITION}={number})", _quoted(folder)
+            partition, location = f"PARTITION ({PARTITION}={number})", quoted(folder)
             if number not in old:
                 self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION {location}")
             self.spark.sql(f"{alter} {partition} SET LOCATION {location}")
@@ -79,5 +91,6 @@ def identifier(name: str) -> str:
     return name.lower()
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """The text as a literal of Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,8 +7,9 @@ then switched over to it::
     <location>/<table>/data_<id>/part-*.parquet
     <location>/<table>/loads/0000000002.json
 
-The JSON note is written last and marks the load as finished. It also lets a new session find the
-table without a metastore. A table has one writer at a time. Nothing is deleted here;
+The JSON note marks the load as finished, and lets a new session find the table without a
+metastore. The catalog follows the note; if a stop comes between them, :meth:`Tables.catch_up`
+completes the switch. A table has one writer at a time. Nothing is deleted here;
 :meth:`Tables.unused_folders` lists what a retention job may remove.
 """
 
@@ -24,9 +25,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from strongroom.operators.frames import small_frame
 from strongroom.session import PARQUET_OPTIONS, unique_name
-from strongroom.sinks.catalog import IDENTIFIER, PARTITION, Schema, identifier
+from strongroom.sinks.catalog import IDENTIFIER, PARTITION, Schema, identifier, quoted
 from strongroom.sinks.files import Files
 
+# Properties of a load that the catalog shows too: comments on the table and on its columns, and
+# the system that its rows come from.
+COMMENT, COLUMN_COMMENTS, SOURCE_SYSTEM = "comment", "column_comments", "source_system"
+
+_LOAD_PROPERTY = "strongroom.load"
+
 
 class MissingTableError(LookupError):
     """No finished load of the table exists."""
@@ -61,12 +68,14 @@ class TableState:
     @property
     def definition(self) -> str:
         """What ``CREATE TABLE`` needs besides a name and a location."""
-        text = f"({self.ddl}) USING parquet"
+        comments = self.properties.get(COLUMN_COMMENTS, {})
+        columns = (f"`{c}` {kind}{_comment(comments.get(c))}" for c, kind in self.columns.items())
+        text = f"({', '.join(columns)}) USING parquet{_comment(self.properties.get(COMMENT))}"
         if self.partitions is not None:
             text += f" PARTITIONED BY ({PARTITION} bigint)"
         if self.buckets:
-            columns = ", ".join(f"`{name}`" for name in self.bucket_by)
-            text += f" CLUSTERED BY ({columns}) INTO {self.buckets} BUCKETS"
+            keys = ", ".join(f"`{name}`" for name in self.bucket_by)
+            text += f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS"
         return text
 
     def followed_by(self, properties: Mapping[str, Any] | None, **changes: Any) -> TableState:
@@ -154,7 +163,7 @@ class Tables:
             self.schema.create()
             draft = self.schema.qualified(unique_name("draft"))
             writer = _writer(rows.repartition(buckets, *bucket_by))
-            writer.bucketBy(buckets, *bucket_by).saveAsTable(draft, path=path)
+            writer.bucketBy(buckets, *bucket_by).sortBy(*bucket_by).saveAsTable(draft, path=path)
             self.spark.sql(f"DROP TABLE {draft}")
         else:
             _writer(rows).save(path)
@@ -210,14 +219,24 @@ class Tables:
         self._point_catalog(name, None, self._require(name))
         return self.schema.qualified(name)
 
+    def catch_up(self, name: str) -> None:
+        """Complete the switch of a table whose writer stopped before the catalog had followed."""
+        shown = self.schema.check_owned(name).get(_LOAD_PROPERTY, "")
+        if shown.startswith(f"{self._root(name)}#") and shown != self._label(name, self.state(name)):
+            self.register(name)
+
     def unused_folders(self, name: str) -> list[str]:
-        """Data folders that the table does not use: earlier contents and unfinished loads.
+        """Earlier contents, replaced partitions and unfinished loads, which not even SQL uses.
 
         They can be removed once no reader or writer that started earlier is still running.
         """
         state, root = self._require(name), self._root(name)
-        used = {state.folder, *(state.partitions or {}).values()}
-        return [f"{root}/{f}" for f in self.files.names(root, "data_*") if f not in used]
+        self.catch_up(name)
+        used, live = {state.folder, *(state.partitions or {}).values()}, self._folders(name, state)
+        unused = {f"{root}/{f}" for f in self.files.names(root, "data_*") if f not in used}
+        for path in (f"{root}/{folder}" for folder in used):
+            unused |= {f"{path}/{child}" for child in self.files.names(path, f"{PARTITION}=*")}
+        return sorted(unused.difference(live))
 
     def _root(self, name: str) -> str:
         return f"{self.location}/{identifier(name)}"
@@ -249,14 +268,29 @@ class Tables:
         return {child.removeprefix(f"{PARTITION}="): folder for child in written}
 
     def _finish(self, name: str, before: TableState | None, after: TableState) -> None:
-        self._point_catalog(name, before, after)
         self.files.add_note(self.notes_folder(name), after.number, asdict(after))
+        self._point_catalog(name, before, after)
 
     def _point_catalog(self, name: str, before: TableState | None, after: TableState) -> None:
-        folder = f"{self._root(name)}/{after.folder}"
-        created = self.schema.point_table(name, after.definition, folder)
-        old = self._partition_folders(name, before) if before and not created else {}
-        self.schema.point_partitions(name, old, self._partition_folders(name, after))
+        """Switch the catalog over, and lastly record there which load it shows."""
+        shown = self.schema.point_table(name, after.definition, f"{self._root(name)}/{after.folder}")
+        if after.partitions is not None:
+            if before and shown.get(_LOAD_PROPERTY) == self._label(name, before):
+                old = self._partition_folders(name, before)
+            else:
+                old = dict.fromkeys(self.schema.partitions(name), "")
+            self.schema.point_partitions(name, old, self._partition_folders(name, after))
+        origin = after.properties.get(SOURCE_SYSTEM, "")
+        self.schema.set_properties(
+            name, {_LOAD_PROPERTY: self._label(name, after), SOURCE_SYSTEM: origin}
+        )
+
+    def _label(self, name: str, state: TableState) -> str:
+        return f"{self._root(name)}#{state.number}"
+
+
+def _comment(text: str | None) -> str:
+    return f" COMMENT {quoted(text)}" if text else ""
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
