@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from strongroom.functions.times import parse_lag
@@ -42,6 +42,8 @@ class Entity:
         not_null: The columns with a declared not-null test.
         target_lag: How far the table may fall behind its source.
         description: What the table holds, shown in the catalog.
+        column_descriptions: Pairs of a column and what it holds, or a mapping of them.
+        source_system: The system that delivers the source.
     """
 
     name: str
@@ -59,8 +61,12 @@ class Entity:
     not_null: tuple[str, ...] = ()
     target_lag: str = DEFAULT_TARGET_LAG
     description: str = ""
+    column_descriptions: tuple[tuple[str, str], ...] = ()
+    source_system: str = ""
 
     def __post_init__(self) -> None:
+        described = {name.lower(): text for name, text in dict(self.column_descriptions).items()}
+        object.__setattr__(self, "column_descriptions", sorted(described.items()))
         for field, value in vars(self).items():
             if isinstance(value, list):
                 object.__setattr__(self, field, tuple(value))
@@ -87,6 +93,8 @@ class Entity:
             return f"repeated columns: {repeated}"
         if unknown := [name for name in self.not_null if name not in columns]:
             return f"not-null tests on unknown columns: {unknown}"
+        if unknown := [name for name, _ in self.column_descriptions if name not in columns]:
+            return f"descriptions of unknown columns: {unknown}"
         return None
 
     @property
@@ -189,6 +197,16 @@ def satellite(
     return _declare(SATELLITE, name, source or parent.source, parent.keys, {**inherited, **options})
 
 
+def with_placeholder_documentation(entity: Entity, source_system: str = "UNKNOWN") -> Entity:
+    """The entity with a stock description of itself and of each copied column, to be edited."""
+    return replace(
+        entity,
+        description=f"{entity.kind.capitalize()} for {entity.name}",
+        column_descriptions={name: f"{name.upper()} column" for name in entity.attributes},
+        source_system=source_system,
+    )
+
+
 def select(
     entities: Iterable[Entity], names: Sequence[str] = (), tags: Sequence[str] = ()
 ) -> list[Entity]:

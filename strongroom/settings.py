@@ -30,11 +30,14 @@ BRIDGE_TILE_ROWS = Setting("spark.strongroom.bridgeTileRows", 1_000)
 # A stored table beyond this size is filtered by a load's keys before it is shuffled.
 LARGE_TABLE_BYTES = Setting("spark.strongroom.largeTableBytes", 256 * 2**20)
 
-# For that filter, a load of at most this many rows is broadcast, with 8 bytes for each key.
+# A load's keys are broadcast, for that filter or for a merge, if they are at most so many.
 BROADCAST_KEYS = Setting("spark.strongroom.broadcastKeys", 2_000_000)
 
-# Upserted tables keep this many neighbouring ids in one partition. Fixed when a table is created.
-IDS_PER_PARTITION = Setting("spark.strongroom.idsPerPartition", 2**26)
+# Appended tables get about one bucket for so many bytes.
+BUCKET_BYTES = Setting("spark.strongroom.bucketBytes", 128 * 2**20)
+
+# Merged tables start with at most about so many ids in a partition, and small ones with fewer.
+IDS_PER_PARTITION = Setting("spark.strongroom.idsPerPartition", 2**21)
 
 # Graph contraction goes on until no more than this many edges are left.
 REMAINING_EDGES = Setting("spark.strongroom.remainingEdges", 200_000)

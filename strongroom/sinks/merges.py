@@ -6,22 +6,32 @@ effect. That is what makes batch reruns and replayed micro-batches safe.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from math import ceil, log2
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from strongroom import settings
-from strongroom.operators.skew import salted_join
+from strongroom.operators.skew import shuffle_tasks, split_by_ids
+from strongroom.session import materialize
 from strongroom.sinks.catalog import PARTITION
 from strongroom.sinks.tables import Tables
 
-MAX_PARTITIONS = 4096
-HASH_PARTITIONS = 32
+MIN_BUCKETS, MAX_BUCKETS = 4, 2**16
+MIN_PARTITIONS, MAX_PARTITIONS = 8, 4096
+MIN_IDS_PER_PARTITION = 256
 
-# Up to this many partitions, a file per task and partition costs less than another shuffle.
-FEW_PARTITIONS = 4
+# A table gets new buckets once it needs this many times as many as it has.
+BUCKET_GROWTH = 8
+
+# Every merge adds a file to its partitions. Beyond so many, they are gathered again.
+FILES_PER_PARTITION = 32
+
+# So many batches are folded into one partition, so many of those again, and so on.
+BATCHES_PER_FOLD = 32
 
 
 def stored_for(tables: Tables, name: str, load: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,7 +39,7 @@ def stored_for(tables: Tables, name: str, load: DataFrame, keys: Sequence[str])
 
     A large table is cut down while it is scanned. Numeric keys rise with time, so the load's range
     of them skips most files of earlier loads. And if the load is counted to be small, fingerprints
-    of its keys are broadcast, so that hardly any stored rows are left to be shuffled.
+    of its keys are broadcast, so that hardly any stored rows are left to be joined.
     """
     spark, stored, key = tables.spark, tables.read_for_join(name), keys[0]
     if not tables.is_larger(name, settings.LARGE_TABLE_BYTES.get(spark)):
@@ -44,26 +54,77 @@ def stored_for(tables: Tables, name: str, load: DataFrame, keys: Sequence[str])
     return stored.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_fingerprint"), "left_semi")
 
 
-def append_unseen(tables: Tables, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+def unseen_rows(tables: Tables, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, distinct in ``keys``, that the table lacks.
+
+    The rows are dealt into the table's buckets, if it has any, so that no stored row is shuffled.
+    """
+    if tables.is_larger(name, settings.LARGE_TABLE_BYTES.get(tables.spark)):
+        rows = materialize(rows)
+    stored, state = stored_for(tables, name, rows, keys), tables.state(name)
+    if state.buckets:
+        rows = rows.repartition(state.buckets, *state.bucket_by)
+    return rows.join(stored, list(keys), "left_anti")
+
+
+def append_unseen(
+    tables: Tables,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    properties: Mapping[str, Any] | None = None,
+) -> None:
     """Append the rows, distinct in ``keys``, that the table lacks; create it if missing."""
     if tables.state(name):
-        stored = stored_for(tables, name, rows, keys)
-        tables.append(name, rows.join(stored, list(keys), "left_anti"))
+        fit_buckets(tables, name, keys)
+        tables.append(name, unseen_rows(tables, name, rows, keys), properties)
     else:
-        tables.replace(name, rows)
+        tables.replace(name, rows, properties, keys, first_buckets(rows))
 
 
-def put_batch(tables: Tables, name: str, rows: DataFrame, number: int) -> None:
+def first_buckets(rows: DataFrame) -> int:
+    """The buckets for a new table of these rows, by the size that Spark expects of them."""
+    expected = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    # Where Spark cannot tell, it expects the worst.
+    buckets = min(expected / settings.BUCKET_BYTES.get(rows.sparkSession), shuffle_tasks(rows))
+    return _round_buckets(buckets)
+
+
+def fit_buckets(tables: Tables, name: str, keys: Sequence[str]) -> None:
+    """Rewrite a table that has no buckets yet or has outgrown them.
+
+    Each rewrite is several times the one before, so all together cost little more than the last.
+    """
+    state = tables.state(name)
+    needed = _round_buckets(tables.size(name) / settings.BUCKET_BYTES.get(tables.spark))
+    if needed >= state.buckets * BUCKET_GROWTH:
+        properties = {**state.properties, "action": "bucketed"}
+        tables.replace(name, tables.read(name), properties, keys, needed)
+
+
+def put_batch(
+    tables: Tables,
+    name: str,
+    rows: DataFrame,
+    number: int,
+    properties: Mapping[str, Any] | None = None,
+) -> None:
     """Store a numbered batch as a partition of its own, whole or not at all.
 
     This is for rows that may repeat and so cannot be compared with the table. Storing the latest
-    batch again replaces it.
+    batch again replaces it. Earlier batches are folded, so the partitions stay few.
     """
     state = tables.state(name)
     if state and state.properties["last_batch"] > number:
         raise ValueError(f"{name} is already past batch {number}; has saved progress been lost?")
-    numbered = rows.withColumn(PARTITION, F.lit(number))
-    tables.replace_partitions(name, numbered, [number], {"last_batch": number})
+    numbered, first, span = rows.withColumn(PARTITION, F.lit(number)), number, BATCHES_PER_FOLD
+    while state and number and number % span == 0:
+        first, span = number - span, span * BATCHES_PER_FOLD
+    if first < number:
+        folded = tables.read(name, range(first, number)).withColumn(PARTITION, F.lit(first))
+        numbered = numbered.unionByName(folded)
+    properties = {**(properties or {}), "last_batch": number}
+    tables.replace_partitions(name, numbered, range(first, number + 1), properties)
 
 
 def next_batch(tables: Tables, name: str) -> int:
@@ -79,60 +140,98 @@ def upsert(
     id_column: str,
     combine: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Merge a load into a table that is partitioned by its ids, creating it if missing.
+    """Merge a load without null ids into a table that is partitioned by them.
 
-    ``combine`` gets stored and loaded rows together and returns those to keep, such as the least
-    or greatest of each id. Partitions without a loaded id are neither read nor written.
+    ``combine`` gets the stored and loaded rows of the load's ids together and returns those to
+    keep, such as the least or greatest of each id.
     """
 
     def merged(stored: DataFrame | None) -> DataFrame:
         return combine(load if stored is None else stored.select(*load.columns).unionByName(load))
 
-    _rewrite_partitions(tables, name, load.select(id_column), merged)
+    renew_ids(tables, name, load.select(id_column), merged)
 
 
 def replace_ids(tables: Tables, name: str, ids: DataFrame, rows: DataFrame) -> None:
-    """Delete all rows of the ids from a table like that of :func:`upsert`, and insert ``rows``.
+    """Delete all rows of the ids, a frame of one column, and insert ``rows``, which has no others."""
+    renew_ids(tables, name, ids, lambda stored: rows)
+
 
-    ``ids`` has just the id column, with each id once, and ``rows`` has no other ids.
+def renew_ids(
+    tables: Tables,
+    name: str,
+    ids: DataFrame,
+    renew: Callable[[DataFrame | None], DataFrame],
+    properties: Mapping[str, Any] | None = None,
+) -> None:
+    """Replace the rows of the ids by what ``renew`` makes of them; it gets None for a new table.
+
+    Partitions without one of the ids are neither read nor written. In the others, the rows of other
+    ids are copied as they are, without a shuffle if the ids are few enough to be broadcast.
     """
+    if not tables.state(name):
+        _store_partitioned(tables, name, renew(None), ids, properties or {})
+        return
+    partition_by_id(tables, name, ids.columns[0])
+    ids, partition = ids.distinct(), F.expr(tables.state(name).properties["partitioning"])
+    # The rule has at most MAX_PARTITIONS values.
+    touched = dict(ids.groupBy(partition).count().collect())
+    if not touched:
+        if properties:
+            tables.set_properties(name, properties)
+        return
+    stored = tables.read(name, touched)
+    known, others = split_by_ids(stored, ids, sum(touched.values()))
+    renewed, others = (rows.withColumn(PARTITION, partition) for rows in (renew(known), others))
+    if len(stored.inputFiles()) > FILES_PER_PARTITION * len(touched):
+        rows = _gathered(others.unionByName(renewed))
+    else:
+        rows = others.unionByName(_gathered(renewed))
+    tables.replace_partitions(name, rows, touched, properties)
 
-    def merged(stored: DataFrame | None) -> DataFrame:
-        if stored is None:
-            return rows
-        return salted_join(stored, ids, ids.columns[0], "left_anti").unionByName(rows)
 
-    _rewrite_partitions(tables, name, ids, merged)
+def partition_by_id(tables: Tables, name: str, id_column: str) -> None:
+    """Lay a stored table out for :func:`renew_ids`, unless it is."""
+    state = tables.state(name)
+    if state.partitions is None:
+        rows, properties = tables.read(name), {**state.properties, "action": "partitioned"}
+        _store_partitioned(tables, name, rows, rows.select(id_column), properties)
 
 
-def _rewrite_partitions(
-    tables: Tables, name: str, ids: DataFrame, merged: Callable[[DataFrame | None], DataFrame]
+def _store_partitioned(
+    tables: Tables, name: str, rows: DataFrame, ids: DataFrame, properties: Mapping[str, Any]
 ) -> None:
-    """Replace the partitions that hold the ids by what ``merged`` makes of their rows."""
-    state = tables.state(name)
-    rule = state.properties["partitioning"] if state else _partitioning(ids)
-    # The rule has at most MAX_PARTITIONS values.
-    touched = {partition for (partition,) in ids.selectExpr(rule).distinct().collect()}
-    if state and not touched:
-        return
-    rows = merged(tables.read(name, touched) if state else None).withColumn(PARTITION, F.expr(rule))
-    if len(touched) > FEW_PARTITIONS:
-        # Unlike a repartition, a rebalance splits a partition that is too large for one task.
-        rows = rows.hint("rebalance", PARTITION)
-    tables.replace_partitions(name, rows, touched, {"partitioning": rule})
+    rule = _partitioning(ids)
+    rows = _gathered(rows.withColumn(PARTITION, F.expr(rule)))
+    tables.replace(name, rows, {**properties, "partitioning": rule})
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Unlike a repartition, a rebalance splits a partition that is too large for one task."""
+    return rows.hint("rebalance", PARTITION)
 
 
 def _partitioning(ids: DataFrame) -> str:
-    """SQL for an id's partition.
+    """SQL for an id's partition, fitted to the ids that a table starts with.
 
-    Numbers rise with time, so with neighbours kept together a load touches few partitions. Other
-    ids have no such order and are spread by their hash.
+    Numbers rise with time, so with neighbours kept together a load touches few partitions, and a
+    growing table gets more of the same size. Other ids have no order and are spread by their hash.
     """
-    (column,) = ids.columns
-    if _is_number(ids, column):
-        width = settings.IDS_PER_PARTITION.get(ids.sparkSession)
-        return f"zeroifnull(pmod(`{column}` div {width}, {MAX_PARTITIONS}))"
-    return f"pmod(xxhash64(`{column}`), {HASH_PARTITIONS})"
+    (column,), spark = ids.columns, ids.sparkSession
+    quartiles = F.percentile_approx(column, [0.25, 0.75]) if _is_number(ids, column) else F.lit(None)
+    count, middle = ids.agg(F.approx_count_distinct(column), quartiles).first()
+    wanted = ceil(count / settings.IDS_PER_PARTITION.get(spark))
+    partitions = min(max(wanted, MIN_PARTITIONS), MAX_PARTITIONS)
+    if not _is_number(ids, column):
+        return f"pmod(xxhash64(`{column}`), {partitions})"
+    low, high = middle or (0, 0)
+    least = min(MIN_IDS_PER_PARTITION, settings.IDS_PER_PARTITION.get(spark))
+    width = max(2 * (high - low) // partitions, least)
+    return f"zeroifnull(pmod(`{column}` div {width}, {MAX_PARTITIONS}))"
+
+
+def _round_buckets(buckets: float) -> int:
+    return min(2 ** ceil(log2(max(buckets, MIN_BUCKETS))), MAX_BUCKETS)
 
 
 def _is_number(rows: DataFrame, column: str) -> bool:

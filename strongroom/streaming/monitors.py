@@ -65,6 +65,7 @@ def late_hub_writer(
 
     A key's first landing only ever moves earlier, so a link row that was in time once stays so.
     Only the flagged links need remembering, besides each key's first landing in ``<table>_KEYS``.
+    A batch revises only the flags of its own keys.
     """
     tables, key = vault.tables, hub.key
     keys_table, key_landed_at = f"{table}_KEYS", f"{key.removesuffix('_id')}_landed_at"
@@ -86,13 +87,15 @@ def late_hub_writer(
         landings = batch.where("linked_at IS NULL").select(key, key_landed_at)
         upsert(tables, keys_table, landings, key, first_landings)
 
-        links = batch.where("linked_at IS NOT NULL").select(*link.keys, "linked_at")
-        if tables.state(table):
-            links = links.unionByName(tables.read(table).select(*links.columns))
-        landed = stored_for(tables, keys_table, links, [key])
-        firsts = links.groupBy(*link.keys).agg(F.min("linked_at").alias("linked_at"))
-        timed = salted_join(firsts, landed, key, "left", hot_keys(links, key))
-        flagged = timed.select(hash_key, *link.keys, "linked_at", key_landed_at, status)
-        tables.replace(table, flagged.where("status IS NOT NULL"))
+        landed = stored_for(tables, keys_table, batch, [key])
+
+        def flags(rows: DataFrame) -> DataFrame:
+            links = rows.where("linked_at IS NOT NULL")
+            firsts = links.groupBy(*link.keys).agg(F.min("linked_at").alias("linked_at"))
+            timed = salted_join(firsts, landed, key, "left", hot_keys(links, key))
+            flagged = timed.select(hash_key, *link.keys, "linked_at", key_landed_at, status)
+            return flagged.where("status IS NOT NULL")
+
+        upsert(tables, table, batch, key, flags)
 
     return batch_writer(vault, table.lower(), arrivals, load)

@@ -8,46 +8,67 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.hashing import hash_columns
 from strongroom.functions.times import utc
 from strongroom.operators.dedup import greatest_per_key
 from strongroom.operators.entity_rows import build_rows
-from strongroom.operators.skew import hot_keys, salted_join
 from strongroom.plans import shop
 from strongroom.plans.entities import Entity
 from strongroom.session import materialize
-from strongroom.sinks.merges import append_unseen, replace_ids, stored_for, upsert
+from strongroom.sinks.merges import (
+    append_unseen,
+    partition_by_id,
+    put_batch,
+    replace_ids,
+    stored_for,
+    unseen_rows,
+    upsert,
+)
 from strongroom.sinks.tables import Tables
 from strongroom.sources.order_feed import bad_lines, parse_lines, sound_rows
 from strongroom.vault.store import Vault
 
 FEED_ORDERS = "FEED_ORDERS"
 FEED_QUARANTINE = "FEED_QUARANTINE"
+FEED_LINES = "FEED_LINES"
+LINE_KEY = ("line_id", "file_name")
 DELETE = "D"
 
 
 def ingest_feed(vault: Vault, lines: DataFrame) -> DataFrame:
     """Type the lines of order files; store the sound ones and quarantine the bad ones.
 
-    Both tables are replaced, so a second run doubles nothing. Returns every line with its status.
+    Lines are known by file and id, so a further delivery adds to both tables and a second run
+    doubles nothing. Returns every given line with its status.
     """
-    parsed = materialize(parse_lines(lines))
-    routed = {FEED_ORDERS: sound_rows(parsed), FEED_QUARANTINE: bad_lines(parsed)}
-    vault.each(lambda name: vault.tables.replace(name, routed[name]), routed)
+    tables, parsed = vault.tables, materialize(parse_lines(lines))
+    unseen, batch = parsed, 0
+    if state := tables.state(FEED_LINES):
+        unseen = materialize(unseen_rows(tables, FEED_LINES, parsed, LINE_KEY))
+        batch = state.properties["batches"]
+    put_batch(tables, FEED_ORDERS, sound_rows(unseen), batch)
+    append_unseen(tables, FEED_QUARANTINE, bad_lines(unseen), LINE_KEY)
+    # Noted last, so that a delivery which stops earlier replaces its own batch when it is repeated.
+    append_unseen(tables, FEED_LINES, unseen.select(*LINE_KEY), LINE_KEY, {"batches": batch + 1})
     return parsed
 
 
 def load_feed(vault: Vault, lines: DataFrame, load_ts: datetime | None = None) -> None:
     """Append to the order entities what the sound lines bring, and quarantine new bad lines."""
     parsed = materialize(parse_lines(lines))
-    append_unseen(vault.tables, FEED_QUARANTINE, bad_lines(parsed), ["file_name", "line_id"])
+    append_unseen(vault.tables, FEED_QUARANTINE, bad_lines(parsed), LINE_KEY)
     vault.append(shop.ORDER_ENTITIES, {shop.ORDERS: sound_rows(parsed)}, load_ts)
 
 
 def copy_source(vault: Vault, name: str, source: DataFrame, id_column: str) -> None:
-    """Store a copy of a source for :func:`merge_changes` to keep current, unless there is one."""
-    if not vault.tables.state(name):
-        replace_ids(vault.tables, name, source.select(id_column), source)
+    """Store a copy of a source for :func:`merge_changes` to keep current, unless there is one.
+
+    The copy and the stored entities of its ids are partitioned, so that merges can skip most of them.
+    """
+    tables = vault.tables
+    if not tables.state(name):
+        replace_ids(tables, name, source.select(id_column), source)
+    own = [e for e in vault.entities() if (e.sources, e.keys) == ((name,), (id_column,))]
+    vault.each(lambda entity: partition_by_id(tables, entity.name, entity.hash_key), own)
 
 
 def merge_changes(
@@ -74,7 +95,7 @@ def merge_changes(
         follows_ids = entity.keys == (id_column,) and not entity.further_sources
         if follows_ids and vault.is_built_as(entity, vault.status(entity.name)):
             fresh = build_rows(entity, {name: survivors}, load_ts, vault.algorithm)
-            vault.store(entity, _with_keys_replaced(vault, entity, ids, fresh), load_ts)
+            vault.replace_keys(entity, ids, fresh, load_ts)
         else:
             vault.rebuild([entity], {name: vault.tables.read(name)}, load_ts)
 
@@ -99,14 +120,3 @@ def _new_changes(tables: Tables, applied: str, changes: DataFrame, id_column: st
         return last
     positions = stored_for(tables, applied, changes, [id_column]).toDF("_id", "_applied")
     return last.join(positions, F.expr(f"_id = {id_column} AND _applied >= change_id"), "left_anti")
-
-
-def _with_keys_replaced(vault: Vault, entity: Entity, ids: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored entity with ``rows`` for those of the ids. Known rows keep their load time."""
-    stored, key, identity = vault.read(entity), entity.hash_key, list(entity.identity)
-    changed = ids.select(hash_columns(entity.keys, vault.algorithm).alias(key))
-    hot = hot_keys(stored, key) if entity.payload else ()
-    replaced, kept = (salted_join(stored, changed, key, how, hot) for how in ("semi", "anti"))
-    known = replaced.select(*identity, F.col(entity.time_columns[0]).alias("_loaded"))
-    times = {name: F.coalesce("_loaded", name) for name in entity.time_columns}
-    return kept.unionByName(rows.join(known, identity, "left").withColumns(times).drop("_loaded"))

@@ -9,10 +9,12 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strongroom.functions.hashing import DEFAULT_ALGORITHM, resolve_algorithm
+from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns, resolve_algorithm
 from strongroom.functions.times import utc
 from strongroom.operators.entity_rows import build_rows, hash_expressions, identifying_columns
+from strongroom.operators.skew import split_by_ids
 from strongroom.plans.entities import Entity
 from strongroom.session import (
     DEFAULT_THREADS,
@@ -22,12 +24,15 @@ from strongroom.session import (
     shared_folder,
     unique_name,
 )
-from strongroom.sinks.merges import stored_for
-from strongroom.sinks.tables import Tables
+from strongroom.sinks import merges
+from strongroom.sinks.tables import COLUMN_COMMENTS, COMMENT, SOURCE_SYSTEM, Tables
 from strongroom.sources.tables import Sources, check_sources
 
 log = logging.getLogger(__name__)
 
+# With the name of a business key, this names the table of the ids whose details were erased.
+ERASED = "ERASED_"
+
 
 class DefinitionError(ValueError):
     """A load would mix rows that were built under different definitions."""
@@ -58,9 +63,9 @@ class Vault:
         base: The first part of the schema's name.
         location: The folder of its tables; by default one in Spark's warehouse.
         algorithm: The algorithm of all hashes; by default that of the stored entities, or MD5.
-        buckets: Bucket rebuilt tables on their keys, so that appends never shuffle stored rows.
-            This costs one more shuffle per rebuild, and pays where loads are too large to
-            broadcast. By default each table keeps the buckets it has, and a new one gets none.
+        buckets: A fixed number of buckets for rebuilt tables, or 0 for none. By default a table is
+            bucketed on its keys from its first append on, by its size, so that appends never
+            shuffle stored rows.
         threads: How many entities are loaded at the same time.
     """
 
@@ -82,6 +87,7 @@ class Vault:
         location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.schema}.db"
         self.tables = Tables(spark, self.schema, location)
         self.algorithm = resolve_algorithm(algorithm or self._stored_algorithm())
+        self.each(self.tables.catch_up, self.tables.names())
 
     @classmethod
     def scratch(cls, spark: SparkSession, **options: Any) -> Vault:
@@ -166,8 +172,12 @@ class Vault:
             self._refuse_mixed_algorithms(missing)
 
         def load(entity: Entity) -> None:
-            write = self._rebuild if entity in missing else self._append
-            write(entity, sources, load_ts, details)
+            rows = build_rows(entity, sources, load_ts, self.algorithm)
+            if entity in missing:
+                buckets = merges.first_buckets(rows) if self.buckets is None else self.buckets
+                self._replace(entity, rows, buckets, load_ts, details)
+            else:
+                self._append(entity, rows, load_ts, details)
 
         self.each(load, entities)
 
@@ -175,11 +185,43 @@ class Vault:
         self, entity: Entity, rows: DataFrame, refreshed_at: datetime | None = None, **details: Any
     ) -> None:
         """Replace an entity's rows, and all that is recorded about it, by rows built elsewhere."""
-        rows, buckets = rows.select(*entity.columns), self._buckets_for(entity)
-        bucket_by = identifying_columns(entity, rows.schema) if buckets else ()
-        properties = self._properties(entity, "rebuilt", refreshed_at, details)
-        self.tables.replace(entity.name, rows, properties, bucket_by, buckets)
-        log.info("rebuilt %s.%s", self.schema, entity.name)
+        self._replace(entity, rows, self._buckets_for(entity), refreshed_at, details)
+
+    def replace_keys(
+        self, entity: Entity, keys: DataFrame, rows: DataFrame, load_ts: datetime | None = None
+    ) -> None:
+        """Put ``rows`` in the place of all rows of some business keys. Known rows keep their time.
+
+        Only the partitions that hold these keys are rewritten.
+        """
+        identity = list(entity.identity)
+        times = {name: F.coalesce("_loaded", name) for name in entity.time_columns}
+
+        def renew(stored: DataFrame) -> DataFrame:
+            known = stored.select(*identity, F.col(entity.time_columns[0]).alias("_loaded"))
+            timed = self.without_erased(entity, rows).join(known, identity, "left")
+            return timed.withColumns(times).select(*entity.columns)
+
+        hashed = keys.select(hash_columns(entity.keys, self.algorithm).alias(entity.hash_key))
+        properties = self._properties(entity, "merged", load_ts, {})
+        merges.renew_ids(self.tables, entity.name, hashed, renew, properties)
+
+    def without_erased(self, entity: Entity, rows: DataFrame) -> DataFrame:
+        """The rows, less those of a satellite that describe an erased id. Every load asks this."""
+        record = ERASED + "_".join(entity.keys)
+        if not entity.payload or not self.tables.state(record):
+            return rows
+        hashed = hash_columns(entity.keys, self.algorithm).alias(entity.hash_key)
+        erased = self.tables.read(record).select(hashed).distinct()
+        return split_by_ids(rows, erased, erased.count())[1]
+
+    def redeclare(self, entity: Entity) -> None:
+        """Give a stored entity new tags, tests, lag or documentation, and leave its rows alone."""
+        status = self.status(entity.name)
+        if not self.is_built_as(entity, status):
+            raise DefinitionError(f"{entity.name} is not stored with these rows; rebuild it")
+        properties = self._properties(entity, "altered", status.refreshed_at, {})
+        self.tables.set_properties(entity.name, properties)
 
     def rewrite(self, entity: Entity, rows: DataFrame, action: str) -> None:
         """Replace an entity's rows, but keep its buckets and all that is recorded about it."""
@@ -202,15 +244,28 @@ class Vault:
     ) -> None:
         self.store(entity, build_rows(entity, sources, load_ts, self.algorithm), load_ts, **details)
 
+    def _replace(
+        self,
+        entity: Entity,
+        rows: DataFrame,
+        buckets: int,
+        refreshed_at: datetime | None,
+        details: Mapping[str, Any],
+    ) -> None:
+        rows = self.without_erased(entity, rows.select(*entity.columns))
+        bucket_by = identifying_columns(entity, rows.schema) if buckets else ()
+        properties = self._properties(entity, "rebuilt", refreshed_at, details)
+        self.tables.replace(entity.name, rows, properties, bucket_by, buckets)
+        log.info("rebuilt %s.%s", self.schema, entity.name)
+
     def _append(
-        self, entity: Entity, sources: Sources, load_ts: datetime, details: Mapping[str, Any]
+        self, entity: Entity, rows: DataFrame, load_ts: datetime, details: Mapping[str, Any]
     ) -> None:
-        rows = build_rows(entity, sources, load_ts, self.algorithm)
-        keys = list(identifying_columns(entity, rows.schema))
+        keys = identifying_columns(entity, rows.schema)
         hashes = hash_expressions(entity, self.algorithm)
-        # Source rows name the same keys as the built ones, and are counted without a shuffle.
-        load = rows if entity.further_sources else sources[entity.source].withColumns(hashes)
-        unseen = rows.join(stored_for(self.tables, entity.name, load, keys), keys, "left_anti")
+        if self.buckets is None:
+            merges.fit_buckets(self.tables, entity.name, keys)
+        unseen = merges.unseen_rows(self.tables, entity.name, self.without_erased(entity, rows), keys)
         # Hashes that the join does not need are computed after it, for the new rows only.
         unseen = unseen.withColumns({name: hashes[name] for name in hashes if name not in keys})
         properties = self._properties(entity, "appended", load_ts, details)
@@ -226,6 +281,9 @@ class Vault:
             "algorithm": self.algorithm,
             "refreshed_at": utc(refreshed_at).isoformat(),
             "action": action,
+            COMMENT: entity.description,
+            COLUMN_COMMENTS: dict(entity.column_descriptions),
+            SOURCE_SYSTEM: entity.source_system,
         }
 
     def _stored_algorithm(self) -> str:
