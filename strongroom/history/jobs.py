@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.functions.hashing import DEFAULT_ALGORITHM
 from strongroom.history import loads, timelines
 from strongroom.plans import shop
 from strongroom.sources.tables import landed, load_windows, read_table
@@ -16,36 +17,45 @@ ORDER_VERSIONS = "SAT_ORDER_VERSIONS"
 CUSTOMER_TIMELINE = "SAT_CUSTOMER_TIMELINE"
 
 
-def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+def customer_history(
+    spark: SparkSession, folder: str, algorithm: str = DEFAULT_ALGORITHM
+) -> DataFrame:
     """Each customer's versions with start and end, keeping details that return.
 
     The plain satellite cannot say where a customer lived on some day, or that they moved back. Here
     each ``version`` is valid until the next one lands, and the last ``is_current``.
     """
     customers = read_table(spark, folder, shop.CUSTOMERS)
-    return timelines.satellite_history(customers, shop.SAT_CUSTOMER_DETAILS).drop("customer_id")
+    history = timelines.satellite_history(customers, shop.SAT_CUSTOMER_DETAILS, algorithm)
+    return history.drop("customer_id")
 
 
-def order_customer_periods(spark: SparkSession, folder: str) -> DataFrame:
+def order_customer_periods(
+    spark: SparkSession, folder: str, algorithm: str = DEFAULT_ALGORITHM
+) -> DataFrame:
     """When each order belonged to which customer.
 
     The link keeps every customer that an order ever had. These periods tell which of them counts,
     so that a moved order is not reported twice.
     """
     orders = read_table(spark, folder, shop.ORDERS)
-    return timelines.link_effectivity(orders, shop.LINK_ORDER_CUSTOMER, "order_id")
+    return timelines.link_effectivity(orders, shop.LINK_ORDER_CUSTOMER, "order_id", algorithm)
 
 
-def product_supplier_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """When each product came from which supplier."""
-    products = read_table(spark, folder, shop.PRODUCTS)
-    return timelines.link_effectivity(products, shop.LINK_PRODUCT_SUPPLIER, "product_id")
+def product_supplier_periods(
+    spark: SparkSession, folder: str, algorithm: str = DEFAULT_ALGORITHM
+) -> DataFrame:
+    """When each product came from each of its suppliers, of which it can have several at once."""
+    products, link = read_table(spark, folder, shop.PRODUCTS), shop.LINK_PRODUCT_SUPPLIER
+    return timelines.multi_active_effectivity(products, link, "product_id", algorithm)
 
 
-def product_offers(spark: SparkSession, folder: str) -> DataFrame:
+def product_offers(
+    spark: SparkSession, folder: str, algorithm: str = DEFAULT_ALGORITHM
+) -> DataFrame:
     """The suppliers and prices that each product had side by side, and from when to when."""
     products = read_table(spark, folder, shop.PRODUCTS)
-    return timelines.multi_active_history(products, shop.SAT_PRODUCT_OFFERS)
+    return timelines.multi_active_history(products, shop.SAT_PRODUCT_OFFERS, algorithm)
 
 
 def order_versions(

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hash_columns
+from strongroom.functions.times import timestamp
 from strongroom.operators.entity_rows import distinct_rows, has_keys
-from strongroom.operators.sequences import versions
+from strongroom.operators.sequences import as_of_join, versions
 from strongroom.operators.skew import HotKeys, hot_keys, salted_join
 from strongroom.plans.entities import HASHDIFF, Entity
 from strongroom.session import materialize
@@ -17,6 +20,10 @@ from strongroom.vault.deliveries import DELETE
 from strongroom.vault.store import Vault
 
 
+class LateLoadError(ValueError):
+    """A load would have to change versions that are already stored."""
+
+
 def upsert_seen_times(vault: Vault, table: str, hub: Entity, load: DataFrame) -> None:
     """Insert a load's unseen keys, and widen the first and last landing of the stored ones.
 
@@ -41,16 +48,24 @@ def upsert_seen_times(vault: Vault, table: str, hub: Entity, load: DataFrame) ->
 def append_versions(vault: Vault, table: str, satellite: Entity, load: DataFrame) -> None:
     """Append a version wherever a key's payload differs from its latest, in or before this load.
 
-    Loads must come in the order of their landings. Rows up to a key's latest stored version count
-    as loaded; for data that arrives out of order, use :func:`apply_changes`.
+    Loads must come in the order of their landings. Rows from before the last loaded landing may
+    come again, but one that would change the stored versions refuses the whole load. For data that
+    arrives out of order, use :func:`apply_changes`.
     """
     tables, key = vault.tables, satellite.key
     rows = distinct_rows(load, satellite, vault.algorithm, by=[LANDED_AT]).selectExpr(
         key, HASHDIFF, *satellite.payload, f"{LANDED_AT} AS load_ts"
     )
     hot = hot_keys(load, key)
-    if tables.state(table):
-        rows = _after_latest_version(rows, merges.stored_for(tables, table, load, [key]), key, hot)
+    first, last = load.agg(F.min(LANDED_AT), F.max(LANDED_AT)).first()
+    loaded_until = datetime.min
+    if state := tables.state(table):
+        stored = merges.stored_for(tables, table, load, [key])
+        loaded_until = _last_landing(tables.read(table), state.properties.get("loaded_until"))
+        is_new = F.col("load_ts") > timestamp(loaded_until)
+        if first and first <= loaded_until:
+            _refuse_changes(rows.where(~is_new), stored, key, hot)
+        rows = _with_latest_version(rows.where(is_new), stored, key, hot)
     else:
         rows = rows.selectExpr("*", "0 AS _stored_versions", "string(NULL) AS _stored_hashdiff")
 
@@ -64,7 +79,8 @@ def append_versions(vault: Vault, table: str, satellite: Entity, load: DataFrame
         "load_ts",
     )
     # A hot key's versions span files, so a load must be stored whole or not at all.
-    merges.put_batch(tables, table, added, merges.next_batch(tables, table))
+    progress = {"loaded_until": max(loaded_until, last or loaded_until).isoformat()}
+    merges.put_batch(tables, table, added, merges.next_batch(tables, table), progress)
 
 
 def apply_changes(vault: Vault, table: str, satellite: Entity, changes: DataFrame) -> None:
@@ -99,15 +115,27 @@ def apply_changes(vault: Vault, table: str, satellite: Entity, changes: DataFram
     merges.replace_ids(tables, table, changed_keys, timeline)
 
 
-def _after_latest_version(rows: DataFrame, stored: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """The rows that follow their key's latest stored version, with its number and hashdiff."""
-    latest = stored.groupBy(key).agg(F.max(F.struct("version", "load_ts", HASHDIFF)).alias("_last"))
-    return (
-        salted_join(rows, latest, key, "left", hot)
-        .where("_last IS NULL OR (load_ts, hashdiff) > (_last.load_ts, _last.hashdiff)")
-        .selectExpr(
-            *rows.columns,
-            "zeroifnull(_last.version) AS _stored_versions",
-            "_last.hashdiff AS _stored_hashdiff",
-        )
+def _last_landing(stored: DataFrame, recorded: str | None) -> datetime:
+    if recorded:
+        return datetime.fromisoformat(recorded)
+    return stored.agg(F.max("load_ts")).first()[0] or datetime.min
+
+
+def _refuse_changes(old_rows: DataFrame, stored: DataFrame, key: str, hot: HotKeys) -> None:
+    """An old row is a repeat if the version in force at its place has its very payload."""
+    place = F.struct("load_ts", HASHDIFF).alias("_place")
+    states = stored.select(key, place.alias("_since"))
+    compared = as_of_join(old_rows.select(key, place), states, key, "_place", ["_since"], hot)
+    if late := compared.where("_place.hashdiff IS DISTINCT FROM _since.hashdiff").first():
+        landed_at = late["_place"].load_ts
+        raise LateLoadError(f"{key} {late[key]} changed at {landed_at}, which is already loaded")
+
+
+def _with_latest_version(rows: DataFrame, stored: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """The rows with the number and hashdiff of their key's latest stored version."""
+    latest = stored.groupBy(key).agg(F.max(F.struct("version", HASHDIFF)).alias("_last"))
+    return salted_join(rows, latest, key, "left", hot).selectExpr(
+        *rows.columns,
+        "zeroifnull(_last.version) AS _stored_versions",
+        "_last.hashdiff AS _stored_hashdiff",
     )

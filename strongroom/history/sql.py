@@ -4,30 +4,37 @@ from __future__ import annotations
 
 from strongroom.plans.shop_sql import CUSTOMER_DETAILS, HASHED_CUSTOMERS, ORDER_DETAILS, md5
 
-
-def _periods(source: str, hash_key: str, driving_key: str, partner: str) -> str:
-    keys = f"{driving_key}, {partner}"
-    return f"""
+ORDER_CUSTOMER_PERIODS = f"""
 WITH landings AS (
-    SELECT {driving_key}, landed_at, max({partner}) AS {partner} FROM {source}
-    WHERE {driving_key} IS NOT NULL AND {partner} IS NOT NULL GROUP BY ALL
+    SELECT order_id, landed_at, max(customer_id) AS customer_id FROM raw_orders
+    WHERE order_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL
 ), starts AS (
     SELECT * FROM landings
-    QUALIFY {partner} IS DISTINCT FROM
-            lag({partner}) OVER (PARTITION BY {driving_key} ORDER BY landed_at)
+    QUALIFY customer_id IS DISTINCT FROM
+            lag(customer_id) OVER (PARTITION BY order_id ORDER BY landed_at)
 )
-SELECT {md5(keys)} AS {hash_key}, {keys}, landed_at AS effective_from,
-       lead(landed_at) OVER (PARTITION BY {driving_key} ORDER BY landed_at) AS effective_to
+SELECT {md5("order_id, customer_id")} AS hk_l_link_order_customer, order_id, customer_id,
+       landed_at AS effective_from,
+       lead(landed_at) OVER (PARTITION BY order_id ORDER BY landed_at) AS effective_to
 FROM starts
 """
 
-
-ORDER_CUSTOMER_PERIODS = _periods(
-    "raw_orders", "hk_l_link_order_customer", "order_id", "customer_id"
-)
-PRODUCT_SUPPLIER_PERIODS = _periods(
-    "raw_products", "hk_l_link_product_supplier", "product_id", "supplier_id"
+PRODUCT_SUPPLIER_PERIODS = f"""
+WITH landings AS (
+    SELECT product_id, landed_at, list(DISTINCT supplier_id) AS suppliers FROM raw_products
+    WHERE product_id IS NOT NULL AND supplier_id IS NOT NULL GROUP BY ALL
+), listed AS (
+    SELECT product_id, landed_at, unnest(suppliers) AS supplier_id FROM landings
+), ended AS (
+    SELECT listed.*, min(later.landed_at) FILTER (NOT list_contains(suppliers, supplier_id)) AS ends
+    FROM listed LEFT JOIN landings later
+      ON later.product_id = listed.product_id AND later.landed_at > listed.landed_at
+    GROUP BY ALL
 )
+SELECT {md5("product_id, supplier_id")} AS hk_l_link_product_supplier, product_id, supplier_id,
+       min(landed_at) AS effective_from, ends AS effective_to
+FROM ended GROUP BY product_id, supplier_id, ends
+"""
 
 CUSTOMER_HISTORY = f"""
 WITH starts AS (

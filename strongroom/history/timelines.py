@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns, hash_set
 from strongroom.operators.entity_rows import distinct_rows, has_keys
 from strongroom.operators.sequences import versions
-from strongroom.operators.skew import hot_keys
+from strongroom.operators.skew import hot_keys, salted_join_on
 from strongroom.plans.entities import HASHDIFF, Entity
+from strongroom.session import materialize
 from strongroom.sources.tables import LANDED_AT
 
 
@@ -46,10 +47,10 @@ def multi_active_history(
     whenever that set differs from the one before. ``set_hashdiff`` stands for the whole set.
     """
     key = satellite.key
-    members = distinct_rows(source, satellite, algorithm, by=[LANDED_AT])
+    members = materialize(distinct_rows(source, satellite, algorithm, by=[LANDED_AT]))
     sets = members.groupBy(key, LANDED_AT).agg(hash_set(HASHDIFF, algorithm).alias("set_hashdiff"))
     starts = versions(sets, key, [LANDED_AT], "set_hashdiff", LANDED_AT, hot_keys(source, key))
-    return members.join(starts, [key, LANDED_AT]).select(
+    return salted_join_on(members, starts, [key, LANDED_AT], "inner").select(
         satellite.hash_key,
         "version",
         "set_hashdiff",
@@ -78,3 +79,30 @@ def link_effectivity(
         F.col(LANDED_AT).alias("effective_from"),
         F.col("valid_to").alias("effective_to"),
     )
+
+
+def multi_active_effectivity(
+    source: DataFrame, link: Entity, driving_key: str, algorithm: str = DEFAULT_ALGORITHM
+) -> DataFrame:
+    """The periods of every link of a driving key that has several partners at once.
+
+    A period opens when a partner enters the key's landing, and closes at the key's first landing
+    without that partner. A row without a partner ends nothing.
+    """
+    landing = [driving_key, LANDED_AT]
+    listed = materialize(source.where(has_keys(link)).select(*link.keys, LANDED_AT).distinct())
+    landings, hot = listed.select(*landing).distinct(), hot_keys(listed, driving_key)
+    spans = versions(landings, driving_key, [LANDED_AT], LANDED_AT, LANDED_AT, hot)
+    # Each listing holds until the key's next landing, unless that lists the partner again.
+    signals = F.expr(f"stack(2, {LANDED_AT}, true, valid_to, false) AS (effective_from, _listed)")
+    states = materialize(
+        salted_join_on(listed, spans, landing, "inner")
+        .select(*link.keys, signals)
+        .where("effective_from IS NOT NULL")
+        .groupBy(*link.keys, "effective_from")
+        .agg(F.bool_or("_listed").alias("_listed"))
+        .withColumn(link.hash_key, hash_columns(link.keys, algorithm))
+    )
+    key, start = link.hash_key, "effective_from"
+    periods = versions(states, key, [start], "_listed", start, hot_keys(states, key))
+    return periods.where("_listed").selectExpr(key, *link.keys, start, "valid_to AS effective_to")
