@@ -12,6 +12,8 @@ Readers are never disturbed, as no stored file is changed or removed.
 
 from __future__ import annotations
 
+import logging
+import time
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -28,6 +30,10 @@ from strongroom.streaming.batches import start
 from strongroom.vault.runs import is_due
 from strongroom.vault.store import Vault
 
+log = logging.getLogger(__name__)
+
+DURATION_MARGIN = 1.25
+
 _MODIFIED = "unix_millis(_metadata.file_modification_time)"
 
 
@@ -45,23 +51,47 @@ def follow_sources(
     folder: str,
     now: datetime | None = None,
     ahead: timedelta = timedelta(0),
+    on_failure: Callable[[Exception], None] | None = None,
+    timer: Callable[[], float] = time.monotonic,
 ) -> list[Entity]:
-    """Bring up to date, and return, the entities that are due now or within ``ahead``."""
-    now = utc(now)
-    due = [entity for entity in entities if is_due(vault, entity, now + ahead)]
+    """Bring up to date, and return, the entities that cannot wait for the next call, ``ahead``.
+
+    An entity cannot wait if a refresh that began only then would end beyond its target lag. It is
+    expected to take a margin longer than the longest so far. A failing source holds up no other:
+    when all are done, its error goes to ``on_failure``, or is raised.
+    """
+    now, failures = utc(now), []
+    needs = {entity: _longest_refresh(vault, entity) * DURATION_MARGIN for entity in entities}
+    # Calls do not overlap, so a long refresh of any entity delays the next.
+    next_call = now + max([ahead, *needs.values()])
+    due = [entity for entity in entities if is_due(vault, entity, next_call + needs[entity])]
     by_source = defaultdict(list)
     for entity in due:
         by_source[entity.sources].append(entity)
+        if next_call + needs[entity] > now + parse_lag(entity.target_lag):
+            log.warning("refreshes take too long to keep the target lag of %s", entity.name)
 
-    def follow(group: list[Entity]) -> None:
-        if group[0].further_sources:
-            # A new file can change which source takes precedence for a stored key.
-            vault.rebuild(group, read_folder(vault.spark, folder, source_names(group)), now)
-        else:
+    def follow(group: list[Entity]) -> list[Entity]:
+        began = timer()
+        try:
             _follow_source(vault, group, folder, now)
+        except Exception as failure:
+            failure.add_note(f"while refreshing {', '.join(entity.name for entity in group)}")
+            failures.append(failure)
+            return []
+        _note_duration(vault, group[0], timedelta(seconds=timer() - began))
+        return group
+
+    refreshed = {entity for group in vault.each(follow, by_source.values()) for entity in group}
+    for failure in failures:
+        if not on_failure:
+            raise failure
+        on_failure(failure)
+    return [entity for entity in due if entity in refreshed]
 
-    vault.each(follow, by_source.values())
-    return due
+
+def log_failure(failure: Exception) -> None:
+    log.error("a refresh failed, and will be tried again at the next check", exc_info=failure)
 
 
 def keep_fresh(
@@ -71,25 +101,42 @@ def keep_fresh(
     every: timedelta = timedelta(hours=6),
     clock: Callable[[], datetime] = utc,
     after_check: Callable[[list[Entity]], None] = lambda refreshed: None,
+    on_failure: Callable[[Exception], None] | None = log_failure,
+    timer: Callable[[], float] = time.monotonic,
 ) -> StreamingQuery:
-    """Call :func:`follow_sources` at once and then on Spark's trigger, until the query is stopped.
-
-    An entity is refreshed if it would be overdue by the next check, so it never falls further
-    behind than its target lag plus the time that a refresh takes.
-    """
+    """Call :func:`follow_sources` at once and then on Spark's trigger, until the query is stopped."""
     if too_slow := [entity.name for entity in entities if every > parse_lag(entity.target_lag)]:
         raise ValueError(f"checking every {every} misses the target lag of {', '.join(too_slow)}")
 
     def check(_tick: DataFrame, _number: int) -> None:
-        after_check(follow_sources(vault, entities, folder, clock(), ahead=every))
+        after_check(follow_sources(vault, entities, folder, clock(), every, on_failure, timer))
 
     ticks = vault.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     writer = ticks.writeStream.option("checkpointLocation", scratch_folder(vault.spark, "ticks"))
     return start(writer.foreachBatch(check), every)
 
 
+def _longest_refresh(vault: Vault, entity: Entity) -> timedelta:
+    _, note = vault.tables.files.last_note(_durations_folder(vault, entity))
+    return timedelta(seconds=note["seconds"] if note else 0)
+
+
+def _note_duration(vault: Vault, entity: Entity, took: timedelta) -> None:
+    if took > _longest_refresh(vault, entity):
+        files, folder = vault.tables.files, _durations_folder(vault, entity)
+        files.add_note(folder, files.last_note(folder)[0] + 1, {"seconds": took.total_seconds()})
+
+
+def _durations_folder(vault: Vault, entity: Entity) -> str:
+    return f"{vault.tables.location}/refresh-durations/{'+'.join(entity.sources)}"
+
+
 def _follow_source(vault: Vault, entities: Sequence[Entity], folder: str, now: datetime) -> None:
     """Refresh entities of one source; those built from the same files are loaded together."""
+    if entities[0].further_sources:
+        # A new file can change which source takes precedence for a stored key.
+        vault.rebuild(entities, read_folder(vault.spark, folder, source_names(entities)), now)
+        return
     name = entities[0].source
     listing = vault.spark.read.format("binaryFile").load(f"{folder}/{name}.parquet")
     present = _file_set(listing)
