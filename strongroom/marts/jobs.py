@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.functions.hashing import DEFAULT_ALGORITHM
 from strongroom.marts import point_in_time, revenue, star
 from strongroom.marts.bridge import bridge_rows, update_bridge
 from strongroom.plans import shop
@@ -23,14 +24,16 @@ FACT_ORDER = "FACT_ORDER"
 ORDER_LINKS = (shop.LINK_ORDER_CUSTOMER, shop.LINK_ORDER_PRODUCT)
 
 
-def current_customers(spark: SparkSession, folder: str) -> DataFrame:
+def current_customers(
+    spark: SparkSession, folder: str, algorithm: str = DEFAULT_ALGORITHM
+) -> DataFrame:
     """Each customer with their latest details.
 
     All details come from the one version that landed last; its nulls are not filled from older
     ones.
     """
     customers = read_table(spark, folder, shop.CUSTOMERS)
-    return point_in_time.current_rows(customers, shop.SAT_CUSTOMER_DETAILS)
+    return point_in_time.current_rows(customers, shop.SAT_CUSTOMER_DETAILS, algorithm)
 
 
 def customer_snapshots(
@@ -76,7 +79,9 @@ def order_bridge_backfill(
     return vault.tables.read(INCREMENTAL_BRIDGE)
 
 
-def customers_as_of_orders(spark: SparkSession, folder: str) -> DataFrame:
+def customers_as_of_orders(
+    spark: SparkSession, folder: str, algorithm: str = DEFAULT_ALGORITHM
+) -> DataFrame:
     """Each order-customer link with the customer version known when the link first arrived.
 
     This is what the shop knew at the time. If it did not know the customer yet, ``hashdiff`` is
@@ -84,7 +89,7 @@ def customers_as_of_orders(spark: SparkSession, folder: str) -> DataFrame:
     """
     orders, customers = read_folder(spark, folder, [shop.ORDERS, shop.CUSTOMERS]).values()
     return point_in_time.rows_known_to_links(
-        orders, shop.LINK_ORDER_CUSTOMER, customers, shop.SAT_CUSTOMER_DETAILS
+        orders, shop.LINK_ORDER_CUSTOMER, customers, shop.SAT_CUSTOMER_DETAILS, algorithm
     )
 
 

@@ -44,21 +44,23 @@ def snapshot_rows(
 ) -> DataFrame:
     """For each key and snapshot, the hashdiff in force at midnight and when it first landed.
 
-    Snapshots are columns of an aggregation and become rows only at the end, so no row is
-    multiplied before a shuffle.
+    Each period names the snapshots that it covers, and these become rows only at the end. So no
+    row is multiplied before a shuffle, and daily snapshots need the same plan as monthly ones.
     """
-    key, days = satellite.key, {f"_at_{day:%Y%m%d}": day for day in snapshots}
+    key = satellite.key
     hashdiff = hash_columns(satellite.payload, algorithm).alias(HASHDIFF)
     rows = source.where(has_keys(satellite)).select(key, LANDED_AT, hashdiff)
     periods = versions(rows, key, [LANDED_AT, HASHDIFF], HASHDIFF, LANDED_AT, hot_keys(source, key))
-    in_force = (F.expr(f"any({_covers(day)}) AS {column}") for column, day in days.items())
-    pairs = ", ".join(f"DATE '{day}', {column}" for column, day in days.items())
+    midnights = ", ".join(f"TIMESTAMP_NTZ '{day}'" for day in sorted(set(snapshots)))
+    in_force = f"{LANDED_AT} <= midnight AND (valid_to > midnight) IS NOT FALSE"
+    covered = f"filter(array({midnights}), midnight -> {in_force})"
+    # A key's periods do not overlap, so all its lists together have each snapshot at most once.
+    gathered = F.expr(f"flatten(collect_list(nullif({covered}, array()))) AS _covered")
     return (
         periods.groupBy(key, HASHDIFF)
-        .agg(F.min(LANDED_AT).alias("first_landed_at"), *in_force)
+        .agg(F.min(LANDED_AT).alias("first_landed_at"), gathered)
         .withColumn(satellite.hash_key, hash_columns([key], algorithm))
-        .selectExpr("*", f"stack({len(days)}, {pairs}) AS (snapshot_date, _in_force)")
-        .where("_in_force")
+        .withColumn("snapshot_date", F.explode(F.col("_covered").cast("array<date>")))
         .select("snapshot_date", satellite.hash_key, HASHDIFF, "first_landed_at")
     )
 
@@ -89,9 +91,3 @@ def rows_known_to_links(
     )
     hash_key = hash_columns(link.keys, algorithm).alias(link.hash_key)
     return joined.select(hash_key, *link.keys, "linked_at", HASHDIFF, "details_landed_at")
-
-
-def _covers(day: date) -> str:
-    """SQL for whether a version was in force at the start of the day."""
-    midnight = f"TIMESTAMP_NTZ '{day}'"
-    return f"{LANDED_AT} <= {midnight} AND (valid_to IS NULL OR valid_to > {midnight})"
