@@ -29,7 +29,7 @@ _OPTIONS = {
     "--base": {"default": "shop", "help": "the vault is the schema <base>_raw_vault"},
     "--location": {"help": "the vault's folder; by default one in Spark's warehouse"},
     "--algorithm": {**_ALGORITHM, "help": "of all hashes; by default as stored, or MD5"},
-    "--buckets": {"type": int, "help": "bucket rebuilt tables on their keys; by default as stored"},
+    "--buckets": {"type": int, "help": "a fixed number of buckets; by default by size, on append"},
     "--threads": {"type": int, "default": DEFAULT_THREADS, "help": "entities loaded at once"},
     "--sources": {"metavar": "FOLDER", "help": "the folder with <source>.parquet tables"},
     "--source-schema": {"metavar": "SCHEMA", "help": "read sources from the catalog instead"},
@@ -51,6 +51,8 @@ _OPTIONS = {
     "--to-location": {"help": "the new vault's folder"},
     "--to-algorithm": {**_ALGORITHM, "default": "SHA256", "help": "of the new hashes"},
     "--out": {"metavar": "FOLDER", "help": "a new folder for the whole result"},
+    "--ids": {"required": True, "metavar": "PATH", "help": "Parquet with one business key column"},
+    "tables": {"nargs": "+", "help": "the sources to scan, such as raw_orders"},
     "name": {"help": "a package and one of its jobs, such as marts.order_bridge"},
 }
 
@@ -61,16 +63,21 @@ _SOURCES = (*_FOLDER, "--source-schema")
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]] = {
     "check-sources": (commands.check, _SOURCES),
+    "scan": (commands.scan, ("tables", "--sources", "--source-schema")),
     "run": (commands.run, (*_SOURCES, *_VAULT, "--load-ts", "--run-id")),
     "refresh": (commands.refresh, (*_SOURCES, *_VAULT, "--now", "--lag", "--full-refresh")),
+    "deploy": (commands.deploy, (*_SOURCES, *_VAULT, "--now")),
+    "stage": (commands.stage, (*_SOURCES, *_VAULT)),
     "append": (commands.append, (*_SOURCES, *_VAULT, "--since", "--before", "--load-ts")),
     "follow": (commands.follow, (*_FOLDER, *_VAULT, "--every")),
     "stream": (commands.stream, (*_FOLDER, *_VAULT, "--every")),
-    "test": (commands.test, (*_VAULT, *_SELECTION, "--integrity")),
+    "test": (commands.test, (*_VAULT, *_SELECTION, "--specs", "--integrity")),
     "list": (commands.list_entities, (*_VAULT, "--like")),
     "preview": (commands.preview, (*_VAULT, *_SELECTION, "--rows")),
     "history": (commands.history, _VAULT),
     "repair": (commands.repair, (*_VAULT, *_SELECTION)),
+    "erase": (commands.erase, (*_VAULT, "--ids")),
+    "withdraw": (commands.withdraw, (*_SOURCES, *_VAULT, "--since", "--before")),
     "compact": (commands.compact, (*_VAULT, *_SELECTION)),
     "rekey": (commands.rekey, (*_VAULT, "--to-base", "--to-location", "--to-algorithm", "--out")),
     "unused-folders": (commands.unused_folders, _VAULT),

@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 import inspect
+import json
 from argparse import Namespace
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from strongroom.plans import shop, specs
 from strongroom.plans.entities import Entity, select
-from strongroom.quality import checks, profiles
+from strongroom.quality import checks, discovery, profiles
+from strongroom.sinks.catalog import Schema
+from strongroom.sinks.files import Files
 from strongroom.sinks.tables import MissingTableError
 from strongroom.sources import tables
 from strongroom.sources.streams import read_stream
 from strongroom.streaming import batches, freshness
 from strongroom.streaming.loads import entity_writer
-from strongroom.vault import catalog, maintenance, reports, runs
+from strongroom.vault import catalog, maintenance, removals, reports, runs, staging
 from strongroom.vault.store import Vault
 
 JOB_PACKAGES = ("vault", "history", "marts", "matching", "quality", "streaming")
-REPORT_LINES = 1_000
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
@@ -33,9 +35,14 @@ def check(spark: SparkSession, args: Namespace) -> None:
     _report(checks.source_key_tests(sources, entities), "source_table", "column_name")
 
 
+def scan(spark: SparkSession, args: Namespace) -> None:
+    """Propose hubs, links and satellites for some sources, as descriptions to edit and build."""
+    print(json.dumps(discovery.propose_vault(_read(spark, args, args.tables)), indent=2))
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Rebuild all entities, or the selected ones, from their sources."""
-    vault, (entities, sources) = _vault(spark, args), _declared(spark, args)
+    vault, entities, sources = _load_of(spark, args)
     before = vault.read_all([entity for entity in entities if vault.status(entity.name)])
     built = runs.run(vault, entities, sources, load_ts=args.load_ts, run_id=args.run_id)
     _report(reports.run_report(vault, before, built).where("rebuilt").drop("rebuilt"), "entity")
@@ -43,7 +50,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the entities that have fallen behind their target lag."""
-    vault, (entities, sources) = _vault(spark, args), _declared(spark, args)
+    vault, entities, sources = _load_of(spark, args)
     before = vault.read_all([entity for entity in entities if vault.status(entity.name)])
     built = runs.refresh(
         vault, entities, sources, now=args.now, lag=args.lag, full_refresh=args.full_refresh
@@ -51,16 +58,35 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     _report(reports.run_report(vault, before, built).where("rebuilt").drop("rebuilt"), "entity")
 
 
+def deploy(spark: SparkSession, args: Namespace) -> None:
+    """Create new entities, rebuild redefined ones, and apply changed settings in place."""
+    vault, entities, sources = _load_of(spark, args)
+    actions = runs.deploy(vault, entities, sources, args.now)
+    _report(reports.deployment_report(vault, actions), "entity")
+
+
+def stage(spark: SparkSession, args: Namespace) -> None:
+    """Publish each source with its hashes as a view in the schema <base>_staging."""
+    vault, entities, sources = _load_of(spark, args)
+    if args.source_schema:
+        relations = {name: f"{args.source_schema}.{name}" for name in sources}
+    else:
+        relations = tables.folder_relations(Files(spark, args.sources).root, sources)
+    schema = Schema(spark, f"{args.base}_staging", f"{vault.tables.location}/staging-views")
+    for view in staging.publish_views(schema, relations, entities, vault.algorithm):
+        print(f"{schema.name}.{view}")
+
+
 def append(spark: SparkSession, args: Namespace) -> None:
     """Load insert-only: add the unseen rows of one span of landings."""
-    vault, (entities, sources) = _vault(spark, args), _declared(spark, args)
+    vault, entities, sources = _load_of(spark, args)
     vault.append(entities, tables.landed_sources(sources, args.since, args.before), args.load_ts)
     _report(catalog.row_counts(vault, entities), "entity")
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Refresh what is due, reading only new files unless a source lost or changed some."""
-    vault, (entities, _) = _vault(spark, args), _declared(spark, args)
+    vault, entities, _ = _load_of(spark, args)
     if args.every:
         freshness.keep_fresh(vault, entities, args.sources, args.every).awaitTermination()
     else:
@@ -69,7 +95,7 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Stream the files that have landed since the last call into the entities."""
-    vault, (entities, sources) = _vault(spark, args), _declared(spark, args)
+    vault, entities, sources = _load_of(spark, args)
     writers = [
         entity_writer(
             vault,
@@ -87,11 +113,18 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def test(spark: SparkSession, args: Namespace) -> None:
-    """Run the declared tests on the stored tables, without loading anything."""
-    vault, entities = _stored(spark, args)
+    """Run the tests that are declared now, without loading. A missing table fails its tests."""
+    vault = _vault(spark, args)
+    stored = _entities_of(vault)
+    if args.specs:
+        declared = specs.resolve(specs.specs_from_json(args.specs), None, stored).entities
+    else:
+        declared = _shop_entities([*args.select, *(entity.name for entity in stored)])
+    entities = select({e.name: e for e in (*stored, *declared)}.values(), args.select, args.tag)
     results = checks.declared_tests(vault, entities)
-    if args.integrity:
-        results = results.unionByName(checks.integrity_tests(vault, entities))
+    names = {entity.name for entity in entities}
+    if args.integrity and (present := [entity for entity in stored if entity.name in names]):
+        results = results.unionByName(checks.integrity_tests(vault, present))
     results = spark.createDataFrame(results.toArrow())
     _report(results, "test_name")
     checks.assert_passed(results)
@@ -111,7 +144,7 @@ def preview(spark: SparkSession, args: Namespace) -> None:
 def history(spark: SparkSession, args: Namespace) -> None:
     """Show when each entity was rebuilt, appended to or found unchanged, latest first."""
     loads = catalog.refresh_history(_vault(spark, args))
-    loads.orderBy(loads.refreshed_at.desc(), "entity").show(REPORT_LINES, truncate=False)
+    _report(loads, loads.refreshed_at.desc(), "entity", loads.load_no.desc())
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -119,6 +152,24 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     _report(maintenance.repair_duplicates(*_stored(spark, args)), "entity")
 
 
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the details of some ids from all satellites, and keep them out of later loads."""
+    record = removals.erase(_vault(spark, args), spark.read.parquet(args.ids))
+    _report(record.groupBy("entity").sum("removed_rows"), "entity")
+
+
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Back a period of faulty landings out of entities that were loaded insert-only."""
+    vault, entities, sources = _load_of(spark, args)
+    if not args.since or not args.before:
+        raise ValueError("say which landings to withdraw, with --since and --before")
+    loads = catalog.refresh_history(vault).where("action IN ('rebuilt', 'appended')")
+    loads = loads.where(loads.entity.isin([entity.name for entity in entities]))
+    times = [time for (time,) in loads.select("refreshed_at").distinct().collect()]
+    changes = removals.withdraw_landings(vault, entities, sources, args.since, args.before, times)
+    _report(changes.groupBy("entity", "change_kind").count(), "entity", "change_kind")
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite stored entities into few large files, after many small appends."""
     maintenance.compact(*_stored(spark, args))
@@ -154,8 +205,9 @@ def job(spark: SparkSession, args: Namespace) -> None:
         raise ValueError(f"unknown job {args.name!r}; the command 'jobs' lists them")
     if not args.sources:
         raise ValueError("a job needs --sources")
-    takes_vault = "vault" in inspect.signature(jobs[args.name]).parameters
-    options = {"vault": _vault(spark, args)} if takes_vault else {}
+    vault, takes = _vault(spark, args), inspect.signature(jobs[args.name]).parameters
+    offered = {"vault": vault, "algorithm": vault.algorithm}
+    options = {name: value for name, value in offered.items() if name in takes}
     result = jobs[args.name](spark, args.sources, **options)
     if args.out:
         result.write.parquet(args.out)
@@ -179,38 +231,57 @@ def _vault(spark: SparkSession, args: Namespace) -> Vault:
 
 
 def _stored(spark: SparkSession, args: Namespace) -> tuple[Vault, list[Entity]]:
-    """The vault with its selected entities. An empty one is refused, lest it pass all tests."""
+    """The vault with its selected entities."""
     vault = _vault(spark, args)
+    return vault, select(_entities_of(vault), args.select, args.tag)
+
+
+def _entities_of(vault: Vault) -> list[Entity]:
+    """An empty vault is refused, as its location is more likely mistyped."""
     if not (entities := vault.entities()):
         raise MissingTableError(f"{vault.tables.location} holds no entities")
-    return vault, select(entities, args.select, args.tag)
+    return entities
+
+
+def _load_of(spark: SparkSession, args: Namespace) -> tuple[Vault, list[Entity], tables.Sources]:
+    vault = _vault(spark, args)
+    return vault, *_declared(spark, args, vault.entities())
 
 
-def _declared(spark: SparkSession, args: Namespace) -> tuple[list[Entity], tables.Sources]:
+def _declared(
+    spark: SparkSession, args: Namespace, stored: Sequence[Entity] = ()
+) -> tuple[list[Entity], tables.Sources]:
     """The selected entities, of the shop or of a file of descriptions, with their sources."""
-    if not args.sources and not args.source_schema:
-        raise ValueError("say where the sources are, with --sources or --source-schema")
     if args.specs:
         described, found = specs.specs_from_json(args.specs), {}
         for name in {spec.source for spec in described if spec.source.isidentifier()}:
             # A description whose source is missing is skipped with that reason.
             with suppress(tables.SourceError):
                 found |= _read(spark, args, [name])
-        declared = specs.resolve(described, found).entities
+        declared = specs.resolve(described, found, stored).entities
     else:
-        named = {name.upper() for name in args.select}
-        declared = [*shop.ENTITIES, *(e for e in shop.OPTIONAL_ENTITIES if e.name in named)]
+        declared = _shop_entities(args.select)
     entities = select(declared, args.select, args.tag)
     if not entities:
         raise ValueError(f"{args.specs} describes nothing that can be built")
     return entities, _read(spark, args, tables.source_names(entities))
 
 
+def _shop_entities(optional: Iterable[str]) -> list[Entity]:
+    """The shop's nine entities, and the optional ones among these names."""
+    named = {name.upper() for name in optional}
+    return [*shop.ENTITIES, *(entity for entity in shop.OPTIONAL_ENTITIES if entity.name in named)]
+
+
 def _read(spark: SparkSession, args: Namespace, names: Iterable[str]) -> dict[str, DataFrame]:
+    if not args.sources and not args.source_schema:
+        raise ValueError("say where the sources are, with --sources or --source-schema")
     if args.source_schema:
         return tables.read_catalog(spark, args.source_schema, names)
     return tables.read_folder(spark, args.sources, names)
 
 
-def _report(lines: DataFrame, *order: str) -> None:
-    lines.orderBy(*order).show(REPORT_LINES, truncate=False)
+def _report(lines: DataFrame, *order: str | Column) -> None:
+    """Print all lines of a report, which has one per entity, test or load, not per stored row."""
+    table = lines.orderBy(*order).toArrow()
+    lines.sparkSession.createDataFrame(table, lines.schema).show(len(table), truncate=False)

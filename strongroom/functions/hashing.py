@@ -39,7 +39,12 @@ def hash_columns(columns: Sequence[str], algorithm: str = DEFAULT_ALGORITHM) ->
 
     Over business keys this is a hash key, over a satellite's payload its hashdiff.
     """
-    return F.expr(_DIGESTS[resolve_algorithm(algorithm)].format(_text_sql(columns)))
+    return F.expr(hash_sql(columns, algorithm))
+
+
+def hash_sql(columns: Sequence[str], algorithm: str = DEFAULT_ALGORITHM) -> str:
+    """:func:`hash_columns` as Spark SQL."""
+    return _DIGESTS[resolve_algorithm(algorithm)].format(_text_sql(columns))
 
 
 def hash_set(column: str, algorithm: str = DEFAULT_ALGORITHM) -> Column:

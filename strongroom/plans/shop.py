@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date, datetime
 
-from strongroom.plans.entities import hub, link, satellite
+from strongroom.plans.entities import hub, link, satellite, with_placeholder_documentation
 
 CUSTOMERS = "raw_customers"
 ORDERS = "raw_orders"
@@ -90,6 +90,30 @@ ENTITIES = (
 ORDER_ENTITIES = tuple(entity for entity in ENTITIES if entity.source == ORDERS)
 CUSTOMER_ENTITIES = tuple(entity for entity in ENTITIES if entity.source == CUSTOMERS)
 
+# The vault with a first draft of its documentation. Stores and suppliers have none yet.
+DOCUMENTED_ENTITIES = tuple(
+    replace(entity, description="")
+    if entity in (HUB_STORE, HUB_SUPPLIER)
+    else with_placeholder_documentation(entity)
+    for entity in ENTITIES
+)
+
+# The vault with the further demand that every version of an order has a date and a total.
+STRICTLY_TESTED_ENTITIES = tuple(
+    replace(entity, not_null=("order_date", "total_price")) if entity == SAT_ORDER_DETAILS else entity
+    for entity in ENTITIES
+)
+
+# The vault's next release: one more detail of customers, fresher orders, and a link to stores.
+_REVISED = {
+    SAT_CUSTOMER_DETAILS: replace(SAT_CUSTOMER_DETAILS, payload=(*CUSTOMER_DETAILS, "created_date")),
+    HUB_ORDER: replace(HUB_ORDER, target_lag="6 hours"),
+}
+NEXT_RELEASE = (
+    *(_REVISED.get(entity, entity) for entity in ENTITIES),
+    link("LINK_ORDER_STORE", ORDERS, ["order_id", "store_key"], description="Who sold which order"),
+)
+
 # Optional entities, which a run builds only when asked to.
 HUB_LOCATION = hub(
     "HUB_LOCATION", CUSTOMERS, ["city", "country"], description="Every city within its country"

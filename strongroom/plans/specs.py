@@ -7,8 +7,9 @@ up the others. The JSON form is::
                    "columns": [{"name": "CUSTOMER_ID", "isBusinessKey": true}],
                    "meta": {"dv_type": "hub", "source_table": "LAKE.LANDING.RAW_CUSTOMERS"}}]}
 
-A satellite names its hub in ``meta.parent_hub``. Optional are ``description``, ``meta.tags``,
-``meta.target_lag`` and, on a column, ``"tests": ["not_null"]``.
+A satellite names its hub in ``meta.parent_hub``, which may be described too or already exist.
+Optional are ``description``, ``meta.tags``, ``meta.target_lag``, ``meta.source_system`` and, on a
+column, ``description`` and ``"tests": ["not_null"]``.
 """
 
 from __future__ import annotations
@@ -58,7 +59,11 @@ class Resolved(NamedTuple):
 
 def specs_from_json(path: str | Path) -> list[Spec]:
     """Read the descriptions in a JSON file."""
-    document = json.loads(Path(path).read_text(encoding="utf-8"))
+    return specs_from_document(json.loads(Path(path).read_text(encoding="utf-8")))
+
+
+def specs_from_document(document: Mapping[str, Any]) -> list[Spec]:
+    """Read descriptions from what a JSON file holds."""
     return [_from_json(entry) for entry in document["entities"]]
 
 
@@ -70,16 +75,23 @@ def specs_from_table(table: DataFrame) -> list[Spec]:
     return [_from_row(row.asDict(recursive=True)) for row in rows]
 
 
-def resolve(specs: Iterable[Spec], sources: Sources) -> Resolved:
-    """Check descriptions, in any order, against the sources and each other; log those skipped."""
+def resolve(
+    specs: Iterable[Spec], sources: Sources | None, existing: Iterable[Entity] = ()
+) -> Resolved:
+    """Check descriptions, in any order, against the sources and each other; log those skipped.
+
+    A satellite may also belong to an ``existing`` hub, unless that is described anew. Where
+    nothing is to be loaded, ``sources`` can be None.
+    """
     hubs_first = sorted(specs, key=lambda spec: spec.kind != HUB)
     uses = Counter(spec.name for spec in hubs_first)
+    others = {entity.name: entity for entity in existing if entity.name not in uses}
     entities: dict[str, Entity] = {}
     skipped = {name: "the name is described twice" for name in uses if uses[name] > 1}
     for spec in hubs_first:
         if spec.name not in skipped:
             try:
-                entities[spec.name] = _declare(spec, sources, entities)
+                entities[spec.name] = _declare(spec, sources, others | entities)
             except ValueError as problem:
                 skipped[spec.name] = str(problem).removeprefix(f"{spec.name}: ")
     for name, reason in skipped.items():
@@ -87,12 +99,12 @@ def resolve(specs: Iterable[Spec], sources: Sources) -> Resolved:
     return Resolved(list(entities.values()), skipped)
 
 
-def _declare(spec: Spec, sources: Sources, declared: Mapping[str, Entity]) -> Entity:
+def _declare(spec: Spec, sources: Sources | None, declared: Mapping[str, Entity]) -> Entity:
     if not NAME.fullmatch(spec.name):
         raise ValueError("a name may have only A-Z, 0-9 and '_'")
     if spec.kind not in (HUB, LINK, SATELLITE):
         raise ValueError(f"unknown type {spec.kind!r}")
-    if spec.source not in sources:
+    if sources is not None and spec.source not in sources:
         raise ValueError(f"unknown source {spec.source_table!r}")
     if not spec.columns:
         raise ValueError("no columns")
@@ -110,7 +122,9 @@ def _declare(spec: Spec, sources: Sources, declared: Mapping[str, Entity]) -> En
     return satellite(spec.name, parent, spec.columns, spec.source, **spec.options)
 
 
-def _require_columns(spec: Spec, columns: Iterable[str], sources: Sources) -> None:
+def _require_columns(spec: Spec, columns: Iterable[str], sources: Sources | None) -> None:
+    if sources is None:
+        return
     # The landing stamp belongs to the delivery and says nothing about the business.
     usable = {name.lower() for name in sources[spec.source].columns} - {LANDED_AT}
     if unusable := [name for name in columns if name not in usable]:
@@ -119,7 +133,9 @@ def _require_columns(spec: Spec, columns: Iterable[str], sources: Sources) -> No
 
 def _from_json(entry: Mapping[str, Any]) -> Spec:
     meta, columns = entry.get("meta") or {}, entry.get("columns") or []
-    options = {name: meta[name] for name in ("tags", "target_lag") if name in meta}
+    options = {name: meta[name] for name in ("tags", "target_lag", "source_system") if name in meta}
+    described = [column for column in columns if column and column.get("description")]
+    options["column_descriptions"] = dict(zip(_names(described), (c["description"] for c in described)))
     options["description"] = entry.get("description") or ""
     options["not_null"] = _names(c for c in columns if c and "not_null" in c.get("tests", ()))
     return Spec(

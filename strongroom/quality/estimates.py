@@ -14,7 +14,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from strongroom.functions.hashing import hash_columns, hash_text
+from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns, hash_text
 from strongroom.functions.times import hours_since_midnight
 from strongroom.operators.entity_rows import has_keys, identifying_columns
 from strongroom.operators.frames import union_all
@@ -59,7 +59,12 @@ def key_overlap(sources: Sources, columns: Mapping[str, Sequence[str]]) -> DataF
     return sketches.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS ({names})")
 
 
-def frequent_keys(source: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
+def frequent_keys(
+    source: DataFrame,
+    columns: Sequence[str],
+    share: float = 0.01,
+    algorithm: str = DEFAULT_ALGORITHM,
+) -> DataFrame:
     """The values on at least ``share`` of the rows, and none that is on less than half of that.
 
     A frequent-items sketch with n counters is off by at most 3.5 / n of its rows, and a value that
@@ -80,7 +85,7 @@ def frequent_keys(source: DataFrame, columns: Sequence[str], share: float = 0.01
     return (
         estimates.withColumn("source_rows", source.select(F.count("*")).scalar())
         .where(f"key_text IS NOT NULL AND estimated_rows >= {0.75 * share} * source_rows")
-        .withColumn("hash_key", hash_columns(["key_text"]))
+        .withColumn("hash_key", hash_columns(["key_text"], algorithm))
         .select("column_name", "key_text", "hash_key", "estimated_rows", "source_rows")
     )
 

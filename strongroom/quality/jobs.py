@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.functions.hashing import DEFAULT_ALGORITHM
 from strongroom.operators.entity_rows import build_rows
 from strongroom.operators.frames import union_all
 from strongroom.plans import shop
@@ -33,6 +34,17 @@ def vault_not_null(spark: SparkSession, folder: str, vault: Vault | None = None)
     return checks.declared_tests(vault or build(spark, folder, tested), tested)
 
 
+def vault_strict_tests(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
+    """Hold a vault to all the shop's tests and two stricter ones, whatever it was loaded with.
+
+    A test of a table that is not stored is an ``ERROR``. Without a vault, one is begun with the
+    customers, their orders and the orders' details.
+    """
+    begun = [shop.SAT_ORDER_DETAILS, shop.LINK_ORDER_CUSTOMER, shop.HUB_CUSTOMER]
+    vault = vault or build(spark, folder, begun)
+    return checks.declared_tests(vault, shop.STRICTLY_TESTED_ENTITIES)
+
+
 def vault_integrity(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
     """Whether stored keys are unique, hashes match their values, and hubs hold every key used."""
     return checks.integrity_tests(vault or build(spark, folder, shop.ENTITIES), shop.ENTITIES)
@@ -80,32 +92,38 @@ def link_orphans(spark: SparkSession, folder: str, vault: Vault | None = None) -
     return audits.link_orphans(build(spark, folder, hubs), hubs, link_rows)
 
 
-def customer_collisions(spark: SparkSession, folder: str) -> DataFrame:
+def customer_collisions(
+    spark: SparkSession, folder: str, algorithm: str = DEFAULT_ALGORITHM
+) -> DataFrame:
     """Customer versions that the hashdiff cannot tell apart, and the satellite so merges.
 
     The ``cause`` is ``null_or_empty``, which is mostly harmless, or a ``separator`` within a value.
     """
     customers = read_table(spark, folder, shop.CUSTOMERS)
-    return audits.hashdiff_collisions(customers, shop.SAT_CUSTOMER_DETAILS)
+    return audits.hashdiff_collisions(customers, shop.SAT_CUSTOMER_DETAILS, algorithm)
 
 
-def store_key_variants(spark: SparkSession, folder: str) -> DataFrame:
+def store_key_variants(
+    spark: SparkSession, folder: str, algorithm: str = DEFAULT_ALGORITHM
+) -> DataFrame:
     """Store keys that differ only in case or padding, mapped to their most used spelling.
 
     The hub keeps each spelling as a store of its own; reports can group by ``master_key``.
     """
-    return audits.key_variants(read_table(spark, folder, shop.ORDERS), shop.HUB_STORE)
+    return audits.key_variants(read_table(spark, folder, shop.ORDERS), shop.HUB_STORE, algorithm)
 
 
-def customer_source_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def customer_source_comparison(
+    spark: SparkSession, folder: str, algorithm: str = DEFAULT_ALGORITHM
+) -> DataFrame:
     """Per customer, whether the older source can be retired without losing a version.
 
     The ``status`` is ``covered`` or ``only_current`` if it can, else ``differs`` or
     ``only_legacy``.
     """
-    sources = read_folder(spark, folder, [shop.LEGACY_CUSTOMERS, shop.CUSTOMERS])
-    legacy = sources[shop.LEGACY_CUSTOMERS].withColumnsRenamed(shop.LEGACY_RENAMES)
-    return audits.compare_sources(legacy, sources[shop.CUSTOMERS], shop.SAT_CUSTOMER_DETAILS)
+    legacy, current = read_folder(spark, folder, [shop.LEGACY_CUSTOMERS, shop.CUSTOMERS]).values()
+    legacy = legacy.withColumnsRenamed(shop.LEGACY_RENAMES)
+    return audits.compare_sources(legacy, current, shop.SAT_CUSTOMER_DETAILS, algorithm)
 
 
 def resent_order_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,13 +154,16 @@ def estimated_id_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.key_overlap(read_folder(spark, folder, ID_COLUMNS), ID_COLUMNS)
 
 
-def dominant_order_keys(spark: SparkSession, folder: str) -> DataFrame:
+def dominant_order_keys(
+    spark: SparkSession, folder: str, algorithm: str = DEFAULT_ALGORITHM
+) -> DataFrame:
     """The customers, products and stores on one percent or more of the order rows.
 
     These are often placeholders, such as a guest account, and they skew joins on their column.
     """
     orders = read_table(spark, folder, shop.ORDERS)
-    return estimates.frequent_keys(orders, ["customer_id", "product_id", "store_key"])
+    columns = ["customer_id", "product_id", "store_key"]
+    return estimates.frequent_keys(orders, columns, algorithm=algorithm)
 
 
 def store_landing_delays(spark: SparkSession, folder: str) -> DataFrame:

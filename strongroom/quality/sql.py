@@ -249,3 +249,21 @@ SELECT store_key, list(hours ORDER BY hours) FROM (
     WHERE store_key IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL
 ) GROUP BY store_key
 """
+
+STRICT_TESTS = f"""
+WITH details AS (
+    SELECT DISTINCT order_id, order_date, total_price, coalesce(order_state, '')
+    FROM raw_orders WHERE order_id IS NOT NULL
+), counted AS (
+    SELECT entity, column_name, if(entity LIKE '%CUSTOMER', rows_checked, NULL) AS rows_checked,
+           if(entity LIKE '%CUSTOMER', failures, NULL) AS failures
+    FROM ({VAULT_NOT_NULL})
+    UNION ALL
+    SELECT 'SAT_ORDER_DETAILS', 'ORDER_DATE', count(*), count(*) - count(order_date) FROM details
+    UNION ALL
+    SELECT 'SAT_ORDER_DETAILS', 'TOTAL_PRICE', count(*), count(*) - count(total_price) FROM details
+)
+SELECT concat_ws('_', 'not_null', entity, column_name) AS test_name, *,
+       if(failures IS NULL, 'ERROR', if(failures = 0, 'PASS', 'FAIL')) AS status
+FROM counted
+"""

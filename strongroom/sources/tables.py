@@ -55,6 +55,11 @@ def read_catalog(spark: SparkSession, schema: str, names: Iterable[str]) -> dict
     return {name: _lower_case(spark.table(f"{schema}.{name}")) for name in names}
 
 
+def folder_relations(folder: str, names: Iterable[str]) -> dict[str, str]:
+    """How SQL reaches the named tables of a folder. Their files are listed anew by each query."""
+    return {name: f"parquet.`{folder.replace('`', '``')}/{name}.parquet`" for name in names}
+
+
 def source_names(entities: Iterable[Entity]) -> list[str]:
     """The tables that these entities read."""
     return list(dict.fromkeys(name for entity in entities for name in entity.sources))

@@ -17,6 +17,10 @@ _CATALOG_COLUMNS = (
     "entity string, kind string, source_table string, target_lag string, "
     "refreshed_at timestamp_ntz, algorithm string, description string"
 )
+_DICTIONARY_COLUMNS = (
+    "entity string, column_name string, column_no int, source_columns string, "
+    "column_description string, entity_description string, source_system string"
+)
 _NOTE_COLUMNS = (
     "number bigint, properties struct<entity: struct<name: string>, action: string, "
     "refreshed_at: string, algorithm: string>"
@@ -54,6 +58,19 @@ def list_entities(vault: Vault, pattern: str = "%") -> DataFrame:
     return small_frame(vault.spark, lines, _CATALOG_COLUMNS).join(counts, "entity")
 
 
+def data_dictionary(vault: Vault) -> DataFrame:
+    """Every stored column with the source columns it comes from and its stored documentation."""
+    lines = []
+    for entity in vault.entities():
+        origins = {name: (name,) for name in entity.attributes} | entity.hashes
+        descriptions = dict(entity.column_descriptions)
+        about_entity = entity.description or None, entity.source_system or None
+        for number, name in enumerate(vault.tables.state(entity.name).columns, 1):
+            about_column = ",".join(origins.get(name, ())), descriptions.get(name)
+            lines.append((entity.name, name.upper(), number, *about_column, *about_entity))
+    return small_frame(vault.spark, lines, _DICTIONARY_COLUMNS)
+
+
 def preview(vault: Vault, entities: Sequence[Entity], rows_each: int = 10) -> DataFrame:
     """Any few rows of each entity, numbered, with the whole stored row as JSON."""
     as_json = F.to_json(F.struct("*"), _JSON_OPTIONS)

@@ -6,21 +6,26 @@ returns rows read back from what it stored. ``load_ts`` defaults to now.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strongroom.functions.hashing import DEFAULT_ALGORITHM
 from strongroom.operators.entity_rows import stack_identities
 from strongroom.operators.frames import count_table, small_frame, union_all
 from strongroom.plans import shop
 from strongroom.plans.entities import HASHDIFF, Entity
-from strongroom.plans.specs import resolve, specs_from_json, specs_from_table
-from strongroom.quality.checks import assert_passed, declared_tests
+from strongroom.plans.specs import resolve, specs_from_document, specs_from_json, specs_from_table
+from strongroom.quality.checks import assert_passed, declared_tests, integrity_tests
+from strongroom.quality.discovery import propose_vault
 from strongroom.sources.schemas import ORDER_LINE
 from strongroom.sources.tables import read_folder, read_table
-from strongroom.vault import catalog, deliveries, direct, maintenance, runs, staging
+from strongroom.vault import catalog, deliveries, direct, maintenance, removals, runs, staging
+from strongroom.vault.reports import deployment_report
 from strongroom.vault.runs import build
 from strongroom.vault.store import Vault
 
@@ -208,6 +213,59 @@ def described_entities(
     return stack_identities(vault.read_all(entities), "record_source")
 
 
+def extended_vault(
+    spark: SparkSession,
+    folder: str,
+    vault: Vault | None = None,
+    load_ts: datetime = datetime(2025, 1, 2),
+) -> DataFrame:
+    """Add the entities of ``shop_additions.json``, and return the hashes of every stored row.
+
+    Its satellites take their keys from stored hubs, which stay untouched. Without a vault, the hubs
+    of customers, stores and suppliers are built first.
+    """
+    hubs = [shop.HUB_CUSTOMER, shop.HUB_STORE, shop.HUB_SUPPLIER]
+    vault = vault or build(spark, folder, hubs, load_ts=shop.LOAD_TIMES[-1])
+    with resources.as_file(resources.files("strongroom.plans") / "shop_additions.json") as file:
+        runs.extend(vault, str(file), read_folder(spark, folder, shop.SOURCES), load_ts)
+    return stack_identities(vault.read_all(), "load_ts", "record_source")
+
+
+def next_release(
+    spark: SparkSession,
+    folder: str,
+    vault: Vault | None = None,
+    now: datetime = datetime(2025, 1, 1, 1),
+) -> DataFrame:
+    """Deploy the shop's next release, and report each entity's ``action`` and state after it.
+
+    Only new and redefined entities are loaded. Without a vault, the present one is built first.
+    """
+    vault = vault or build(spark, folder, shop.ENTITIES, load_ts=shop.LOAD_TIMES[-1])
+    actions = runs.deploy(vault, shop.NEXT_RELEASE, read_folder(spark, folder, shop.SOURCES), now)
+    return deployment_report(vault, actions)
+
+
+def proposed_vault(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
+    """Scan the sources, build the vault that they suggest, and test it; no model is used.
+
+    Each entity has a row with its size, its numbers of ``tests`` and ``failed_tests``, and its
+    ``description`` as JSON. The ``scan`` command prints all descriptions as one file to edit.
+    """
+    vault, sources = vault or Vault.scratch(spark), read_folder(spark, folder, shop.SOURCES)
+    proposal = propose_vault(sources)
+    entities = resolve(specs_from_document(proposal), sources).entities
+    runs.deploy(vault, entities, sources)
+    results = declared_tests(vault, entities).unionByName(integrity_tests(vault, entities))
+    failed = F.sort_array(F.collect_list(F.expr("if(status = 'PASS', NULL, test_name)")))
+    tested = results.groupBy("entity").agg(
+        F.count("*").alias("tests"), F.array_join(failed, ",").alias("failed_tests")
+    )
+    lines = [(e["name"], e["meta"]["dv_type"], json.dumps(e)) for e in proposal["entities"]]
+    described = small_frame(spark, lines, "entity string, kind string, description string")
+    return described.join(catalog.row_counts(vault, entities), "entity").join(tested, "entity")
+
+
 def insert_only_backfill(
     spark: SparkSession,
     folder: str,
@@ -225,12 +283,50 @@ def insert_only_backfill(
     return stack_identities(vault.read_all(shop.ENTITIES), "load_ts")
 
 
-def staged_orders(spark: SparkSession, folder: str) -> DataFrame:
+def withdrawn_orders(
+    spark: SparkSession,
+    folder: str,
+    vault: Vault | None = None,
+    since: datetime = datetime(2024, 6, 17),
+    before: datetime = datetime(2024, 7, 3),
+    load_times: Sequence[datetime] = shop.LOAD_TIMES,
+) -> DataFrame:
+    """Back a period of order landings out, and return the rows that go or get a later load time.
+
+    Rows that other landings brought too stay. Without a vault, the five order entities are first
+    loaded in increments.
+    """
+    sources = read_folder(spark, folder, [shop.ORDERS])
+    if not vault:
+        vault = Vault.scratch(spark)
+        for load_ts, load in runs.past_loads(sources, load_times).items():
+            vault.append(shop.ORDER_ENTITIES, load, load_ts)
+    return removals.withdraw_landings(vault, shop.ORDER_ENTITIES, sources, since, before, load_times)
+
+
+def erased_customers(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
+    """Erase the customers whose last change deletes them, load again, and return all stored hashes.
+
+    Their details leave the current and the older satellite and stay out, although the sources still
+    have them. Hub and link keep their rows. Without a vault, these four are built first.
+    """
+    entities = [shop.LINK_ORDER_CUSTOMER, *shop.CUSTOMER_ENTITIES, shop.LEGACY_SATELLITE]
+    vault = vault or build(spark, folder, entities)
+    changes = read_table(spark, folder, shop.CUSTOMER_CHANGES)
+    last = changes.groupBy("customer_id").agg(F.max_by("op", "change_id").alias("op"))
+    removals.erase(vault, last.where(F.col("op") == deliveries.DELETE).select("customer_id"))
+    return stack_identities(build(spark, folder, entities, vault).read_all(entities))
+
+
+def staged_orders(
+    spark: SparkSession, folder: str, algorithm: str = DEFAULT_ALGORITHM
+) -> DataFrame:
     """Offer the order source, with all its hashes, as the view ``stg_orders``.
 
     Analysts can join it to any order entity without repeating the hashing rules.
     """
-    return staging.stage(read_table(spark, folder, shop.ORDERS), shop.ORDER_ENTITIES, "stg_orders")
+    orders = read_table(spark, folder, shop.ORDERS)
+    return staging.stage(orders, shop.ORDER_ENTITIES, "stg_orders", algorithm)
 
 
 def quarantine_null_keys(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
@@ -253,6 +349,11 @@ def stored_entities(
     return listed.drop("algorithm", "description")
 
 
+def data_dictionary(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
+    """Every column of the vault, or of a newly built one, with its origin and documentation."""
+    return catalog.data_dictionary(vault or build(spark, folder, shop.DOCUMENTED_ENTITIES))
+
+
 def first_rows(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:
     """Ten rows each of a stored hub, satellite and link, for a quick look."""
     entities = [shop.HUB_CUSTOMER, shop.SAT_CUSTOMER_DETAILS, shop.LINK_ORDER_CUSTOMER]

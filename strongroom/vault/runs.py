@@ -1,4 +1,4 @@
-"""Decide what a run builds: a selection, the rest of a stopped run, or whatever is due."""
+"""Decide what a run builds: a selection, the rest of a stopped run, or what is due or changed."""
 
 from __future__ import annotations
 
@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 
 from strongroom.functions.times import parse_lag, utc
 from strongroom.plans.entities import Entity, select
+from strongroom.plans.specs import Resolved, resolve, specs_from_json
 from strongroom.sources.tables import (
     Sources,
+    check_sources,
     landed_sources,
     load_windows,
     read_folder,
     source_names,
 )
-from strongroom.vault.store import Vault
+from strongroom.vault.store import DefinitionError, Vault
 
 
 def build(
@@ -84,6 +86,48 @@ def refresh(
     return due
 
 
+def deploy(
+    vault: Vault, entities: Sequence[Entity], sources: Sources, now: datetime | None = None
+) -> dict[Entity, str]:
+    """Make the vault what the declarations say with the least work, and return each one's action.
+
+    An entity is ``created``, or ``rebuilt`` if its rows are defined otherwise, or ``altered`` in
+    place if only tags, tests, lag or documentation differ, or ``unchanged``. Stored entities that
+    are not among the declarations stay. Nothing changes if any declaration cannot be built.
+    """
+    declared = {entity.name: entity for entity in entities}
+    if len(declared) < len(entities):
+        raise DefinitionError("a name is declared twice")
+    check_sources(entities, sources)
+    resulting = {entity.name: entity for entity in vault.entities()} | declared
+    for child in resulting.values():
+        if child.parent and {child.name, child.parent} & declared.keys():
+            parent = resulting.get(child.parent)
+            if not parent or parent.keys != child.keys:
+                raise DefinitionError(f"{child.name} needs {child.parent} with keys {child.keys}")
+
+    def action(entity: Entity) -> str:
+        if not (status := vault.status(entity.name)):
+            return "created"
+        if not vault.is_built_as(entity, status):
+            return "rebuilt"
+        return "unchanged" if status.entity == entity else "altered"
+
+    actions = {entity: action(entity) for entity in entities}
+    vault.rebuild([e for e in entities if actions[e] in ("created", "rebuilt")], sources, now)
+    vault.each(vault.redeclare, [entity for entity in entities if actions[entity] == "altered"])
+    return actions
+
+
+def extend(
+    vault: Vault, spec_file: str, sources: Sources, load_ts: datetime | None = None
+) -> Resolved:
+    """Deploy a JSON file's entities beside the stored ones, whose hubs its satellites may name."""
+    resolved = resolve(specs_from_json(spec_file), sources, vault.entities())
+    deploy(vault, resolved.entities, sources, load_ts)
+    return resolved
+
+
 def is_due(vault: Vault, entity: Entity, at: datetime, lag: timedelta | None = None) -> bool:
     """Whether the entity needs a refresh by the given time."""
     status = vault.status(entity.name)

@@ -305,3 +305,65 @@ GROUP BY 1, 2, 3
         ("SAT_CUSTOMER_PLACE", "city, country"),
     ]
 )
+
+EXTENDED_VAULT = "UNION".join(
+    f"""
+SELECT '{name}' AS entity, {md5(keys)} AS hash_key, {md5(payload) if payload else "''"} AS hashdiff,
+       TIMESTAMP '2025-01-0{day}' AS load_ts, '{source}' AS record_source
+FROM {source} WHERE {" AND ".join(f"{key} IS NOT NULL" for key in keys.split(", "))}
+"""
+    for name, day, source, keys, payload in [
+        ("HUB_CUSTOMER", 1, "RAW_CUSTOMERS", "customer_id", None),
+        ("HUB_STORE", 1, "RAW_ORDERS", "store_key", None),
+        ("HUB_SUPPLIER", 1, "RAW_PRODUCTS", "supplier_id", None),
+        ("LINK_CUSTOMER_STORE", 2, "RAW_ORDERS", "customer_id, store_key", None),
+        ("SAT_CUSTOMER_ACCOUNT", 2, "RAW_CUSTOMERS", "customer_id", "customer_email, created_date"),
+        ("SAT_SUPPLIER_RANGE", 2, "RAW_PRODUCTS", "supplier_id", "category"),
+    ]
+)
+
+NEXT_RELEASE = f"""{WITH_VAULT}, sizes AS (
+    SELECT entity, if(entity = 'HUB_ORDER', 'altered', 'unchanged') AS action,
+           count(hash_key) AS row_count
+    FROM entities LEFT JOIN vault USING (entity) WHERE entity != 'SAT_CUSTOMER_DETAILS' GROUP BY ALL
+    UNION ALL
+    SELECT 'SAT_CUSTOMER_DETAILS', 'rebuilt',
+           count(DISTINCT {md5(f"customer_id, {CUSTOMER_DETAILS}, created_date")})
+    FROM raw_customers WHERE customer_id IS NOT NULL
+    UNION ALL
+    SELECT 'LINK_ORDER_STORE', 'created', count(DISTINCT order_id || '|' || store_key) FROM raw_orders
+)
+SELECT *, if(action = 'altered', '6 hours', '1 day') AS target_lag,
+       CASE WHEN row_count = 0 THEN NULL
+            WHEN action IN ('rebuilt', 'created') THEN TIMESTAMP '2025-01-01 01:00'
+            ELSE TIMESTAMP '2025-01-01' END AS newest_load_ts
+FROM sizes
+"""
+
+WITHDRAWN_ORDER_ROWS = f"""{WITH_VAULT}, loaded AS (
+    SELECT *, CASE WHEN landed_at < '2024-07-01' THEN TIMESTAMP '2024-07-01'
+                   WHEN landed_at < '2024-12-01' THEN TIMESTAMP '2024-12-01'
+                   ELSE TIMESTAMP '2025-01-01' END AS load_ts
+    FROM accepted WHERE record_source = 'RAW_ORDERS'
+), firsts AS (
+    SELECT entity, hash_key, hashdiff, min(load_ts) AS old_load_ts,
+           min(load_ts) FILTER (landed_at::date NOT BETWEEN '2024-06-17' AND '2024-07-02')
+               AS new_load_ts
+    FROM loaded GROUP BY ALL
+)
+SELECT *, if(new_load_ts IS NULL, 'removed', 'restamped') AS change_kind
+FROM firsts WHERE new_load_ts IS DISTINCT FROM old_load_ts
+"""
+
+ROWS_AFTER_ERASURE = f"""{WITH_VAULT}, stored AS (
+    SELECT entity, hash_key, hashdiff FROM vault WHERE entity LIKE '%CUSTOMER%'
+    UNION
+    SELECT 'SAT_CUSTOMERS_DETAILS', md5(customer_id::varchar),
+           {md5("first_name, last_name, email, city, country, created_date")}
+    FROM raw_customers_legacy WHERE customer_id IS NOT NULL
+)
+FROM stored WHERE hashdiff = '' OR hash_key NOT IN (
+    SELECT md5(customer_id::varchar) FROM customer_changes WHERE customer_id IS NOT NULL
+    GROUP BY customer_id HAVING arg_max(op, change_id) = 'D'
+)
+"""

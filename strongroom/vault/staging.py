@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns
+from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns, hash_sql
+from strongroom.operators.frames import union_all
 from strongroom.plans.entities import HASHDIFF, HUB, LINK, SATELLITE, Entity
-from strongroom.sources.tables import check_sources
+from strongroom.sinks.catalog import Schema
+from strongroom.sources.tables import LANDED_AT, check_sources
 
 
 def stage(
@@ -29,6 +31,48 @@ def stage(
     return staged
 
 
+def publish_views(
+    schema: Schema,
+    relations: Mapping[str, str],
+    entities: Sequence[Entity],
+    algorithm: str = DEFAULT_ALGORITHM,
+) -> list[str]:
+    """Create or replace a view like that of :func:`stage` for each source, and return their names.
+
+    ``relations`` says how SQL reaches each source, as ``landing.raw_orders`` or by its folder. The
+    view ``stg_orders`` then belongs to the catalog, so any session can query it, and it shows new
+    source rows by itself. No view changes if any source is unfit.
+    """
+    spark = schema.spark
+    sources = {name: spark.sql(f"SELECT * FROM {where}") for name, where in relations.items()}
+    check_sources(entities, sources)
+    schema.create()
+    views = {name: f"stg_{name.removeprefix('raw_')}" for name in relations}
+    for name, view in views.items():
+        hashes = _hashes([entity for entity in entities if entity.source == name])
+        added = "".join(f"{hash_sql(inputs, algorithm)} AS {c}, " for c, inputs in hashes.items())
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {schema.qualified(view)} AS "
+            f"SELECT *, {added}'{name.upper()}' AS record_source FROM {relations[name]}"
+        )
+    return list(views.values())
+
+
+def hub_key_counts(schema: Schema, views: Sequence[str]) -> DataFrame:
+    """For each hub key in the published views, its number of rows and their last landing."""
+
+    def counts(view: str) -> DataFrame:
+        rows = schema.spark.table(schema.qualified(view))
+        hub_keys = [column for column in rows.columns if column.startswith("hk_h_")]
+        return (
+            rows.unpivot(LANDED_AT, hub_keys, "hash_column", "hash_key")
+            .groupBy(F.lit(view.upper()).alias("view_name"), "hash_column", "hash_key")
+            .agg(F.count("*").alias("view_rows"), F.max(LANDED_AT).alias("last_landed_at"))
+        )
+
+    return union_all(map(counts, views))
+
+
 def null_key_rows(source: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """Each source row once for every entity that drops it, with the keys it lacks."""
     keys = dict.fromkeys(key for entity in entities for key in entity.keys)

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.checkpoint.dir": str(root / "shared"),
+            # Tests run thousands of tiny plans, on which the optimizing compiler is wasted.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             # Far from UTC and with summer time, so that any dependence on it shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -34,13 +36,20 @@ def vault(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_folder(data_folder):
+    return f"{data_folder}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_folder(data_folder):
+    return f"{data_folder}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -22,6 +22,8 @@ ADAPTIVE_JOBS = {
     vault.insert_only_backfill: vault_sql.FIRST_LOADS,
     vault.load_order_feed: vault_sql.FEED_ADDITIONS,
     vault.merge_customer_changes: vault_sql.MERGED_CUSTOMER_DETAILS,
+    vault.withdrawn_orders: vault_sql.WITHDRAWN_ORDER_ROWS,
+    vault.erased_customers: vault_sql.ROWS_AFTER_ERASURE,
     vault.rekey_to_sha256: vault_sql.SHA256_KEY_MAP,
     history.customer_history: history_sql.CUSTOMER_HISTORY,
     history.order_customer_periods: history_sql.ORDER_CUSTOMER_PERIODS,
@@ -58,6 +60,8 @@ JOBS = ADAPTIVE_JOBS | {
     vault.add_product_satellite: vault_sql.SAT_PRODUCT_DETAILS,
     vault.add_supplier_prices: vault_sql.SAT_SUPPLIER_PRICE,
     vault.described_entities: vault_sql.DESCRIBED_ENTITIES,
+    vault.extended_vault: vault_sql.EXTENDED_VAULT,
+    vault.next_release: vault_sql.NEXT_RELEASE,
     vault.staged_orders: vault_sql.STAGED_ORDERS,
     vault.quarantine_null_keys: vault_sql.NULL_KEY_ROWS,
     vault.stored_entities: vault_sql.STORED_ENTITIES,
@@ -75,6 +79,7 @@ JOBS = ADAPTIVE_JOBS | {
     marts.monthly_revenue: marts_sql.MONTHLY_REVENUE,
     matching.golden_customers: matching_sql.GOLDEN_CUSTOMERS,
     quality.vault_not_null: quality_sql.VAULT_NOT_NULL,
+    quality.vault_strict_tests: quality_sql.STRICT_TESTS,
     quality.vault_integrity: quality_sql.VAULT_INTEGRITY,
     quality.source_not_null: quality_sql.SOURCE_NOT_NULL,
     quality.reconciliation: quality_sql.RECONCILIATION,
