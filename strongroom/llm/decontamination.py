@@ -34,16 +34,19 @@ class Matching:
     """When a window counts as a copy of an item.
 
     A verbatim copy has distance 0. One at the default threshold differs in 7 bits on average, and
-    exceeds the default radius less than once in a hundred times.
+    exceeds the default radius less than once in a hundred times. An item of more than
+    ``passage_shingles`` is cut into equal passages, and a copy of any of them counts.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 14
     blocks: int = 5
+    passage_shingles: int = 256
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or self.radius < 0 or not 0 < self.min_similarity <= 1:
+        counts = self.shingle_words, self.radius + 1, self.blocks, self.passage_shingles
+        if min(counts) < 1 or not 0 < self.min_similarity <= 1:
             raise ValueError(f"unusable {self}")
 
     @property
@@ -65,7 +68,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     members = _item_shingles(benchmark, matching)
     entries, item_count = members.agg(F.count("*"), F.count_if("leads")).first()
     items = materialize(
-        members.groupBy("item", "item_id", "size")
+        members.groupBy("item", "origin", "size")
         .agg(F.collect_list(F.struct("shingle", "token", "weight")).alias("members"))
         .withColumn("item_print", _simhash(F.col("members")))
     )
@@ -73,14 +76,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     hits = join_lookup(_positions(docs, matching), vocabulary, "shingle", "inner", entries)
     near = _near_items(_windows(hits, matching), items, item_count, matching)
-    pairs = join_lookup(near, items.select("item", "item_id", "members"), "item", "inner", entries)
+    pairs = join_lookup(near, items.select("item", "origin", "members"), "item", "inner", entries)
     similarity = _similarity(F.col("members"), F.col("shingles"), F.col("length"))
     best = F.max(F.struct(similarity.alias("similarity"), (-F.col("start")).alias("earliness")))
     return (
-        pairs.groupBy("text_key", "item", "item_id")
+        pairs.groupBy("text_key", "origin")
         .agg(best.alias("best"))
         .where(F.col("best.similarity") >= matching.min_similarity)
-        .selectExpr("text_key", "item_id", "best.similarity", "bigint(-best.earliness) AS start")
+        .selectExpr("text_key", "origin.item_id", "best.similarity", "-best.earliness AS start")
     )
 
 
@@ -142,21 +145,24 @@ def _tokens(shingles: Column) -> Column:
 
 
 def _item_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """A row for each shingle of each distinct item, with its weight. One row per item ``leads``."""
+    """A row for each shingle of each distinct item, with its weight. One row per item ``leads``.
+
+    Each passage of a long item is an ``item`` from here on, and names the whole as its ``origin``.
+    """
+    parts = f"ceil(size(shingles) / {matching.passage_shingles})"
+    first, beyond = (f"int(size(shingles) * bigint(part + {n}) div {parts})" for n in (0, 1))
     members = materialize(
         benchmark.groupBy(_shingles(matching).alias("shingles"))
         .agg(F.min("item_id").alias("item_id"))
-        .select(
-            F.xxhash64("shingles").alias("item"),
-            "item_id",
-            F.size("shingles").alias("size"),
-            _tokens(F.col("shingles")).alias("tokens"),
-        )
-        .select("item", "item_id", "size", F.posexplode("tokens"))
-        .selectExpr("item", "item_id", "size", "pos = 0 AS leads", "col.*")
+        .withColumn("origin", F.struct(F.xxhash64("shingles").alias("content"), "item_id"))
+        .withColumn("part", F.explode(count_up(F.expr(parts))))
+        .withColumn("shingles", F.expr(f"slice(shingles, {first} + 1, {beyond} - {first})"))
+        .withColumns({"item": F.xxhash64("origin", "part"), "size": F.size("shingles")})
+        .select("item", "origin", "size", F.posexplode(_tokens(F.col("shingles"))))
+        .selectExpr("item", "origin", "size", "pos = 0 AS leads", "col.*")
     )
-    weight = F.ceil(FULL_WEIGHT / (1 + F.ln(F.count("*")))).alias("weight")
-    weights = members.where("token = shingle").groupBy("shingle").agg(weight)
+    weight = F.ceil(FULL_WEIGHT / (1 + F.ln(F.count_distinct("origin.content"))))
+    weights = members.groupBy("shingle").agg(weight.alias("weight"))
     return materialize(join_lookup(members, weights, "shingle", "inner", members.count()))
 
 

@@ -104,3 +104,10 @@ def test_the_job_flags_just_the_sample_documents_that_quote_an_item(spark, sampl
     quoting = sorted(doc_id for doc_id, text in folded if any(item in text for item in items))
     flagged = jobs.benchmark_leaks(spark, sample_folder).where("contaminated")
     assert quoting and values(flagged, "doc_id") == quoting
+
+
+def test_any_passage_of_a_very_long_item_is_a_leak(spark):
+    words = prose("long item", 3_000).split()
+    rows = [(n, " ".join(words[-count:])) for n, count in enumerate([3_000, 300, 100])]
+    found = flag_leaks(documents(spark, rows), benchmark_of(spark, [(5, " ".join(words))]))
+    assert set(bag(found, "doc_id", "n_items", "item_id")) == {(0, 1, 5), (1, 1, 5), (2, 0, None)}
