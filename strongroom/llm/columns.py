@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 TEXT_KEY_BYTES = 16
 
 
+def document_id() -> Column:
+    return F.col("doc_id").cast("bigint")
+
+
 def whole_text(name: str = "text") -> Column:
     """The text, with null as empty."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def text_bytes() -> Column:
+    """The ``text`` in UTF-8."""
+    return whole_text().cast("binary").alias("text")
+
+
 def content_address(content: Column) -> Column:
     """The 32 bytes of the content's SHA-256."""
     return F.unhex(F.sha2(content, 256))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import Batches, slices
-from strongroom.llm.columns import whole_text
+from strongroom.llm.columns import document_id, text_bytes, whole_text
 from strongroom.llm.ppm import BLOCK_BYTES, MAX_ORDER, ContextTree, text_grams
 from strongroom.session import materialize
 
@@ -83,8 +83,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch([*columns, score, fewest], ["doc_id", "legible", "best", "p", "b"])
 
     legible = whole_text().rlike(r"\p{L}") & F.lit(bool(model.trees))
-    texts = docs.select("doc_id", legible.alias("legible"), whole_text().cast("binary").alias("text"))
-    found = texts.mapInArrow(predict, "doc_id bigint, legible boolean, best string, p double, b double")
+    found = docs.select(document_id(), legible.alias("legible"), text_bytes()).mapInArrow(
+        predict, "doc_id bigint, legible boolean, best string, p double, b double"
+    )
     return found.select(
         "doc_id",
         F.when(found.legible, found.best).otherwise(UNDETERMINED).alias("lang_pred"),
@@ -117,7 +118,7 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
 
     labelled = docs.where(F.isnotnull("lang"))
     longest = (
-        labelled.select(F.col("lang").cast("string"), whole_text().cast("binary").alias("text"))
+        labelled.select(F.col("lang").cast("string"), text_bytes())
         .mapInArrow(count_longest, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))

@@ -1,7 +1,8 @@
 """Scan every version of every document for secrets, but no content twice with the same rule.
 
 A *blob* is a text, addressed by its SHA-256. The ledger records which rule versions have scanned
-each blob and where they found something. It holds offsets, never the secrets themselves.
+each blob and where they found something. It holds offsets, never the secrets themselves, and is
+bucketed by blob, so that an update does not shuffle it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from strongroom.llm.secret_rules import RULES, SecretRule
 from strongroom.llm.spans import merge_spans, replace_runs
 from strongroom.operators.frames import small_frame
 from strongroom.session import materialize, scratch_folder, unique_name
+from strongroom.sinks.merges import append_in_buckets, first_buckets
 from strongroom.sinks.tables import Tables
 
 REDACTED = "[REDACTED]"
@@ -43,7 +45,7 @@ class SecretLedger:
     def scans(self) -> DataFrame:
         """A row for each time a ``blob`` was read: the ``rules`` that ran, and what they ``found``."""
         if self.tables.state(_SCANS):
-            return self.tables.read(_SCANS)
+            return self.tables.read_for_join(_SCANS)
         return small_frame(self.tables.spark, [], _SCAN_COLUMNS)
 
     def update(self, versions: DataFrame, rules: Sequence[SecretRule] = RULES) -> int:
@@ -54,10 +56,11 @@ class SecretLedger:
         by_version = {rule.version: rule for rule in rules}
         seen = self.scans().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         unseen = F.array_except(_version_list(rules), F.coalesce("seen", F.array()))
+        present, started = versions.select(_blob()).distinct(), self.tables.state(_SCANS)
+        if started:
+            present = present.repartition(started.buckets, "blob")
         pending = materialize(
-            versions.select(_blob())
-            .distinct()
-            .join(seen, "blob", "left")
+            present.join(seen, "blob", "left")
             .select("blob", unseen.alias("rules"))
             .where(F.size("rules") > 0)
         )
@@ -69,13 +72,15 @@ class SecretLedger:
             yield blob, due, [(rule, *span) for rule in due for span in by_version[rule].find(text)]
 
         blobs = versions.select(_blob(), F.make_valid_utf8(whole_text()).alias("text"))
-        started = self.tables.state(_SCANS)
         if started and blob_count <= BROADCAST_ENTRIES.get(self.tables.spark):
             # Known blobs are dropped where they are read, so only new texts are shuffled.
             blobs = blobs.join(F.broadcast(pending), "blob", "left_semi")
         due = blobs.dropDuplicates(["blob"]).join(pending, "blob").select("blob", "rules", "text")
-        store = self.tables.append if started else self.tables.replace
-        store(_SCANS, flat_map(due, scan, _SCAN_COLUMNS))
+        scans = flat_map(due, scan, _SCAN_COLUMNS)
+        if started:
+            append_in_buckets(self.tables, _SCANS, scans, ["blob"])
+        else:
+            self.tables.replace(_SCANS, scans, bucket_by=["blob"], buckets=first_buckets(pending))
         return pairs
 
     def findings(

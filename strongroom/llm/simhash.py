@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.batches import Batches, flat_map, slices
 from strongroom.llm.bit_slices import Pairs, close_pairs
-from strongroom.llm.columns import nulls_last, whole_text
+from strongroom.llm.columns import nulls_last, text_bytes, whole_text
 from strongroom.llm.hamming import BITS, bit_blocks, bit_mask
 from strongroom.llm.lookups import spread_join
 from strongroom.operators.components import connected_components
@@ -75,7 +75,7 @@ def near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFra
     def printed(doc_id: int | None, text_hash: int, text: bytes) -> Iterator[tuple]:
         yield doc_id, text_hash, fingerprint(text, nearness.shingle_words)
 
-    texts = docs.select("doc_id", _text_hash(), whole_text().cast("binary").alias("text"))
+    texts = docs.select("doc_id", _text_hash(), text_bytes())
     prints = materialize(
         flat_map(texts, printed, "doc_id bigint, text_hash bigint, fingerprint bigint")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm import ordinal
 from strongroom.llm.batches import Batches, slices
+from strongroom.llm.columns import document_id
 from strongroom.llm.ordinal import SparseRows
 from strongroom.llm.terms import count_terms, plain_words
 from strongroom.session import materialize
@@ -100,7 +101,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
             results = [median > 0, chances @ model.grades, median, chances @ (model.grades > 0)]
             yield pa.record_batch([batch["doc_id"], *results], names)
 
-    return docs.select("doc_id", plain_words()).mapInArrow(
+    return docs.select(document_id(), plain_words()).mapInArrow(
         score, "doc_id bigint, toxic boolean, severity double, grade int, p_toxic double"
     )
 
