@@ -76,8 +76,7 @@ def append_unseen(
 ) -> None:
     """Append the rows, distinct in ``keys``, that the table lacks; create it if missing."""
     if tables.state(name):
-        fit_buckets(tables, name, keys)
-        tables.append(name, unseen_rows(tables, name, rows, keys), properties)
+        append_in_buckets(tables, name, unseen_rows(tables, name, rows, keys), keys, properties)
     else:
         tables.replace(name, rows, properties, keys, first_buckets(rows))
 
@@ -90,16 +89,22 @@ def first_buckets(rows: DataFrame) -> int:
     return _round_buckets(buckets)
 
 
-def fit_buckets(tables: Tables, name: str, keys: Sequence[str]) -> None:
-    """Rewrite a table that has no buckets yet or has outgrown them.
+def append_in_buckets(
+    tables: Tables,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    properties: Mapping[str, Any] | None = None,
+) -> None:
+    """Append rows. A table that has no buckets yet, or has outgrown them, is rewritten with them.
 
     Each rewrite is several times the one before, so all together cost little more than the last.
     """
-    state = tables.state(name)
     needed = _round_buckets(tables.size(name) / settings.BUCKET_BYTES.get(tables.spark))
-    if needed >= state.buckets * BUCKET_GROWTH:
-        properties = {**state.properties, "action": "bucketed"}
-        tables.replace(name, tables.read(name), properties, keys, needed)
+    if needed >= tables.state(name).buckets * BUCKET_GROWTH:
+        tables.append_and_rebucket(name, rows, properties, keys, needed)
+    else:
+        tables.append(name, rows, properties)
 
 
 def put_batch(

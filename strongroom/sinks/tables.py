@@ -209,6 +209,20 @@ class Tables:
             _writer(rows).options(**attempt).mode("append").save(path)
         self._finish(name, before, before.followed_by(properties))
 
+    def append_and_rebucket(
+        self,
+        name: str,
+        rows: DataFrame,
+        properties: Mapping[str, Any] | None,
+        bucket_by: Sequence[str],
+        buckets: int,
+    ) -> None:
+        """Add rows, and in the same load lay the whole table out in new buckets."""
+        before = self._require(name)
+        _check_fit(name, rows, replace(before, partitions=None))
+        merged = before.followed_by(properties).properties
+        self.replace(name, self.read(name).unionByName(rows), merged, bucket_by, buckets)
+
     def set_properties(self, name: str, properties: Mapping[str, Any]) -> None:
         """Update properties without touching rows."""
         before = self._require(name)

@@ -263,13 +263,14 @@ class Vault:
     ) -> None:
         keys = identifying_columns(entity, rows.schema)
         hashes = hash_expressions(entity, self.algorithm)
-        if self.buckets is None:
-            merges.fit_buckets(self.tables, entity.name, keys)
         unseen = merges.unseen_rows(self.tables, entity.name, self.without_erased(entity, rows), keys)
         # Hashes that the join does not need are computed after it, for the new rows only.
         unseen = unseen.withColumns({name: hashes[name] for name in hashes if name not in keys})
         properties = self._properties(entity, "appended", load_ts, details)
-        self.tables.append(entity.name, unseen, properties)
+        if self.buckets is None:
+            merges.append_in_buckets(self.tables, entity.name, unseen, keys, properties)
+        else:
+            self.tables.append(entity.name, unseen, properties)
         log.info("appended to %s.%s", self.schema, entity.name)
 
     def _properties(
