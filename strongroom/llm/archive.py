@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.batches import Batches, arrow_schema, batch_of, rows_of, slices
 from strongroom.llm.columns import content_address
+from strongroom.llm.lookups import common_keys
 from strongroom.llm.warc_records import RECORD_END, read_records
 from strongroom.operators.frames import union_all
-from strongroom.operators.skew import hot_keys, is_hot, salted_join, shuffle_tasks
+from strongroom.operators.skew import is_hot, salted_join, shuffle_tasks
 from strongroom.session import scratch_folder, unique_name
 from strongroom.sinks.merges import append_unseen
 from strongroom.sinks.tables import Tables
@@ -67,14 +68,15 @@ class Archive:
         """Every stored ``record``. Reading fails if a payload is missing or is not what it was."""
         heads = self.tables.read("heads").select("head", "address")
         payloads = self.tables.read_for_join("payloads")
-        hot = hot_keys(heads, "address")
+        hot = common_keys(heads, "address")
         common = is_hot("address", hot)
         parts = [
             heads.where(F.isnull("address")).withColumn("payload", F.lit(b"")),
             heads.where(F.isnotnull("address") & ~common).join(payloads, "address", "left"),
         ]
         if hot:
-            parts += [salted_join(heads.where(common), payloads.where(common), "address", "left", hot)]
+            sharing, shared = heads.where(common), payloads.where(common)
+            parts.append(salted_join(sharing, shared, "address", "left", hot))
         sound = payload_address(F.col("payload")).eqNullSafe(F.col("address"))
         fault = F.concat(F.lit("missing or damaged payload "), F.hex("address"))
         record = F.when(sound, F.concat("head", "payload", F.lit(RECORD_END)))

@@ -30,7 +30,7 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def close_pairs(
     probes: np.ndarray, targets: np.ndarray, starts: np.ndarray, ends: np.ndarray, radius: int
 ) -> Iterator[Pairs]:
-    """The probes and targets within the radius, where probe ``i`` meets ``targets[starts[i]:ends[i]]``."""
+    """The pairs within the radius, where each probe meets the targets from its start to its end."""
     planes = bit_planes(targets)
     for base in range(0, len(probes), PROBES_AT_ONCE):
         chosen = np.arange(base, min(base + PROBES_AT_ONCE, len(probes)))

@@ -9,7 +9,8 @@
 3. The exact weighted Jaccard similarity of the shingles decides.
 
 A shingle of an item weighs less the more items have it, so a shared prompt alone is no leak. What
-else a window holds has the full weight, and each repeat of a shingle counts as a shingle of its own.
+else a window holds has the full weight, and each repeat of a shingle counts as a shingle of its
+own.
 """
 
 from __future__ import annotations
@@ -62,8 +63,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """For each ``text_key`` and ``item_id`` in it, the best ``similarity`` and its ``start`` word.
 
     Words are runs of letters and digits, in lower case. A text with fewer words than a shingle is
-    one shingle, so that such a short item matches only a document of just these words. Texts without
-    a word match nothing. Items with the same words are one item, under their least ``item_id``.
+    one shingle, so that such a short item matches only a document of just these words. Texts
+    without a word match nothing. Items with the same words are one item, under their least
+    ``item_id``.
     """
     members = _item_shingles(benchmark, matching)
     entries, item_count = members.agg(F.count("*"), F.count_if("leads")).first()
@@ -181,8 +183,9 @@ def _windows(hits: DataFrame, matching: Matching) -> DataFrame:
     """
     size, length, start = F.col("size"), F.col("length"), F.col("start")
     enough = F.size("hits") / length >= matching.min_similarity
+    own_tile = F.expr("position div size")
     tiles = (
-        hits.withColumn("tile", F.explode(F.expr("array(position div size, position div size - 1)")))
+        hits.withColumn("tile", F.explode(F.array(own_tile, own_tile - 1)))
         .groupBy("text_key", "total", "size", (F.col("tile") * size).alias("first"))
         .agg(F.collect_set(F.struct("position", "shingle", "weight")).alias("hits"))
         .withColumn("length", F.least("size", "total"))
@@ -220,9 +223,10 @@ def _near_items(
         for count in range(matching.flips + 1)
         for bits in combinations(block, count)
     ]
-    index = items.selectExpr(
-        "item", "size", "item_print", f"inline(array({', '.join(variants)}))"
-    ).selectExpr("item", "item_print", "xxhash64(size, mask, (item_print ^ flipped) & mask) AS cell")
+    varied = items.selectExpr("item", "size", "item_print", f"inline(array({', '.join(variants)}))")
+    index = varied.selectExpr(
+        "item", "item_print", "xxhash64(size, mask, (item_print ^ flipped) & mask) AS cell"
+    )
     masks = F.array(*(F.lit(mask).cast("bigint") for mask in matching.masks))
     probes = windows.withColumn("mask", F.explode(masks))
     probes = probes.withColumn("cell", F.expr("xxhash64(size, mask, print & mask)"))
@@ -230,7 +234,8 @@ def _near_items(
     differing = F.col("print").bitwiseXOR(F.col("item_print"))
     close = F.filter(masks, lambda mask: F.bit_count(differing.bitwiseAND(mask)) <= matching.flips)
     found = join_lookup(probes, index, "cell", "inner", item_count * len(variants))
-    once = found.where((F.bit_count(differing) <= matching.radius) & (F.get(close, 0) == found.mask))
+    within = found.where(F.bit_count(differing) <= matching.radius)
+    once = within.where(F.get(close, 0) == F.col("mask"))
     return once.select("text_key", "start", "length", "shingles", "item")
 
 

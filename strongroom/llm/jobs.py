@@ -40,7 +40,7 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's predicted language. A quarter is ``held_out``, to show how far to trust it."""
+    """Each document's predicted language. A quarter is ``held_out`` from the training."""
     docs = read_table(spark, folder, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     predicted = identify_languages(docs, learn_languages(docs.where(~held_out)))
@@ -55,7 +55,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, folder: str, ledger: SecretLedger | None = None) -> DataFrame:
-    """Where each document has secrets, with counts and a digest of those that the base rules find."""
+    """Where each document has secrets, with counts and a digest of the base kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -75,7 +75,7 @@ def secrets(spark: SparkSession, folder: str, ledger: SecretLedger | None = None
 
 
 def severity_grades(labels: DataFrame) -> DataFrame:
-    """Grade 0 for harmless documents, 1 for toxic ones, and 2 for toxic ones of no quality either."""
+    """Grade 0 if harmless, 1 if toxic, and 2 if toxic and without any quality to redeem it."""
     grade = "CASE WHEN toxic = 0 THEN 0 WHEN toxic = 1 THEN if(quality <=> 0, 2, 1) END"
     return labels.selectExpr("doc_id", f"{grade} AS grade")
 
@@ -112,7 +112,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which."""
-    return flag_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    benchmark = read_table(spark, folder, "benchmark")
+    return flag_leaks(read_table(spark, folder, "documents"), benchmark)
 
 
 def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

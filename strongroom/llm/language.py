@@ -38,7 +38,7 @@ class LanguageModel:
 def learn_languages(
     docs: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES
 ) -> LanguageModel:
-    """Count which byte follows each context of up to ``order`` bytes, in every text with a ``lang``.
+    """Count what follows each context of up to ``order`` bytes, in all texts with a ``lang``.
 
     The trees together keep at most ``max_nodes`` grams, which bounds the model. Those that are
     rarest within their language go first, and their bytes are coded from shorter contexts. Repeated
@@ -66,7 +66,7 @@ def learn_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's ``doc_id``, ``lang_pred``, its ``score``, and the ``bits`` that code the whole text.
+    """Each row's ``doc_id``, ``lang_pred``, its ``score``, and the ``bits`` that code its text.
 
     The score is the language's probability if all are equally likely beforehand; of equally good
     languages the first by name wins. A text that is null or has no letter is ``und`` with score 0
@@ -79,8 +79,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             bits = code_lengths(batch["text"], model) if model.trees else np.zeros((1, len(batch)))
             fewest = bits.min(axis=0)
             score = 1 / np.exp2(fewest - bits).sum(axis=0)
-            columns = [batch["doc_id"], batch["legible"], names.take(bits.argmin(axis=0))]
-            yield pa.record_batch([*columns, score, fewest], ["doc_id", "legible", "best", "p", "b"])
+            verdicts = {"best": names.take(bits.argmin(axis=0)), "p": score, "b": fewest}
+            yield pa.record_batch({name: batch[name] for name in ("doc_id", "legible")} | verdicts)
 
     legible = whole_text().rlike(r"\p{L}") & F.lit(bool(model.trees))
     found = docs.select(document_id(), legible.alias("legible"), text_bytes()).mapInArrow(
@@ -95,7 +95,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
-    """The exact bits of each text, indexed by language and text. Each distinct gram is coded once."""
+    """The exact bits, indexed by language and text. Each distinct gram is coded once."""
     bits = np.zeros((len(model.trees), len(texts)))
     for grams, edges in text_grams(texts, model.order):
         coded = pa.array(grams).dictionary_encode()

@@ -51,8 +51,8 @@ def remove_repeated_units(
     """Each row's ``doc_id``, its ``text`` without repeated units, and the ``removed`` runs.
 
     By default whole lines are units, and so are the sentences within them, which catches a passage
-    that was pasted into the middle of a line. Units under ``min_chars`` repeat by chance and are not
-    judged by themselves. Runs are offsets into the original text, in code points.
+    that was pasted into the middle of a line. Units under ``min_chars`` repeat by chance and are
+    not judged by themselves. Runs are offsets into the original text, in code points.
 
     The occurrence with the least ``rank`` stays, and within a document the first. Null ranks come
     last, and ties go by the hash of the text. Of repeated rows one keeps its units. A null text

@@ -21,6 +21,8 @@ from strongroom.session import materialize
 CAPACITY = 4_096
 SHARD_PIECES = 50_000
 
+_PLACING_ORDER = [("length", "descending"), ("lot", "ascending"), ("number", "ascending")]
+
 
 def sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """The sequence and the offset of each length, placed in the given order.
@@ -56,11 +58,12 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int], list[i
 def place_pieces(
     pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES
 ) -> DataFrame:
-    """The rows of ``doc_id``, ``piece`` and ``length``, each with its ``sequence_id`` and ``offset``.
+    """The rows of ``doc_id``, ``piece`` and ``length``, with a ``sequence_id`` and ``offset``.
 
     Other columns are kept, unless they have one of these two names. Sequences are filled without
-    gaps from 0. Each repeated row gets a place of its own. Longer pieces are placed first, and equal
-    ones by the hash of their id. A length that is null or outside 1 to ``capacity`` is refused.
+    gaps from 0. Each repeated row gets a place of its own. Longer pieces are placed first, and
+    equal ones by the hash of their id. A length that is null or outside 1 to ``capacity`` is
+    refused.
     """
     numbered = materialize(
         pieces.select(
@@ -77,7 +80,7 @@ def place_pieces(
     shards = max(ceil(count / shard_pieces), 1)
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), ("lot", "ascending"), ("number", "ascending")])
+        shard = shard.sort_by(_PLACING_ORDER)
         sequences, offsets = sum_of_squares(shard["length"].to_pylist(), capacity)
         ids = np.array(sequences) * shards + shard["shard"][0].as_py()
         return pa.table({"number": shard["number"], "sequence_id": ids, "offset": offsets})
@@ -90,13 +93,13 @@ def place_pieces(
         .groupBy("shard")
         .applyInArrow(pack, "number bigint, sequence_id bigint, offset bigint")
     )
-    others = pieces.drop("sequence_id", "offset").columns
+    others = [F.col("row")[c].alias(c) for c in pieces.drop("sequence_id", "offset").columns]
     placed = numbered.select("number", "row").join(places, "number")
-    return placed.select(*(F.col("row")[name].alias(name) for name in others), "sequence_id", "offset")
+    return placed.select(*others, "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids`` joined up, and the ``doc_ids`` and ``offsets`` in it."""
+    """Each ``sequence_id`` with all its ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         placed.groupBy("sequence_id")

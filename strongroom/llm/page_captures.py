@@ -15,7 +15,7 @@ from strongroom.llm import warc_records as warc
 from strongroom.llm.archive import Archive
 from strongroom.llm.batches import flat_map
 from strongroom.llm.columns import content_address, whole_text
-from strongroom.operators.skew import salted_join
+from strongroom.llm.lookups import spread_join
 from strongroom.session import materialize
 
 # An extension field, as the standard allows them.
@@ -40,7 +40,7 @@ def archive_pages(
     captures = materialize(
         pages.select(
             "page_id",
-            warc.safe_uri(F.coalesce(F.col("url").cast("string"), F.lit("about:blank"))).alias("uri"),
+            warc.safe_uri(F.expr("coalesce(string(url), 'about:blank')")).alias("uri"),
             F.length(payload).alias("size"),
             F.sha1(payload).alias("sha1"),
             content_address(payload).alias("address"),
@@ -51,7 +51,7 @@ def archive_pages(
         .groupBy("address")
         .agg(F.max(F.struct("page_id", "uri", "id")).alias("original"))
     )
-    roles = salted_join(captures, originals, "address", "left")
+    roles = spread_join(captures, originals, "address", "left")
     roles = roles.withColumn("original", F.expr("if(original.id = id, NULL, original)"))
     address = F.when(F.isnull("original") & (F.col("size") > 0), F.col("address"))
     heads = roles.select(_head(date).cast("binary").alias("head"), address.alias("address"))
@@ -87,7 +87,7 @@ def list_captures(archive: Archive) -> DataFrame:
     whole = records.where(~is_revisit)
     holders = whole.selectExpr("holder", "payload_bytes", "payload_digest", "page_id AS refers_to")
     revisits = records.where(is_revisit).drop("payload_bytes", "payload_digest")
-    followed = salted_join(revisits, holders.where("holder != ''"), "holder", "left")
+    followed = spread_join(revisits, holders.where("holder != ''"), "holder", "left")
     return followed.unionByName(whole, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )

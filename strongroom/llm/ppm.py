@@ -23,7 +23,7 @@ def last_bytes(grams: np.ndarray, count: int | np.ndarray) -> np.ndarray:
 
 
 def text_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In blocks, each byte's gram of up to ``order`` earlier bytes of its text, and the texts' edges.
+    """In blocks, each byte's gram with up to ``order`` earlier bytes of its text, and the edges.
 
     Text ``i`` has the grams from ``edges[i]`` to ``edges[i + 1]`` of a block, which may be none.
     """
@@ -57,7 +57,7 @@ class ContextTree:
         self.escapes = np.bincount(context)
         lengths = _lengths(self.grams)
         self.depth = int(lengths.max(initial=0))
-        # After an escape, the bytes that a context did offer are excluded from the next shorter one.
+        # After an escape, the bytes that a context offered are excluded from the next shorter one.
         shorter = np.searchsorted(self.grams, last_bytes(self.grams, np.maximum(lengths - 1, 1)))
         self.excludes = np.bincount(context, np.where(lengths > 1, self.counts[shorter], 1))
 

@@ -96,7 +96,7 @@ def rejection(
 def keep_good(
     docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
-    """The rows, with all their columns, that no rule rejects. Null and empty texts are too short."""
+    """The rows, with all their columns, that no rule rejects. A null text is too short."""
     return docs.where(rejection(docs, rules, sample_rows).isNull())
 
 

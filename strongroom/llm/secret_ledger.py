@@ -27,7 +27,8 @@ REDACTED = "[REDACTED]"
 
 _SCANS = "scans"
 _SCAN_COLUMNS = (
-    "blob binary, rules array<string>, found array<struct<rule: string, start: bigint, end: bigint>>"
+    "blob binary, rules array<string>,"
+    " found array<struct<rule: string, start: bigint, end: bigint>>"
 )
 
 
@@ -43,7 +44,7 @@ class SecretLedger:
         return cls(spark, scratch_folder(spark, "ledger"), unique_name("ledger"))
 
     def scans(self) -> DataFrame:
-        """A row for each time a ``blob`` was read: the ``rules`` that ran, and what they ``found``."""
+        """Each reading of a ``blob``, with the ``rules`` that ran and what they ``found``."""
         if self.tables.state(_SCANS):
             return self.tables.read_for_join(_SCANS)
         return small_frame(self.tables.spark, [], _SCAN_COLUMNS)
@@ -91,8 +92,9 @@ class SecretLedger:
     ) -> DataFrame:
         """Update the ledger, and return each row's ``path`` columns with its ``secrets``.
 
-        These have a ``start``, an ``end`` and a ``kind``, and are ordered by start, then as the rules
-        are. Paths may be null or repeat. A text without secrets, or a null one, has an empty list.
+        These have a ``start``, an ``end`` and a ``kind``, and are ordered by start, then as the
+        rules are. Paths may be null or repeat. A text without secrets, or a null one, has an empty
+        list.
         """
         found = self._with_secrets(versions, F.struct(*path), rules)
         return found.select("row.*", F.coalesce("secrets", F.array()).alias("secrets"))
@@ -106,8 +108,10 @@ class SecretLedger:
 
         @F.arrow_udf("string")
         def hide(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-            runs = (merge_spans((s["start"], s["end"]) for s in own or []) for own in secrets.tolist())
-            hidden = (t and replace_runs(t, own, REDACTED) for t, own in zip(texts.tolist(), runs))
+            hidden = []
+            for text, own in zip(texts.tolist(), secrets.tolist()):
+                runs = merge_spans((secret["start"], secret["end"]) for secret in own or [])
+                hidden.append(text and replace_runs(text, runs, REDACTED))
             return pa.array(hidden, pa.string())
 
         unsafe = F.when(F.isnotnull("secrets"), F.make_valid_utf8("row.text"))

@@ -81,11 +81,9 @@ def near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFra
     )
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
     linked = connected_components(fingerprint_links(distinct, nearness))
-    grouped = materialize(
-        distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-            "fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("group")
-        )
-    )
+    grouped = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    group = F.coalesce("component", "fingerprint").alias("group")
+    grouped = materialize(grouped.select("fingerprint", "least_id", group))
     least = grouped.groupBy("group").agg(F.min("least_id").alias("component_id"))
     labels = spread_join(grouped.drop("least_id"), least, "group", "inner")
     labelled = spread_join(prints, labels, "fingerprint", "inner")
@@ -106,7 +104,7 @@ def keep_one_per_group(docs: DataFrame, nearness: Nearness = Nearness()) -> Data
 
 
 def fingerprint_links(distinct: DataFrame, nearness: Nearness) -> DataFrame:
-    """Links ``a`` to ``b`` that connect each distinct ``fingerprint`` with all within the radius."""
+    """Links ``a`` to ``b`` that connect each ``fingerprint`` with all within the radius."""
 
     def compare(batches: Batches) -> Batches:
         for batch in slices(batches):
@@ -135,7 +133,7 @@ def _tile_pairs(distinct: DataFrame, nearness: Nearness) -> DataFrame:
     return (
         tiles.withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
         .groupBy("bucket", F.expr("least(tile, other) AS a"), F.expr("greatest(tile, other) AS b"))
-        .agg(F.min_by("members", "tile").alias("probes"), F.max_by("members", "tile").alias("targets"))
+        .agg(F.expr("min_by(members, tile) AS probes"), F.expr("max_by(members, tile) AS targets"))
         .selectExpr("probes", "targets", "a = b AS same")
     )
 
@@ -148,7 +146,8 @@ def _link_tiles(batch: pa.RecordBatch, radius: int) -> Pairs:
     ends = np.cumsum(sizes)[row]
     same = batch["same"].to_numpy(zero_copy_only=False)[row]
     starts = ends - sizes[row] + np.where(same, place + 1, 0)
-    forests = [_spanning_forest(*found) for found in close_pairs(probes, targets, starts, ends, radius)]
+    pairs = close_pairs(probes, targets, starts, ends, radius)
+    forests = [_spanning_forest(*some) for some in pairs]
     return _spanning_forest(*map(np.concatenate, zip(*forests)))
 
 

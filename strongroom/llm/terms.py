@@ -1,4 +1,4 @@
-"""Sparse features of texts: their words, and the beginnings that a word shares with its other forms."""
+"""Sparse features of texts: their words, and the stems that a word shares with its other forms."""
 
 from __future__ import annotations
 

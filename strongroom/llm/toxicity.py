@@ -42,7 +42,7 @@ class Training:
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The rising ``grades``, a threshold between each two, and a weight for each of the ``terms``."""
+    """The rising ``grades``, a threshold between each two, and the weights of the ``terms``."""
 
     grades: np.ndarray
     thresholds: np.ndarray
@@ -67,11 +67,11 @@ def learn_severity(
             features = _features(batch["words"], terms)
             edges = np.searchsorted(features.rows, np.arange(len(batch) + 1))
             entries = features.columns.astype(np.int32), features.values.astype(np.float32)
-            lists = [pa.ListArray.from_arrays(edges, values) for values in entries]
-            yield pa.record_batch([batch["lot"], batch["grade"], *lists], ["lot", "grade", "at", "x"])
+            at, x = (pa.ListArray.from_arrays(edges, values) for values in entries)
+            yield batch.drop_columns("words").append_column("at", at).append_column("x", x)
 
-    described = examples.mapInArrow(describe, "lot bigint, grade int, at array<int>, x array<float>")
-    sample = described.toArrow().sort_by("lot")
+    columns = "lot bigint, grade int, at array<int>, x array<float>"
+    sample = examples.mapInArrow(describe, columns).toArrow().sort_by("lot")
     features = SparseRows(
         (len(sample), len(terms)),
         pc.list_parent_indices(sample["at"]).to_numpy(),
@@ -107,7 +107,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
-    """The logarithm of one plus each term's uses per thousand words, so that length does not count."""
+    """The logarithm of one plus each term's uses per thousand words, whatever the length."""
     _, rates = count_terms(texts, terms)
     return replace(rates, values=np.log1p(1_000 * rates.values))
 
@@ -145,7 +145,7 @@ def _telling_terms(examples: DataFrame, training: Training) -> pa.Array:
             terms, rates = count_terms(batch["words"])
             grades = batch["grade"].to_numpy()[rates.rows]
             sums = np.bincount(rates.columns, grades).astype(np.int64)
-            yield pa.record_batch([terms, np.bincount(rates.columns), sums], ["term", "n", "grades"])
+            yield pa.record_batch({"term": terms, "n": np.bincount(rates.columns), "grades": sums})
 
     n = F.col("n")
     evidence = F.try_divide(F.col("grades") - n * mean, spread * F.sqrt(n * (1 - n / count)))

@@ -41,8 +41,9 @@ def header(first_line: str, fields: Mapping[str, Column]) -> Column:
 
 def base32(hex_digest: Column) -> Column:
     """A SHA-1 in the base 32 of RFC 4648. Each ten hexadecimal digits make eight of these."""
-    groups = (F.lpad(F.conv(F.substring(hex_digest, at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31))
-    return F.translate(F.concat(*groups), (digits + ascii_uppercase)[:32], ascii_uppercase + "234567")
+    tens = (F.substring(hex_digest, at, 10) for at in (1, 11, 21, 31))
+    converted = F.concat(*(F.lpad(F.conv(ten, 16, 32), 8, "0") for ten in tens))
+    return F.translate(converted, (digits + ascii_uppercase)[:32], ascii_uppercase + "234567")
 
 
 def record_id(seed: Column) -> Column:

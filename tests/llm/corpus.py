@@ -1,4 +1,4 @@
-"""Build small corpora. Their words, and the damage done to some texts, are made up for the tests."""
+"""Build small corpora. Their words and their damage are made up for the tests."""
 
 from __future__ import annotations
 
@@ -33,8 +33,8 @@ ODD_TEXTS = [
 
 def prose(seed, words, syllables=SYLLABLES):
     """So many invented words, the same for the same seed."""
-    chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 3))) for _ in range(words))
+    pick = random.Random(seed)
+    return " ".join("".join(pick.choices(syllables, k=pick.randint(2, 3))) for _ in range(words))
 
 
 def odd_rows():
@@ -86,7 +86,7 @@ def write_corpus(folder, rows):
             "item_id": ids,
             "text": cycle(pa.string(), None, "", "word", prose("one id", 30)),
         },
-        "pages": {"page_id": ids, "url": cycle(pa.string(), "http://a.example/", None), "html": texts},
+        "pages": {"page_id": ids, "url": cycle(pa.string(), "//a.example/", None), "html": texts},
     }
     for name, columns in tables.items():
         extras = dict.fromkeys(CLASHING_NAMES, cycle(pa.string(), "extra", None))

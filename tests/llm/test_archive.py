@@ -59,7 +59,8 @@ def test_pages_read_back_with_one_response_per_payload(spark, sample_folder, lar
 
 def test_written_files_are_standard_records_that_no_address_can_break(spark, tmp_path):
     archive = Archive.scratch(spark)
-    rows = [(1, "http://a.example/é b\r\nWARC-Type: x", "<p>é</p>"), (2, "http://b.example", "<p>é</p>")]
+    urls = ["http://a.example/é b\r\nWARC-Type: x", "http://b.example"]
+    rows = [(page_id, url, "<p>é</p>") for page_id, url in enumerate(urls)]
     archive_pages(archive, pages_of(spark, rows), datetime(2024, 5, 1, tzinfo=UTC))
     archive.write_files(f"{tmp_path}/warc")
     data = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("warc/part-*"))

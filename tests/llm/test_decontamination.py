@@ -72,8 +72,8 @@ def test_matches_equal_a_comparison_of_all_windows(spark, either_plan, matching)
 
 
 def test_the_default_radius_loses_next_to_nothing():
-    rows = list(edited_copies(ITEMS[3:], 200))
-    within, regardless = (len(list(best_matches(rows, ITEMS[3:], r))) for r in (Matching().radius, 64))
+    rows, radii = list(edited_copies(ITEMS[3:], 200)), (Matching().radius, 64)
+    within, regardless = (len(list(best_matches(rows, ITEMS[3:], r))) for r in radii)
     assert within >= 0.99 * regardless > 100
 
 

@@ -38,7 +38,7 @@ def test_the_decisions_of_every_stage_reach_the_packing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", DROPPED_IDS)
-def test_a_stage_keeps_odd_rows_whole_and_takes_an_empty_table(spark, odd_corpus, empty_corpus, name):
+def test_a_stage_takes_odd_rows_and_an_empty_table(spark, odd_corpus, empty_corpus, name):
     stage, docs = dict(corpus_pipeline.STAGES)[name], read_table(spark, odd_corpus, "documents")
     result = stage(spark, docs, odd_corpus)
     kept = bag(result)

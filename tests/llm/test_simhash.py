@@ -58,7 +58,8 @@ def clustered_prints(count, seed):
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 9])
 def test_bit_sliced_counters_find_exactly_the_close_pairs_in_range(radius):
     probes, targets = clustered_prints(1_500, 1), clustered_prints(300, 1)
-    starts, ends = np.sort(np.random.default_rng(0).integers(0, len(targets) + 1, (2, len(probes))), 0)
+    bounds = np.random.default_rng(0).integers(0, len(targets) + 1, (2, len(probes)))
+    starts, ends = np.sort(bounds, axis=0)
     found = close_pairs(probes, targets, starts, ends, radius)
     expected = [
         (probe, target)
@@ -97,7 +98,8 @@ def test_groups_equal_brute_force_on_odd_rows_and_one_of_each_stays(spark, eithe
     kept = keep_one_per_group(docs).collect()
     group = all_pairs_groups({int(p, 16) for _, p, _ in expected}, 3)
     least = {group[int(p, 16)]: component for _, p, component in expected}
-    assert Counter((group[plain_fingerprint(text)], n) for n, text in kept) == Counter(least.items())
+    staying = [(group[plain_fingerprint(text)], doc_id) for doc_id, text in kept]
+    assert Counter(staying) == Counter(least.items())
 
 
 def test_the_job_equals_brute_force_on_the_sample(spark, sample_folder):

@@ -95,7 +95,8 @@ def test_each_window_of_a_long_text_lies_in_one_of_few_suffixes():
 
 
 def test_picking_again_splits_the_crowd_around_a_common_passage():
-    texts = [f"{prose(n, 80)} {prose('common', 50)} {prose(-n, 81)}".encode() for n in range(1, 200)]
+    passage = prose("common", 50)
+    texts = [f"{prose(n, 80)} {passage} {prose(n + 200, 80)}".encode() for n in range(200)]
     crowded, largest = set(), []
     for _ in suffix_sampling.anchor_widths(400):
         distinct = {(s[:2], s[-1]) for t in texts for s in sample_suffixes(b"", t, 400, crowded)}
