@@ -99,18 +99,16 @@ DOCUMENTED_ENTITIES = tuple(
 )
 
 # The vault with the further demand that every version of an order has a date and a total.
-STRICTLY_TESTED_ENTITIES = tuple(
-    replace(entity, not_null=("order_date", "total_price")) if entity == SAT_ORDER_DETAILS else entity
-    for entity in ENTITIES
-)
+_STRICTER = {SAT_ORDER_DETAILS: {"not_null": ("order_date", "total_price")}}
+STRICTLY_TESTED_ENTITIES = tuple(replace(e, **_STRICTER.get(e, {})) for e in ENTITIES)
 
 # The vault's next release: one more detail of customers, fresher orders, and a link to stores.
 _REVISED = {
-    SAT_CUSTOMER_DETAILS: replace(SAT_CUSTOMER_DETAILS, payload=(*CUSTOMER_DETAILS, "created_date")),
-    HUB_ORDER: replace(HUB_ORDER, target_lag="6 hours"),
+    SAT_CUSTOMER_DETAILS: {"payload": (*CUSTOMER_DETAILS, "created_date")},
+    HUB_ORDER: {"target_lag": "6 hours"},
 }
 NEXT_RELEASE = (
-    *(_REVISED.get(entity, entity) for entity in ENTITIES),
+    *(replace(entity, **_REVISED.get(entity, {})) for entity in ENTITIES),
     link("LINK_ORDER_STORE", ORDERS, ["order_id", "store_key"], description="Who sold which order"),
 )
 

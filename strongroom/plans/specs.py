@@ -135,7 +135,7 @@ def _from_json(entry: Mapping[str, Any]) -> Spec:
     meta, columns = entry.get("meta") or {}, entry.get("columns") or []
     options = {name: meta[name] for name in ("tags", "target_lag", "source_system") if name in meta}
     described = [column for column in columns if column and column.get("description")]
-    options["column_descriptions"] = dict(zip(_names(described), (c["description"] for c in described)))
+    options["column_descriptions"] = {c.get("name") or "": c["description"] for c in described}
     options["description"] = entry.get("description") or ""
     options["not_null"] = _names(c for c in columns if c and "not_null" in c.get("tests", ()))
     return Spec(

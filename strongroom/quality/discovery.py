@@ -43,8 +43,8 @@ def propose_vault(sources: Sources) -> dict[str, Any]:
     for name, scan in scans.items():
         leading = max(scan.uniqueness, key=scan.uniqueness.get)
         for other in (key for key in scan.uniqueness if key != leading):
-            link = _description(f"LINK_{_stem(leading)}_{_stem(other)}", LINK, name, [leading, other])
-            links.setdefault(frozenset([leading, other]), link)
+            title, pair = f"LINK_{_stem(leading)}_{_stem(other)}", [leading, other]
+            links.setdefault(frozenset(pair), _description(title, LINK, name, pair))
         for key, payload in scan.payloads.items():
             title, hub = f"SAT_{_stem(key)}_{name.upper()}", f"HUB_{_stem(key)}"
             satellites.append(_description(title, SATELLITE, name, payload, parent_hub=hub))

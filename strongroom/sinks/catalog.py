@@ -38,12 +38,16 @@ class Schema:
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
         return sorted(table.tableName.upper() for table in listed if not table.isTemporary)
 
-    def check_owned(self, table: str) -> dict[str, str]:
-        """Refuse another owner's table. Returns the properties of an own one, none if missing."""
+    def properties(self, table: str) -> dict[str, str]:
+        """A table's properties; none if it is missing."""
         if not self.has(table):
             return {}
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
-        if _DEFINITION_PROPERTY not in properties:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
+
+    def check_owned(self, table: str) -> dict[str, str]:
+        """Refuse another owner's table, and return the properties of an own or missing one."""
+        properties = self.properties(table)
+        if _DEFINITION_PROPERTY not in properties and self.has(table):
             raise ValueError(f"{self.name}.{table} exists and was not created by this library")
         return properties
 

@@ -158,7 +158,7 @@ def upsert(
 
 
 def replace_ids(tables: Tables, name: str, ids: DataFrame, rows: DataFrame) -> None:
-    """Delete all rows of the ids, a frame of one column, and insert ``rows``, which has no others."""
+    """Replace all rows of the ids, a frame of one column, by ``rows``, which has no other ids."""
     renew_ids(tables, name, ids, lambda stored: rows)
 
 
@@ -223,11 +223,12 @@ def _partitioning(ids: DataFrame) -> str:
     growing table gets more of the same size. Other ids have no order and are spread by their hash.
     """
     (column,), spark = ids.columns, ids.sparkSession
-    quartiles = F.percentile_approx(column, [0.25, 0.75]) if _is_number(ids, column) else F.lit(None)
+    numeric = _is_number(ids, column)
+    quartiles = F.percentile_approx(column, [0.25, 0.75]) if numeric else F.lit(None)
     count, middle = ids.agg(F.approx_count_distinct(column), quartiles).first()
     wanted = ceil(count / settings.IDS_PER_PARTITION.get(spark))
     partitions = min(max(wanted, MIN_PARTITIONS), MAX_PARTITIONS)
-    if not _is_number(ids, column):
+    if not numeric:
         return f"pmod(xxhash64(`{column}`), {partitions})"
     low, high = middle or (0, 0)
     least = min(MIN_IDS_PER_PARTITION, settings.IDS_PER_PARTITION.get(spark))

@@ -235,8 +235,8 @@ class Tables:
 
     def catch_up(self, name: str) -> None:
         """Complete the switch of a table whose writer stopped before the catalog had followed."""
-        shown = self.schema.check_owned(name).get(_LOAD_PROPERTY, "")
-        if shown.startswith(f"{self._root(name)}#") and shown != self._label(name, self.state(name)):
+        root, _, number = self.schema.properties(name).get(_LOAD_PROPERTY, "").rpartition("#")
+        if root == self._root(name) and int(number) != self._require(name).number:
             self.register(name)
 
     def unused_folders(self, name: str) -> list[str]:
@@ -287,7 +287,8 @@ class Tables:
 
     def _point_catalog(self, name: str, before: TableState | None, after: TableState) -> None:
         """Switch the catalog over, and lastly record there which load it shows."""
-        shown = self.schema.point_table(name, after.definition, f"{self._root(name)}/{after.folder}")
+        folder = f"{self._root(name)}/{after.folder}"
+        shown = self.schema.point_table(name, after.definition, folder)
         if after.partitions is not None:
             if before and shown.get(_LOAD_PROPERTY) == self._label(name, before):
                 old = self._partition_folders(name, before)

@@ -104,7 +104,7 @@ def keep_fresh(
     on_failure: Callable[[Exception], None] | None = log_failure,
     timer: Callable[[], float] = time.monotonic,
 ) -> StreamingQuery:
-    """Call :func:`follow_sources` at once and then on Spark's trigger, until the query is stopped."""
+    """Call :func:`follow_sources` at once and then on Spark's trigger, until it is stopped."""
     if too_slow := [entity.name for entity in entities if every > parse_lag(entity.target_lag)]:
         raise ValueError(f"checking every {every} misses the target lag of {', '.join(too_slow)}")
 

@@ -62,7 +62,8 @@ def load_feed(vault: Vault, lines: DataFrame, load_ts: datetime | None = None) -
 def copy_source(vault: Vault, name: str, source: DataFrame, id_column: str) -> None:
     """Store a copy of a source for :func:`merge_changes` to keep current, unless there is one.
 
-    The copy and the stored entities of its ids are partitioned, so that merges can skip most of them.
+    The copy and the stored entities of its ids are partitioned, so that merges can skip most of
+    them.
     """
     tables = vault.tables
     if not tables.state(name):

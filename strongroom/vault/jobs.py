@@ -296,12 +296,12 @@ def withdrawn_orders(
     Rows that other landings brought too stay. Without a vault, the five order entities are first
     loaded in increments.
     """
-    sources = read_folder(spark, folder, [shop.ORDERS])
+    entities, sources = shop.ORDER_ENTITIES, read_folder(spark, folder, [shop.ORDERS])
     if not vault:
         vault = Vault.scratch(spark)
         for load_ts, load in runs.past_loads(sources, load_times).items():
-            vault.append(shop.ORDER_ENTITIES, load, load_ts)
-    return removals.withdraw_landings(vault, shop.ORDER_ENTITIES, sources, since, before, load_times)
+            vault.append(entities, load, load_ts)
+    return removals.withdraw_landings(vault, entities, sources, since, before, load_times)
 
 
 def erased_customers(spark: SparkSession, folder: str, vault: Vault | None = None) -> DataFrame:

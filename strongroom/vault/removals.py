@@ -70,9 +70,10 @@ def withdraw_landings(
 ) -> DataFrame:
     """Make insert-only entities what they would be if nothing had landed in a period.
 
-    ``load_times`` are those of the past loads, each of which took what had landed before it, and the
-    last all the rest. A row that only withdrawn landings brought, now or earlier, is ``removed``.
-    One that a later load brought again is ``restamped`` with that load's time. Returns these changes.
+    ``load_times`` are those of the past loads, each of which took what had landed before it, and
+    the last all the rest. A row that only withdrawn landings brought, now or earlier, is
+    ``removed``. One that a later load brought again is ``restamped`` with that load's time. Returns
+    these changes.
     """
     check_sources(entities, sources)
     for entity in entities:

@@ -51,8 +51,8 @@ def deployment_report(vault: Vault, actions: Mapping[Entity, str]) -> DataFrame:
     """Each deployed entity with its ``action``, and its lag, size and newest load as now stored."""
     lines = [(e.name, done, vault.status(e.name).entity.target_lag) for e, done in actions.items()]
     deployed = small_frame(vault.spark, lines, "entity string, action string, target_lag string")
-    loads = rows_per_load(vault, list(actions)).groupBy("entity")
-    sizes = loads.agg(F.sum("row_count").alias("row_count"), F.max("load_ts").alias("newest_load_ts"))
+    measures = F.sum("row_count").alias("row_count"), F.max("load_ts").alias("newest_load_ts")
+    sizes = rows_per_load(vault, list(actions)).groupBy("entity").agg(*measures)
     return deployed.join(sizes, "entity", "left").fillna(0)
 
 

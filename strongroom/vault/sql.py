@@ -331,7 +331,8 @@ NEXT_RELEASE = f"""{WITH_VAULT}, sizes AS (
            count(DISTINCT {md5(f"customer_id, {CUSTOMER_DETAILS}, created_date")})
     FROM raw_customers WHERE customer_id IS NOT NULL
     UNION ALL
-    SELECT 'LINK_ORDER_STORE', 'created', count(DISTINCT order_id || '|' || store_key) FROM raw_orders
+    SELECT 'LINK_ORDER_STORE', 'created', count(DISTINCT order_id || '|' || store_key)
+    FROM raw_orders
 )
 SELECT *, if(action = 'altered', '6 hours', '1 day') AS target_lag,
        CASE WHEN row_count = 0 THEN NULL

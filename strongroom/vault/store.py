@@ -263,7 +263,8 @@ class Vault:
     ) -> None:
         keys = identifying_columns(entity, rows.schema)
         hashes = hash_expressions(entity, self.algorithm)
-        unseen = merges.unseen_rows(self.tables, entity.name, self.without_erased(entity, rows), keys)
+        allowed = self.without_erased(entity, rows)
+        unseen = merges.unseen_rows(self.tables, entity.name, allowed, keys)
         # Hashes that the join does not need are computed after it, for the new rows only.
         unseen = unseen.withColumns({name: hashes[name] for name in hashes if name not in keys})
         properties = self._properties(entity, "appended", load_ts, details)
