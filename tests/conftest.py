@@ -7,6 +7,9 @@ import pytest
 from strongroom import Vault, build_session, settings
 from tests import odd_tables
 
+# Tests run thousands of tiny plans, on which the optimizing compiler is wasted.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +18,7 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.checkpoint.dir": str(root / "shared"),
-            # Tests run thousands of tiny plans, on which the optimizing compiler is wasted.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.driver.memory": "4g",
             # Far from UTC and with summer time, so that any dependence on it shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -11,6 +11,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from strongroom.sources.schemas import SCHEMAS
@@ -43,6 +44,38 @@ def plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def busiest_task(rows):
+    """The greatest share of the rows that one task produces."""
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def shuffled_scans(rows):
+    """The scans in the plan that have a shuffle above them."""
+
+    def walk(node, shuffled):
+        children = node.children()
+        if shuffled and children.isEmpty():
+            yield node.toString()
+        for number in range(children.size()):
+            yield from walk(children.apply(number), shuffled or node.nodeName() == "Exchange")
+
+    return list(walk(rows._jdf.queryExecution().executedPlan().initialPlan(), False))
+
+
+def record_calls(monkeypatch, owner, name):
+    """A list that gets the arguments and the result of each call of a function or method."""
+    function, calls = getattr(owner, name), []
+
+    def recorded(*arguments):
+        result = function(*arguments)
+        calls.append((arguments, result))
+        return result
+
+    monkeypatch.setattr(owner, name, recorded)
+    return calls
+
+
 def source_table(name, rows):
     """Rows of a source from dicts. Other columns are null, and times are the first day."""
     times = {"landed_at": day(1), "changed_at": day(1)}

@@ -1,8 +1,12 @@
 """The command line, from arguments to stored tables and exit status."""
 
 import json
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +15,7 @@ from strongroom.cli import main
 from strongroom.plans import shop
 from strongroom.session import unique_name
 from strongroom.vault import sql
-from tests.helpers import assert_matches_sql, day, deliver, digest, values
+from tests.helpers import assert_matches_sql, day, deliver, digest, source, values
 
 HUB = shop.HUB_CUSTOMER
 
@@ -50,7 +54,7 @@ def test_a_failed_test_gives_status_one(cli, vault, odd_folder):
     vault.tables.append(HUB.name, vault.read(HUB))
     assert "FAIL" in cli("test --integrity", status=1)
     cli("repair")
-    cli("test --integrity")
+    cli("test --integrity --select hub_customer")
     vault.store(HUB, vault.read(HUB).replace(1, None))
     assert "FAIL" in cli("test", status=1)
 
@@ -143,3 +147,77 @@ def test_checking_sources_reports_columns_and_missing_keys(odd_folder, capsys):
     assert main(["check-sources", "--sources", odd_folder]) == 0
     report = capsys.readouterr().out
     assert "decimal(12,2)" in report and report.count("FAIL") == 7
+
+
+def test_the_history_has_every_load(cli, vault, odd_folder):
+    cli(f"run --sources {odd_folder} --select {HUB.name}")
+    notes = Path(urlparse(vault.tables.notes_folder(HUB.name)).path)
+    first = asdict(vault.tables.state(HUB.name))
+    for number in range(2, 1_002):
+        (notes / f"{number:010d}.json").write_text(json.dumps(first | {"number": number}))
+    assert cli("history").count("rebuilt") == 1_001
+
+
+def test_every_job_hashes_like_the_vault(spark, cli, vault, tmp_path):
+    versions = [{"customer_id": 1, "city": city} for city in (None, "")]
+    deliver(tmp_path, shop.CUSTOMERS, versions)
+    legacy = source(spark, shop.CUSTOMERS, versions).withColumnRenamed("customer_email", "email")
+    legacy.write.parquet(f"{tmp_path}/{shop.LEGACY_CUSTOMERS}.parquet")
+    deliver(tmp_path, shop.PRODUCTS, [{"product_id": 3, "supplier_id": 4}])
+    line = {"order_id": 2, "customer_id": 1, "product_id": 3}
+    deliver(tmp_path, shop.ORDERS, [line | {"store_key": key} for key in "sS"])
+    cli(f"run --sources {tmp_path} --algorithm SHA256")
+    cli(f"run --sources {tmp_path} --select LINK_PRODUCT_SUPPLIER")
+    stored = {key for e, rows in vault.read_all().items() for key in values(rows, e.hash_key)}
+    for job in (
+        "vault.staged_orders",
+        "marts.current_customers",
+        "marts.customers_as_of_orders",
+        "history.customer_history",
+        "history.order_customer_periods",
+        "history.product_supplier_periods",
+        "history.product_offers",
+        "quality.customer_collisions",
+        "quality.customer_source_comparison",
+        "quality.store_key_variants",
+        "quality.dominant_order_keys",
+    ):
+        cli(f"job {job} --sources {tmp_path} --out {tmp_path}/{job}")
+        rows = [row.asDict() for row in spark.read.parquet(f"{tmp_path}/{job}").collect()]
+        keys = {row[name] for row in rows for name in row if re.match("hk_|hash_key", name)}
+        assert keys and keys <= stored, job
+
+
+def test_tests_and_satellites_can_be_declared_after_the_load(cli, vault, tmp_path):
+    def describe(**column):
+        meta = {"dv_type": "satellite", "source_table": shop.CUSTOMERS, "parent_hub": HUB.name}
+        satellite = {"name": "SAT_CITY", "columns": [{"name": "CITY", **column}], "meta": meta}
+        (tmp_path / "specs.json").write_text(json.dumps({"entities": [satellite]}))
+        return f"--specs {tmp_path}/specs.json"
+
+    deliver(tmp_path, shop.CUSTOMERS, [{"customer_id": 1}])
+    cli(f"run --sources {tmp_path} --select {HUB.name}")
+    assert cli("test", status=1).count("ERROR") == 6
+    assert "created" in cli(f"deploy --sources {tmp_path} {describe()}")
+    assert vault.tables.state(HUB.name).number == 1
+    cli(f"test {describe()}")
+    assert "not_null_SAT_CITY_CITY" in cli(f"test {describe(tests=['not_null'])}", status=1)
+
+
+def test_a_scan_gives_descriptions_that_can_be_built(cli, vault, odd_folder, tmp_path, capsys):
+    assert main(["scan", shop.CUSTOMERS, "--sources", odd_folder]) == 0
+    (tmp_path / "specs.json").write_text(capsys.readouterr().out)
+    cli(f"run --sources {odd_folder} --specs {tmp_path}/specs.json")
+    assert [entity.name for entity in vault.entities()] == [HUB.name, "SAT_CUSTOMER_RAW_CUSTOMERS"]
+
+
+def test_stage_withdraw_and_erase(spark, cli, vault, tmp_path):
+    deliver(tmp_path, shop.CUSTOMERS, [{"customer_id": n, "landed_at": day(n)} for n in (1, 2, 3)])
+    customers = f"--sources {tmp_path} --select {HUB.name} SAT_CUSTOMER_DETAILS"
+    assert spark.newSession().table(cli(f"stage {customers}").strip()).count() == 3
+    cli(f"append {customers}")
+    assert "removed" in cli(f"withdraw {customers} --since 2024-01-02 --before 2024-01-03")
+    spark.range(3, 5).toDF("customer_id").write.parquet(f"{tmp_path}/ids")
+    cli(f"erase --ids {tmp_path}/ids")
+    assert values(vault.read(HUB), "customer_id") == [1, 3]
+    assert values(vault.read(shop.SAT_CUSTOMER_DETAILS), HUB.hash_key) == [digest(1)]

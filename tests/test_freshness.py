@@ -3,9 +3,11 @@
 import os
 from dataclasses import replace
 from datetime import timedelta
+from itertools import count
 from queue import Queue
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from strongroom.plans import shop
 from strongroom.streaming.freshness import follow_sources, keep_fresh
@@ -60,7 +62,9 @@ def test_an_entity_is_refreshed_before_it_would_be_overdue(vault, tmp_path):
     land(tmp_path, [1], modified=100)
     every, checks = timedelta(milliseconds=100), Queue()
     times = iter([day(1), day(2) - 2 * every, day(2) - every])
-    query = keep_fresh(vault, [HUB], str(tmp_path), every, lambda: next(times, day(2)), checks.put)
+    query = keep_fresh(
+        vault, [HUB], str(tmp_path), every, lambda: next(times, day(2)), checks.put, timer=lambda: 0
+    )
     try:
         assert [checks.get(timeout=60) for _ in range(4)] == [[HUB], [], [HUB], []]
     finally:
@@ -70,3 +74,33 @@ def test_an_entity_is_refreshed_before_it_would_be_overdue(vault, tmp_path):
 def test_checks_that_are_too_rare_for_the_lag_are_refused(vault, tmp_path):
     with pytest.raises(ValueError, match=HUB.name):
         keep_fresh(vault, [HUB], str(tmp_path), timedelta(days=2))
+
+
+def test_slow_refreshes_still_end_within_the_lag(vault, tmp_path):
+    land(tmp_path, [1], modified=100)
+    every, duration = timedelta(hours=5, minutes=55), timedelta(hours=3)
+    timer, ages, shown_as_of = count(step=duration.seconds).__next__, [], day(1)
+    for now in (day(1) + n * every for n in range(13)):
+        if follow_sources(vault, [HUB], str(tmp_path), now, every, timer=timer):
+            ages.append(now + duration - shown_as_of)
+            shown_as_of = now
+    assert len(ages) == 5 and max(ages) <= timedelta(days=1)
+
+
+def test_a_failing_source_stops_neither_the_others_nor_the_checks(vault, tmp_path):
+    land(tmp_path, [1], modified=100)
+    entities, checks, vault.threads = [shop.HUB_ORDER, HUB], Queue(), 1
+    with pytest.raises(AnalysisException, match="while refreshing HUB_ORDER"):
+        follow_sources(vault, entities, str(tmp_path))
+    assert vault.entities() == [HUB]
+
+    every = timedelta(milliseconds=100)
+    query = keep_fresh(vault, entities, str(tmp_path), every, after_check=checks.put)
+    try:
+        assert checks.get(timeout=60) == []
+        deliver(tmp_path, shop.ORDERS, [{"order_id": 1}])
+        while not (refreshed := checks.get(timeout=60)):
+            assert query.isActive
+        assert refreshed == [shop.HUB_ORDER]
+    finally:
+        query.stop()

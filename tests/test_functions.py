@@ -68,6 +68,14 @@ def test_names_with_one_typo_share_a_variant(spark):
     assert missing == []
 
 
+@pytest.mark.parametrize("length", [2, 65, 2_000])
+def test_one_typo_is_forgiven_at_any_length_and_two_are_not(spark, length):
+    name = ("abcdefg" * 300)[:length]
+    names = [name, f"{name[:-1]}x", f"x{name[1:-1]}x"]
+    right, one, two = map(set, evaluate(spark, typo_variants("a"), "a string", *zip(names)))
+    assert right & one and not right & two
+
+
 def test_times_are_utc_whatever_the_session_zone(spark):
     moment = datetime(2024, 9, 29, 4, 30, tzinfo=timezone(timedelta(hours=2)))
     assert utc(moment) == datetime(2024, 9, 29, 2, 30)

@@ -2,11 +2,13 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from strongroom.history import jobs, loads, sql, timelines
 from strongroom.marts import point_in_time, star
 from strongroom.plans import shop
 from strongroom.sources.tables import landed, load_windows, read_table
-from tests.helpers import assert_matches_sql, bag, day, digest, source, values
+from tests.helpers import assert_matches_sql, bag, busiest_task, day, digest, source, values
 
 CUTS = [datetime(2024, 2, 1), datetime(2024, 7, 2), datetime(2024, 8, 1), datetime(2024, 8, 2)]
 SATELLITE = shop.SAT_CUSTOMER_DETAILS
@@ -96,3 +98,56 @@ def test_every_fact_joins_the_dimension_row_of_its_time(spark):
     )
     assert values(joined, "order_id") == list(buyers)
     assert dict(joined.select("order_id", "city").dropna().collect()) == {2: "a", 3: "a", 4: "b"}
+
+
+def test_each_supplier_has_periods_of_their_own(spark):
+    landings = {1: [7, 8], 2: [None], 3: [7, 7], 4: [8, 7]}
+    rows = [
+        {"product_id": 1, "supplier_id": supplier, "landed_at": day(n)}
+        for n, suppliers in landings.items()
+        for supplier in suppliers
+    ]
+    products = source(spark, shop.PRODUCTS, rows)
+    periods = timelines.multi_active_effectivity(products, shop.LINK_PRODUCT_SUPPLIER, "product_id")
+    assert sorted(bag(periods, "supplier_id", "effective_from", "effective_to").elements()) == [
+        (7, day(1), None),
+        (8, day(1), day(3)),
+        (8, day(4), None),
+    ]
+
+
+def test_every_supplier_link_of_the_sample_has_a_period(spark, large_folder):
+    links = read_table(spark, large_folder, shop.PRODUCTS).select("product_id", "supplier_id")
+    periods = jobs.product_supplier_periods(spark, large_folder)
+    assert bag(periods, *links.columns).keys() == bag(links.dropna()).keys()
+
+
+def test_a_landing_with_half_of_all_members_is_joined_in_many_tasks(spark, configure, large_plans):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    products = spark.range(4_000).selectExpr(
+        "id % 2 * id AS product_id",
+        "id AS supplier_id",
+        "1.00 AS list_price",
+        "TIMESTAMP_NTZ '2024-01-01' AS landed_at",
+    )
+    assert busiest_task(timelines.multi_active_history(products, shop.SAT_PRODUCT_OFFERS)) < 0.3
+
+
+def test_a_late_load_is_refused_unless_it_repeats_what_is_known(spark, vault):
+    def load(*states):
+        rows = [{"order_id": 1, "order_state": state, "landed_at": day(n)} for n, state in states]
+        loads.append_versions(vault, "T", shop.SAT_ORDER_DETAILS, source(spark, shop.ORDERS, rows))
+
+    load((5, "PAID"), (8, "PAID"))
+    for late in [(2, "PLACED"), (6, "ON_HOLD")]:
+        with pytest.raises(loads.LateLoadError, match="order_id 1 changed at 2024-01"):
+            load(late, (9, "SHIPPED"))
+    load((5, "PAID"), (8, "PAID"), (9, "SHIPPED"))
+    stored = bag(vault.tables.read("T"), "version", "order_state", "load_ts")
+    assert sorted(stored.elements()) == [(1, "PAID", day(5)), (2, "SHIPPED", day(9))]
+
+
+def test_snapshots_may_be_daily(spark):
+    snapshots = [day(n).date() for n in range(1, 1_001)]
+    in_force = point_in_time.snapshot_rows(moves(spark, (2, "a"), (12, "b")), SATELLITE, snapshots)
+    assert bag(in_force, "first_landed_at") == {(day(2),): 10, (day(12),): 989}

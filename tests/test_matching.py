@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strongroom import read_folder
+from strongroom.matching import evidence
 from strongroom.matching.evidence import compare_customers
 from strongroom.matching.jobs import judged_same_as_link, match_scores
 from strongroom.matching.model import held_out_accuracy, score_reviews
@@ -13,7 +14,7 @@ from strongroom.matching.same_as import judged_same_as_rows, same_as_rows
 from strongroom.matching.sql import SAME_ADDRESS_ACCURACY
 from strongroom.operators.frames import small_frame
 from strongroom.plans import shop
-from tests.helpers import bag, database, deliver, source, values
+from tests.helpers import bag, busiest_task, database, deliver, record_calls, source, values
 
 
 def accounts(spark, pairs):
@@ -121,3 +122,25 @@ def test_the_model_tells_second_accounts_from_relatives_and_namesakes(spark, tmp
     linked = judged_same_as_link(spark, str(tmp_path))
     expected = {first + offset: first for first in range(0, 400, 4) for offset in (0, 1)}
     assert dict(linked.select("customer_id", "master_customer_id").collect()) == expected
+
+
+def test_no_chain_of_predictions_unites_a_rejected_pair(spark):
+    ddl = "customer_id_a bigint, customer_id_b bigint, same_person boolean, predicted boolean"
+    disputed = [(1, 2, False, True), (1, 3, None, True), (2, 3, None, True), (3, 4, True, False)]
+    linked = judged_same_as_rows(small_frame(spark, [*disputed, (5, 6, None, True)], ddl))
+    assert set(bag(linked, "customer_id", "master_customer_id")) == {(3, 3), (4, 3), (5, 5), (6, 5)}
+
+
+@pytest.mark.parametrize("name", ["a", "has the longest name"])
+def test_a_customer_in_every_pair_is_joined_in_many_tasks(
+    spark, configure, large_plans, monkeypatch, name
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    names = enumerate([name, *["abc"] * 599])
+    rows = [{"customer_id": n, "first_name": first, "country": "X"} for n, first in names]
+    customers = source(spark, shop.CUSTOMERS, rows)
+    pairs = spark.range(1, 600).selectExpr("0L AS customer_id_a", "id AS customer_id_b")
+    joins = [record_calls(monkeypatch, evidence, j) for j in ("salted_join", "salted_join_on")]
+    assert compare_customers(pairs, customers).count() == 599
+    joined = [rows for calls in joins for _, rows in calls if not rows.isEmpty()]
+    assert len(joined) == 6 and max(map(busiest_task, joined)) < 0.35

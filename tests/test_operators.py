@@ -13,7 +13,7 @@ from strongroom.operators.dedup import greatest_per_key, least_per_key
 from strongroom.operators.frames import count_table, small_frame
 from strongroom.operators.sequences import as_of_join, versions
 from strongroom.operators.skew import hot_keys, salted_join
-from tests.helpers import bag
+from tests.helpers import bag, busiest_task
 
 HOT_CHOICES = [[], [0], [0, 1, 2, 99]]
 
@@ -27,12 +27,6 @@ def skewed_rows(seed, count=300):
     ]
 
 
-def busiest_task(rows):
-    """The greatest share of the rows that one task produces."""
-    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize("hot", HOT_CHOICES)
 def test_versions(spark, configure, hot):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -1,5 +1,6 @@
 """Replacing, appending to and merging into tables, also when a write fails."""
 
+from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,9 +12,10 @@ from strongroom import Vault, settings
 from strongroom.operators.frames import small_frame
 from strongroom.session import unique_name
 from strongroom.sinks import merges
-from strongroom.sinks.files import ConcurrentWriteError
+from strongroom.sinks.catalog import Schema
+from strongroom.sinks.files import ConcurrentWriteError, Files
 from strongroom.sinks.tables import MissingTableError, Tables
-from tests.helpers import plan, values
+from tests.helpers import plan, record_calls, shuffled_scans, values
 
 
 @pytest.fixture
@@ -168,3 +170,81 @@ def test_a_bucketed_table_is_joined_without_being_shuffled(spark, tables, large_
     unseen = spark.range(58, 62).join(tables.read_for_join("T"), "id", "left_anti")
     assert plan(unseen).count("Exchange") == 1
     assert values(unseen, "id") == [60, 61]
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+@pytest.mark.parametrize(
+    "owner, step",
+    [
+        (Files, "add_note"),
+        (Schema, "point_table"),
+        (Schema, "point_partitions"),
+        (Schema, "set_properties"),
+    ],
+)
+def test_a_stop_while_publishing_loses_nothing(spark, vault, monkeypatch, owner, step, partitioned):
+    def write(tables, rows):
+        if partitioned:
+            merges.put_batch(tables, "T", rows, 0)
+        else:
+            tables.replace("T", rows)
+
+    def stop(*_):
+        raise RuntimeError("stopped by the test")
+
+    def interrupted(rows):
+        with monkeypatch.context() as patch, suppress(RuntimeError):
+            patch.setattr(owner, step, stop)
+            write(vault.tables, rows)
+
+    write(vault.tables, spark.range(1))
+    interrupted(spark.range(2))
+    reopened = Vault(spark, vault.base, vault.tables.location)
+    assert ids(reopened.tables) == ([0] if owner is Files else [0, 1])
+
+    interrupted(spark.range(3))
+    unused = [urlparse(folder).path for folder in vault.tables.unused_folders("T")]
+    readers = [vault.tables.read("T"), spark.table(vault.tables.schema.qualified("T"))]
+    live = [urlparse(file).path for rows in readers for file in rows.inputFiles()]
+    assert len(unused) == 2 and live
+    assert not any(file.startswith(folder) for file in live for folder in unused)
+
+
+def test_a_load_after_a_stop_also_shows_the_partitions_that_were_missed(spark, tables, monkeypatch):
+    merges.put_batch(tables, "T", spark.range(1), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(Tables, "_point_catalog", lambda *_: None)
+        merges.put_batch(tables, "T", spark.range(1, 2), 1)
+    merges.put_batch(tables, "T", spark.range(2, 3), 2)
+    assert ids(tables) == [0, 1, 2]
+
+
+def test_batches_are_folded_into_few_partitions_also_when_replayed(spark, tables, monkeypatch):
+    monkeypatch.setattr(merges, "BATCHES_PER_FOLD", 2)
+    for number in (0, 1, 2, 3, 4, 4, 5, 6):
+        merges.put_batch(tables, "T", spark.range(number, number + 1), number)
+    assert ids(tables) == list(range(7))
+    assert sorted(tables.state("T").partitions) == ["0", "4", "6"]
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, tables, configure):
+    merges.append_unseen(tables, "T", spark.range(50), ["id"])
+    assert tables.state("T").buckets == merges.MIN_BUCKETS
+    configure(settings.BUCKET_BYTES.name, tables.size("T") // 30)
+    merges.append_unseen(tables, "T", spark.range(40, 60), ["id"])
+    assert (tables.state("T").buckets, ids(tables)) == (32, list(range(60)))
+
+
+def test_a_merge_shuffles_only_the_rows_of_its_ids(spark, tables, monkeypatch, configure):
+    merges.upsert(tables, "T", spark.range(100), "id", lambda rows: rows.distinct())
+    writes = record_calls(monkeypatch, Tables, "replace_partitions")
+    merges.upsert(tables, "T", spark.range(98, 102), "id", lambda rows: rows.distinct())
+    (((_, _, written, *_), _),) = writes
+    assert plan(written).count("FileScan") == 2
+    assert sum("FileScan" in scan for scan in shuffled_scans(written)) == 1
+
+    configure(settings.BROADCAST_KEYS.name, 1)
+    monkeypatch.setattr(merges, "FILES_PER_PARTITION", 1)
+    merges.upsert(tables, "T", spark.range(100, 105), "id", lambda rows: rows.distinct())
+    assert ids(tables) == list(range(105))
+    assert len(tables.read("T").inputFiles()) == 1

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from strongroom import settings
+from strongroom import build_rows, settings
 from strongroom.plans import shop
 from strongroom.sinks.files import Files
 from strongroom.sources.order_feed import bad_lines, parse_lines, sound_rows
@@ -129,3 +129,31 @@ def test_a_flag_is_corrected_as_earlier_rows_arrive(spark, vault, landing):
     assert status_after(shop.CUSTOMERS, 7) == ["late"]
     assert status_after(shop.CUSTOMERS, 6) == []
     assert status_after(shop.ORDERS, 4) == ["late"]
+
+
+def test_a_stream_that_stops_between_its_entities_completes_them(
+    spark, vault, odd_folder, landing, monkeypatch
+):
+    def stream():
+        orders = read_stream(spark, landing, shop.ORDERS)
+        run_to_end(loads.entity_writer(vault, shop.ORDER_ENTITIES, orders))
+
+    deliver_shuffled(odd_folder, shop.ORDERS, landing, files=2)
+    vault.threads = 1
+    stop_after_loads(monkeypatch, 2, 8)
+    for stored in (2, 5):
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            stream()
+        assert len(vault.entities()) == stored
+    stream()
+    sources = {shop.ORDERS: read_table(spark, odd_folder, shop.ORDERS)}
+    for entity, rows in vault.read_all().items():
+        assert bag(rows, *entity.identity) == bag(build_rows(entity, sources), *entity.identity)
+
+
+def test_a_stream_takes_over_a_link_that_a_batch_built(spark, vault, landing):
+    link, lines = shop.LINK_ORDER_PRODUCT, [{"order_id": 1, "product_id": n} for n in (1, 2, 2)]
+    vault.rebuild([link], {shop.ORDERS: source(spark, shop.ORDERS, lines[:1])}, day(1))
+    deliver(landing, shop.ORDERS, lines)
+    run_to_end(loads.entity_writer(vault, [link], read_stream(spark, landing, shop.ORDERS), day(2)))
+    assert bag(vault.read(link), "product_id", "load_ts") == {(1, day(1)): 1, (2, day(2)): 1}
