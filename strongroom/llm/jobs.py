@@ -129,3 +129,17 @@ def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences."""
     return packing_plan(read_table(spark, folder, "documents"))
+
+
+JOBS = (
+    repeated_lines,
+    languages,
+    near_duplicate_groups,
+    secrets,
+    toxicity,
+    archived_pages,
+    repeated_strings,
+    quality_verdicts,
+    benchmark_leaks,
+    packed_documents,
+)

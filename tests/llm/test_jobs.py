@@ -1,10 +1,12 @@
-"""Every job on nulls, repeats, clashing columns and empty tables."""
+"""Every job on nulls, repeats, clashing columns and empty tables; some against SQL."""
 
 from collections import Counter
 
 import pytest
 
-from strongroom.llm import jobs
+from strongroom.llm import jobs, sql
+from strongroom.llm.__main__ import main
+from tests.helpers import assert_matches_sql
 from tests.llm.corpus import odd_rows
 
 COLUMNS = {
@@ -30,3 +32,19 @@ def test_every_odd_row_gets_a_result_and_no_rows_give_none(spark, odd_corpus, em
     ids = [row[0] for row in odd.collect() if not row.asDict().get("piece")]
     assert Counter(ids) == Counter(doc_id for doc_id, _ in odd_rows())
     assert empty.collect() == []
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [(jobs.quality_verdicts, sql.QUALITY_VERDICTS), (jobs.archived_pages, sql.ARCHIVED_PAGES)],
+    ids=["quality_verdicts", "archived_pages"],
+)
+def test_job_matches_its_sql(spark, sample_folder, job, statement):
+    assert_matches_sql(job(spark, sample_folder), statement, sample_folder)
+
+
+def test_the_command_line_offers_every_job(spark, odd_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr("strongroom.llm.__main__.build_session", lambda: spark)
+    main(["languages", "--sources", odd_corpus, "--out", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(odd_rows())
+    assert set(jobs.JOBS) == COLUMNS.keys()
