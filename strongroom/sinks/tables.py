@@ -230,8 +230,12 @@ class Tables:
 
     def register(self, name: str) -> str:
         """Make the catalog show the table as it is stored, and return its name for SQL."""
-        self._point_catalog(name, None, self._require(name))
-        return self.schema.qualified(name)
+        state, table = self._require(name), self.schema.qualified(name)
+        if self.schema.properties(name).get(_LOAD_PROPERTY) == self._label(name, state):
+            self.spark.catalog.refreshTable(table)
+        else:
+            self._point_catalog(name, None, state)
+        return table
 
     def catch_up(self, name: str) -> None:
         """Complete the switch of a table whose writer stopped before the catalog had followed."""
