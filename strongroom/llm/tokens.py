@@ -1,24 +1,35 @@
-"""Turn documents into pieces of token ids that each fit a training sequence."""
+"""Turn documents into pieces of token ids that each fit a training sequence.
+
+A tokenizer that drops white space gives a word the same ids anywhere. It is then asked about each
+distinct word of a batch only once, which is several times faster and gives the same ids.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from pathlib import Path
 from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strongroom.llm.batches import Batches, arrow_schema, batch_of, rows_of, slices
+from strongroom.llm.batches import Batches, arrow_schema, batch_of, slices
 from strongroom.llm.columns import whole_text
 
 ID_BYTES = 4
-CACHED_WORDS = 2**19
+BATCH_BYTES = 40 * 2**20
+WORDS_PER_CALL = 256
+TEXTS_AT_ONCE = 256
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
+# A rare word that is put after each word of a call, to tell their ids apart again.
+_MARK = "^"
+
 # Has each kind of ASCII white space, between each kind of character.
 _PROBE = " It's 12 3\tcafés,  ! Done.\n\nA\r\nb\x0bc\x0c4 's "
 
@@ -26,9 +37,9 @@ _PROBE = " It's 12 3\tcafés,  ! Done.\n\nA\r\nb\x0bc\x0c4 's "
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Each document's ids and then ``end_id``, cut only where they exceed ``capacity``.
 
-    Returns ``doc_id``, the ``piece`` from 0, its ``start`` among the document's ids, its ``length``,
-    and its ``ids`` as little-endian 32-bit numbers. A null or empty text is one piece of the end id.
-    Only the submitting machine needs the file, which is in the format of ``tokenizers``.
+    Returns ``doc_id``, the ``piece`` from 0, its ``start`` among the document's ids, its
+    ``length``, and its ``ids`` as little-endian 32-bit numbers. A null or empty text is one piece
+    of the end id. Only the submitting machine needs the file, in the format of ``tokenizers``.
     """
     if capacity < 1:
         raise ValueError("a piece has at least one token")
@@ -41,33 +52,55 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
             yield doc_id, piece, start, len(own) // ID_BYTES, own
 
     def tokenize(batches: Batches) -> Batches:
-        encode = None
-        for batch in slices(batches):
-            encode = encode or text_encoder(Tokenizer.from_str(definition))
-            cut = (pieces(doc_id, encode(text) + end) for doc_id, text in rows_of(batch))
-            yield batch_of((piece for own in cut for piece in own), schema)
+        tokenizer = None
+        for batch in slices(batches, BATCH_BYTES):
+            tokenizer = tokenizer or Tokenizer.from_str(definition)
+            encoded = encode_texts(tokenizer, batch["text"])
+            for part in slices([batch]):
+                cut = (pieces(doc_id, next(encoded) + end) for doc_id in part["doc_id"].tolist())
+                yield batch_of((piece for own in cut for piece in own), schema)
 
-    text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
-    return docs.select("doc_id", text).mapInArrow(tokenize, _PIECES)
+    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+    return texts.mapInArrow(tokenize, _PIECES)
 
 
-def text_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """A function from a whole text in UTF-8 to its ids as bytes.
-
-    A tokenizer that drops white space gives a word the same ids anywhere. It is then asked only
-    about words that were not seen lately, which is several times faster.
-    """
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    """The ids of each whole text, as bytes."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return pack(f"<{len(ids)}I", *ids)
-
-    encode_word = lru_cache(CACHED_WORDS)(encode)
-
-    def encode_by_words(text: bytes) -> bytes:
-        return b"".join(map(encode_word, text.split()))
-
-    probe = _PROBE.encode()
-    return encode_by_words if encode_by_words(probe) == encode(probe) else encode
+    if b"".join(_encode_words(tokenizer, _PROBE.split()).tolist()) != _encode(tokenizer, _PROBE):
+        yield from (_encode(tokenizer, text.as_py()) for text in texts)
+        return
+    words, places = _distinct_words(texts)
+    calls = (words[at : at + WORDS_PER_CALL] for at in range(0, len(words) + 1, WORDS_PER_CALL))
+    ids = pa.concat_arrays([_encode_words(tokenizer, some.tolist()) for some in calls])
+    for at in range(0, len(places), TEXTS_AT_ONCE):
+        some = places[at : at + TEXTS_AT_ONCE]
+        edges = pc.subtract(some.offsets, some.offsets[0])
+        by_word = pa.ListArray.from_arrays(edges, ids.take(some.flatten()))
+        yield from pc.binary_join(by_word, b"").tolist()
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words, and each text as a list of places among them."""
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    return coded.dictionary, pa.ListArray.from_arrays(split.offsets, coded.indices)
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    return pack(f"<{len(ids)}I", *ids)
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+    """The ids of each word, from one call unless some word has the id of the mark."""
+    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
+    (marked,) = tokenizer.encode_batch_fast([f" {_MARK} ".join([*words, ""])], False, False)
+    ids = np.array(marked.ids, "<u4")
+    ends = np.flatnonzero(np.isin(ids, mark))
+    if len(mark) != 1 or len(ends) != len(words):
+        return pa.array([_encode(tokenizer, word) for word in words], pa.binary())
+    edges = np.append(0, ends - np.arange(len(ends))).astype(np.int32) * ID_BYTES
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(np.delete(ids, ends))]
+    return pa.Array.from_buffers(pa.binary(), len(words), buffers)

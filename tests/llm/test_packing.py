@@ -4,6 +4,7 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from strongroom.llm import jobs
 from strongroom.llm.packing import assemble_sequences, place_pieces, sum_of_squares
-from strongroom.llm.tokens import cut_into_pieces, text_encoder
+from strongroom.llm.tokens import cut_into_pieces, encode_texts
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 
 
@@ -53,15 +54,16 @@ def test_each_piece_goes_where_the_sum_of_squares_becomes_least(lengths):
 
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_NAME, "byte_bpe_50k.json"])
-def test_remembered_words_give_the_ids_of_the_whole_text(name):
+def test_words_that_are_encoded_once_give_the_ids_of_the_whole_texts(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    encode = text_encoder(tokenizer)
-    tricky = [" ", "\n", "\x1c", "\xa0", "́", "'s", "Σ", "İ", "<|endoftext|>", "a", "7", "."]
-
-    @settings(deadline=None, max_examples=500)
-    @given(st.lists(st.sampled_from(tricky) | st.text(max_size=3)).map("".join))
-    def check(text):
-        assert encode(text.encode()) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+    tricky = [*" \n\x1c\xa0\u0301ΣİA7.^", "'s", "<|endoftext|>"]
+    text = st.lists(st.sampled_from(tricky) | st.text(max_size=3)).map("".join)
+
+    @settings(deadline=None, max_examples=300)
+    @given(st.lists(text, max_size=4))
+    def check(texts):
+        whole = [as_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert list(encode_texts(tokenizer, pa.array(texts, pa.string()))) == whole
 
     check()
 
