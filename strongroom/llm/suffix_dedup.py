@@ -33,7 +33,7 @@ from strongroom.session import materialize
 REPEAT_BYTES = 400
 
 # Sampled suffixes overlap, so that together they hold about this many times the corpus.
-SUFFIX_BYTES_PER_BYTE = 3.4
+SUFFIX_BYTES_PER_BYTE = 3
 
 # Each time that windows pick again, at most so many heads are split. The rest are sorted whole.
 MAX_CROWDED_HEADS = 200_000

@@ -22,6 +22,8 @@ from strongroom.llm.suffix_sampling import Suffix, shortest_head
 # The hash of the head that a repeat was found under, its text's key, its start and its end.
 Repeat = tuple[int, bytes, int, int]
 
+COMPRESSION_LEVEL = 6
+
 
 @dataclass(frozen=True)
 class Level:
@@ -67,7 +69,7 @@ def send(
             groups[level.group(head, sender)][1].extend((head, key, *s) for s in merge_spans(spans))
         distinct.clear()
         settled.clear()
-        compress = zstandard.ZstdCompressor().compress
+        compress = zstandard.ZstdCompressor(COMPRESSION_LEVEL).compress
         return [
             (group, compress(marshal.dumps((front_code(run), repeats))))
             for group, (run, repeats) in groups.items()
@@ -96,7 +98,7 @@ def receive(parcels: Iterable[bytes]) -> tuple[Run, list[Repeat]]:
 
 
 def find_repeats(suffixes: Run, length: int) -> Iterator[tuple[bytes, int, int]]:
-    """The key, start and end of what two sorted suffixes share around their anchors, if long enough.
+    """The key, start and end of each long stretch that two suffixes share around their anchors.
 
     Neighbours in the run are united from the longest common prefix down. Each union is ordered by
     the bytes behind its anchors, where a newcomer need only meet the members next to it: any other
@@ -104,7 +106,7 @@ def find_repeats(suffixes: Run, length: int) -> Iterator[tuple[bytes, int, int]]
     """
     head = shortest_head(length)
     unions: list[list] = []
-    for shared, suffix in chain(suffixes, [(0, ())]):
+    for shared, suffix in chain(suffixes, [(0, (b"",) * 5)]):
         while len(unions) > 1 and unions[-1][0] >= shared:
             ahead, members = unions.pop()
             few, many = sorted((members, unions[-1][1]), key=len)
@@ -119,4 +121,4 @@ def find_repeats(suffixes: Run, length: int) -> Iterator[tuple[bytes, int, int]]
                 many.insert(place, member)
         if shared < head:
             unions.clear()
-        unions.append([shared, [suffix[1:4]]])
+        unions.append([shared, [(suffix[1][::-1], *suffix[2:4])]])

@@ -16,8 +16,8 @@ from zlib import crc32
 
 import numpy as np
 
-# The bytes from the anchor to the end of its last window, the bytes back to the start of its
-# first window in reverse, the text's key, the anchor's position, and the hash of the head.
+# The bytes from the anchor to the end of its last window, those from the start of its first window
+# to the anchor, the text's key, the anchor's position, and the hash of the head.
 Suffix = tuple[bytes, bytes, bytes, int, int]
 
 NARROWING = 7
@@ -30,7 +30,7 @@ POSITION_BITS = np.uint64(2**32 - 1)
 
 def anchor_widths(length: int) -> list[int]:
     """Among how many positions a window picks, at first and each time that it picks again."""
-    widths = [length - length // 6]
+    widths = [length - length // 12]
     while widths[-1] > 1:
         widths.append(-(-widths[-1] // NARROWING))
     return widths
@@ -49,7 +49,7 @@ def sample_suffixes(
     def cut(anchor: int, first: int, last: int, level: int) -> Iterator[Suffix]:
         head = crc32(text[anchor : anchor + length - widths[level] + 1])
         if head not in crowded or widths[level] == 1:
-            yield text[anchor : last + length], text[first:anchor][::-1], key, anchor, head
+            yield text[anchor : last + length], text[first:anchor], key, anchor, head
             return
         width = widths[level + 1]
         for moved in range(last + (anchor - last) % width, first - 1, -width):
