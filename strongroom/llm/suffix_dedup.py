@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.batches import Batches, arrow_schema, batch_of, flat_map, rows_of, slices
 from strongroom.llm.columns import text_key, whole_text
+from strongroom.llm.lookups import common_keys
 from strongroom.llm.spans import SPANS, merge_spans, replace_runs
 from strongroom.llm.suffix_exchange import Level, find_repeats, receive, send
 from strongroom.llm.suffix_sampling import anchor_widths, sample_suffixes
-from strongroom.operators.skew import SALTS_PER_TASK, hot_keys, salted_join, shuffle_tasks
+from strongroom.operators.skew import SALTS_PER_TASK, salted_join, shuffle_tasks
 from strongroom.session import materialize
 
 REPEAT_BYTES = 400
@@ -87,7 +88,7 @@ def remove_repeats(
         runs = merge_spans(spans or [])
         yield doc_id, len(text), runs, replace_runs(text, runs, b"")
 
-    marked = salted_join(texts, repeats, "text_key", "left", hot_keys(census, "text_key"))
+    marked = salted_join(texts, repeats, "text_key", "left", common_keys(census, "text_key"))
     result = f"doc_id bigint, n_bytes bigint, removed {SPANS}, kept binary"
     return flat_map(marked.select("doc_id", "text", "spans"), cut, result)
 
