@@ -19,7 +19,7 @@ from zlib import crc32
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import Batches, arrow_schema, batch_of, flat_map, rows_of, slices
@@ -28,10 +28,11 @@ from strongroom.llm.lookups import common_keys
 from strongroom.llm.spans import SPANS, merge_spans, replace_runs
 from strongroom.llm.suffix_exchange import Level, find_repeats, receive, send
 from strongroom.llm.suffix_sampling import anchor_widths, sample_suffixes
-from strongroom.operators.skew import SALTS_PER_TASK, salted_join, shuffle_tasks
+from strongroom.operators.skew import salted_join, shuffle_tasks
 from strongroom.session import materialize
 
 REPEAT_BYTES = 400
+BUCKETS_PER_TASK = 2
 
 # Sampled suffixes overlap, so that together they hold about this many times the corpus.
 SUFFIX_BYTES_PER_BYTE = 3
@@ -39,7 +40,7 @@ SUFFIX_BYTES_PER_BYTE = 3
 # Each time that windows pick again, at most so many heads are split. The rest are sorted whole.
 MAX_CROWDED_HEADS = 200_000
 
-_PARCELS = "group bigint, parcel binary"
+_PARCELS = "group int, parcel binary"
 _REPEATS = "text_key binary, start bigint, end bigint"
 
 
@@ -80,8 +81,8 @@ def remove_repeats(
     contents = texts.select("text_key", "text")
     parcels = _sort_locally(contents, length, _crowded_heads(contents, length, sizes), first)
     for level in later:
-        parcels = _merge_and_forward(parcels, level)
-    found = _merge_and_match(parcels, length).groupBy("text_key")
+        parcels = _merge_and_forward(_by_group(parcels, first.buckets), level)
+    found = _merge_and_match(_by_group(parcels, first.buckets), length).groupBy("text_key")
     repeats = found.agg(F.collect_set(F.array("start", "end")).alias("spans"))
 
     def cut(doc_id: int | None, text: bytes, spans: list | None) -> Iterator[tuple]:
@@ -94,7 +95,7 @@ def remove_repeats(
 
 
 def _levels(total_bytes: int, tasks: int, sizes: SortSizes) -> list[Level]:
-    wanted = max(total_bytes * SUFFIX_BYTES_PER_BYTE / sizes.bucket_bytes, SALTS_PER_TASK * tasks)
+    wanted = max(total_bytes * SUFFIX_BYTES_PER_BYTE / sizes.bucket_bytes, BUCKETS_PER_TASK * tasks)
     depth = ceil(log(wanted, sizes.fan_out))
     fan_out = ceil(wanted ** (1 / depth))
     return [Level(fan_out**depth, fan_out**k, sizes.run_suffixes) for k in reversed(range(depth))]
@@ -132,7 +133,13 @@ def _sort_locally(
     return texts.mapInArrow(sort, _PARCELS)
 
 
-def _merge_and_forward(parcels: DataFrame, level: Level) -> DataFrame:
+def _by_group(parcels: DataFrame, groups: int) -> GroupedData:
+    """Groups are of equal size, so dealing them in turn evens the tasks out better than a hash."""
+    tasks = max(groups // BUCKETS_PER_TASK, shuffle_tasks(parcels))
+    return parcels.repartitionById(tasks, "group").groupBy("group")
+
+
+def _merge_and_forward(groups: GroupedData, level: Level) -> DataFrame:
     schema = arrow_schema(_PARCELS)
 
     def forward(group: pa.Table) -> pa.Table:
@@ -140,10 +147,10 @@ def _merge_and_forward(parcels: DataFrame, level: Level) -> DataFrame:
         sent = send((suffix for _, suffix in merged), known, level, group["group"][0].as_py())
         return pa.Table.from_batches(batch_of(run, schema) for run in sent)
 
-    return parcels.groupBy("group").applyInArrow(forward, _PARCELS)
+    return groups.applyInArrow(forward, _PARCELS)
 
 
-def _merge_and_match(parcels: DataFrame, length: int) -> DataFrame:
+def _merge_and_match(groups: GroupedData, length: int) -> DataFrame:
     schema = arrow_schema(_REPEATS)
 
     def match(group: pa.Table) -> pa.Table:
@@ -154,4 +161,4 @@ def _merge_and_match(parcels: DataFrame, length: int) -> DataFrame:
         runs = ((key, *run) for key, found in spans.items() for run in merge_spans(found))
         return pa.Table.from_batches([batch_of(runs, schema)])
 
-    return parcels.groupBy("group").applyInArrow(match, _REPEATS)
+    return groups.applyInArrow(match, _REPEATS)
