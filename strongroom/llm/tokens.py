@@ -1,16 +1,16 @@
 """Turn documents into pieces of token ids that each fit a training sequence.
 
-A tokenizer that drops white space gives a word the same ids anywhere. It is then asked about each
-distinct word of a batch only once, which is several times faster and gives the same ids.
+A tokenizer that ignores case and white space, and splits off punctuation, gives a word the same ids
+anywhere. It is then asked about each distinct word of a batch only once, which is several times
+faster. Any other tokenizer gets whole texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from struct import pack
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -22,16 +22,16 @@ from strongroom.llm.columns import whole_text
 
 ID_BYTES = 4
 BATCH_BYTES = 40 * 2**20
-WORDS_PER_CALL = 256
 TEXTS_AT_ONCE = 256
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# A rare word that is put after each word of a call, to tell their ids apart again.
-_MARK = "^"
+# A plain word is letters of Latin-1, its stem, and perhaps a tail of punctuation.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_PLAIN_WORD = f"^(?P<stem>[{_LETTERS}]+)(?P<tail>[.,:;!?#$%&*)]*)$"
 
 # Has each kind of ASCII white space, between each kind of character.
-_PROBE = " It's 12 3\tcafés,  ! Done.\n\nA\r\nb\x0bc\x0c4 's "
+_PROBE = f" {_LETTERS} It's 12 3\tCAFÉS,  ! Done?! ß:; end.\n\nA\r\nb\x0bc\x0c4 's "
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -44,7 +44,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     if capacity < 1:
         raise ValueError("a piece has at least one token")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    schema, end = arrow_schema(_PIECES), pack("<I", end_id)
+    schema, end = arrow_schema(_PIECES), _as_bytes([end_id])
 
     def pieces(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
         for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
@@ -68,12 +68,32 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
     """The ids of each whole text, as bytes."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if b"".join(_encode_words(tokenizer, _PROBE.split()).tolist()) != _encode(tokenizer, _PROBE):
-        yield from (_encode(tokenizer, text.as_py()) for text in texts)
-        return
+    if tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None:
+        if next(_encode_by_words(tokenizer, pa.array([_PROBE]))) == _encode(tokenizer, _PROBE):
+            return _encode_by_words(tokenizer, texts)
+    return (_encode(tokenizer, text.as_py()) for text in texts)
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    """A stem needs no splitting, so it is only respelled and goes straight to the model."""
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(c): "".join(part for part, _ in split(normalize(c))) for c in _LETTERS}
+    tokens_of = tokenizer.model.tokenize
+
+    def encode_stem(stem: str) -> bytes:
+        return _as_bytes([token.id for token in tokens_of(stem.translate(spelling))])
+
     words, places = _distinct_words(texts)
-    calls = (words[at : at + WORDS_PER_CALL] for at in range(0, len(words) + 1, WORDS_PER_CALL))
-    ids = pa.concat_arrays([_encode_words(tokenizer, some.tolist()) for some in calls])
+    stems, tails = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    ids = pc.binary_join_element_wise(
+        _once_each(encode_stem, pc.ascii_lower(stems.fill_null(""))),
+        _once_each(lambda rest: _encode(tokenizer, rest), pc.coalesce(tails, words)),
+        b"",
+    )
     for at in range(0, len(places), TEXTS_AT_ONCE):
         some = places[at : at + TEXTS_AT_ONCE]
         edges = pc.subtract(some.offsets, some.offsets[0])
@@ -88,19 +108,11 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     return coded.dictionary, pa.ListArray.from_arrays(split.offsets, coded.indices)
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    ids = tokenizer.encode(text, add_special_tokens=False).ids
-    return pack(f"<{len(ids)}I", *ids)
+def _once_each(encode: Callable[[str], bytes], parts: pa.Array) -> pa.Array:
+    coded = parts.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return pa.array(map(encode, distinct), pa.binary()).take(coded.indices)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    """The ids of each word, from one call unless some word has the id of the mark."""
-    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
-    (marked,) = tokenizer.encode_batch_fast([f" {_MARK} ".join([*words, ""])], False, False)
-    ids = np.array(marked.ids, "<u4")
-    ends = np.flatnonzero(np.isin(ids, mark))
-    if len(mark) != 1 or len(ends) != len(words):
-        return pa.array([_encode(tokenizer, word) for word in words], pa.binary())
-    edges = np.append(0, ends - np.arange(len(ends))).astype(np.int32) * ID_BYTES
-    buffers = [None, pa.py_buffer(edges), pa.py_buffer(np.delete(ids, ends))]
-    return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+def _as_bytes(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)

@@ -56,8 +56,9 @@ def test_each_piece_goes_where_the_sum_of_squares_becomes_least(lengths):
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_NAME, "byte_bpe_50k.json"])
 def test_words_that_are_encoded_once_give_the_ids_of_the_whole_texts(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tricky = [*" \n\x1c\xa0\u0301ΣİA7.^", "'s", "<|endoftext|>"]
-    text = st.lists(st.sampled_from(tricky) | st.text(max_size=3)).map("".join)
+    tricky = [*" \n\x1c\xa0\u0301ΣİAÉß7.,!^", "'s", "<|endoftext|>"]
+    latin = st.text(st.characters(codec="latin-1", categories=["L"]), max_size=6)
+    text = st.lists(st.sampled_from(tricky) | latin | st.text(max_size=3)).map("".join)
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(text, max_size=4))
