@@ -59,6 +59,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
             for part in slices([batch]):
                 cut = (pieces(doc_id, next(encoded) + end) for doc_id in part["doc_id"].tolist())
                 yield batch_of((piece for own in cut for piece in own), schema)
+            # Workers outlive the task, and would otherwise hold on to a batch's worth of words.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(tokenize, _PIECES)
