@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.columns import array_sum, count_up, let, shingle, text_key, whole_text
 from strongroom.llm.hamming import BITS, bit_blocks, bit_mask
-from strongroom.llm.lookups import join_lookup
+from strongroom.llm.lookups import join_lookup, join_rare
 from strongroom.session import materialize
 
 # Weights are whole numbers, so that their sums do not depend on the order of adding.
@@ -76,7 +76,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     )
     vocabulary = members.select("shingle", "size", "weight").distinct()
 
-    hits = join_lookup(_positions(docs, matching), vocabulary, "shingle", "inner", entries)
+    hits = join_rare(_positions(docs, matching), vocabulary, "shingle", "inner", entries)
     near = _near_items(_windows(hits, matching), items, item_count, matching)
     pairs = join_lookup(near, items.select("item", "origin", "members"), "item", "inner", entries)
     similarity = _similarity(F.col("members"), F.col("shingles"), F.col("length"))
@@ -101,7 +101,7 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         .agg(F.count("*").alias("n_items"), closest.alias("closest"))
     )
     keyed = docs.select("doc_id", text_key().alias("text_key"))
-    return join_lookup(keyed, verdicts, "text_key", "left", verdicts.count()).selectExpr(
+    return join_rare(keyed, verdicts, "text_key", "left", verdicts.count()).selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",
         "zeroifnull(n_items) AS n_items",
@@ -116,7 +116,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     leaks = find_leaks(docs, benchmark, matching)
     leaked = materialize(leaks.select("text_key", F.lit(True).alias("leaked")).distinct())
     keyed = docs.select(F.struct("*").alias("row"), text_key().alias("text_key"))
-    marked = join_lookup(keyed, leaked, "text_key", "left", leaked.count())
+    marked = join_rare(keyed, leaked, "text_key", "left", leaked.count())
     return marked.where("leaked IS NULL").select("row.*")
 
 

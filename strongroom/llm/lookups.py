@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.llm.key_filter import can_screen, screen
 from strongroom.operators.skew import HotKeys, hot_keys, salted_join
+from strongroom.session import materialize
 from strongroom.settings import Setting
 
 # A lookup of at most this many entries, of some dozen bytes each, is broadcast.
@@ -34,3 +36,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str, entries:
     if entries <= BROADCAST_ENTRIES.get(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
     return spread_join(rows, lookup, key, how)
+
+
+def join_rare(rows: DataFrame, lookup: DataFrame, key: str, how: str, entries: int) -> DataFrame:
+    """:func:`join_lookup` for rows of which few find a partner.
+
+    The keys of a large lookup first screen the rows, and only those that pass are shuffled. They
+    are written out, so that looking for their hot keys does not compute all rows again.
+    """
+    spark = rows.sparkSession
+    if entries <= BROADCAST_ENTRIES.get(spark) or not can_screen(spark, entries):
+        return join_lookup(rows, lookup, key, how, entries)
+    passing, others = screen(rows, lookup.select(key), entries)
+    joined = spread_join(materialize(passing), lookup, key, how)
+    return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.batches import flat_map
 from strongroom.llm.columns import content_address, whole_text
-from strongroom.llm.lookups import BROADCAST_ENTRIES, join_lookup
+from strongroom.llm.key_filter import can_screen, screen
+from strongroom.llm.lookups import join_rare
 from strongroom.llm.secret_rules import RULES, SecretRule
 from strongroom.llm.spans import merge_spans, replace_runs
 from strongroom.operators.frames import small_frame
@@ -73,9 +74,9 @@ class SecretLedger:
             yield blob, due, [(rule, *span) for rule in due for span in by_version[rule].find(text)]
 
         blobs = versions.select(_blob(), F.make_valid_utf8(whole_text()).alias("text"))
-        if started and blob_count <= BROADCAST_ENTRIES.get(self.tables.spark):
-            # Known blobs are dropped where they are read, so only new texts are shuffled.
-            blobs = blobs.join(F.broadcast(pending), "blob", "left_semi")
+        if started and can_screen(self.tables.spark, blob_count):
+            # Known blobs are dropped where they are read, so few but the new texts are shuffled.
+            blobs, _ = screen(blobs, pending.select("blob"), blob_count)
         due = blobs.dropDuplicates(["blob"]).join(pending, "blob").select("blob", "rules", "text")
         scans = flat_map(due, scan, _SCAN_COLUMNS)
         if started:
@@ -142,7 +143,7 @@ class SecretLedger:
         )
         entries = secrets.agg(F.sum(F.size("secrets"))).first()[0] or 0
         addressed = versions.select(row.alias("row"), _blob())
-        return join_lookup(addressed, secrets, "blob", "left", entries)
+        return join_rare(addressed, secrets, "blob", "left", entries)
 
 
 def _blob() -> Column:
