@@ -35,8 +35,11 @@ def screen(rows: DataFrame, keys: DataFrame, count: int) -> tuple[DataFrame, Dat
     """The rows that may have one of the keys, and all others, which surely have none.
 
     ``keys`` has one column, of the same name and type as in ``rows``. ``count`` only sizes the
-    filter: a wrong one lets more rows pass, and loses none. Null is a key like any other.
+    filter: a wrong one lets more rows pass, and loses none. With more keys than a filter can hold,
+    all rows pass. Null is a key like any other.
     """
+    if not can_screen(keys.sparkSession, count):
+        return rows, rows.limit(0)
     (key,) = keys.columns
     size = max(min(ceil(count / KEYS_PER_WORD), FILTER_WORDS.get(keys.sparkSession)), 1)
     word, bits = F.pmod(F.xxhash64(key), F.lit(size)), _bits_of(key)

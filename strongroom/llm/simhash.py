@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.batches import Batches, flat_map, slices
 from strongroom.llm.bit_slices import Pairs, close_pairs
-from strongroom.llm.columns import nulls_last, text_bytes, whole_text
+from strongroom.llm.columns import document_id, nulls_last, text_bytes, whole_text
 from strongroom.llm.hamming import BITS, bit_blocks, bit_mask
+from strongroom.llm.key_filter import screen
 from strongroom.llm.lookups import spread_join
 from strongroom.operators.components import connected_components
 from strongroom.session import materialize
@@ -95,12 +96,19 @@ def keep_one_per_group(docs: DataFrame, nearness: Nearness = Nearness()) -> Data
 
     Null ids come last, ties go by the hash of the text, and of repeated rows any one stays.
     """
-    first = F.min(F.struct(*nulls_last("doc_id"), "text_hash")).alias("identity")
-    staying = near_duplicates(docs, nearness).groupBy("group").agg(first)
-    identity = F.struct(*nulls_last("doc_id"), _text_hash()).alias("identity")
-    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
+    identity = F.struct(*nulls_last("doc_id"), "text_hash").alias("identity")
+    members = materialize(near_duplicates(docs, nearness).groupBy("group", identity).count())
+    first = F.min(F.struct("identity", "count")).alias("first")
+    staying = members.groupBy("group").agg(first).select("first.*")
+    surplus = materialize(members.join(staying.where("count = 1"), "identity", "left_anti"))
+
+    # Only rows that may have to go are shuffled. All others stay where they are read.
+    keyed = docs.select(document_id(), _text_hash(), F.struct("*").alias("row"))
+    rows = keyed.select(identity, "row")
+    doubtful, safe = screen(rows, surplus.select("identity"), surplus.count())
     # A semi join would be moved below the aggregate, and so get all copies of a row in one task.
-    return rows.join(staying, "identity").select("row.*")
+    spared = doubtful.dropDuplicates(["identity"]).join(staying.select("identity"), "identity")
+    return safe.unionByName(spared).select("row.*")
 
 
 def fingerprint_links(distinct: DataFrame, nearness: Nearness) -> DataFrame:

@@ -8,6 +8,7 @@ import xxhash
 
 from strongroom.llm import jobs
 from strongroom.llm.bit_slices import close_pairs
+from strongroom.llm.key_filter import FILTER_WORDS
 from strongroom.llm.simhash import Nearness, fingerprint_links, keep_one_per_group, near_duplicates
 from strongroom.operators.frames import small_frame
 from tests.helpers import bag
@@ -105,3 +106,13 @@ def test_groups_equal_brute_force_on_odd_rows_and_one_of_each_stays(spark, eithe
 def test_the_job_equals_brute_force_on_the_sample(spark, sample_folder):
     expected = Counter(expected_rows(sample_rows(sample_folder)))
     assert bag(jobs.near_duplicate_groups(spark, sample_folder)) == expected
+
+
+@pytest.mark.parametrize("words", [1_000, 4, 1], ids=["roomy", "crowded", "overfull"])
+def test_the_same_rows_stay_however_full_the_filter(spark, configure, words):
+    configure(FILTER_WORDS.name, words)
+    originals = [(n, prose(n, 40)) for n in range(120)]
+    copies = [*((n + 500, text) for n, text in originals[:40]), *originals[30:50]]
+    docs = documents(spark, [*copies, (None, originals[0][1]), *originals])
+    narrow_ids = docs.selectExpr("int(doc_id) AS doc_id", "text")
+    assert bag(keep_one_per_group(narrow_ids)) == dict.fromkeys(originals, 1)
