@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.batches import flat_map
 from strongroom.llm.columns import content_address, whole_text
-from strongroom.llm.key_filter import can_screen, screen
+from strongroom.llm.key_filter import screen
 from strongroom.llm.lookups import join_rare
 from strongroom.llm.secret_rules import RULES, SecretRule
 from strongroom.llm.spans import merge_spans, replace_runs
@@ -58,15 +58,16 @@ class SecretLedger:
         by_version = {rule.version: rule for rule in rules}
         seen = self.scans().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         unseen = F.array_except(_version_list(rules), F.coalesce("seen", F.array()))
-        present, started = versions.select(_blob()).distinct(), self.tables.state(_SCANS)
+        present, started = versions.groupBy(_blob()).count(), self.tables.state(_SCANS)
         if started:
             present = present.repartition(started.buckets, "blob")
         pending = materialize(
             present.join(seen, "blob", "left")
-            .select("blob", unseen.alias("rules"))
+            .select("blob", unseen.alias("rules"), F.expr("count > 1 AS copied"))
             .where(F.size("rules") > 0)
         )
-        blob_count, pairs = pending.agg(F.count("*"), F.sum(F.size("rules"))).first()
+        totals = pending.agg(F.count("*"), F.count_if("copied"), F.sum(F.size("rules")))
+        blob_count, copied_count, pairs = totals.first()
         if not blob_count:
             return 0
 
@@ -74,11 +75,16 @@ class SecretLedger:
             yield blob, due, [(rule, *span) for rule in due for span in by_version[rule].find(text)]
 
         blobs = versions.select(_blob(), F.make_valid_utf8(whole_text()).alias("text"))
-        if started and can_screen(self.tables.spark, blob_count):
+        if started:
             # Known blobs are dropped where they are read, so few but the new texts are shuffled.
-            blobs, _ = screen(blobs, pending.select("blob"), blob_count)
-        due = blobs.dropDuplicates(["blob"]).join(pending, "blob").select("blob", "rules", "text")
-        scans = flat_map(due, scan, _SCAN_COLUMNS)
+            fresh, _ = screen(blobs, pending.select("blob"), blob_count)
+            due = fresh.dropDuplicates(["blob"]).join(pending, "blob")
+        else:
+            # Every rule is due for every blob, so a text without a copy is scanned where it lies.
+            copied, single = screen(blobs, pending.where("copied").select("blob"), copied_count)
+            distinct = copied.dropDuplicates(["blob"]).unionByName(single)
+            due = distinct.withColumn("rules", F.array_distinct(_version_list(rules)))
+        scans = flat_map(due.select("blob", "rules", "text"), scan, _SCAN_COLUMNS)
         if started:
             append_in_buckets(self.tables, _SCANS, scans, ["blob"])
         else:
