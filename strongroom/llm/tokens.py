@@ -21,9 +21,11 @@ from strongroom.llm.batches import Batches, arrow_schema, batch_of, slices
 from strongroom.llm.columns import whole_text
 
 ID_BYTES = 4
-BATCH_BYTES = 40 * 2**20
 TEXTS_AT_ONCE = 256
 
+# A larger batch looks up fewer words again, but takes several times its size in memory.
+BATCH_BYTES = 10 * 2**20
+
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 # A plain word is letters of Latin-1, its stem, and perhaps a tail of punctuation.
@@ -60,6 +62,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
                 cut = (pieces(doc_id, next(encoded) + end) for doc_id in part["doc_id"].tolist())
                 yield batch_of((piece for own in cut for piece in own), schema)
             # Workers outlive the task, and would otherwise hold on to a batch's worth of words.
+            del encoded
             pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
