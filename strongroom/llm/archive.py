@@ -8,8 +8,10 @@ thanks to the buckets, only heads are shuffled for that.
 from __future__ import annotations
 
 import gzip
-from io import BytesIO
-from itertools import islice
+from collections.abc import Iterator
+from io import BufferedReader, RawIOBase
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from strongroom.llm.batches import Batches, arrow_schema, batch_of, rows_of, slices
 from strongroom.llm.columns import content_address
 from strongroom.llm.lookups import common_keys
-from strongroom.llm.warc_records import RECORD_END, read_records
+from strongroom.llm.warc_records import RECORD_END, Record, WarcError, read_records
 from strongroom.operators.frames import union_all
 from strongroom.operators.skew import is_hot, salted_join, shuffle_tasks
 from strongroom.session import scratch_folder, unique_name
@@ -95,15 +97,51 @@ def payload_address(payload: Column) -> Column:
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``head`` and ``payload`` of each record in plain or gzipped WARC files of under 2 GB."""
+    """The ``head`` and ``payload`` of each record in plain or gzipped WARC files.
+
+    A file named ``*.gz``, as crawls are, is streamed and may have any size. Any other is held whole
+    by its task and must be under 2 GB. An empty file has no records, and a broken one fails the job
+    with its name.
+    """
     columns = "head binary, payload binary"
     schema = arrow_schema(columns)
 
     def parse(batches: Batches) -> Batches:
-        for (content,) in (row for batch in slices(batches) for row in rows_of(batch)):
-            stream = BytesIO(content)
-            records = read_records(gzip.open(stream) if content.startswith(GZIP_MAGIC) else stream)
+        rows = chain.from_iterable(map(rows_of, slices(batches)))
+        for file, own in groupby(rows, itemgetter(0)):
+            records = _records_in(file, map(itemgetter(1), own))
             while some := [record[:2] for record in islice(records, RECORDS_AT_ONCE)]:
                 yield batch_of(some, schema)
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, columns)
+    file = F.col("_metadata.file_path")
+    zipped = F.col("_metadata.file_name").endswith(".gz")
+    # Spark never splits a gzipped file, so one task gets all its stretches, in order and unchanged.
+    streamed = spark.read.text(path, lineSep=RECORD_END.decode()).where(zipped)
+    stretch = F.concat(F.col("value").cast("binary"), F.lit(RECORD_END))
+    whole = spark.read.format("binaryFile").load(path).where(~zipped)
+    parts = whole.select(file, "content").union(streamed.select(file, stretch))
+    return parts.mapInArrow(parse, columns)
+
+
+def _records_in(file: str, parts: Iterator[bytes]) -> Iterator[Record]:
+    stream = BufferedReader(_JoinedBytes(parts))
+    try:
+        yield from read_records(gzip.open(stream) if stream.peek()[:2] == GZIP_MAGIC else stream)
+    except WarcError as error:
+        raise WarcError(f"{file}: {error}") from error
+
+
+class _JoinedBytes(RawIOBase):
+    """The parts as one stream, of which only the current one is in memory."""
+
+    def __init__(self, parts: Iterator[bytes]) -> None:
+        self.parts, self.unread = filter(None, parts), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        part = self.unread or memoryview(next(self.parts, b""))
+        size = min(len(buffer), len(part))
+        buffer[:size], self.unread = part[:size], part[size:]
+        return size

@@ -66,8 +66,13 @@ def safe_uri(url: Column) -> Column:
 
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of a file. Their lengths delimit them, so a payload may hold any bytes."""
+    """The records of a file. Their lengths delimit them, so a payload may hold any bytes.
+
+    Blank lines between records are passed over.
+    """
     while line := stream.readline():
+        if not line.strip(b"\r\n"):
+            continue
         if not line.startswith(b"WARC/"):
             raise WarcError(f"a record cannot start with {line[:20]!r}")
         lines, fields, name = [line], {}, ""

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import random
 from collections import Counter
 from datetime import UTC, datetime
 from io import BytesIO
@@ -93,6 +94,34 @@ def test_foreign_records_return_byte_for_byte_and_adding_again_changes_nothing(
     assert sorted(head + payload + b"\r\n\r\n" for head, payload in again) == sorted(plain + zipped)
 
 
+def test_gzipped_files_are_streamed_whatever_line_ends_they_hold(spark, tmp_path, configure):
+    pick = random.Random(0)
+    sizes = [*range(12), *(pick.randrange(200_000) for _ in range(20))]
+    blocks = [bytes(pick.choices(b"\r\n\r\n\xff", k=size)) for size in sizes]
+    shared = [record(n, block, b"image/png") for n, block in enumerate(blocks)]
+    expected = []
+    for number, ending in enumerate([b"", b"\r", b"\r\n", b"\r\n\r", IMPOSTOR.encode()]):
+        records = [*shared, record(99, b"last" + ending, b"text/plain")]
+        members = records if number % 2 else [b"".join(records)]
+        data = b"".join(gzip.compress(member, compresslevel=1) for member in members)
+        (tmp_path / f"{number}.warc.gz").write_bytes(data)
+        expected += records
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    # Reading any of the files whole would now fail.
+    configure("spark.sql.sources.binaryFile.maxLength", 1)
+    configure("spark.sql.files.maxPartitionBytes", 2**16)
+    found = read_files(spark, str(tmp_path)).collect()
+    assert sorted(head + payload + b"\r\n\r\n" for head, payload in found) == sorted(expected)
+
+
+@pytest.mark.parametrize("name", ["cut.warc.gz", "zipped_but_not_named_so.warc"])
+def test_a_broken_file_is_named(spark, tmp_path, name):
+    # The damage is made up for the test.
+    (tmp_path / name).write_bytes(gzip.compress(record(1, b"whole") + record(2, b"cut off")[:-6]))
+    with pytest.raises(PySparkException, match=f"{name}: record .* does not end"):
+        read_files(spark, str(tmp_path)).collect()
+
+
 def test_payloads_are_verified_and_not_shuffled_when_records_are_restored(spark, large_plans):
     archive = Archive.scratch(spark)
     archive_pages(archive, pages_of(spark, [(1, "u", "one"), (2, "u", "two")]))
