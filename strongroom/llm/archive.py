@@ -16,7 +16,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.llm.batches import Batches, arrow_schema, batch_of, rows_of, slices
+from strongroom.llm.batches import Batches, arrow_schema, batch_of, map_batches, rows_of, slices
 from strongroom.llm.columns import content_address
 from strongroom.llm.lookups import common_keys
 from strongroom.llm.warc_records import RECORD_END, Record, WarcError, read_records
@@ -120,7 +120,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     stretch = F.concat(F.col("value").cast("binary"), F.lit(RECORD_END))
     whole = spark.read.format("binaryFile").load(path).where(~zipped)
     parts = whole.select(file, "content").union(streamed.select(file, stretch))
-    return parts.mapInArrow(parse, columns)
+    return map_batches(parts, parse, columns)
 
 
 def _records_in(file: str, parts: Iterator[bytes]) -> Iterator[Record]:

@@ -14,6 +14,22 @@ Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2**21
 
+# On its way to Python a batch is held several times over, all outside the executor's heap.
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 8 * 2**20
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], ddl: str) -> DataFrame:
+    """Replace each partition's batches by those that ``work`` makes of them.
+
+    A session that has no limit of its own on the bytes of a batch gets ``TRANSFER_BYTES``. The
+    limit stays, because Spark reads it only when the result is computed.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(TRANSFER_SETTING, None) is None:
+        conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+    return rows.mapInArrow(work, ddl)
+
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Batches:
     """The rows in non-empty batches of at most ``size`` bytes, or of one larger row."""
@@ -46,4 +62,4 @@ def flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], ddl: str)
         for batch in slices(batches):
             yield batch_of((made for row in rows_of(batch) for made in expand(*row)), schema)
 
-    return rows.mapInArrow(expand_all, ddl)
+    return map_batches(rows, expand_all, ddl)

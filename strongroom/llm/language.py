@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.batches import Batches, slices
+from strongroom.llm.batches import Batches, map_batches, slices
 from strongroom.llm.columns import document_id, text_bytes, whole_text
 from strongroom.llm.ppm import BLOCK_BYTES, MAX_ORDER, ContextTree, text_grams
 from strongroom.session import materialize
@@ -83,9 +83,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch({name: batch[name] for name in ("doc_id", "legible")} | verdicts)
 
     legible = whole_text().rlike(r"\p{L}") & F.lit(bool(model.trees))
-    found = docs.select(document_id(), legible.alias("legible"), text_bytes()).mapInArrow(
-        predict, "doc_id bigint, legible boolean, best string, p double, b double"
-    )
+    texts = docs.select(document_id(), legible.alias("legible"), text_bytes())
+    columns = "doc_id bigint, legible boolean, best string, p double, b double"
+    found = map_batches(texts, predict, columns)
     return found.select(
         "doc_id",
         F.when(found.legible, found.best).otherwise(UNDETERMINED).alias("lang_pred"),
@@ -116,10 +116,9 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
                     columns = [pa.repeat(language, len(distinct)), distinct, counts]
                     yield pa.record_batch(columns, ["lang", "gram", "n"])
 
-    labelled = docs.where(F.isnotnull("lang"))
+    labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), text_bytes())
     longest = (
-        labelled.select(F.col("lang").cast("string"), text_bytes())
-        .mapInArrow(count_longest, "lang string, gram bigint, n bigint")
+        map_batches(labelled, count_longest, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )

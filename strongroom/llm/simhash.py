@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.batches import Batches, flat_map, slices
+from strongroom.llm.batches import Batches, flat_map, map_batches, slices
 from strongroom.llm.bit_slices import Pairs, close_pairs
 from strongroom.llm.columns import document_id, nulls_last, text_bytes, whole_text
 from strongroom.llm.hamming import BITS, bit_blocks, bit_mask
@@ -118,7 +118,7 @@ def fingerprint_links(distinct: DataFrame, nearness: Nearness) -> DataFrame:
         for batch in slices(batches):
             yield pa.record_batch(list(_link_tiles(batch, nearness.radius)), names=["a", "b"])
 
-    return _tile_pairs(distinct, nearness).mapInArrow(compare, "a bigint, b bigint")
+    return map_batches(_tile_pairs(distinct, nearness), compare, "a bigint, b bigint")
 
 
 def _text_hash() -> Column:

@@ -22,7 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from strongroom.llm.batches import Batches, arrow_schema, batch_of, flat_map, rows_of, slices
+from strongroom.llm.batches import (
+    Batches,
+    arrow_schema,
+    batch_of,
+    flat_map,
+    map_batches,
+    rows_of,
+    slices,
+)
 from strongroom.llm.columns import text_key, whole_text
 from strongroom.llm.lookups import common_keys
 from strongroom.llm.spans import SPANS, merge_spans, replace_runs
@@ -130,7 +138,7 @@ def _sort_locally(
         for parcels in send(suffixes, [], level, TaskContext.get().partitionId()):
             yield from slices([batch_of(parcels, schema)])
 
-    return texts.mapInArrow(sort, _PARCELS)
+    return map_batches(texts, sort, _PARCELS)
 
 
 def _by_group(parcels: DataFrame, groups: int) -> GroupedData:

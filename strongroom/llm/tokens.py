@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strongroom.llm.batches import Batches, arrow_schema, batch_of, slices
+from strongroom.llm.batches import Batches, arrow_schema, batch_of, map_batches, slices
 from strongroom.llm.columns import whole_text
 
 ID_BYTES = 4
@@ -66,7 +66,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
             pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-    return texts.mapInArrow(tokenize, _PIECES)
+    return map_batches(texts, tokenize, _PIECES)
 
 
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm import ordinal
-from strongroom.llm.batches import Batches, slices
+from strongroom.llm.batches import Batches, map_batches, slices
 from strongroom.llm.columns import document_id
 from strongroom.llm.ordinal import SparseRows
 from strongroom.llm.terms import count_terms, plain_words
@@ -71,7 +71,7 @@ def learn_severity(
             yield batch.drop_columns("words").append_column("at", at).append_column("x", x)
 
     columns = "lot bigint, grade int, at array<int>, x array<float>"
-    sample = examples.mapInArrow(describe, columns).toArrow().sort_by("lot")
+    sample = map_batches(examples, describe, columns).toArrow().sort_by("lot")
     features = SparseRows(
         (len(sample), len(terms)),
         pc.list_parent_indices(sample["at"]).to_numpy(),
@@ -101,9 +101,8 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
             results = [median > 0, chances @ model.grades, median, chances @ (model.grades > 0)]
             yield pa.record_batch([batch["doc_id"], *results], names)
 
-    return docs.select(document_id(), plain_words()).mapInArrow(
-        score, "doc_id bigint, toxic boolean, severity double, grade int, p_toxic double"
-    )
+    columns = "doc_id bigint, toxic boolean, severity double, grade int, p_toxic double"
+    return map_batches(docs.select(document_id(), plain_words()), score, columns)
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
@@ -150,7 +149,7 @@ def _telling_terms(examples: DataFrame, training: Training) -> pa.Array:
     n = F.col("n")
     evidence = F.try_divide(F.col("grades") - n * mean, spread * F.sqrt(n * (1 - n / count)))
     telling = (
-        examples.mapInArrow(tally, "term string, n bigint, grades bigint")
+        map_batches(examples, tally, "term string, n bigint, grades bigint")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("grades").alias("grades"))
         .where(evidence >= training.min_evidence)
