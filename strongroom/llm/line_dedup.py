@@ -2,13 +2,12 @@
 
 Units are normalised and hashed, and one aggregation finds each digest's earliest occurrence. It is
 reduced before the shuffle, so a line in a third of all documents costs no more than any other.
-Each document then learns which of its units came first, and loses the rest.
+Each document then learns which of its units came first, and loses the rest, but for short ones that
+stand alone and repeat by chance.
 """
 
 from __future__ import annotations
 
-import re
-import unicodedata
 from collections.abc import Iterator, Sequence
 
 import xxhash
@@ -16,32 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import flat_map
+from strongroom.llm.boilerplate import boilerplate_lines
 from strongroom.llm.columns import nulls_last
 from strongroom.llm.spans import SPANS, Span, merge_spans, replace_runs
+from strongroom.llm.units import LINE, PARAGRAPH, SENTENCE, normalise, trimmed, unit_spans
 from strongroom.session import materialize
 
-# What ends each kind of unit. The white space that follows belongs to the unit.
-PARAGRAPH = r"\n[^\S\n]*\n\s*"
-LINE = r"\n+"
-SENTENCE = r"[.!?](?:[^\S\n]+|(?=\n))\n*|[。！？]\n*|\n+"
+__all__ = ["LINE", "MIN_CHARS", "PARAGRAPH", "SENTENCE", "remove_repeated_units"]
 
+# Repeated text of this length, in one unit or in several in a row, is not taken for chance.
 MIN_CHARS = 40
 
 
-def normalise(unit: str) -> str:
-    """The unit without its differences in Unicode form, case and white space."""
-    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
-
-
-def unit_spans(text: str, ends: Sequence[str], min_chars: int) -> list[Span]:
-    """The units of all given kinds that have at least ``min_chars`` within their white space."""
-    spans = set()
-    for end in ends:
-        edges = [0, *(match.end() for match in re.finditer(end, text)), len(text)]
-        spans.update((a, b) for a, b in zip(edges, edges[1:]) if b - a >= min_chars)
-    return sorted(span for span in spans if len(text[slice(*span)].strip()) >= min_chars)
-
-
 def remove_repeated_units(
     docs: DataFrame,
     ends: Sequence[str] = (LINE, SENTENCE),
@@ -51,8 +36,14 @@ def remove_repeated_units(
     """Each row's ``doc_id``, its ``text`` without repeated units, and the ``removed`` runs.
 
     By default whole lines are units, and so are the sentences within them, which catches a passage
-    that was pasted into the middle of a line. Units under ``min_chars`` repeat by chance and are
-    not judged by themselves. Runs are offsets into the original text, in code points.
+    that was pasted into the middle of a line. Every unit that is not blank is judged. A later
+    occurrence goes if it
+
+    - has ``min_chars``, alone or with the repeated units next to it,
+    - is a whole line that repeats clearly more often than by chance, or
+    - lies in a copy of an earlier text.
+
+    Runs are offsets into the original text, in code points.
 
     The occurrence with the least ``rank`` stays, and within a document the first. Null ranks come
     last, and ties go by the hash of the text. Of repeated rows one keeps its units. A null text
@@ -65,13 +56,18 @@ def remove_repeated_units(
     numbered = materialize(ranked.withColumn("row", F.monotonically_increasing_id()))
 
     def digests(rank: object, tie: int, row: int, text: str | None) -> Iterator[tuple]:
-        units = (text[start:end] for start, end in unit_spans(text or "", ends, min_chars))
-        yield rank, tie, row, [xxhash.xxh3_128_digest(normalise(u).encode()) for u in units]
-
-    def cut(doc_id: int | None, text: str | None, firsts: list[int] | None) -> Iterator[tuple]:
-        units, staying = unit_spans(text or "", ends, min_chars), set(firsts or [])
-        runs = merge_spans(span for unit, span in enumerate(units) if unit not in staying)
-        runs = [_sparing_line_break(text, *run) for run in runs]
+        text = text or ""
+        units = [normalise(text[start:end]) for start, end in unit_spans(text, ends)]
+        if _is_short(text, min_chars):
+            # No normalised unit has a line break, so a whole text only meets other whole texts.
+            units.append(f"\n{normalise(text)}")
+        yield rank, tie, row, [xxhash.xxh3_128_digest(unit.encode()) for unit in units]
+
+    def cut(
+        doc_id: int | None, text: str | None, firsts: list | None, boilerplate: list | None
+    ) -> Iterator[tuple]:
+        staying, lines = set(firsts or []), set(map(tuple, boilerplate or []))
+        runs = _runs_to_remove(text or "", ends, min_chars, staying, lines)
         yield doc_id, text and replace_runs(text, runs, ""), runs
 
     rank_type = numbered.schema["rank"].dataType.simpleString()
@@ -88,10 +84,38 @@ def remove_repeated_units(
         .groupBy("row")
         .agg(F.collect_list("unit").alias("firsts"))
     )
-    marked = numbered.join(firsts, "row", "left").select("doc_id", "text", "firsts")
+    marked = (
+        numbered.join(firsts, "row", "left")
+        .join(boilerplate_lines(numbered, min_chars), "row", "left")
+        .select("doc_id", "text", "firsts", "boilerplate")
+    )
     return flat_map(marked, cut, f"doc_id bigint, text string, removed {SPANS}")
 
 
+def _is_short(text: str, min_chars: int) -> bool:
+    return 0 < len(text.strip()) < min_chars
+
+
+def _runs_to_remove(
+    text: str, ends: Sequence[str], min_chars: int, firsts: set[int], boilerplate: set[Span]
+) -> list[Span]:
+    """``firsts`` numbers the units that came first. A short text as a whole is one more unit."""
+    units = unit_spans(text, ends)
+    if _is_short(text, min_chars) and len(units) not in firsts:
+        return [(0, len(text))]
+    later = [span for unit, span in enumerate(units) if unit not in firsts]
+    runs = _joined_across_blanks(text, merge_spans(later))
+    going = [(start, end) for start, end in runs if not _is_short(text[start:end], min_chars)]
+    going += [span for span in later if trimmed(text, span) in boilerplate]
+    return [_sparing_line_break(text, *run) for run in merge_spans(going)]
+
+
+def _joined_across_blanks(text: str, runs: list[Span]) -> list[Span]:
+    """The ordered runs, with those made one that only white space parts."""
+    gaps = ((end, start) for (_, end), (start, _) in zip(runs, runs[1:]))
+    return merge_spans([*runs, *(gap for gap in gaps if text[slice(*gap)].isspace())])
+
+
 def _sparing_line_break(text: str, start: int, end: int) -> Span:
     """A run that starts within a line leaves the break at its end, so that lines stay apart."""
     if start == 0 or text[start - 1] == "\n":

@@ -1,5 +1,8 @@
+import math
 import re
 import unicodedata
+from collections import Counter
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -14,16 +17,40 @@ def texts_by_id(result):
     return dict(result.select("doc_id", "text").collect())
 
 
+def plain(text):
+    return tuple(unicodedata.normalize("NFKC", text).casefold().split())
+
+
+def lines_beyond_chance(texts):
+    lines = Counter(plain(line) for text in texts for line in text.split("\n") if line.strip())
+    words = Counter(word for text in texts for word in plain(text))
+    n_lines, n_words = lines.total(), words.total()
+    for line, count in lines.items():
+        repeats = count - 1
+        shares = ((words[word] - repeats * line.count(word)) / n_words for word in line)
+        mean = n_lines * math.prod(shares)
+        if repeats > mean and math.exp(repeats - mean) * (mean / repeats) ** repeats < 0.001:
+            yield line
+
+
 def test_lines_equal_a_sequential_pass_over_the_sample(spark, sample_folder):
-    rows, seen, expected = sorted(sample_rows(sample_folder)), set(), {}
+    rows, seen, seen_texts, expected = sorted(sample_rows(sample_folder)), set(), set(), {}
+    boilerplate = set(lines_beyond_chance([text for _, text in rows]))
+
+    def came_earlier(line):
+        earlier = plain(line) in seen
+        seen.add(plain(line))
+        return earlier and bool(line.strip())
+
     for doc_id, text in rows:
         expected[doc_id] = ""
-        for line in re.findall(r"[^\n]*\n*", text):
-            plain = tuple(unicodedata.normalize("NFKC", line).casefold().split())
-            if len(line.strip()) < 20 or plain not in seen:
-                expected[doc_id] += line
-            if len(line.strip()) >= 20:
-                seen.add(plain)
+        for repeated, group in groupby(re.findall(r"[^\n]*\n*", text), came_earlier):
+            run = list(group)
+            if not repeated:
+                expected[doc_id] += "".join(run)
+            elif len("".join(run).strip()) < 20 and plain(text) not in seen_texts:
+                expected[doc_id] += "".join(line for line in run if plain(line) not in boilerplate)
+        seen_texts.add(plain(text))
     result = remove_repeated_units(documents(spark, rows), [LINE], min_chars=20)
     assert texts_by_id(result) == expected != dict(rows)
 
@@ -32,7 +59,7 @@ def test_the_earliest_spelling_stays_and_offsets_point_into_the_original(spark):
     shouted = FOOTER.upper().replace(" ", "  ")
     rows = [(2, f"😀 intro\n{shouted}\nend"), (1, f"{FOOTER}\nok\n{FOOTER}\nok")]
     result = {row.doc_id: row for row in remove_repeated_units(documents(spark, rows)).collect()}
-    assert result[1].text == f"{FOOTER}\nok\nok"
+    assert result[1].text == f"{FOOTER}\nok\n"
     assert result[2].text == "😀 intro\nend"
     assert [rows[0][1][start:end] for start, end in result[2].removed] == [f"{shouted}\n"]
 
@@ -44,6 +71,35 @@ def test_a_passage_in_the_middle_of_a_line_goes_and_the_lines_stay_apart(spark):
     assert result == {1: rows[0][1], 2: "Two. Less.\nLast. \nEnd"}
 
 
+def test_short_boilerplate_goes_and_as_many_repeats_by_chance_stay(spark, either_plan):
+    # The notices are made up for the test. "So." is a line as often, but is common within lines.
+    notices = "All rights reserved.\n", " Home \n", "版权所有。"
+    page = "{0} so. {1} so. {2} so.\n{5}{3}. So.\nSo.\n{4}\n{6}{0}!\n{7}".format
+    own = {n: [prose(f"{n} {k}", 5) for k in range(5)] for n in range(20)}
+    rows = [(n, page(*parts, *notices)) for n, parts in own.items()]
+    expected = {n: page(*parts, "", "", "") for n, parts in own.items()} | dict(rows[:1])
+    assert texts_by_id(remove_repeated_units(documents(spark, rows))) == expected
+
+
+def test_short_units_go_in_a_long_run_and_stay_alone(spark):
+    passage = "It rained. We left. Nobody came. The inn was shut."
+    verse = "The first short line\n \nThe other short line\n"
+    rows = [
+        (1, f"{passage}\n{verse}"),
+        (2, f"Before. {passage} After."),
+        (3, f"Above\n{verse}Below"),
+        (4, "At noon. We left. By train. It rained. Nobody came. A pity."),
+    ]
+    result = texts_by_id(remove_repeated_units(documents(spark, rows)))
+    assert result == dict(rows) | {2: "Before. After.", 3: "Above\nBelow"}
+
+
+def test_copies_lose_all_their_text_however_short(spark):
+    texts = [f"Yes. {prose(1, 20)}. No.\nOk\n{prose(2, 20)}", "Yes.", "Fine"]
+    result = texts_by_id(remove_repeated_units(documents(spark, list(enumerate(texts * 2)))))
+    assert result == dict(enumerate([*texts, "", "", ""]))
+
+
 def test_paragraphs_and_another_rank(spark):
     rows = [(1, f"{FOOTER}\nfirst\n\n{FOOTER}\nsecond"), (2, f"{FOOTER} first\n \nown")]
     result = remove_repeated_units(documents(spark, rows), [PARAGRAPH], rank=-F.col("doc_id"))
