@@ -12,7 +12,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import Batches, map_batches, slices
@@ -41,8 +41,9 @@ def learn_languages(
     """Count what follows each context of up to ``order`` bytes, in all texts with a ``lang``.
 
     The trees together keep at most ``max_nodes`` grams, which bounds the model. Those that are
-    rarest within their language go first, and their bytes are coded from shorter contexts. Repeated
-    rows count again. A language with only null or empty texts is not learned.
+    rarest within their language go first, and their bytes are coded from shorter contexts. A kept
+    gram has the same probability as in the unpruned tree. Repeated rows count again. A language
+    with only null or empty texts is not learned.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -56,12 +57,16 @@ def learn_languages(
     grades = sorted(graded.groupBy("rarity").count().collect())
     totals = accumulate(count for _, count in grades)
     rarest = max((g.rarity for g, total in zip(grades, totals) if total <= max_nodes), default=-1)
-    kept = graded.where(F.col("rarity") <= rarest).select("lang", "gram", "n").toArrow()
+    context = Window.partitionBy("lang", F.shiftright("gram", 8))
+    unpruned = {"total": F.sum("n").over(context), "followers": F.count("*").over(context)}
+    columns = ["gram", "n", *unpruned]
+    kept = graded.withColumns(unpruned).where(F.col("rarity") <= rarest)
+    kept = kept.select("lang", *columns).toArrow()
 
     trees = {}
     for language in sorted(kept["lang"].unique().to_pylist()):
         own = kept.filter(pc.field("lang") == language)
-        trees[language] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy())
+        trees[language] = ContextTree(*(own[name].to_numpy() for name in columns))
     return LanguageModel(order, trees)
 
 

@@ -47,14 +47,21 @@ class ContextTree:
 
     With each gram, the tree must hold the shorter ones that end like it. A branch may stop at any
     depth; a byte is then coded from the longest context that is there.
+
+    ``totals`` and ``followers`` give for each gram how often its context occurred, and with how
+    many different bytes, before any pruning. The counts of pruned grams go to the escape.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(
+        self, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, followers: np.ndarray
+    ) -> None:
         ranks = np.argsort(grams)
         self.grams, self.counts = grams[ranks], counts[ranks]
-        self.contexts, context = np.unique(self.grams >> 8, return_inverse=True)
-        self.totals = np.bincount(context, self.counts)
-        self.escapes = np.bincount(context)
+        self.contexts, first, context = np.unique(
+            self.grams >> 8, return_index=True, return_inverse=True
+        )
+        self.weights = (totals + followers)[ranks[first]]
+        self.escapes = self.weights - np.bincount(context, self.counts)
         lengths = _lengths(self.grams)
         self.depth = int(lengths.max(initial=0))
         # After an escape, the bytes that a context offered are excluded from the next shorter one.
@@ -72,9 +79,8 @@ class ContextTree:
             context, known = _find(self.contexts, ending >> 8)
             trying, context = trying[known], context[known]
             node, offered = _find(self.grams, ending[known])
-            escapes = self.escapes[context]
-            share = np.where(offered, self.counts[node], escapes)
-            chance[trying] *= share / (self.totals[context] - excluded[trying] + escapes)
+            share = np.where(offered, self.counts[node], self.escapes[context])
+            chance[trying] *= share / (self.weights[context] - excluded[trying])
             excluded[trying] = self.excludes[context]
             uncoded[trying[offered]] = False
         chance[uncoded] /= 256 - excluded[uncoded]

@@ -64,6 +64,15 @@ def test_the_next_byte_has_total_probability_one_also_in_a_pruned_tree(labelled,
         assert list((2 ** (bits[:, :1] - bits[:, 1:])).sum(axis=1)) == pytest.approx([1, 1])
 
 
+@pytest.mark.parametrize("max_nodes", [40, 90, 150])
+def test_kept_grams_take_the_same_bits_as_in_the_unpruned_tree(labelled, max_nodes):
+    whole, pruned = learn_languages(labelled), learn_languages(labelled, max_nodes=max_nodes)
+    for lang, full in whole.trees.items():
+        tree = pruned.trees[lang]
+        assert 0 < len(tree.grams) < len(full.grams)
+        assert tree.code_lengths(tree.grams) == pytest.approx(full.code_lengths(tree.grams))
+
+
 def test_the_whole_text_decides_and_texts_without_letters_are_undetermined(spark, labelled):
     mixed = f"{prose(1, 3_000, SYLLABLES['aa'])} {prose(2, 30_000, SYLLABLES['bb'])}"
     rows = [(1, mixed), (None, "kalomi"), (None, "kalomi"), (2, None), (3, ""), (4, "12 😀 !")]
