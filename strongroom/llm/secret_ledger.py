@@ -8,6 +8,7 @@ bucketed by blob, so that an update does not shuffle it.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,8 +111,9 @@ class SecretLedger:
         """Update the ledger, and return all rows with a marker in place of each secret in ``text``.
 
         Overlapping secrets share one marker. Other texts and all other columns stay as they are,
-        except that an ``n_chars`` column follows a changed text.
+        except that an ``n_chars`` column follows a changed text. An assignment keeps its name.
         """
+        rules = [replace(rule, whole_match=False) for rule in rules]
 
         @F.arrow_udf("string")
         def hide(texts: pa.Array, secrets: pa.Array) -> pa.Array:
