@@ -86,12 +86,17 @@ def build_rows(
     sources: Sources,
     load_ts: datetime | None = None,
     algorithm: str = DEFAULT_ALGORITHM,
+    with_keys: bool = False,
 ) -> DataFrame:
-    """The entity's table as the sources define it now. Nothing runs until it is used."""
+    """The entity's table as the sources define it now. Nothing runs until it is used.
+
+    ``with_keys`` adds a satellite's business keys, so that every hash follows from its row.
+    """
     check_sources([entity], sources)
+    keep = [key for key in entity.keys if with_keys and key not in entity.attributes]
     if not entity.further_sources:
         rows = distinct_rows(sources[entity.source], entity, algorithm)
-        return with_technical_columns(rows, entity, load_ts)
+        return with_technical_columns(rows, entity, load_ts, keep=keep)
 
     ranked = union_all(
         sources[name].select(*entity.inputs, F.lit(rank).alias("_rank"))
@@ -99,16 +104,21 @@ def build_rows(
     )
     rows = distinct_rows(ranked, entity, algorithm, measures=[F.min("_rank").alias("_rank")])
     origin = F.lit([entity.origin(name) for name in entity.sources])[F.col("_rank")]
-    return with_technical_columns(rows, entity, load_ts, origin)
+    return with_technical_columns(rows, entity, load_ts, origin, keep)
 
 
 def with_technical_columns(
-    rows: DataFrame, entity: Entity, load_ts: datetime | None = None, origin: Column | None = None
+    rows: DataFrame,
+    entity: Entity,
+    load_ts: datetime | None = None,
+    origin: Column | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Stamp rows with the load's time and record source, and lay them out as the entity's table."""
     stamps = [timestamp(utc(load_ts))] * len(entity.time_columns)
     origin = F.lit(entity.origin()) if origin is None else origin
-    return rows.select(*entity.hashes, *entity.attributes, *stamps, origin).toDF(*entity.columns)
+    stamped = rows.select(*entity.hashes, *entity.attributes, *stamps, origin, *keep)
+    return stamped.toDF(*entity.columns, *keep)
 
 
 def stack_identities(tables: Mapping[Entity, DataFrame], *columns: str) -> DataFrame:

@@ -19,6 +19,9 @@ HASH_CELLS = 8_192
 # Salts fall to tasks by hash, so it takes several for each to even the tasks out.
 SALTS_PER_TASK = 4
 
+# With so many fingerprints in each 64-bit word of a sieve, about one other row in 100 passes it.
+FINGERPRINTS_PER_WORD = 4
+
 
 def hot_keys(rows: DataFrame, key: str, more_than: int | None = None) -> HotKeys:
     """The non-null keys that have more than so many rows and stand out, with their numbers of rows.
@@ -102,6 +105,27 @@ def split_by_ids(rows: DataFrame, ids: DataFrame, count: int) -> tuple[DataFrame
     return tuple(side.select(*rows.columns) for side in sides)
 
 
+def sieve(
+    rows: DataFrame, fingerprint: Column, wanted: DataFrame, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of ``count`` wanted 64-bit fingerprints, and those that cannot.
+
+    No row is shuffled, and rows with equal fingerprints stay together. Only a Bloom filter of
+    bounded size is broadcast, so the more fingerprints crowd it, the more other rows pass.
+    """
+    if not count:
+        return rows.limit(0), rows
+    most = max(settings.BROADCAST_KEYS.get(rows.sparkSession) // 2, 1)
+    size = min(ceil(count / FINGERPRINTS_PER_WORD), most)
+    word = F.expr(f"pmod(_print, {size})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((_print >> {at}) & 63))" for at in (40, 46, 52)))
+    words = wanted.toDF("_print").groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    printed = rows.withColumn("_print", fingerprint)
+    marked = printed.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(marked.where(side).select(*rows.columns) for side in (passes, ~passes))
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks that the session deals a shuffle to."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from strongroom import settings
+from strongroom.operators.digests import Derived, deal
 from strongroom.operators.skew import shuffle_tasks, split_by_ids
 from strongroom.session import materialize
 from strongroom.sinks.catalog import PARTITION
@@ -54,17 +55,22 @@ def stored_for(tables: Tables, name: str, load: DataFrame, keys: Sequence[str])
     return stored.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_fingerprint"), "left_semi")
 
 
-def unseen_rows(tables: Tables, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unseen_rows(
+    tables: Tables, name: str, rows: DataFrame, keys: Sequence[str], derived: Derived | None = None
+) -> DataFrame:
     """The rows, distinct in ``keys``, that the table lacks.
 
     The rows are dealt into the table's buckets, if it has any, so that no stored row is shuffled.
+    Their ``derived`` columns are computed where they are needed instead of being moved.
     """
+    derived = dict(derived or {})
     if tables.is_larger(name, settings.LARGE_TABLE_BYTES.get(tables.spark)):
-        rows = materialize(rows)
+        rows = materialize(rows.drop(*derived)).withColumns(derived).select(*rows.columns)
     stored, state = stored_for(tables, name, rows, keys), tables.state(name)
     if state.buckets:
-        rows = rows.repartition(state.buckets, *state.bucket_by)
-    return rows.join(stored, list(keys), "left_anti")
+        rows = deal(rows, state.bucket_by, state.buckets, derived)
+    unseen = rows.join(stored.select(*keys), list(keys), "left_anti")
+    return unseen.withColumns({column: derived[column] for column in derived if column not in keys})
 
 
 def append_unseen(

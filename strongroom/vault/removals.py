@@ -18,7 +18,7 @@ from strongroom.functions.hashing import hash_columns, hash_text
 from strongroom.functions.times import timestamp, utc
 from strongroom.operators.entity_rows import distinct_rows, stack_identities
 from strongroom.operators.frames import union_all
-from strongroom.operators.skew import split_by_ids
+from strongroom.operators.skew import sieve, split_by_ids
 from strongroom.plans.entities import Entity
 from strongroom.session import materialize
 from strongroom.sinks.merges import append_unseen
@@ -82,7 +82,9 @@ def withdraw_landings(
     first_load = _load_time(F.min(LANDED_AT), load_times)
 
     def withdraw(entity: Entity) -> DataFrame:
-        source, stored, identity = sources[entity.source], vault.read(entity), list(entity.identity)
+        source, state = sources[entity.source], vault.tables.state(entity.name)
+        stored = vault.tables.read_for_join(entity.name)
+        same_row = list(state.bucket_by or entity.identity)
         periods = vault.status(entity.name).details.get("withdrawn", [])
         if (period := [utc(since).isoformat(), utc(before).isoformat()]) not in periods:
             periods = [*periods, period]
@@ -90,22 +92,27 @@ def withdraw_landings(
 
         def brought(rows: DataFrame, name: str) -> DataFrame:
             loaded = distinct_rows(rows, entity, vault.algorithm, measures=[first_load.alias(name)])
-            return loaded.select(*identity, name)
+            return loaded.select(*same_row, name)
 
-        # Only the source rows that share a business key with the period's are looked at again.
-        source = source.withColumn("_key", F.xxhash64(hash_text(entity.keys)))
-        faulty = landed(source, since, before)
-        keys = materialize(faulty.select("_key").distinct())
-        related, _ = split_by_ids(source.where(~_within(periods)), keys, keys.count())
+        def in_buckets(rows: DataFrame) -> DataFrame:
+            """Joined with these, the stored rows of a bucket stay in their task."""
+            return rows.repartition(state.buckets, *same_row) if state.buckets else rows
+
+        # Few source rows but those that share a business key with the period's are looked at again.
+        key, faulty = F.xxhash64(hash_text(entity.keys)), landed(source, since, before)
+        keys = materialize(faulty.select(key.alias("_key")).distinct())
+        related, _ = sieve(source.where(~_within(periods)), key, keys, keys.count())
+        known = dict.fromkeys([*same_row, *entity.identity])
         changes = materialize(
-            stored.selectExpr(*identity, f"{entity.time_columns[0]} AS old_load_ts")
-            .join(brought(faulty, "_faulty_load_ts"), identity)
-            .join(brought(related, "new_load_ts"), identity, "left")
+            stored.select(*known, F.col(entity.time_columns[0]).alias("old_load_ts"))
+            .join(in_buckets(brought(faulty, "_faulty_load_ts")), same_row)
+            .join(in_buckets(brought(related, "new_load_ts")), same_row, "left")
             .where("old_load_ts >= _faulty_load_ts AND (new_load_ts > old_load_ts) IS NOT FALSE")
             .withColumn("change_kind", F.expr("nvl2(new_load_ts, 'restamped', 'removed')"))
         )
         if not changes.isEmpty():
-            marked = stored.join(changes, identity, "left")
+            marks = in_buckets(changes.select(*same_row, "new_load_ts", "change_kind"))
+            marked = stored.join(marks, same_row, "left")
             times = {name: F.coalesce("new_load_ts", name) for name in entity.time_columns}
             kept = marked.where("change_kind IS DISTINCT FROM 'removed'").withColumns(times)
             vault.rewrite(entity, kept.select(*entity.columns), "withdrawn")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns, resolve_algorithm
 from strongroom.functions.times import utc
+from strongroom.operators.digests import deal
 from strongroom.operators.entity_rows import build_rows, hash_expressions, identifying_columns
 from strongroom.operators.skew import split_by_ids
 from strongroom.plans.entities import Entity
@@ -172,10 +173,10 @@ class Vault:
             self._refuse_mixed_algorithms(missing)
 
         def load(entity: Entity) -> None:
-            rows = build_rows(entity, sources, load_ts, self.algorithm)
+            rows = build_rows(entity, sources, load_ts, self.algorithm, with_keys=True)
             if entity in missing:
                 buckets = merges.first_buckets(rows) if self.buckets is None else self.buckets
-                self._replace(entity, rows, buckets, load_ts, details)
+                self._replace(entity, self._dealt(entity, rows, buckets), buckets, load_ts, details)
             else:
                 self._append(entity, rows, load_ts, details)
 
@@ -244,6 +245,13 @@ class Vault:
     ) -> None:
         self.store(entity, build_rows(entity, sources, load_ts, self.algorithm), load_ts, **details)
 
+    def _dealt(self, entity: Entity, rows: DataFrame, buckets: int) -> DataFrame:
+        """New rows with their business keys, in buckets. The write then need not shuffle them."""
+        if not buckets:
+            return rows
+        hashes = hash_expressions(entity, self.algorithm)
+        return deal(rows, identifying_columns(entity, rows.schema), buckets, hashes)
+
     def _replace(
         self,
         entity: Entity,
@@ -264,9 +272,8 @@ class Vault:
         keys = identifying_columns(entity, rows.schema)
         hashes = hash_expressions(entity, self.algorithm)
         allowed = self.without_erased(entity, rows)
-        unseen = merges.unseen_rows(self.tables, entity.name, allowed, keys)
-        # Hashes that the join does not need are computed after it, for the new rows only.
-        unseen = unseen.withColumns({name: hashes[name] for name in hashes if name not in keys})
+        unseen = merges.unseen_rows(self.tables, entity.name, allowed, keys, hashes)
+        unseen = unseen.select(*entity.columns)
         properties = self._properties(entity, "appended", load_ts, details)
         if self.buckets is None:
             merges.append_in_buckets(self.tables, entity.name, unseen, keys, properties)
