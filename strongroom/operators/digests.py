@@ -1,12 +1,12 @@
 """Keep hex digests out of shuffles.
 
 Digests are most of a vault row, and a shuffle cannot compress them. One that follows from the
-row's other columns is cheaper to compute again than to move.
+row's other columns is cheaper to compute again than to move. Any other is half as long in bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,57 @@ from pyspark.sql import functions as F
 # Columns by name, each with the expression that computes it from the other columns of its row.
 Derived = Mapping[str, Column]
 
+# The first byte of a packed digest says how to read the others.
+_HEX, _TEXT = b"\x00", b"\x01"
+
 
 def deal(rows: DataFrame, bucket_by: Sequence[str], buckets: int, derived: Derived) -> DataFrame:
     """Send the rows to one task per bucket, and compute the ``derived`` columns only there."""
     keys = (derived.get(name, F.col(name)) for name in bucket_by)
     dealt = rows.drop(*derived).repartition(buckets, *keys)
     return dealt.withColumns(dict(derived)).select(*rows.columns)
+
+
+def pack(rows: DataFrame, digests: Iterable[str], derived: Derived | None = None) -> DataFrame:
+    """Shrink stored digests: ``derived`` ones to nothing, and others to their bytes.
+
+    :func:`unpack` restores each value exactly, even a damaged or null one. Packed digests that are
+    not derived can be grouped and joined in place of the texts.
+    """
+    derived = derived or {}
+
+    def packed(name: str) -> Column:
+        text = F.col(name)
+        if name in derived:
+            return F.when(~text.eqNullSafe(derived[name]), F.array(text))
+        as_bytes = F.concat(F.lit(_HEX), F.unhex(text))
+        as_text = F.concat(F.lit(_TEXT), text.cast("binary"))
+        return F.when(F.lower(F.hex(F.unhex(text))) == text, as_bytes).otherwise(as_text)
+
+    return rows.withColumns({name: packed(name) for name in digests})
+
+
+def unpack(rows: DataFrame, digests: Iterable[str], derived: Derived | None = None) -> DataFrame:
+    """The rows as they were before :func:`pack`."""
+    return rows.withColumns({name: _unpacked(name, derived or {}) for name in digests})
+
+
+def deal_packed(
+    rows: DataFrame,
+    bucket_by: Sequence[str],
+    buckets: int,
+    digests: Collection[str],
+    derived: Derived,
+) -> DataFrame:
+    """:func:`deal` for stored rows, whose ``digests`` must stay as they are even if wrong."""
+    keys = (_unpacked(name, derived) if name in digests else name for name in bucket_by)
+    return unpack(pack(rows, digests, derived).repartition(buckets, *keys), digests, derived)
+
+
+def _unpacked(name: str, derived: Derived) -> Column:
+    packed = F.col(name)
+    if name in derived:
+        return F.when(packed.isNull(), derived[name]).otherwise(packed[0])
+    content = F.substr(packed, F.lit(2))
+    is_hex = F.substring(packed, 1, 1) == F.lit(_HEX)
+    return F.when(is_hex, F.lower(F.hex(content))).otherwise(content.cast("string"))

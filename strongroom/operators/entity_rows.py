@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strongroom import settings
 from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns
 from strongroom.functions.times import timestamp, utc
-from strongroom.operators.frames import union_all
+from strongroom.operators.frames import expected_bytes, union_all
 from strongroom.plans.entities import HASHDIFF, Entity
-from strongroom.sources.tables import Sources, check_sources
+from strongroom.sources.tables import Sources, check_sources, source_names
 
 MERGED_ROWS = "_merged_rows"
 
@@ -37,6 +38,28 @@ def hash_expressions(entity: Entity, algorithm: str = DEFAULT_ALGORITHM) -> dict
     return {name: hash_columns(inputs, algorithm) for name, inputs in entity.hashes.items()}
 
 
+def derived_hashes(entity: Entity, algorithm: str = DEFAULT_ALGORITHM) -> dict[str, Column]:
+    """The hash columns that can be computed from the values stored beside them."""
+    hashes, stored = hash_expressions(entity, algorithm), set(entity.attributes)
+    return {name: hashes[name] for name, inputs in entity.hashes.items() if set(inputs) <= stored}
+
+
+def estimate_rows(entities: Sequence[Entity], sources: Sources) -> dict[Entity, int]:
+    """About how many rows the sources give each entity, from one scan of each source.
+
+    A source with fewer bytes than a bucket takes rows is not worth a scan, and counts as empty.
+    """
+    sizes = dict.fromkeys(entities, 0)
+    for name in source_names(entities):
+        source, readers = sources[name], [entity for entity in sizes if name in entity.sources]
+        if expected_bytes(source) < settings.BUCKET_ROWS.get(source.sparkSession):
+            continue
+        counts = (F.approx_count_distinct(F.xxhash64(*entity.inputs)) for entity in readers)
+        for entity, count in zip(readers, source.agg(*counts).first()):
+            sizes[entity] += count
+    return sizes
+
+
 def identifying_columns(entity: Entity, schema: T.StructType) -> tuple[str, ...]:
     """The narrowest stored columns that tell the entity's rows apart exactly as its hashes do."""
     if not entity.payload and _text_fixes_values(entity.keys, schema):

@@ -28,6 +28,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def expected_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of the rows. Where it cannot tell, it expects the worst."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def count_table(label: str, **columns: Mapping[str, DataFrame]) -> DataFrame:
     """Count named frames at once: a row per name, under ``label``, and a count per column.
 

@@ -36,6 +36,9 @@ BROADCAST_KEYS = Setting("spark.strongroom.broadcastKeys", 2_000_000)
 # Appended tables get about one bucket for so many bytes.
 BUCKET_BYTES = Setting("spark.strongroom.bucketBytes", 128 * 2**20)
 
+# An entity's rows are dealt into buckets of at most about so many, which one task sorts in memory.
+BUCKET_ROWS = Setting("spark.strongroom.bucketRows", 2**20)
+
 # Merged tables start with at most about so many ids in a partition, and small ones with fewer.
 IDS_PER_PARTITION = Setting("spark.strongroom.idsPerPartition", 2**21)
 

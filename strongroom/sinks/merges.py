@@ -10,12 +10,13 @@ from collections.abc import Callable, Mapping, Sequence
 from math import ceil, log2
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from strongroom import settings
 from strongroom.operators.digests import Derived, deal
+from strongroom.operators.frames import expected_bytes
 from strongroom.operators.skew import shuffle_tasks, split_by_ids
 from strongroom.session import materialize
 from strongroom.sinks.catalog import PARTITION
@@ -89,10 +90,23 @@ def append_unseen(
 
 def first_buckets(rows: DataFrame) -> int:
     """The buckets for a new table of these rows, by the size that Spark expects of them."""
-    expected = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    # Where Spark cannot tell, it expects the worst.
-    buckets = min(expected / settings.BUCKET_BYTES.get(rows.sparkSession), shuffle_tasks(rows))
-    return _round_buckets(buckets)
+    buckets = expected_bytes(rows) / settings.BUCKET_BYTES.get(rows.sparkSession)
+    return _round_buckets(min(buckets, shuffle_tasks(rows)))
+
+
+def buckets_for_rows(spark: SparkSession, rows: int) -> int:
+    """The buckets that so many rows need for one task to sort each."""
+    return _round_buckets(rows / settings.BUCKET_ROWS.get(spark))
+
+
+def new_buckets(tables: Tables, name: str, load_rows: int = 0) -> int:
+    """The buckets that a table needs to take so many more rows, or 0 if its own will do."""
+    spark = tables.spark
+    by_size = _round_buckets(tables.size(name) / settings.BUCKET_BYTES.get(spark))
+    needed = max(by_size, buckets_for_rows(spark, load_rows))
+    if needed < tables.state(name).buckets * BUCKET_GROWTH:
+        return 0
+    return max(by_size, buckets_for_rows(spark, tables.read(name).count() + load_rows))
 
 
 def append_in_buckets(
@@ -106,8 +120,7 @@ def append_in_buckets(
 
     Each rewrite is several times the one before, so all together cost little more than the last.
     """
-    needed = _round_buckets(tables.size(name) / settings.BUCKET_BYTES.get(tables.spark))
-    if needed >= tables.state(name).buckets * BUCKET_GROWTH:
+    if needed := new_buckets(tables, name):
         tables.append_and_rebucket(name, rows, properties, keys, needed)
     else:
         tables.append(name, rows, properties)

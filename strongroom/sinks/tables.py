@@ -16,7 +16,7 @@ completes the switch. A table has one writer at a time. Nothing is deleted here;
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import accumulate
 from typing import Any
@@ -216,12 +216,18 @@ class Tables:
         properties: Mapping[str, Any] | None,
         bucket_by: Sequence[str],
         buckets: int,
+        combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Add rows, and in the same load lay the whole table out in new buckets."""
+        """Add rows, and in the same load lay the whole table out in new buckets.
+
+        ``combine`` gets the stored and the given rows and returns those to keep, by default all.
+        """
         before = self._require(name)
         _check_fit(name, rows, replace(before, partitions=None))
         merged = before.followed_by(properties).properties
-        self.replace(name, self.read(name).unionByName(rows), merged, bucket_by, buckets)
+        stored = self.read(name)
+        combined = combine(stored, rows) if combine else stored.unionByName(rows)
+        self.replace(name, combined, merged, bucket_by, buckets)
 
     def set_properties(self, name: str, properties: Mapping[str, Any]) -> None:
         """Update properties without touching rows."""

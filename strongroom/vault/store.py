@@ -8,13 +8,19 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import DEFAULT_ALGORITHM, hash_columns, resolve_algorithm
 from strongroom.functions.times import utc
-from strongroom.operators.digests import deal
-from strongroom.operators.entity_rows import build_rows, hash_expressions, identifying_columns
+from strongroom.operators.digests import deal, deal_packed
+from strongroom.operators.entity_rows import (
+    build_rows,
+    derived_hashes,
+    estimate_rows,
+    hash_expressions,
+    identifying_columns,
+)
 from strongroom.operators.skew import split_by_ids
 from strongroom.plans.entities import Entity
 from strongroom.session import (
@@ -171,6 +177,7 @@ class Vault:
                 raise DefinitionError(f"{entity.name} has another stored definition; rebuild it")
         if missing:
             self._refuse_mixed_algorithms(missing)
+        sizes = estimate_rows(entities, sources) if self.buckets is None else {}
 
         def load(entity: Entity) -> None:
             rows = build_rows(entity, sources, load_ts, self.algorithm, with_keys=True)
@@ -178,7 +185,7 @@ class Vault:
                 buckets = merges.first_buckets(rows) if self.buckets is None else self.buckets
                 self._replace(entity, self._dealt(entity, rows, buckets), buckets, load_ts, details)
             else:
-                self._append(entity, rows, load_ts, details)
+                self._append(entity, rows, sizes.get(entity, 0), load_ts, details)
 
         self.each(load, entities)
 
@@ -267,19 +274,34 @@ class Vault:
         log.info("rebuilt %s.%s", self.schema, entity.name)
 
     def _append(
-        self, entity: Entity, rows: DataFrame, load_ts: datetime, details: Mapping[str, Any]
+        self,
+        entity: Entity,
+        rows: DataFrame,
+        load_rows: int,
+        load_ts: datetime,
+        details: Mapping[str, Any],
     ) -> None:
-        keys = identifying_columns(entity, rows.schema)
-        hashes = hash_expressions(entity, self.algorithm)
+        tables, name, keys = self.tables, entity.name, identifying_columns(entity, rows.schema)
         allowed = self.without_erased(entity, rows)
-        unseen = merges.unseen_rows(self.tables, entity.name, allowed, keys, hashes)
-        unseen = unseen.select(*entity.columns)
         properties = self._properties(entity, "appended", load_ts, details)
-        if self.buckets is None:
-            merges.append_in_buckets(self.tables, entity.name, unseen, keys, properties)
-        else:
-            self.tables.append(entity.name, unseen, properties)
-        log.info("appended to %s.%s", self.schema, entity.name)
+        buckets = merges.new_buckets(tables, name, load_rows) if self.buckets is None else 0
+        if not buckets:
+            hashes = hash_expressions(entity, self.algorithm)
+            unseen = merges.unseen_rows(tables, name, allowed, keys, hashes)
+            tables.append(name, unseen.select(*entity.columns), properties)
+            return
+
+        def stored_and_unseen(stored: DataFrame, load: DataFrame) -> DataFrame:
+            """The shuffle into the new buckets also brings each known row to its stored one."""
+            both = stored.withColumn("_new", F.lit(False))
+            both = both.unionByName(load.withColumn("_new", F.lit(True)))
+            derived = derived_hashes(entity, self.algorithm)
+            dealt = deal_packed(both, keys, buckets, entity.hashes, derived)
+            marked = dealt.withColumn("_unseen", F.min("_new").over(Window.partitionBy(*keys)))
+            return marked.where("_unseen OR NOT _new").select(*entity.columns)
+
+        load = allowed.select(*entity.columns)
+        tables.append_and_rebucket(name, load, properties, keys, buckets, stored_and_unseen)
 
     def _properties(
         self, entity: Entity, action: str, refreshed_at: datetime | None, details: Mapping[str, Any]

@@ -4,10 +4,13 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from strongroom import settings
 from strongroom.plans import shop
+from strongroom.sources.tables import landed_sources
 from strongroom.vault import removals, runs
-from tests.helpers import day
+from tests.helpers import bag, day
 
 LINK, SATELLITE, HUB = shop.LINK_ORDER_PRODUCT, shop.SAT_ORDER_DETAILS, shop.HUB_ORDER
 ROWS = 20_000
@@ -52,6 +55,11 @@ def shuffled(spark, configure):
     return measure
 
 
+def largest_file(rows):
+    """The rows in the largest file of a table, which one task sorted and wrote."""
+    return rows.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+
+
 def test_a_withdrawal_leaves_the_stored_rows_in_their_buckets(vault, sources, shuffled):
     times = [day(51), day(101)]
     for load_ts, load in runs.past_loads(sources, times).items():
@@ -60,3 +68,24 @@ def test_a_withdrawal_leaves_the_stored_rows_in_their_buckets(vault, sources, sh
         removals.withdraw_landings(vault, [LINK, SATELLITE], sources, day(50), day(52), times)
     assert vault.read(LINK).count() == vault.read(SATELLITE).count() == ROWS * 98 // 100
     assert moved.bytes < DIGESTS
+
+
+def test_the_buckets_of_a_first_append_make_room_for_the_load(vault, sources, configure):
+    configure(settings.BUCKET_ROWS.name, 2_000)
+    vault.rebuild([LINK], landed_sources(sources, before=day(2)), day(2))
+    vault.append([LINK], sources, day(101))
+    assert bag(vault.read(LINK), "load_ts") == {(day(2),): 200, (day(101),): ROWS - 200}
+    assert largest_file(vault.read(LINK)) <= 2_000
+
+
+@pytest.mark.parametrize("entity", [LINK, SATELLITE], ids=lambda entity: entity.name)
+def test_new_buckets_keep_damaged_and_repeated_rows_as_they_are(vault, sources, entity):
+    vault.rebuild([entity], landed_sources(sources, before=day(2)), day(2))
+    # The damage is made up for the test.
+    damage = "element_at(array({0}, upper({0}), NULL, '', 'abc', 'né'), pmod(hash({0}), 6) + 1)"
+    damaged = vault.read(entity).withColumns({c: F.expr(damage.format(c)) for c in entity.hashes})
+    vault.store(entity, damaged.union(damaged))
+    before = bag(vault.read(entity))
+    vault.append([entity], landed_sources(sources, since=day(2), before=day(3)), day(3))
+    after = bag(vault.read(entity))
+    assert before <= after and (after - before).total() == 200
