@@ -153,7 +153,7 @@ def _follow_source(vault: Vault, entities: Sequence[Entity], folder: str, now: d
             new_rows = rows.where(f"{_MODIFIED} > {known.newest}")
             vault.append(group, {name: new_rows}, now, source_files=present)
         else:
-            vault.rebuild(group, {name: rows}, now, source_files=present)
+            vault.rebuild(group, {name: rows}, now, for_appends=True, source_files=present)
 
 
 def _built_from(vault: Vault, entity: Entity) -> FileSet | None:

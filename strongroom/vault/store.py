@@ -148,13 +148,29 @@ class Vault:
         entities: Sequence[Entity],
         sources: Sources,
         load_ts: datetime | None = None,
+        *,
+        for_appends: bool = False,
         **details: Any,
     ) -> None:
-        """Make the entities what the sources define now. All checks precede all writes."""
+        """Make the entities what the sources define now. All checks precede all writes.
+
+        ``for_appends`` buckets the tables at once, which spares their first append a rewrite.
+        """
         load_ts = utc(load_ts)
         check_sources(entities, sources)
         self._refuse_mixed_algorithms(entities)
-        self.each(lambda entity: self._rebuild(entity, sources, load_ts, details), entities)
+        sizes = estimate_rows(entities, sources) if for_appends and self.buckets is None else {}
+
+        def load(entity: Entity) -> None:
+            rows = build_rows(entity, sources, load_ts, self.algorithm, with_keys=True)
+            if entity in sizes:
+                buckets = merges.buckets_for_rows(self.spark, sizes[entity])
+                self._replace(entity, self._dealt(entity, rows, buckets), buckets, load_ts, details)
+            else:
+                dealt = self._dealt(entity, rows, self._buckets_for(entity))
+                self.store(entity, dealt.select(*entity.columns), load_ts, **details)
+
+        self.each(load, entities)
 
     def append(
         self,
@@ -247,11 +263,6 @@ class Vault:
         """Do independent work side by side. Hashed keys make all entities independent."""
         return run_concurrently(self.spark, work, items, self.threads)
 
-    def _rebuild(
-        self, entity: Entity, sources: Sources, load_ts: datetime, details: Mapping[str, Any]
-    ) -> None:
-        self.store(entity, build_rows(entity, sources, load_ts, self.algorithm), load_ts, **details)
-
     def _dealt(self, entity: Entity, rows: DataFrame, buckets: int) -> DataFrame:
         """New rows with their business keys, in buckets. The write then need not shuffle them."""
         if not buckets:

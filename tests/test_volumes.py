@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from strongroom import settings
 from strongroom.plans import shop
 from strongroom.sources.tables import landed_sources
+from strongroom.streaming.freshness import follow_sources
 from strongroom.vault import removals, runs
 from tests.helpers import bag, day
 
@@ -89,3 +90,12 @@ def test_new_buckets_keep_damaged_and_repeated_rows_as_they_are(vault, sources,
     vault.append([entity], landed_sources(sources, since=day(2), before=day(3)), day(3))
     after = bag(vault.read(entity))
     assert before <= after and (after - before).total() == 200
+
+
+def test_following_new_files_rewrites_no_stored_file(vault, sources, tmp_path):
+    files = []
+    for now, load in runs.past_loads(sources, [day(91), day(101)]).items():
+        load[shop.ORDERS].write.parquet(f"{tmp_path}/{shop.ORDERS}.parquet", "append")
+        follow_sources(vault, [LINK], str(tmp_path), now)
+        files.append(set(vault.read(LINK).inputFiles()))
+    assert files[0] < files[1] and vault.read(LINK).count() == ROWS
