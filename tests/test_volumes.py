@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from strongroom import settings
+from strongroom import Vault, settings
 from strongroom.plans import shop
 from strongroom.sources.tables import landed_sources
 from strongroom.streaming.freshness import follow_sources
-from strongroom.vault import removals, runs
+from strongroom.vault import maintenance, removals, runs
 from tests.helpers import bag, day
 
 LINK, SATELLITE, HUB = shop.LINK_ORDER_PRODUCT, shop.SAT_ORDER_DETAILS, shop.HUB_ORDER
@@ -99,3 +99,11 @@ def test_following_new_files_rewrites_no_stored_file(vault, sources, tmp_path):
         follow_sources(vault, [LINK], str(tmp_path), now)
         files.append(set(vault.read(LINK).inputFiles()))
     assert files[0] < files[1] and vault.read(LINK).count() == ROWS
+
+
+def test_rekeying_joins_a_satellite_with_its_hub_once(spark, vault, sources, shuffled):
+    vault.rebuild([HUB, SATELLITE], sources)
+    with shuffled() as moved:
+        mapped = bag(maintenance.rekey(vault, Vault.scratch(spark, algorithm="SHA256")))
+    assert len(mapped) == 2 * ROWS
+    assert moved.bytes < 2.5 * DIGESTS
