@@ -198,7 +198,9 @@ class Vault:
         def load(entity: Entity) -> None:
             rows = build_rows(entity, sources, load_ts, self.algorithm, with_keys=True)
             if entity in missing:
-                buckets = merges.first_buckets(rows) if self.buckets is None else self.buckets
+                buckets = self.buckets
+                if buckets is None:
+                    buckets = merges.buckets_for_rows(self.spark, sizes[entity])
                 self._replace(entity, self._dealt(entity, rows, buckets), buckets, load_ts, details)
             else:
                 self._append(entity, rows, sizes.get(entity, 0), load_ts, details)

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from strongroom import Vault, settings
 from strongroom.plans import shop
+from strongroom.sources.streams import read_stream
 from strongroom.sources.tables import landed_sources
+from strongroom.streaming.batches import run_to_end
 from strongroom.streaming.freshness import follow_sources
+from strongroom.streaming.loads import entity_writer
 from strongroom.vault import maintenance, removals, runs
 from tests.helpers import bag, day
 
@@ -107,3 +110,12 @@ def test_rekeying_joins_a_satellite_with_its_hub_once(spark, vault, sources, shu
         mapped = bag(maintenance.rekey(vault, Vault.scratch(spark, algorithm="SHA256")))
     assert len(mapped) == 2 * ROWS
     assert moved.bytes < 2.5 * DIGESTS
+
+
+def test_a_stream_starts_its_tables_with_buckets_for_the_batch(vault, sources, configure, tmp_path):
+    configure(settings.BUCKET_ROWS.name, 2_000)
+    sources[shop.ORDERS].write.parquet(f"{tmp_path}/{shop.ORDERS}.parquet")
+    orders = read_stream(vault.spark, str(tmp_path), shop.ORDERS)
+    run_to_end(entity_writer(vault, [LINK, shop.HUB_STORE], orders))
+    assert vault.read(LINK).count() == ROWS and largest_file(vault.read(LINK)) <= 2_000
+    assert vault.tables.state(shop.HUB_STORE.name).buckets == 4
