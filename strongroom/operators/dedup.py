@@ -1,6 +1,6 @@
 """Keep one row per key.
 
-Both operators aggregate, so every task reduces its own rows before the shuffle and a key with
+All operators aggregate, so every task reduces its own rows before the shuffle and a key with
 very many rows costs no more than any other.
 """
 
@@ -11,6 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.operators.skew import sieve
+from strongroom.session import materialize
+
 
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), measures: Sequence[Column] = ()
@@ -30,6 +33,17 @@ def least_per_key(
     return _pick(rows, keys, order, measures, F.min)
 
 
+def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur again, and those whose key is certain not to.
+
+    This scans the rows at once, and shuffles only an 8-byte fingerprint of each key.
+    """
+    fingerprint = F.xxhash64(*keys)
+    counts = rows.groupBy(fingerprint.alias("fingerprint")).count()
+    repeated = materialize(counts.where("count > 1").select("fingerprint"))
+    return sieve(rows, fingerprint, repeated, repeated.count())
+
+
 def _pick(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from strongroom import Vault, settings
+from strongroom import Vault, build_rows, settings
 from strongroom.plans import shop
 from strongroom.sources.streams import read_stream
 from strongroom.sources.tables import landed_sources
@@ -119,3 +119,27 @@ def test_a_stream_starts_its_tables_with_buckets_for_the_batch(vault, sources, c
     run_to_end(entity_writer(vault, [LINK, shop.HUB_STORE], orders))
     assert vault.read(LINK).count() == ROWS and largest_file(vault.read(LINK)) <= 2_000
     assert vault.tables.state(shop.HUB_STORE.name).buckets == 4
+
+
+def with_repeats(vault, sources):
+    """Store the link with a later copy of one row in a hundred, and return the sound rows."""
+    sound = build_rows(LINK, sources, day(1))
+    copies = build_rows(LINK, landed_sources(sources, before=day(2)), day(2))
+    vault.store(LINK, sound.union(copies))
+    return bag(sound)
+
+
+def test_a_repair_shuffles_few_rows_but_the_repeated_ones(vault, sources, shuffled):
+    sound = with_repeats(vault, sources)
+    with shuffled() as moved:
+        maintenance.repair_duplicates(vault, [LINK])
+    assert bag(vault.read(LINK)) == sound
+    assert moved.bytes < 1.5 * DIGESTS
+
+
+def test_a_repair_is_exact_when_every_row_passes_the_sieve(vault, sources, configure):
+    configure(settings.BROADCAST_KEYS.name, 1)
+    sound = with_repeats(vault, sources)
+    report = maintenance.repair_duplicates(vault, [LINK])
+    assert list(bag(report)) == [(LINK.name, ROWS + 200, 200, ROWS)]
+    assert bag(vault.read(LINK)) == sound
