@@ -143,3 +143,14 @@ def test_a_repair_is_exact_when_every_row_passes_the_sieve(vault, sources, confi
     report = maintenance.repair_duplicates(vault, [LINK])
     assert list(bag(report)) == [(LINK.name, ROWS + 200, 200, ROWS)]
     assert bag(vault.read(LINK)) == sound
+
+
+@pytest.mark.parametrize("entity", [LINK, SATELLITE], ids=lambda entity: entity.name)
+def test_appends_shuffle_no_digest_and_bound_each_task(vault, sources, configure, shuffled, entity):
+    configure(settings.BUCKET_ROWS.name, 1_000)
+    with shuffled() as moved:
+        for load_ts, load in runs.past_loads(sources, [day(51), day(101)]).items():
+            vault.append([entity], load, load_ts)
+    assert bag(vault.read(entity), "load_ts") == {(day(51),): ROWS / 2, (day(101),): ROWS / 2}
+    assert largest_file(vault.read(entity)) <= 1_000
+    assert moved.bytes < 1.5 * DIGESTS
