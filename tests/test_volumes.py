@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strongroom import Vault, build_rows, settings
 from strongroom.plans import shop
+from strongroom.quality import checks
 from strongroom.sources.streams import read_stream
 from strongroom.sources.tables import landed_sources
 from strongroom.streaming.batches import run_to_end
@@ -154,3 +155,11 @@ def test_appends_shuffle_no_digest_and_bound_each_task(vault, sources, configure
     assert bag(vault.read(entity), "load_ts") == {(day(51),): ROWS / 2, (day(101),): ROWS / 2}
     assert largest_file(vault.read(entity)) <= 1_000
     assert moved.bytes < 1.5 * DIGESTS
+
+
+def test_integrity_tests_shuffle_no_hex_digest(vault, sources, shuffled):
+    vault.rebuild([HUB, SATELLITE], sources)
+    with shuffled() as moved:
+        results = bag(checks.integrity_tests(vault, [HUB, SATELLITE]), "rows_checked", "status")
+    assert results == {(ROWS, "PASS"): 5}
+    assert moved.bytes < 3 * DIGESTS
