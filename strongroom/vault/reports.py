@@ -7,7 +7,9 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.entity_rows import stack_identities
+from strongroom.functions.hashing import DEFAULT_ALGORITHM
+from strongroom.operators.digests import pack, unpack
+from strongroom.operators.entity_rows import derived_hashes, stack_identities
 from strongroom.operators.frames import count_table, small_frame, union_all
 from strongroom.plans.entities import Entity
 from strongroom.vault.catalog import row_counts
@@ -65,15 +67,30 @@ def run_progress(vault: Vault, run_id: str) -> DataFrame:
 
 
 def changes_between(
-    before: Mapping[Entity, DataFrame], after: Mapping[Entity, DataFrame]
+    before: Mapping[Entity, DataFrame],
+    after: Mapping[Entity, DataFrame],
+    algorithm: str = DEFAULT_ALGORITHM,
 ) -> DataFrame:
-    """The rows that only one of two states of the same entities has, ``added`` or ``removed``."""
+    """The rows that only one of two states of the same entities has, ``added`` or ``removed``.
+
+    Hubs and links that are hashed with ``algorithm`` are first compared by their business keys,
+    which are shorter. The result does not depend on it.
+    """
+
+    def unbalanced(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*by).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
 
     def changes(entity: Entity) -> DataFrame:
-        old = before[entity].selectExpr(*entity.identity, "-1 AS _sign")
-        new = after[entity].selectExpr(*entity.identity, "1 AS _sign")
-        balances = old.union(new).groupBy(*entity.identity).agg(F.sum("_sign").alias("_balance"))
-        kind = F.expr("if(_balance > 0, 'added', 'removed')")
-        return balances.where("_balance != 0").withColumn("change_kind", kind)
+        identity, old, new = entity.identity, before[entity], after[entity]
+        by_keys = not entity.payload and old.dtypes == new.dtypes
+        keys, derived = (entity.keys, derived_hashes(entity, algorithm)) if by_keys else ((), {})
+        old = old.select(*identity, *keys, F.lit(-1).alias("_sign"))
+        new = new.select(*identity, *keys, F.lit(1).alias("_sign"))
+        packed = pack(old.union(new), identity, derived)
+        changed = unpack(unbalanced(packed, [*identity, *keys]), identity, derived)
+        if by_keys:
+            # Rows with one hash are the same row, even if their keys differ.
+            changed = unbalanced(changed, identity)
+        return changed.withColumn("change_kind", F.expr("if(_sign > 0, 'added', 'removed')"))
 
     return stack_identities({entity: changes(entity) for entity in after}, "change_kind")

@@ -14,7 +14,7 @@ from strongroom.sources.tables import landed_sources
 from strongroom.streaming.batches import run_to_end
 from strongroom.streaming.freshness import follow_sources
 from strongroom.streaming.loads import entity_writer
-from strongroom.vault import maintenance, removals, runs
+from strongroom.vault import maintenance, removals, reports, runs
 from tests.helpers import bag, day
 
 LINK, SATELLITE, HUB = shop.LINK_ORDER_PRODUCT, shop.SAT_ORDER_DETAILS, shop.HUB_ORDER
@@ -163,3 +163,19 @@ def test_integrity_tests_shuffle_no_hex_digest(vault, sources, shuffled):
         results = bag(checks.integrity_tests(vault, [HUB, SATELLITE]), "rows_checked", "status")
     assert results == {(ROWS, "PASS"): 5}
     assert moved.bytes < 3 * DIGESTS
+
+
+def test_changes_are_found_without_shuffling_every_digest(vault, sources, shuffled):
+    vault.rebuild([LINK], landed_sources(sources, before=day(100)))
+    before = vault.read_all()
+    vault.rebuild([LINK], landed_sources(sources, since=day(3)))
+    with shuffled() as moved:
+        changes = bag(reports.changes_between(before, vault.read_all()), "change_kind")
+    assert changes == {("added",): 200, ("removed",): 400}
+    assert moved.bytes < 1.5 * DIGESTS
+
+
+def test_other_keys_under_the_same_hash_are_no_change(sources):
+    rows = build_rows(HUB, landed_sources(sources, before=day(2)))
+    other_keys = rows.withColumn("order_id", F.col("order_id") + 1)
+    assert reports.changes_between({HUB: rows}, {HUB: other_keys}).isEmpty()
