@@ -7,11 +7,11 @@ combination of groups, a tile, is joined as if it were a key of its own.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom import settings
@@ -41,9 +41,10 @@ def update_bridge(
     Only the keys that those loads brought, or gave a partner, are joined again. A missing table is
     built in full.
     """
-    tables, key = vault.tables, hub.key
+    tables, key, hashes = vault.tables, hub.key, _hub_keys(vault, links)
     if not tables.state(table):
-        replace_ids(tables, table, vault.read(hub).select(key), bridge_rows(vault, hub, links))
+        rows = bridge_rows(vault, hub, links)
+        replace_ids(tables, table, vault.read(hub).select(key), rows, hashes)
         return
     loaded = union_all(
         rows.where(F.col(entity.time_columns[0]) >= timestamp(since)).select(key)
@@ -56,7 +57,7 @@ def update_bridge(
         return materialize(salted_join(stored, changed, key, "semi"))
 
     link_rows = dict(zip(links, vault.each(affected, links)))
-    replace_ids(tables, table, changed, _bridge(vault, changed, link_rows))
+    replace_ids(tables, table, changed, _bridge(vault, changed, link_rows), hashes)
 
 
 def _bridge(vault: Vault, keys: DataFrame, links: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -67,15 +68,19 @@ def _bridge(vault: Vault, keys: DataFrame, links: Mapping[Entity, DataFrame]) ->
         partner = link.partner_of(key)
         pairs[partner] = link_rows.select(key, partner)
     rows = _combinations(vault, keys, pairs)
-
-    hub_keys = {column: name for link in links for column, name in link.hub_keys.items()}
-    hashes = [
-        F.when(F.isnull(name), zero_key(vault.algorithm))
-        .otherwise(hash_columns([name], vault.algorithm))
-        .alias(column)
-        for column, name in hub_keys.items()
-    ]
-    return rows.select(*hashes, *hub_keys.values())
+    hashes = _hub_keys(vault, links)
+    ids = {column: name for link in links for column, name in link.hub_keys.items()}
+    return rows.withColumns(hashes).select(*hashes, *ids.values())
+
+
+def _hub_keys(vault: Vault, links: Iterable[Entity]) -> dict[str, Column]:
+    """Each hash column of a bridge, computed from its business key."""
+    missing = zero_key(vault.algorithm)
+    return {
+        column: F.when(F.isnull(name), missing).otherwise(hash_columns([name], vault.algorithm))
+        for link in links
+        for column, name in link.hub_keys.items()
+    }
 
 
 def _combinations(vault: Vault, keys: DataFrame, pairs: Mapping[str, DataFrame]) -> DataFrame:

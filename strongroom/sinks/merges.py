@@ -176,9 +176,11 @@ def upsert(
     renew_ids(tables, name, load.select(id_column), merged)
 
 
-def replace_ids(tables: Tables, name: str, ids: DataFrame, rows: DataFrame) -> None:
+def replace_ids(
+    tables: Tables, name: str, ids: DataFrame, rows: DataFrame, derived: Derived | None = None
+) -> None:
     """Replace all rows of the ids, a frame of one column, by ``rows``, which has no other ids."""
-    renew_ids(tables, name, ids, lambda stored: rows)
+    renew_ids(tables, name, ids, lambda stored: rows, derived=derived)
 
 
 def renew_ids(
@@ -187,14 +189,16 @@ def renew_ids(
     ids: DataFrame,
     renew: Callable[[DataFrame | None], DataFrame],
     properties: Mapping[str, Any] | None = None,
+    derived: Derived | None = None,
 ) -> None:
     """Replace the rows of the ids by what ``renew`` makes of them; it gets None for a new table.
 
     Partitions without one of the ids are neither read nor written. In the others, the rows of other
-    ids are copied as they are, without a shuffle if the ids are few enough to be broadcast.
+    ids are copied as they are, without a shuffle if the ids are few enough to be broadcast. The
+    ``derived`` columns of rows that are shuffled are computed afterwards.
     """
     if not tables.state(name):
-        _store_partitioned(tables, name, renew(None), ids, properties or {})
+        _store_partitioned(tables, name, renew(None), ids, properties or {}, derived)
         return
     partition_by_id(tables, name, ids.columns[0])
     ids, partition = ids.distinct(), F.expr(tables.state(name).properties["partitioning"])
@@ -208,9 +212,9 @@ def renew_ids(
     known, others = split_by_ids(stored, ids, sum(touched.values()))
     renewed, others = (rows.withColumn(PARTITION, partition) for rows in (renew(known), others))
     if len(stored.inputFiles()) > FILES_PER_PARTITION * len(touched):
-        rows = _gathered(others.unionByName(renewed))
+        rows = _gathered(others.unionByName(renewed), derived)
     else:
-        rows = others.unionByName(_gathered(renewed))
+        rows = others.unionByName(_gathered(renewed, derived))
     tables.replace_partitions(name, rows, touched, properties)
 
 
@@ -223,16 +227,25 @@ def partition_by_id(tables: Tables, name: str, id_column: str) -> None:
 
 
 def _store_partitioned(
-    tables: Tables, name: str, rows: DataFrame, ids: DataFrame, properties: Mapping[str, Any]
+    tables: Tables,
+    name: str,
+    rows: DataFrame,
+    ids: DataFrame,
+    properties: Mapping[str, Any],
+    derived: Derived | None = None,
 ) -> None:
     rule = _partitioning(ids)
-    rows = _gathered(rows.withColumn(PARTITION, F.expr(rule)))
+    rows = _gathered(rows.withColumn(PARTITION, F.expr(rule)), derived)
     tables.replace(name, rows, {**properties, "partitioning": rule})
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
+def _gathered(rows: DataFrame, derived: Derived | None) -> DataFrame:
     """Unlike a repartition, a rebalance splits a partition that is too large for one task."""
-    return rows.hint("rebalance", PARTITION)
+    if not derived:
+        return rows.hint("rebalance", PARTITION)
+    # The write needs this order, and would otherwise sort the rows at their full width.
+    narrow = rows.drop(*derived).hint("rebalance", PARTITION).sortWithinPartitions(PARTITION)
+    return narrow.withColumns(dict(derived)).select(*rows.columns)
 
 
 def _partitioning(ids: DataFrame) -> str:

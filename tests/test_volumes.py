@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strongroom import Vault, build_rows, settings
+from strongroom.marts.bridge import bridge_rows, update_bridge
 from strongroom.plans import shop
 from strongroom.quality import checks
 from strongroom.sources.streams import read_stream
@@ -179,3 +180,14 @@ def test_other_keys_under_the_same_hash_are_no_change(sources):
     rows = build_rows(HUB, landed_sources(sources, before=day(2)))
     other_keys = rows.withColumn("order_id", F.col("order_id") + 1)
     assert reports.changes_between({HUB: rows}, {HUB: other_keys}).isEmpty()
+
+
+def test_a_bridge_is_hashed_after_its_last_shuffle(vault, sources, shuffled):
+    links = [shop.LINK_ORDER_CUSTOMER, LINK]
+    vault.append([HUB, *links], sources, day(1))
+    with shuffled() as joined:
+        expected = bag(bridge_rows(vault, HUB, links))
+    with shuffled() as stored:
+        update_bridge(vault, "BRIDGE", HUB, links, day(1))
+    assert bag(vault.tables.read("BRIDGE")) == expected
+    assert stored.bytes - joined.bytes < DIGESTS
