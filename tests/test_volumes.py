@@ -15,8 +15,8 @@ from strongroom.sources.tables import landed_sources
 from strongroom.streaming.batches import run_to_end
 from strongroom.streaming.freshness import follow_sources
 from strongroom.streaming.loads import entity_writer
-from strongroom.vault import maintenance, removals, reports, runs
-from tests.helpers import bag, day
+from strongroom.vault import deliveries, maintenance, removals, reports, runs
+from tests.helpers import bag, day, source
 
 LINK, SATELLITE, HUB = shop.LINK_ORDER_PRODUCT, shop.SAT_ORDER_DETAILS, shop.HUB_ORDER
 ROWS = 20_000
@@ -191,3 +191,14 @@ def test_a_bridge_is_hashed_after_its_last_shuffle(vault, sources, shuffled):
         update_bridge(vault, "BRIDGE", HUB, links, day(1))
     assert bag(vault.tables.read("BRIDGE")) == expected
     assert stored.bytes - joined.bytes < DIGESTS
+
+
+def test_a_feed_moves_the_rows_of_a_rebuilt_vault_once_and_packed(spark, vault, sources, shuffled):
+    vault.rebuild(shop.ORDER_ENTITIES, sources, day(1))
+    texts = ["1,1,7,north,2024-01-01,0.01,open", f"{ROWS},1,7,north,2024-01-01,0.01,open"]
+    lines = [{"line_id": n, "file_name": "f", "line_text": text} for n, text in enumerate(texts)]
+    with shuffled() as moved:
+        deliveries.load_feed(vault, source(spark, shop.ORDER_FEED, lines), day(2))
+    for entity in (HUB, LINK, SATELLITE):
+        assert bag(vault.read(entity), "load_ts") == {(day(1),): ROWS, (day(2),): 1}
+    assert moved.bytes < 4 * DIGESTS
