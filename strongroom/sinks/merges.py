@@ -61,16 +61,21 @@ def unseen_rows(
 ) -> DataFrame:
     """The rows, distinct in ``keys``, that the table lacks.
 
-    The rows are dealt into the table's buckets, if it has any, so that no stored row is shuffled.
-    Their ``derived`` columns are computed where they are needed instead of being moved.
+    The rows are dealt into the table's buckets, if it has any, so that no stored row is shuffled
+    and a task holds the keys of just one bucket. The ``derived`` columns are computed where they
+    are needed instead of being moved.
     """
     derived = dict(derived or {})
     if tables.is_larger(name, settings.LARGE_TABLE_BYTES.get(tables.spark)):
         rows = materialize(rows.drop(*derived)).withColumns(derived).select(*rows.columns)
-    stored, state = stored_for(tables, name, rows, keys), tables.state(name)
+    stored, state = stored_for(tables, name, rows, keys).select(*keys), tables.state(name)
     if state.buckets:
-        rows = deal(rows, state.bucket_by, state.buckets, derived)
-    unseen = rows.join(stored.select(*keys), list(keys), "left_anti")
+        # Spark would move an anti join ahead of the deal, and broadcast or shuffle the stored keys.
+        known = stored.withColumn("_known", F.lit(True)).hint("merge")
+        marked = deal(rows, state.bucket_by, state.buckets, derived).join(known, list(keys), "left")
+        unseen = marked.where(F.isnull("_known")).drop("_known")
+    else:
+        unseen = rows.join(stored, list(keys), "left_anti")
     return unseen.withColumns({column: derived[column] for column in derived if column not in keys})
 
 
@@ -100,13 +105,18 @@ def buckets_for_rows(spark: SparkSession, rows: int) -> int:
 
 
 def new_buckets(tables: Tables, name: str, load_rows: int = 0) -> int:
-    """The buckets that a table needs to take so many more rows, or 0 if its own will do."""
-    spark = tables.spark
-    by_size = _round_buckets(tables.size(name) / settings.BUCKET_BYTES.get(spark))
-    needed = max(by_size, buckets_for_rows(spark, load_rows))
-    if needed < tables.state(name).buckets * BUCKET_GROWTH:
+    """The buckets that a table needs to take so many more rows, or 0 if its own will do.
+
+    One task sorts the stored keys of a bucket as well as the loaded ones, so both count.
+    """
+    spark, size = tables.spark, tables.size(name)
+    outgrown = tables.state(name).buckets * BUCKET_GROWTH
+    by_size = _round_buckets(size / settings.BUCKET_BYTES.get(spark))
+    # A table whose buckets would do even with a row for each byte is not worth counting.
+    if max(by_size, buckets_for_rows(spark, size + load_rows)) < outgrown:
         return 0
-    return max(by_size, buckets_for_rows(spark, tables.read(name).count() + load_rows))
+    needed = max(by_size, buckets_for_rows(spark, tables.read(name).count() + load_rows))
+    return needed if needed >= outgrown else 0
 
 
 def append_in_buckets(

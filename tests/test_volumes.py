@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from strongroom import Vault, build_rows, settings
 from strongroom.marts.bridge import bridge_rows, update_bridge
+from strongroom.operators.frames import small_frame
 from strongroom.plans import shop
 from strongroom.quality import checks
+from strongroom.session import materialize
+from strongroom.sinks import merges
 from strongroom.sources.streams import read_stream
-from strongroom.sources.tables import landed_sources
+from strongroom.sources.tables import landed, landed_sources
 from strongroom.streaming.batches import run_to_end
 from strongroom.streaming.freshness import follow_sources
 from strongroom.streaming.loads import entity_writer
@@ -158,6 +161,34 @@ def test_appends_shuffle_no_digest_and_bound_each_task(vault, sources, configure
     assert moved.bytes < 1.5 * DIGESTS
 
 
+def test_many_small_appends_do_not_overfill_the_buckets(vault, sources, configure):
+    configure(settings.BUCKET_ROWS.name, 1_000)
+    times = [day(n) for n in (21, 41, 61, 81, 101)]
+    for load_ts, load in runs.past_loads(sources, [day(2), *times]).items():
+        vault.append([HUB], load, load_ts)
+    later = {(time,): 4_000 for time in times[1:]}
+    assert bag(vault.read(HUB), "load_ts") == {(day(2),): 200, (day(21),): 3_800, **later}
+    assert ROWS / vault.tables.state(HUB.name).buckets <= 1_000
+
+
+def test_an_append_shuffles_no_stored_key(vault, sources, shuffled):
+    vault.append([LINK], landed_sources(sources, before=day(100)), day(100))
+    load = materialize(landed(sources[shop.ORDERS], since=day(99)))
+    with shuffled() as moved:
+        vault.append([LINK], {shop.ORDERS: load}, day(101))
+    assert bag(vault.read(LINK), "load_ts") == {(day(100),): ROWS - 200, (day(101),): 200}
+    assert moved.bytes < 2 * ROWS
+
+
+def test_no_task_of_an_append_holds_all_stored_keys(spark, vault):
+    stored = small_frame(spark, [(1,), (1,), (2,), (None,)], "id bigint")
+    load = small_frame(spark, [(1,), (3,), (None,)], "id bigint")
+    vault.tables.replace("T", stored, bucket_by=["id"], buckets=4)
+    unseen = merges.unseen_rows(vault.tables, "T", load, ["id"])
+    assert bag(unseen) == {(3,): 1, (None,): 1}
+    assert "Broadcast" not in unseen._jdf.queryExecution().executedPlan().toString()
+
+
 def test_integrity_tests_shuffle_no_hex_digest(vault, sources, shuffled):
     vault.rebuild([HUB, SATELLITE], sources)
     with shuffled() as moved:
