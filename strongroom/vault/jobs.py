@@ -384,9 +384,9 @@ def load_order_feed(spark: SparkSession, folder: str, vault: Vault | None = None
     """Append what the order files bring to the order entities, and count what was new.
 
     Files may overlap each other and the order source. Without a vault, the five order entities are
-    first built from that source.
+    first built from that source, in buckets, so that the files' rows are all that is written next.
     """
-    vault = vault or build(spark, folder, shop.ORDER_ENTITIES)
+    vault = vault or build(spark, folder, shop.ORDER_ENTITIES, for_appends=True)
     before = vault.read_by_name(shop.ORDER_ENTITIES)
     deliveries.load_feed(vault, read_table(spark, folder, shop.ORDER_FEED))
     after = vault.read_by_name(shop.ORDER_ENTITIES)

@@ -28,10 +28,16 @@ def build(
     entities: Sequence[Entity],
     vault: Vault | None = None,
     load_ts: datetime | None = None,
+    *,
+    for_appends: bool = False,
 ) -> Vault:
-    """Store the entities from the sources in a folder, in the given vault or else a new one."""
+    """Store the entities from the sources in a folder, in the given vault or else a new one.
+
+    ``for_appends`` buckets the tables at once, which spares their first append a rewrite.
+    """
     vault = vault or Vault.scratch(spark)
-    vault.rebuild(entities, read_folder(spark, folder, source_names(entities)), load_ts)
+    sources = read_folder(spark, folder, source_names(entities))
+    vault.rebuild(entities, sources, load_ts, for_appends=for_appends)
     return vault
 
 

@@ -18,7 +18,7 @@ from strongroom.sources.tables import landed, landed_sources
 from strongroom.streaming.batches import run_to_end
 from strongroom.streaming.freshness import follow_sources
 from strongroom.streaming.loads import entity_writer
-from strongroom.vault import deliveries, maintenance, removals, reports, runs
+from strongroom.vault import deliveries, jobs, maintenance, removals, reports, runs
 from tests.helpers import bag, day, source
 
 LINK, SATELLITE, HUB = shop.LINK_ORDER_PRODUCT, shop.SAT_ORDER_DETAILS, shop.HUB_ORDER
@@ -233,3 +233,16 @@ def test_a_feed_moves_the_rows_of_a_rebuilt_vault_once_and_packed(spark, vault,
     for entity in (HUB, LINK, SATELLITE):
         assert bag(vault.read(entity), "load_ts") == {(day(1),): ROWS, (day(2),): 1}
     assert moved.bytes < 4 * DIGESTS
+
+
+def test_a_vault_that_is_built_for_a_feed_is_written_once(spark, sources, tmp_path, monkeypatch):
+    vault = Vault.scratch(spark)
+    monkeypatch.setattr(Vault, "scratch", lambda _: vault)
+    texts = ["1,1,7,north,2024-01-01,0.01,open", f"{ROWS},1,7,north,2024-01-01,0.01,open"]
+    lines = [{"line_id": n, "file_name": "f", "line_text": text} for n, text in enumerate(texts)]
+    for name, rows in {**sources, shop.ORDER_FEED: source(spark, shop.ORDER_FEED, lines)}.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    counts = jobs.load_order_feed(spark, str(tmp_path))
+    assert bag(counts, "rows_before", "rows_added") == {(ROWS, 1): 4, (1, 0): 1}
+    for entity in shop.ORDER_ENTITIES:
+        assert vault.tables.unused_folders(entity.name) == []
