@@ -21,7 +21,7 @@ from strongroom.llm.quality import assess
 from strongroom.llm.secret_ledger import SecretLedger
 from strongroom.llm.secret_rules import BASE_RULES
 from strongroom.llm.simhash import near_duplicates
-from strongroom.llm.suffix_dedup import remove_repeats
+from strongroom.llm.suffix_dedup import PASSAGE_WORDS, remove_repeats
 from strongroom.llm.tokens import cut_into_pieces
 from strongroom.llm.toxicity import learn_severity, score_severity
 from strongroom.sources.tables import read_table
@@ -30,6 +30,7 @@ TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 _REMOVED_LENGTH = "aggregate(removed, 0L, (total, run) -> total + run.end - run.start)"
+_PASSAGE_LENGTH = "aggregate(passages, 0L, (total, run) -> total + run.end - run.start)"
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,13 +96,17 @@ def archived_pages(spark: SparkSession, folder: str, archive: Archive | None = N
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in long repeats, and a digest of what is left."""
-    return remove_repeats(read_table(spark, folder, "documents")).selectExpr(
+    """How much of each document lies in long repeats, and a digest of what is left.
+
+    ``n_passage_bytes`` also counts repeated passages of over 50 words that are too short to cut.
+    """
+    return remove_repeats(read_table(spark, folder, "documents"), words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         f"{_REMOVED_LENGTH} AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        f"{_PASSAGE_LENGTH} AS n_passage_bytes",
     )
 
 

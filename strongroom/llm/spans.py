@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import AnyStr
 
+import numpy as np
+
 Span = tuple[int, int]
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -21,6 +23,25 @@ def merge_spans(spans: Iterable[Span]) -> list[Span]:
     return runs
 
 
+def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and the ends of the words, which ASCII white space separates."""
+    codes = np.frombuffer(b" " + text + b" ", np.uint8)
+    blank = (codes == 0x20) | (codes >= 0x09) & (codes <= 0x0D)
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    return edges[::2], edges[1::2]
+
+
+def whole_words(text: bytes, spans: list[Span]) -> list[Span]:
+    """The maximal runs of consecutive words that the spans touch, however the spans are divided."""
+    if not spans:
+        return []
+    starts, ends = word_edges(text)
+    lows, highs = zip(*spans)
+    touched = zip(ends.searchsorted(lows, "right").tolist(), starts.searchsorted(highs).tolist())
+    runs = merge_spans((first, stop) for first, stop in touched if first < stop)
+    return [(int(starts[first]), int(ends[stop - 1])) for first, stop in runs]
+
+
 def replace_runs(text: AnyStr, runs: list[Span], filler: AnyStr) -> AnyStr:
     """The text with ``filler`` in place of each of the ordered, disjoint runs."""
     edges = [0, *(edge for run in runs for edge in run), len(text)]

@@ -32,14 +32,16 @@ from strongroom.llm.batches import (
     slices,
 )
 from strongroom.llm.columns import text_key, whole_text
+from strongroom.llm.key_filter import screen
 from strongroom.llm.lookups import common_keys
-from strongroom.llm.spans import SPANS, merge_spans, replace_runs
+from strongroom.llm.spans import SPANS, merge_spans, replace_runs, whole_words
 from strongroom.llm.suffix_exchange import Level, find_repeats, receive, send
-from strongroom.llm.suffix_sampling import anchor_widths, sample_suffixes
+from strongroom.llm.suffix_sampling import anchor_widths, fewest_words, sample_suffixes
 from strongroom.operators.skew import salted_join, shuffle_tasks
 from strongroom.session import materialize
 
 REPEAT_BYTES = 400
+PASSAGE_WORDS = 51
 BUCKETS_PER_TASK = 2
 
 # Sampled suffixes overlap, so that together they hold about this many times the corpus.
@@ -49,7 +51,7 @@ SUFFIX_BYTES_PER_BYTE = 3
 MAX_CROWDED_HEADS = 200_000
 
 _PARCELS = "group int, parcel binary"
-_REPEATS = "text_key binary, start bigint, end bigint"
+_REPEATS = "text_key binary, short boolean, start bigint, end bigint"
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,10 @@ class SortSizes:
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = REPEAT_BYTES, sizes: SortSizes = SortSizes()
+    docs: DataFrame,
+    length: int = REPEAT_BYTES,
+    sizes: SortSizes = SortSizes(),
+    words: int | None = None,
 ) -> DataFrame:
     """Cut out each byte that lies in a string of ``length`` bytes that also starts anywhere else.
 
@@ -76,9 +81,16 @@ def remove_repeats(
     offsets, and the ``kept`` bytes, which may end within a character. All occurrences go, the first
     too, whether they overlap or lie in one document. Repeated rows are copies like any others.
     Texts shorter than ``length`` stay whole, and a null text is empty.
+
+    A long passage of short words may have too few bytes to be cut. Given ``words``, the result also
+    has ``passages``: the byte offsets of the runs of whole words that are cut, at least in part, or
+    lie in a repeated string of so many words. ASCII white space separates words, and the first and
+    last word of such a string may be partial. What is cut does not depend on ``words``.
     """
     if length < 1:
         raise ValueError("a repeat has at least one byte")
+    if words is not None and words < fewest_words(length):
+        raise ValueError(f"at this length, a passage has at least {fewest_words(length)} words")
     texts = docs.select(
         "doc_id", text_key().alias("text_key"), whole_text().cast("binary").alias("text")
     )
@@ -87,19 +99,32 @@ def remove_repeats(
     first, *later = _levels(total_bytes, shuffle_tasks(docs), sizes)
 
     contents = texts.select("text_key", "text")
-    parcels = _sort_locally(contents, length, _crowded_heads(contents, length, sizes), first)
+    crowded = _crowded_heads(contents, length, words, sizes)
+    parcels = _sort_locally(contents, length, words, crowded, first)
     for level in later:
-        parcels = _merge_and_forward(_by_group(parcels, first.buckets), level)
-    found = _merge_and_match(_by_group(parcels, first.buckets), length).groupBy("text_key")
-    repeats = found.agg(F.collect_set(F.array("start", "end")).alias("spans"))
+        parcels = _merge_and_forward(_by_group(parcels, first.buckets), length, level)
+    found = _merge_and_match(_by_group(parcels, first.buckets), length, words)
+    span, short = F.array("start", "end"), F.col("short")
+    repeats = materialize(
+        found.groupBy("text_key").agg(
+            F.collect_set(F.when(~short, span)).alias("spans"),
+            F.collect_set(F.when(short, span)).alias("short_spans"),
+        )
+    )
 
-    def cut(doc_id: int | None, text: bytes, spans: list | None) -> Iterator[tuple]:
+    def cut(
+        doc_id: int | None, text: bytes, spans: list | None, short_spans: list | None
+    ) -> Iterator[tuple]:
         runs = merge_spans(spans or [])
-        yield doc_id, len(text), runs, replace_runs(text, runs, b"")
+        passages = whole_words(text, runs + (short_spans or [])) if words else None
+        yield doc_id, len(text), runs, replace_runs(text, runs, b""), passages
 
-    marked = salted_join(texts, repeats, "text_key", "left", common_keys(census, "text_key"))
-    result = f"doc_id bigint, n_bytes bigint, removed {SPANS}, kept binary"
-    return flat_map(marked.select("doc_id", "text", "spans"), cut, result)
+    passing, others = screen(texts, repeats.select("text_key"), repeats.count())
+    joined = salted_join(passing, repeats, "text_key", "left", common_keys(census, "text_key"))
+    marked = joined.unionByName(others, allowMissingColumns=True)
+    schema = f"doc_id bigint, n_bytes bigint, removed {SPANS}, kept binary, passages {SPANS}"
+    result = flat_map(marked.select("doc_id", "text", "spans", "short_spans"), cut, schema)
+    return result if words else result.drop("passages")
 
 
 def _levels(total_bytes: int, tasks: int, sizes: SortSizes) -> list[Level]:
@@ -109,13 +134,15 @@ def _levels(total_bytes: int, tasks: int, sizes: SortSizes) -> list[Level]:
     return [Level(fan_out**depth, fan_out**k, sizes.run_suffixes) for k in reversed(range(depth))]
 
 
-def _crowded_heads(texts: DataFrame, length: int, sizes: SortSizes) -> frozenset[int]:
+def _crowded_heads(
+    texts: DataFrame, length: int, words: int | None, sizes: SortSizes
+) -> frozenset[int]:
     sample = materialize(texts.sample(float(sizes.sample_share), seed=0))
     crowded: frozenset[int] = frozenset()
     for _ in anchor_widths(length)[1:]:
 
         def heads(key: bytes, text: bytes, split: frozenset[int] = crowded) -> set[tuple]:
-            suffixes = sample_suffixes(key, text, length, split)
+            suffixes = sample_suffixes(key, text, length, split, words)
             return {(head, crc32(ahead + behind)) for ahead, behind, _, _, head in suffixes}
 
         crowds = flat_map(sample, heads, "head bigint, content bigint").distinct().groupBy("head")
@@ -128,14 +155,14 @@ def _crowded_heads(texts: DataFrame, length: int, sizes: SortSizes) -> frozenset
 
 
 def _sort_locally(
-    texts: DataFrame, length: int, crowded: frozenset[int], level: Level
+    texts: DataFrame, length: int, words: int | None, crowded: frozenset[int], level: Level
 ) -> DataFrame:
     schema = arrow_schema(_PARCELS)
 
     def sort(batches: Batches) -> Batches:
         rows = chain.from_iterable(map(rows_of, slices(batches)))
-        suffixes = chain.from_iterable(sample_suffixes(*row, length, crowded) for row in rows)
-        for parcels in send(suffixes, [], level, TaskContext.get().partitionId()):
+        suffixes = chain.from_iterable(sample_suffixes(*r, length, crowded, words) for r in rows)
+        for parcels in send(suffixes, [], level, TaskContext.get().partitionId(), length):
             yield from slices([batch_of(parcels, schema)])
 
     return map_batches(texts, sort, _PARCELS)
@@ -147,26 +174,29 @@ def _by_group(parcels: DataFrame, groups: int) -> GroupedData:
     return parcels.repartitionById(tasks, "group").groupBy("group")
 
 
-def _merge_and_forward(groups: GroupedData, level: Level) -> DataFrame:
+def _merge_and_forward(groups: GroupedData, length: int, level: Level) -> DataFrame:
     schema = arrow_schema(_PARCELS)
 
     def forward(group: pa.Table) -> pa.Table:
         merged, known = receive(group["parcel"].to_pylist())
-        sent = send((suffix for _, suffix in merged), known, level, group["group"][0].as_py())
+        sender = group["group"][0].as_py()
+        sent = send((suffix for _, suffix in merged), known, level, sender, length)
         return pa.Table.from_batches(batch_of(run, schema) for run in sent)
 
     return groups.applyInArrow(forward, _PARCELS)
 
 
-def _merge_and_match(groups: GroupedData, length: int) -> DataFrame:
+def _merge_and_match(groups: GroupedData, length: int, words: int | None) -> DataFrame:
     schema = arrow_schema(_REPEATS)
 
     def match(group: pa.Table) -> pa.Table:
         merged, known = receive(group["parcel"].to_pylist())
         spans = defaultdict(set)
-        for key, start, end in chain((r[1:] for r in known), find_repeats(merged, length)):
-            spans[key].add((start, end))
-        runs = ((key, *run) for key, found in spans.items() for run in merge_spans(found))
+        for (_, short), key, start, end in known:
+            spans[key, short].add((start, end))
+        for key, start, end in find_repeats(merged, length, words):
+            spans[key, end - start < length].add((start, end))
+        runs = ((*kind, *run) for kind, found in spans.items() for run in merge_spans(found))
         return pa.Table.from_batches([batch_of(runs, schema)])
 
     return groups.applyInArrow(match, _REPEATS)

@@ -19,8 +19,12 @@ from strongroom.llm.sorted_runs import Run, common_prefix, front_code, front_dec
 from strongroom.llm.spans import merge_spans
 from strongroom.llm.suffix_sampling import Suffix, shortest_head
 
-# The hash of the head that a repeat was found under, its text's key, its start and its end.
-Repeat = tuple[int, bytes, int, int]
+# The hash of the head that a repeat was found under, and whether it is shorter than the repeat
+# length. Short ones are merged only with each other, as they never add up to a long one.
+Origin = tuple[int, bool]
+
+# A repeat's origin, its text's key, its start and its end.
+Repeat = tuple[Origin, bytes, int, int]
 
 COMPRESSION_LEVEL = 6
 
@@ -42,20 +46,22 @@ class Level:
 
 
 def send(
-    suffixes: Iterable[Suffix], known: Iterable[Repeat], level: Level, sender: int
+    suffixes: Iterable[Suffix], known: Iterable[Repeat], level: Level, sender: int, length: int = 1
 ) -> Iterator[list[tuple[int, bytes]]]:
     """Sort the suffixes in runs of bounded size, and cut each run into a parcel per group.
 
     Suffixes that are equal on both sides of the anchor are repeats from end to end, and only one
     of them travels. So a passage in a third of all documents costs its bucket one suffix per run.
+    Such repeats are marked as short if they have fewer than ``length`` bytes.
     """
     distinct: dict[tuple[bytes, bytes, int], Suffix] = {}
     settled = defaultdict(list)
-    for head, key, start, end in known:
-        settled[head, key].append((start, end))
+    for origin, key, start, end in known:
+        settled[origin, key].append((start, end))
 
     def settle(ahead: bytes, behind: bytes, key: bytes, anchor: int, head: int) -> None:
-        spans, start, end = settled[head, key], anchor - len(behind), anchor + len(ahead)
+        start, end = anchor - len(behind), anchor + len(ahead)
+        spans = settled[(head, end - start < length), key]
         if spans and spans[-1][0] <= start <= spans[-1][1]:
             spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
         else:
@@ -65,8 +71,9 @@ def send(
         groups = defaultdict(lambda: ([], []))
         for suffix in distinct.values():
             groups[level.group(suffix[-1], sender)][0].append(suffix)
-        for (head, key), spans in settled.items():
-            groups[level.group(head, sender)][1].extend((head, key, *s) for s in merge_spans(spans))
+        for (origin, key), spans in settled.items():
+            repeats = ((origin, key, *run) for run in merge_spans(spans))
+            groups[level.group(origin[0], sender)][1].extend(repeats)
         distinct.clear()
         settled.clear()
         compress = zstandard.ZstdCompressor(COMPRESSION_LEVEL).compress
@@ -97,13 +104,24 @@ def receive(parcels: Iterable[bytes]) -> tuple[Run, list[Repeat]]:
     return merge_runs(runs), known
 
 
-def find_repeats(suffixes: Run, length: int) -> Iterator[tuple[bytes, int, int]]:
+def find_repeats(
+    suffixes: Run, length: int, words: int | None = None
+) -> Iterator[tuple[bytes, int, int]]:
     """The key, start and end of each long stretch that two suffixes share around their anchors.
 
+    A stretch counts if it has at least ``length`` bytes, or at least so many ``words``. Different
+    suffixes at one anchor of one text only overlap, while equal ones come from copies of the text.
+
     Neighbours in the run are united from the longest common prefix down. Each union is ordered by
     the bytes behind its anchors, where a newcomer need only meet the members next to it: any other
     member shares no more with it, on either side, than with one that lies between them.
     """
+
+    def counts(member: tuple, behind: int, ahead: int) -> bool:
+        if words and 2 * words - 1 <= behind + ahead < length:
+            return len((member[0][:behind][::-1] + member[-1][:ahead]).split()) >= words
+        return behind + ahead >= length
+
     head = shortest_head(length)
     unions: list[list] = []
     for shared, suffix in chain(suffixes, [(0, (b"",) * 5)]):
@@ -114,11 +132,13 @@ def find_repeats(suffixes: Run, length: int) -> Iterator[tuple[bytes, int, int]]
             for member in few:
                 place = bisect(many, member)
                 for other in many[max(place - 1, 0) : place + 1]:
+                    if member[1:3] == other[1:3] and member != other:
+                        continue
                     behind = common_prefix(member[0], other[0])
-                    if behind + ahead >= length:
-                        for _, key, anchor in (member, other):
+                    if counts(member, behind, ahead):
+                        for _, key, anchor, _, _ in (member, other):
                             yield key, anchor - behind, anchor + ahead
                 many.insert(place, member)
         if shared < head:
             unions.clear()
-        unions.append([shared, [(suffix[1][::-1], *suffix[2:4])]])
+        unions.append([shared, [(suffix[1][::-1], *suffix[2:], suffix[0])]])

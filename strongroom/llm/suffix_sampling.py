@@ -7,15 +7,23 @@ their first ``length - width + 1`` bytes, their *head*. Neighbouring windows mos
 
 Where very many different suffixes have one head, their windows pick again among fewer positions.
 That makes the heads longer and splits the crowd, until at width 1 a head is a whole window.
+
+Shorter repeats of many words have windows of their own, from the last byte of their first word to
+the first byte of their last. These pick by the same hash, so most fit into a suffix already there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Container, Iterator
+from bisect import bisect_left
+from collections.abc import Container, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 
+from strongroom.llm.spans import word_edges
+
 # The bytes from the anchor to the end of its last window, those from the start of its first window
 # to the anchor, the text's key, the anchor's position, and the hash of the head.
 Suffix = tuple[bytes, bytes, bytes, int, int]
@@ -30,44 +38,127 @@ POSITION_BITS = np.uint64(2**32 - 1)
 
 def anchor_widths(length: int) -> list[int]:
     """Among how many positions a window picks, at first and each time that it picks again."""
-    widths = [length - length // 12]
-    while widths[-1] > 1:
-        widths.append(-(-widths[-1] // NARROWING))
-    return widths
+    return _narrowing(length - length // 12)
 
 
 def shortest_head(length: int) -> int:
     return length - anchor_widths(length)[0] + 1
 
 
+def fewest_words(length: int) -> int:
+    """Windows of so many words always have room for a head."""
+    return max(shortest_head(length) // 2 + 1, 2)
+
+
 def sample_suffixes(
-    key: bytes, text: bytes, length: int, crowded: Container[int]
+    key: bytes, text: bytes, length: int, crowded: Container[int], words: int | None = None
 ) -> Iterator[Suffix]:
-    """Suffixes of the text such that each of its windows lies in exactly one of them."""
-    widths = anchor_widths(length)
-
-    def cut(anchor: int, first: int, last: int, level: int) -> Iterator[Suffix]:
-        head = crc32(text[anchor : anchor + length - widths[level] + 1])
-        if head not in crowded or widths[level] == 1:
-            yield text[anchor : last + length], text[first:anchor], key, anchor, head
+    """Suffixes of the text such that each window lies in that of the anchor that it picks.
+
+    The windows are those of ``length`` bytes, and the shorter ones of so many ``words``.
+    """
+    width, *narrower = anchor_widths(length)
+    shortest = length - width + 1
+    windows = _Windows(text, range(len(text)), range(1, len(text) + 1), length, crowded)
+    of_bytes = chain.from_iterable(
+        windows.place(anchor, anchor + shortest, first, last, narrower)
+        for anchor, first, last in _minimizers(text, length, width)
+    )
+    of_words = _word_reaches(text, length, words, crowded) if words else {}
+    for anchor, head, start, end in of_bytes:
+        earliest, latest = of_words.pop((anchor, head), (start, end))
+        start, end = min(start, earliest), max(end, latest)
+        yield text[anchor:end], text[start:anchor], key, anchor, head
+    for (anchor, head), (start, end) in of_words.items():
+        yield text[anchor:end], text[start:anchor], key, anchor, head
+
+
+@dataclass(frozen=True)
+class _Windows:
+    """Window ``k``, of ``size`` bytes or words, is ``text[starts[k] : ends[k + size - 1]]``."""
+
+    text: bytes
+    starts: Sequence[int]
+    ends: Sequence[int]
+    size: int
+    crowded: Container[int]
+
+    def place(
+        self, anchor: int, head_end: int, first: int, last: int, widths: list[int]
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """The final anchors of neighbouring windows, each with its head's hash and their reach."""
+        head = crc32(self.text[anchor:head_end])
+        if head not in self.crowded or not widths:
+            yield anchor, head, self.starts[first], self.ends[last + self.size - 1]
             return
-        width = widths[level + 1]
-        for moved in range(last + (anchor - last) % width, first - 1, -width):
-            yield from cut(moved, max(first, moved - width + 1), min(last, moved), level + 1)
+        width, *narrower = widths
+        picked = bisect_left(self.starts, anchor)
+        for moved in range(last + (picked - last) % width, first - 1, -width):
+            start, end = self.starts[moved], self.ends[moved + self.size - width]
+            movers = max(first, moved - width + 1), min(last, moved)
+            yield from self.place(start, end, *movers, narrower)
+
+
+def _narrowing(width: int) -> list[int]:
+    widths = [width]
+    while widths[-1] > 1:
+        widths.append(-(-widths[-1] // NARROWING))
+    return widths
+
 
-    for anchor, first, last in _minimizers(text, length, widths[0]):
-        yield from cut(anchor, first, last, 0)
+def _ranks(text: bytes, base: int, places: int, shortest: int) -> np.ndarray:
+    """For so many places from ``base`` on, a hash of how the head there begins, then the place."""
+    within_window = np.uint64(256 ** min(8, shortest) - 1)
+    segment = text[base : base + places + 7].ljust(places + 7)
+    hashes = (np.ndarray(places, "<u8", segment, strides=(1,)) & within_window) * MIXER
+    return hashes & ~POSITION_BITS | np.arange(places, dtype=np.uint64)
+
+
+def _word_reaches(
+    text: bytes, length: int, words: int, crowded: Container[int]
+) -> dict[tuple[int, int], tuple[int, int]]:
+    """For each anchor and head, the start and end of the short word windows that pick it."""
+    word_starts, word_ends = word_edges(text)
+    starts, ends, shortest = word_ends - 1, word_starts + 1, shortest_head(length)
+    windows = _Windows(text, memoryview(starts), memoryview(ends), words, crowded)
+    narrower = _narrowing(words - shortest // 2)[1:]
+    placed = chain.from_iterable(
+        windows.place(anchor, anchor + shortest, first, last, narrower)
+        for anchor, first, last in _word_minimizers(
+            text, starts[: 1 - words], ends[words - 1 :], length
+        )
+    )
+    reaches: dict[tuple[int, int], tuple[int, int]] = {}
+    for anchor, head, start, end in placed:
+        earliest, latest = reaches.get((anchor, head), (start, end))
+        reaches[anchor, head] = min(start, earliest), max(end, latest)
+    return reaches
+
+
+def _word_minimizers(
+    text: bytes, starts: np.ndarray, ends: np.ndarray, length: int
+) -> Iterator[tuple[int, int, int]]:
+    """Each anchor with the numbers of the first and last window under ``length`` that pick it."""
+    shortest = shortest_head(length)
+    for base in range(0, len(text), SEGMENT_WINDOWS):
+        low, high = starts.searchsorted([base, base + SEGMENT_WINDOWS])
+        short = low + np.flatnonzero(ends[low:high] - starts[low:high] < length)
+        if not len(short):
+            continue
+        edges = np.column_stack([starts[short], ends[short] - shortest + 1]).ravel() - base
+        least = np.minimum.reduceat(_ranks(text, base, int(edges[-1]) + 1, shortest), edges)[::2]
+        changes = np.flatnonzero(least[1:] != least[:-1])
+        firsts, lasts = np.append(0, changes + 1), np.append(changes, len(least) - 1)
+        anchors = base + (least[lasts] & POSITION_BITS).astype(np.int64)
+        yield from zip(anchors.tolist(), short[firsts].tolist(), short[lasts].tolist())
 
 
 def _minimizers(text: bytes, length: int, width: int) -> Iterator[tuple[int, int, int]]:
     """Each anchor with the starts of the first and the last window that pick it."""
-    within_window = np.uint64(256 ** min(8, length - width + 1) - 1)
     windows = len(text) - length + 1
     for base in range(0, windows, SEGMENT_WINDOWS):
         places = min(SEGMENT_WINDOWS, windows - base) + width - 1
-        segment = text[base : base + places + 7].ljust(places + 7)
-        hashes = (np.ndarray(places, "<u8", segment, strides=(1,)) & within_window) * MIXER
-        least, reach = hashes & ~POSITION_BITS | np.arange(places, dtype=np.uint64), 1
+        least, reach = _ranks(text, base, places, length - width + 1), 1
         while reach < width:
             step = min(reach, width - reach)
             least, reach = np.minimum(least[:-step], least[step:]), reach + step

@@ -16,7 +16,7 @@ COLUMNS = {
     jobs.secrets: "doc_id n_assign n_access n_hex base_sha256 spans",
     jobs.toxicity: "doc_id toxic severity grade p_toxic",
     jobs.archived_pages: "page_id payload_bytes payload_digest record_type refers_to url",
-    jobs.repeated_strings: "doc_id n_bytes n_removed n_spans kept_sha256",
+    jobs.repeated_strings: "doc_id n_bytes n_removed n_spans kept_sha256 n_passage_bytes",
     jobs.quality_verdicts: (
         "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept"
     ),

@@ -1,6 +1,8 @@
 import hashlib
 import random
+import re
 from collections import Counter
+from itertools import groupby
 from os.path import commonprefix
 
 import pytest
@@ -9,14 +11,15 @@ from hypothesis import strategies as st
 
 from strongroom.llm import jobs, sorted_runs, suffix_sampling
 from strongroom.llm.sorted_runs import front_code, front_decode, merge_runs
-from strongroom.llm.spans import merge_spans
+from strongroom.llm.spans import merge_spans, whole_words
 from strongroom.llm.suffix_dedup import SortSizes, remove_repeats
 from strongroom.llm.suffix_exchange import Level, find_repeats, receive, send
 from strongroom.llm.suffix_sampling import sample_suffixes
 from tests.helpers import bag
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, write_corpus
 
 two_letter_texts = st.text("ab", max_size=70).map(str.encode)
+few_word_texts = st.lists(st.sampled_from([b"a ", b"b ", b"a", b"\n"]), max_size=50).map(b"".join)
 
 
 def repeated_bytes(texts, length):
@@ -38,6 +41,27 @@ def expected_rows(rows, length):
         yield doc_id, len(text), (b"\x00" + mark).count(b"\x00\x01"), kept
 
 
+def repeated_passages(texts, length, words):
+    """For each text, the runs of words in a repeat, by counting every window of either kind."""
+    edges = [[word.span() for word in re.finditer(rb"\S+", text)] for text in texts]
+    windows = [
+        [hash(text[first[1] - 1 : last[0] + 1]) for first, last in zip(own, own[words - 1 :])]
+        for text, own in zip(texts, edges)
+    ]
+    counts = Counter(window for own in windows for window in own)
+    for own_words, own, mark in zip(edges, windows, repeated_bytes(texts, length)):
+        repeated = {word for word in own_words if 1 in mark[word[0] : word[1]]}
+        for first, window in enumerate(own):
+            if counts[window] > 1:
+                repeated.update(own_words[first : first + words])
+        runs = [list(run) for found, run in groupby(own_words, repeated.__contains__) if found]
+        yield [(run[0][0], run[-1][1]) for run in runs]
+
+
+def short_words(seed, words):
+    return prose(seed, words, "abcdefghijklmnop")
+
+
 class EveryOther:
     def __contains__(self, head):
         return head % 2 == 0
@@ -131,8 +155,84 @@ def test_removal_equals_brute_force_on_odd_rows(spark, large_plans, sizes):
 
 
 def test_the_job_equals_brute_force_on_the_sample(spark, sample_folder):
+    rows = sample_rows(sample_folder)
+    passages = repeated_passages([(text or "").encode() for _, text in rows], 400, 51)
+    lengths = [sum(end - start for start, end in runs) for runs in passages]
     expected = Counter(
-        (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in expected_rows(sample_rows(sample_folder), 400)
+        (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest(), in_passages)
+        for (doc_id, size, spans, kept), in_passages in zip(expected_rows(rows, 400), lengths)
     )
     assert bag(jobs.repeated_strings(spark, sample_folder)) == expected
+
+
+def test_the_job_reports_a_shared_passage_of_over_50_words_that_is_too_short_to_cut(
+    spark, tmp_path
+):
+    over, at = short_words("over", 51), short_words("at", 50)
+    rows = [(1, f"A {over} B"), (2, f"C\n{over}"), (3, f"D {at} E"), (4, f"F {at} G")]
+    result = jobs.repeated_strings(spark, write_corpus(tmp_path, rows))
+    found = bag(result.select("doc_id", "n_removed", "n_passage_bytes"))
+    assert found == Counter([(1, 0, len(over)), (2, 0, len(over)), (3, 0, 0), (4, 0, 0)])
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(few_word_texts, max_size=6),
+    st.integers(1, 30),
+    st.integers(2, 10),
+    st.sampled_from([frozenset(), EveryOther()]),
+    st.sampled_from([1, 5, 1_000]),
+)
+def test_sampled_suffixes_find_exactly_the_passages(texts, length, words, crowded, run_suffixes):
+    rows = [(bytes([n]), text) for n, text in enumerate(texts)]
+    suffixes = (s for row in rows for s in sample_suffixes(*row, length, crowded, words))
+    parcels = [p for run in send(suffixes, [], Level(3, 1, run_suffixes), 0, length) for p in run]
+    spans = {(key, short): [] for key, _ in rows for short in (False, True)}
+    for bucket in range(3):
+        merged, known = receive(parcel for group, parcel in parcels if group == bucket)
+        for (_, short), key, start, end in known:
+            spans[key, short].append((start, end))
+        for key, start, end in find_repeats(merged, length, words):
+            spans[key, end - start < length].append((start, end))
+    expected = zip(repeated_bytes(texts, length), repeated_passages(texts, length, words))
+    for (key, text), (mark, passages) in zip(rows, expected):
+        removed = merge_spans(spans[key, False])
+        assert removed == [run.span() for run in re.finditer(b"\x01+", mark)]
+        assert whole_words(text, removed + spans[key, True]) == passages
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [SortSizes(), SortSizes(run_suffixes=300, fan_out=4, crowd_suffixes=3, sample_share=1)],
+    ids=["one level", "three levels and crowds"],
+)
+def test_passages_equal_brute_force_and_change_nothing_that_is_cut(spark, large_plans, sizes):
+    chained, common = short_words("chained", 200), short_words("common", 60)
+    rows = [
+        *odd_rows(),
+        (1, chained),
+        *((2, chained[start : start + 399]) for start in range(0, len(chained), 100)),
+        (3, f"{short_words('self', 55)} | {short_words('self', 55)}"),
+        (4, f"{short_words('far', 20_000)[: suffix_sampling.SEGMENT_WINDOWS - 20]} {common}"),
+        (5, "a " * 150),
+        (6, " " * 900),
+        *((n, f"{prose(n, 70)} {common} {prose(n + 50, 70)}") for n in range(10, 40)),
+        *[(None, short_words("copied", 70))] * 30,
+    ]
+    result = remove_repeats(documents(spark, rows), sizes=sizes, words=51).collect()
+    found = Counter(
+        (r.doc_id, r.n_bytes, len(r.removed), bytes(r.kept), *map(tuple, r.passages))
+        for r in result
+    )
+    passages = repeated_passages([(text or "").encode() for _, text in rows], 400, 51)
+    assert found == Counter((*row, *runs) for row, runs in zip(expected_rows(rows, 400), passages))
+
+
+def test_passages_that_meet_in_white_space_are_one_however_they_were_found():
+    for spans in ([(1, 11)], [(1, 6), (6, 11)], [(1, 5), (7, 11)]):
+        assert whole_words(b"aa bb \ncc dd ee", spans) == [(0, 12)]
+
+
+def test_passages_with_no_room_for_a_head_are_refused(spark):
+    with pytest.raises(ValueError, match="at least 18 words"):
+        remove_repeats(documents(spark, []), words=17)
